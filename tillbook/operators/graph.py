@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
 # Iterations between cuts of the lineage: few enough to keep plans small and to bound the work that a lost executor costs.
@@ -80,3 +81,62 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         if iteration % _STEPS_PER_CUT == 0:
             scores = materialize(scores)
     return scores.drop("strength")
+
+
+def modularity_communities(edges: DataFrame, resolution: float, levels: int = 2, sweeps: int = 2) -> DataFrame:
+    """Each `node` of an undirected graph with positive `weight`s, and its `community`, named after some node.
+
+    A parallel relative of the Louvain method. At each level every community first joins the heavier neighbour that
+    raises modularity most, if any does; then, in each sweep, every node moves to the community that suits it best.
+    A higher `resolution` gives smaller communities.
+    """
+    links = materialize(both_ways(edges).groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
+    nodes = materialize(
+        links.groupBy("source").agg(F.expr("sum(weight) AS strength"))
+        .selectExpr("source AS node", "strength", "source AS community")
+    )
+    # The weight that chance would put between two sets of nodes is this times the product of their strengths.
+    chance = resolution / (nodes.selectExpr("sum(strength)").first()[0] or 1)
+    for _ in range(levels):
+        nodes = materialize(_merge_communities(links, nodes, chance))
+        for _ in range(sweeps):
+            nodes = materialize(_move_nodes(links, nodes, chance))
+    return nodes.drop("strength")
+
+
+def _merge_communities(links: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
+    """Merges go only towards the heavier side, so that two communities cannot swap places."""
+    members = _with_volume(nodes).select("node", "community", "volume")
+    merges = (
+        links.join(members.toDF("source", "community", "volume"), "source")
+        .join(members.toDF("target", "choice", "choice_volume"), "target")
+        .where("volume < choice_volume OR (volume = choice_volume AND community > choice)")
+        .groupBy("community", "choice")
+        .agg(F.expr(f"sum(weight) - {chance}D * max(volume) * max(choice_volume) AS gain"))
+        .where("gain > 0")
+        .groupBy("community")
+        .agg(F.expr("max_by(choice, struct(gain, choice)) AS choice"))
+    )
+    return lookup(nodes, merges, ["community"], "left").selectExpr(
+        "node", "strength", "coalesce(choice, community) AS community"
+    )
+
+
+def _move_nodes(links: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
+    """A weightless link to itself keeps a node's own community among its choices."""
+    choices = _with_volume(nodes).selectExpr("node AS target", "community AS choice", "volume")
+    gain = f"weight - {chance}D * strength * (volume - if(choice = community, strength, 0))"
+    return (
+        links.unionByName(nodes.selectExpr("node AS source", "node AS target", "0 AS weight"))
+        .join(choices, "target")
+        .groupBy(F.col("source").alias("node"), "choice")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("max(volume) AS volume"))
+        .join(nodes, "node")
+        .groupBy("node", "strength")
+        .agg(F.expr(f"max_by(choice, struct({gain}, choice)) AS community"))
+    )
+
+
+def _with_volume(nodes: DataFrame) -> DataFrame:
+    """Add `volume`, the total strength of the node's community."""
+    return lookup(nodes, nodes.groupBy("community").agg(F.expr("sum(strength) AS volume")), ["community"])

@@ -65,9 +65,6 @@ class Warehouse:
         """Where a stream saves its progress. It lies with the tables, so that the two are kept or lost together."""
         return f"{self.root}/streams/{stream}"
 
-    def model_location(self, model: str) -> str:
-        return f"{self.root}/models/{model}"
-
     def sink_location(self, table: Table) -> str:
         """The table's location for a streaming file sink, which would hide any rows that batch jobs wrote."""
         if self._files.names(self.location(table)) and not self._is_sink(table):
