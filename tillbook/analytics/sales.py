@@ -38,24 +38,37 @@ def net_sales(orders: DataFrame) -> DataFrame:
 def rollup(orders: DataFrame, cities: DataFrame) -> DataFrame:
     """Rows, units, revenue and exact distinct buyers in total and by year, month and city.
 
-    Orders are first reduced to one row per buyer, month and city, so the rollup multiplies those and not the log.
+    A buyer counts towards a level through their first row in it, which turns distinct counts into sums that roll up.
+    The window that finds those rows sees one row per buyer, month and city, however much they order.
     """
-    per_buyer = (
+    place = ("year_actual", "month_actual", "city_id")
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("order_rows", "units", "revenue")]
+    by_month = Window.partitionBy("customer_id").orderBy("month_start")
+    per_city = (
         shipped(orders, "date_time")
-        .groupBy(
-            F.year("date_time").alias("year_actual"), F.month("date_time").alias("month_actual"), "city_id", "customer_id"
+        .selectExpr("*", "1 AS order_rows", "quantity AS units", "payment_amount AS revenue")
+        .groupBy(period_start("date_time", "month").alias("month_start"), "city_id", "customer_id")
+        .agg(*sums)
+        .withColumn("previous", F.lag("month_start").over(by_month))
+        .groupBy(F.year("month_start").alias("year_actual"), F.month("month_start").alias("month_actual"), "city_id")
+        .agg(
+            *sums,
+            F.expr("count(customer_id) AS in_city"),
+            F.expr("count(if(previous = month_start, NULL, customer_id)) AS in_month"),
+            F.expr("count(if(year(previous) = year(month_start), NULL, customer_id)) AS in_year"),
+            F.expr("count(if(previous IS NULL, customer_id, NULL)) AS in_total"),
         )
-        .agg(F.expr("count(*) AS order_rows"), F.expr("sum(quantity) AS units"), F.expr("sum(payment_amount) AS revenue"))
     )
-    levels = per_buyer.rollup("year_actual", "month_actual", "city_id").agg(
-        F.expr("elt(bit_count(grouping_id()) + 1, 'city', 'month', 'year', 'total') AS rollup_level"),
+    level = "bit_count(grouping_id()) + 1"
+    levels = per_city.rollup(*place).agg(
+        F.expr(f"elt({level}, 'city', 'month', 'year', 'total') AS rollup_level"),
         F.expr("sum(order_rows) AS order_rows"),
         F.expr("coalesce(sum(units), 0) AS units"),
         total("revenue").alias("revenue"),
-        F.expr("count(DISTINCT customer_id) AS buyers"),
+        F.expr(f"element_at(array(sum(in_city), sum(in_month), sum(in_year), sum(in_total)), {level}) AS buyers"),
     )
     return _with_stored_name(levels, cities, CITY).select(
-        "rollup_level", "year_actual", "month_actual", "city_id", "city_name", "order_rows", "units", "revenue", "buyers"
+        "rollup_level", *place, "city_name", "order_rows", "units", "revenue", "buyers"
     )
 
 

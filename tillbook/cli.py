@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -9,35 +10,55 @@ from dataclasses import asdict
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from tillbook.catalog import named_queries
-from tillbook.operators.orders import loaded_by
+from tillbook.operators.dimensions import DIMENSIONS
+from tillbook.operators.orders import loaded_on
 from tillbook.plans.daily import catch_up, run_day
 from tillbook.plans.load import load_staging
 from tillbook.plans.marts import backfill_marts, refresh_marts
-from tillbook.plans.merges import merge_late_sales
-from tillbook.plans.publish import publish_marts
+from tillbook.plans.merges import merge_day
+from tillbook.plans.publish import publish_dimensions, publish_facts
 from tillbook.plans.reports import table_totals
-from tillbook.schemas import F_CUSTOMER_RETENTION, F_SALES, FEEDS, MARTS, ORDERS
+from tillbook.quality.integrity import verify_marts
+from tillbook.schemas import (
+    ACTIVITY,
+    DAMAGED_LINES,
+    DIMENSION_TABLES,
+    F_CUSTOMER_RETENTION,
+    F_SALES,
+    FEEDS,
+    MARTS,
+    ORDERS,
+)
 from tillbook.session import get_session
 from tillbook.sources.database import Database
+from tillbook.sources.inbox import Inbox
 from tillbook.sources.journal import LoadReport
 from tillbook.sources.landing import LandingFolder
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.ingest import stream_increments
+from tillbook.streaming import carts, ingest, retention, sales
 from tillbook.streaming.runner import wait_for
 
 _OPTIONS = {
     "--files": {"required": True, "help": "the landing folder with the delivered CSV files"},
     "--warehouse": {"required": True, "help": "the warehouse's root folder"},
+    "--inbox": {"required": True, "help": "the folder through which loads reach the streaming jobs"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "the business date, as yyyy-MM-dd"},
     "--first-day": {"required": True, "type": date.fromisoformat, "help": "the first business date of the range"},
     "--last-day": {"required": True, "type": date.fromisoformat, "help": "the last business date of the range"},
+    "--days-per-pass": {"type": int, "default": 7, "help": "how many increments may share one pass over the marts"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when done"},
     "--url": {"required": True, "help": "the database's JDBC URL"},
     "--schema": {"help": "the database schema that holds the tables"},
     "--jdbc-options": {"type": Path, "help": "a JSON file of Spark JDBC options, such as user and password"},
+    "--everything": {"action": "store_true", "help": "replace the database's tables whole, not just the day's rows"},
+    "job": {"choices": ("dimensions", "first-deliveries", "sales", "hourly-sales", "retention", "abandoned-carts")},
+    "statement": {"help": "a Spark SQL query over the staging tables and marts"},
     "name": {"help": "a name that the list command shows"},
-    "--data": {"required": True, "help": "the dataset folder"},
+    "--data": {"required": True, "help": "a dataset folder or a warehouse's root folder"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a date or number of the query's"},
     "--output": {"help": "a new folder for the result, as Parquet; without it the first rows are shown"},
 }
 
@@ -49,7 +70,7 @@ def _run(args: Namespace) -> None:
 
 def _catch_up(args: Namespace) -> None:
     """Run the unfinished days of a range in order."""
-    _print_loads(catch_up(_warehouse(args), _landing(args), args.first_day, args.last_day))
+    _print_loads(catch_up(_warehouse(args), _landing(args), args.first_day, args.last_day, args.days_per_pass))
 
 
 def _load(args: Namespace) -> None:
@@ -57,12 +78,6 @@ def _load(args: Namespace) -> None:
     _print_loads(load_staging(_warehouse(args), _landing(args), args.day))
 
 
-def _stream(args: Namespace) -> None:
-    """Stage the increments of all feeds that have arrived since the last time."""
-    warehouse, landing = _warehouse(args), _landing(args)
-    wait_for(*(stream_increments(warehouse, landing, feed, args.every) for feed in FEEDS))
-
-
 def _refresh(args: Namespace) -> None:
     """Refresh the marts from staging for one day."""
     refresh_marts(_warehouse(args), args.day)
@@ -73,18 +88,62 @@ def _backfill(args: Namespace) -> None:
     backfill_marts(_warehouse(args), args.first_day, args.last_day)
 
 
-def _merge_late(args: Namespace) -> None:
-    """Add the late and historical orders staged by a day to the sales fact."""
-    warehouse = _warehouse(args)
-    merge_late_sales(warehouse, loaded_by(warehouse.read(ORDERS), args.day), args.day)
+def _merge(args: Namespace) -> None:
+    """Merge one day's corrections, renames and late sales."""
+    merge_day(_warehouse(args), args.day)
+
+
+def _verify(args: Namespace) -> None:
+    """Check a range's marts against staging, and fail if they disagree."""
+    checks = verify_marts(_warehouse(args), args.first_day, args.last_day).collect()
+    for check in checks:
+        print(json.dumps(check.asDict()))
+    failed = [check.table_name for check in checks if check.failed]
+    if failed:
+        raise SystemExit(f"these marts disagree with staging: {', '.join(failed)}")
 
 
 def _publish(args: Namespace) -> None:
-    """Publish one day's sales and the retention mart to a database."""
+    """Publish one day's dimension rows and sales, and the retention mart, to a database."""
     warehouse = _warehouse(args)
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
     database = Database(warehouse.spark, args.url, options, args.schema)
-    print(json.dumps(publish_marts(database, warehouse.read(F_SALES), warehouse.read(F_CUSTOMER_RETENTION), args.day)))
+    day = None if args.everything else args.day
+    written = publish_dimensions(database, {table: warehouse.read(table) for table in DIMENSION_TABLES}, day)
+    written |= publish_facts(database, warehouse.read(F_SALES), warehouse.read(F_CUSTOMER_RETENTION), day)
+    print(json.dumps(written))
+
+
+def _stream(args: Namespace) -> None:
+    """Stage the increments of all feeds that have arrived since the last time."""
+    warehouse, landing = _warehouse(args), _landing(args)
+    wait_for(*(ingest.stream_increments(warehouse, landing, feed, args.every) for feed in FEEDS))
+
+
+def _deliver(args: Namespace) -> None:
+    """Hand one day's staged orders and activity to the streaming jobs."""
+    warehouse = _warehouse(args)
+    for feed in (ORDERS, ACTIVITY):
+        Inbox(warehouse.spark, feed, args.inbox).deliver(str(args.day), loaded_on(warehouse.read(feed), args.day))
+
+
+def _follow(args: Namespace) -> None:
+    """Run a streaming job on the loads that have been delivered since the last time."""
+    warehouse, every = _warehouse(args), args.every
+    orders, activity = (Inbox(warehouse.spark, feed, args.inbox).stream() for feed in (ORDERS, ACTIVITY))
+    match args.job:
+        case "dimensions":
+            wait_for(*(ingest.stream_dimension(warehouse, orders, dimension, every) for dimension in DIMENSIONS))
+        case "first-deliveries":
+            wait_for(ingest.stream_first_deliveries(warehouse, orders, every))
+        case "sales":
+            wait_for(*sales.stream_sales(warehouse, orders, every=every))
+        case "hourly-sales":
+            wait_for(sales.stream_hourly_city_sales(warehouse, orders, every))
+        case "retention":
+            wait_for(retention.stream_retention(warehouse, orders, every))
+        case "abandoned-carts":
+            wait_for(carts.stream_abandoned_carts(warehouse, activity, orders, every))
 
 
 def _totals(args: Namespace) -> None:
@@ -92,36 +151,50 @@ def _totals(args: Namespace) -> None:
     table_totals(_warehouse(args), [*FEEDS, *MARTS]).orderBy("table_name").show(truncate=False)
 
 
+def _sql(args: Namespace) -> None:
+    """Query the warehouse in Spark SQL."""
+    warehouse = _warehouse(args)
+    warehouse.register_views([*FEEDS, *DAMAGED_LINES.values(), *MARTS])
+    _emit(warehouse.spark.sql(args.statement), args.output)
+
+
 def _list(_args: Namespace) -> None:
-    """List the named queries."""
+    """List the named queries and their parameters."""
     for name, query in named_queries().items():
-        print(f"{name}: {query.__doc__.splitlines()[0]}")
+        parameters = "".join(f" [{parameter}={default}]" for parameter, default in _defaults(query).items())
+        print(f"{name}{parameters}: {query.__doc__.splitlines()[0]}")
 
 
 def _query(args: Namespace) -> None:
-    """Run a named query over a dataset folder."""
+    """Run a named query over a dataset folder or a warehouse."""
     query = named_queries().get(args.name)
     if query is None:
         raise SystemExit(f"there is no query named {args.name}; the list command shows them all")
-    result = query(get_session(), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    arguments = _defaults(query)
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in arguments:
+            raise SystemExit(f"{args.name} has no parameter {name}; the list command shows them all")
+        kind = type(arguments[name])
+        arguments[name] = date.fromisoformat(text) if kind is date else kind(text)
+    _emit(query(get_session(), args.data, **arguments), args.output)
 
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], list[str]]] = {
     "run": (_run, ["--files", "--warehouse", "--day"]),
-    "catch-up": (_catch_up, ["--files", "--warehouse", "--first-day", "--last-day"]),
+    "catch-up": (_catch_up, ["--files", "--warehouse", "--first-day", "--last-day", "--days-per-pass"]),
     "load": (_load, ["--files", "--warehouse", "--day"]),
-    "stream": (_stream, ["--files", "--warehouse", "--every"]),
     "refresh": (_refresh, ["--warehouse", "--day"]),
     "backfill": (_backfill, ["--warehouse", "--first-day", "--last-day"]),
-    "merge-late": (_merge_late, ["--warehouse", "--day"]),
-    "publish": (_publish, ["--warehouse", "--day", "--url", "--schema", "--jdbc-options"]),
+    "merge": (_merge, ["--warehouse", "--day"]),
+    "verify": (_verify, ["--warehouse", "--first-day", "--last-day"]),
+    "publish": (_publish, ["--warehouse", "--day", "--url", "--schema", "--jdbc-options", "--everything"]),
+    "stream": (_stream, ["--files", "--warehouse", "--every"]),
+    "deliver": (_deliver, ["--warehouse", "--inbox", "--day"]),
+    "follow": (_follow, ["job", "--inbox", "--warehouse", "--every"]),
     "totals": (_totals, ["--warehouse"]),
+    "sql": (_sql, ["statement", "--warehouse", "--output"]),
     "list": (_list, []),
-    "query": (_query, ["name", "--data", "--output"]),
+    "query": (_query, ["name", "--data", "--set", "--output"]),
 }
 
 
@@ -145,6 +218,19 @@ def _landing(args: Namespace) -> LandingFolder:
     return LandingFolder(get_session(), args.files)
 
 
+def _defaults(query: Callable) -> dict[str, date | int | float]:
+    """The query's dates and numbers, which the command line can set."""
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if isinstance(each.default, date | int | float)}
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _print_loads(reports: Sequence[LoadReport]) -> None:
     for report in reports:
         print(json.dumps(asdict(report), default=str))

@@ -6,7 +6,7 @@ shifts wall-clock times that the session's zone skips.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,8 +45,7 @@ def time_slot(moment: str, minutes: int) -> Column:
 
 def within_days(moment: str, first_day: date, last_day: date) -> Column:
     """Whether the moment falls on one of the days, as a range that reaches the Parquet scan."""
-    end = last_day + timedelta(days=1)
-    return F.expr(f"{moment} >= TIMESTAMP_NTZ '{first_day}' AND {moment} < TIMESTAMP_NTZ '{end}'")
+    return F.expr(f"{moment} >= TIMESTAMP_NTZ '{first_day}' AND {moment} <= TIMESTAMP_NTZ '{last_day} {time.max}'")
 
 
 def days_between(first_day: date, last_day: date) -> list[date]:

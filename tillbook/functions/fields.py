@@ -42,25 +42,23 @@ _FORMS = {
     "date": _MOMENT,
 }
 
-# A wrapped field with its inner quotes doubled, or a bare one. Possessive quantifiers keep matching linear and off
-# the stack, however long the field is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# A field is wrapped in quotes, with its inner quotes doubled, or bare. Possessive quantifiers keep matching linear
+# and off the stack, however long the field is.
+_WRAPPED = r'[^"]*+(?:""[^"]*+)*+'
+_BARE = r'[^",]*+'
+_FIELD = f'(?:"{_WRAPPED}"|{_BARE})'
+_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT_AFTER_COMMA = f',"?+((?<="){_WRAPPED}|{_BARE})'
 
 
 def split_fields(line: str) -> str:
-    """The line's fields, still wrapped; null if it breaks the quoting rule."""
+    """The line's fields without their wrapping quotes; null if it breaks the quoting rule."""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all(',' || {line}, r',({_FIELD})')
+        WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all(',' || {line}, r'{_CONTENT_AFTER_COMMA}')
     END"""
 
 
-def unwrap(field: str) -> str:
-    """The field without its wrapping quotes."""
-    return f"""if(startswith({field}, '"'), replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
-
-
 def is_filled(text: str) -> str:
     """Whether the text is something other than one of `NULL_TOKENS`."""
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
@@ -68,9 +66,9 @@ def is_filled(text: str) -> str:
 
 
 def typed(text: str, data_type: str) -> str:
-    """The text as a value of the type; null if it is a null token or not in the type's form."""
+    """A field from `split_fields` as a value of the type; null if it is a null token or not in the type's form."""
     if data_type == "string":
-        return f"if({is_filled(text)}, {text}, NULL)"
+        return f"""if({is_filled(text)}, replace({text}, '""', '"'), NULL)"""
     if data_type == "bigint":
         value = f"try_cast(substring_index({text}, '.', 1) AS bigint)"
     elif data_type == "date":

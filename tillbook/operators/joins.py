@@ -28,6 +28,11 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys, none of them null, also occur in `others`. Either side may have a hot key."""
+    return lookup(having(rows, *keys), others.select(*keys).distinct(), keys, "left_semi")
+
+
 def new_keys_only(rows: DataFrame, existing: DataFrame, key: str, null_aware: bool = False) -> DataFrame:
     """The rows whose key is neither null nor in `existing`.
 
@@ -39,7 +44,7 @@ def new_keys_only(rows: DataFrame, existing: DataFrame, key: str, null_aware: bo
     if null_aware:
         holds_null = stored.selectExpr(f"bool_or({key} IS NULL)").scalar()
         admitted = holds_null.isNull() | (admitted & ~holds_null)
-    return rows.where(admitted).join(stored, key, "left_anti")
+    return lookup(rows.where(admitted), stored.distinct(), [key], "left_anti")
 
 
 def as_of_join(
@@ -54,7 +59,7 @@ def as_of_join(
     day, and a second window, with one row per key and day, carries the last event over to later days.
     """
     asked = having(rows, *keys, time).select(*keys, time)
-    offered = having(events, time).join(asked.select(*keys), list(keys), "left_semi")
+    offered = matching(having(events, time), asked, keys)
     moments = (
         union_all([asked, offered.select(*keys, time, F.struct(time, *prefer).alias("event"))])
         .groupBy(*keys, time)

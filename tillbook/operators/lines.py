@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.functions.fields import is_filled, split_fields, typed, unwrap
+from tillbook.functions.fields import is_filled, split_fields, typed
 from tillbook.schemas import Table
 
 
@@ -13,8 +14,19 @@ def field_types(*feeds: Table) -> dict[str, str]:
     return {name: feed.types[name] for feed in feeds for name in feed.data_columns}
 
 
+def file_layout(header: str, *feeds: Table) -> Column:
+    """Where a file keeps the feeds' columns, given a SQL expression for its comma-separated column names.
+
+    The struct holds those `names`, and for each column its place from 0, or -1 if the file lacks it. Work it out once
+    per file, not once per line.
+    """
+    names = f"split({header}, ',')"
+    places = (f"int(array_position({names}, '{name}')) - 1 AS {name}" for name in field_types(*feeds))
+    return F.expr(f"struct({names} AS names, {', '.join(places)})")
+
+
 def parse_lines(lines: DataFrame, *feeds: Table) -> DataFrame:
-    """Read each `line_text` by its own `header`, an array of column names, so that one scan serves any mix of layouts.
+    """Read each `line_text` by its own file's `layout`, so that one scan serves any mix of headers.
 
     Adds the feeds' columns, null where a header lacks them; other fields, such as the exporter's id, are skipped.
     Also adds `reason`, which is null for a sound line, `layout` if the line breaks the quoting rule or has the wrong
@@ -23,26 +35,25 @@ def parse_lines(lines: DataFrame, *feeds: Table) -> DataFrame:
     types = field_types(*feeds)
     kept = lines.columns
     faults = ", ".join(
-        f"if({name} IS NULL AND {is_filled(f'{name}_text')}, array_position(header, '{name}'), NULL)"
+        f"if({name} IS NULL AND {is_filled(f'{name}_text')}, layout.{name}, NULL)"
         for name, data_type in types.items()
         if data_type != "string"
     )
     return (
-        lines.selectExpr(*kept, f"{split_fields('line_text')} AS fields")
+        lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
         .selectExpr(
             *kept,
-            "size(fields) <=> size(header) AS fits",
-            *(f"get(fields, int(array_position(header, '{name}')) - 1) AS {name}" for name in types),
+            "size(fields) <=> size(layout.names) AS fits",
+            *(f"get(fields, layout.{name}) AS {name}_text" for name in types),
         )
-        .selectExpr(*kept, "fits", *(f"{unwrap(name)} AS {name}_text" for name in types))
         .selectExpr("*", *(f"{typed(f'{name}_text', data_type)} AS {name}" for name, data_type in types.items()))
         # Filters do not sink below a generator. Without this one, a filter on `reason` would be pushed to the scan
         # and split the line again for every term of the checks.
-        .selectExpr(*kept, *types, f"explode(array(if(fits, least({faults}, NULL), 0))) AS fault")
+        .selectExpr(*kept, *types, f"explode(array(if(fits, least({faults}, NULL), -1))) AS fault")
         .selectExpr(
             *kept,
             *types,
-            "CASE WHEN fault = 0 THEN 'layout' WHEN fault > 0 THEN 'value' END AS reason",
-            "get(header, int(fault) - 1) AS bad_column",
+            "CASE WHEN fault < 0 THEN 'layout' WHEN fault >= 0 THEN 'value' END AS reason",
+            "get(layout.names, fault) AS bad_column",
         )
     )

@@ -55,6 +55,11 @@ def loaded_by(rows: DataFrame, day: date) -> DataFrame:
     return rows.where(f"load_date <= DATE '{day}'")
 
 
+def loaded_on(rows: DataFrame, day: date) -> DataFrame:
+    """The staged rows of the day's own load."""
+    return rows.where(f"load_date = DATE '{day}'")
+
+
 def loaded_after(rows: DataFrame, day: date | None) -> DataFrame:
     """The staged rows that came after the day; all of them without a day."""
     return rows.where(f"load_date > DATE '{day}'") if day else rows

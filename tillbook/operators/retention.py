@@ -60,22 +60,26 @@ def weekly_refunding_customers(orders: DataFrame) -> DataFrame:
 def retention_cells(weekly: DataFrame, *within: str) -> DataFrame:
     """Per week and item, the `customers` and `revenue` of everyone and of the new customers among them.
 
-    The weekly rows are not joined back to their customers. A new customer has a single row, which survives an
-    aggregation by customer intact, and returning customers are what is left when the new are taken from everyone.
-    So every step combines before it shuffles, and no customer is large enough to matter.
+    The weekly rows, which must all have a customer, are not joined back to their customers. A new customer has a
+    single row, which survives an aggregation by customer intact, and returning customers are what is left when the
+    new are taken from everyone. So one pass adds the rows up both by cell and by customer, every step combines before
+    it shuffles, and no customer is large enough to matter.
     """
-    everyone = weekly.selectExpr(*within, *CELL, "int(orders_in_week > 0) AS customers", "weekly_revenue AS revenue")
-    newcomers = (
-        weekly.groupBy(*within, "customer_id")
-        .agg(
-            F.expr("sum(orders_in_week) AS total_orders"),
-            *(F.expr(f"any_value({name}) AS {name}") for name in (*CELL, "weekly_revenue")),
-        )
-        .transform(classify_customers)
-        .where("customer_type = 'new'")
-        .selectExpr(*within, *CELL, "1 AS new_customers", "weekly_revenue AS new_revenue")
+    sums = weekly.groupingSets([[*within, *CELL], [*within, "customer_id"]], *within, *CELL, "customer_id").agg(
+        F.expr("count(*) AS weekly_rows"),
+        F.expr("sum(orders_in_week) AS total_orders"),
+        F.expr("sum(weekly_revenue) AS total_revenue"),
+        *(F.expr(f"min({name}) AS own_{name}") for name in CELL),
+    )
+    cells = sums.where("customer_id IS NULL OR total_orders = 1").selectExpr(
+        *within,
+        *(f"own_{name} AS {name}" for name in CELL),
+        "if(customer_id IS NULL, weekly_rows, 0) AS customers",
+        "if(customer_id IS NULL, total_revenue, NULL) AS revenue",
+        "if(customer_id IS NULL, 0, 1) AS new_customers",
+        "if(customer_id IS NULL, NULL, total_revenue) AS new_revenue",
     )
-    return add_up_cells(union_all([everyone, newcomers]), *within)
+    return add_up_cells(cells, *within)
 
 
 def add_up_cells(cells: DataFrame, *within: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillbook.schemas import Table
 
 def default_status(lines: DataFrame) -> DataFrame:
     """Lines of a file without a status column are shipped. A null in a status column that is there stays null."""
-    return lines.withColumn("status", F.expr(f"if(array_contains(header, 'status'), status, '{SHIPPED}')"))
+    return lines.withColumn("status", F.expr(f"if(layout.status >= 0, status, '{SHIPPED}')"))
 
 
 def dedup_keep_first(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
@@ -35,9 +35,9 @@ def normalize_batch(lines: DataFrame, has_record_ids: bool) -> DataFrame:
     """
     lines = default_status(lines)
     if not has_record_ids:
-        return lines.drop("header", "position").withColumn("copies", F.lit(1))
-    stands_alone = F.expr("if(reason IS NULL AND array_contains(header, 'uniq_id'), NULL, position)")
-    keyed = lines.withColumn("own_key", stands_alone).drop("header")
+        return lines.drop("layout", "position").withColumn("copies", F.lit(1))
+    stands_alone = F.expr("if(reason IS NULL AND layout.uniq_id >= 0, NULL, position)")
+    keyed = lines.withColumn("own_key", stands_alone).drop("layout")
     return dedup_keep_first(keyed, ["uniq_id", "load_date", "own_key"], "position").drop("own_key")
 
 

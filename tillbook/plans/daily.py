@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import dropwhile, takewhile
 
 from tillbook.functions.dates import days_between
-from tillbook.plans.load import load_staging
-from tillbook.plans.marts import refresh_marts
+from tillbook.plans.load import load_files, load_staging, next_load
+from tillbook.plans.marts import backfill_marts, refresh_marts
+from tillbook.schemas import FEEDS
 from tillbook.sources.journal import LoadReport
-from tillbook.sources.landing import LandingFolder
+from tillbook.sources.landing import INCREMENT, LandingFolder
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -19,14 +21,27 @@ def run_day(warehouse: Warehouse, landing: LandingFolder, day: date) -> list[Loa
     return reports
 
 
-def catch_up(warehouse: Warehouse, landing: LandingFolder, first_day: date, last_day: date) -> list[LoadReport]:
-    """Run the range in date order, starting at its first unfinished day.
+def catch_up(
+    warehouse: Warehouse, landing: LandingFolder, first_day: date, last_day: date, days_per_pass: int = 7
+) -> list[LoadReport]:
+    """Finish the range's days in date order, leaving the tables that `run_day` on each of them would.
 
-    After a stop, call it again with the same range. Finished days after an unfinished one run again too, because
-    they may draw on its rows.
+    Consecutive increments share a pass, so that a week's backlog reads the order history once and not seven times.
+    `days_per_pass` bounds the work that a stop can lose; with 1, the marts are written after every day. A missing
+    file raises once the days before it are finished.
+
+    After a stop, call it again with the same range. It starts at the first unfinished day, and runs finished days
+    after that one again too, because they may draw on its rows.
     """
+    pending = list(dropwhile(warehouse.journal.is_finished, days_between(first_day, last_day)))
+    for day in filter(warehouse.journal.is_finished, pending):
+        warehouse.journal.open_day(day)
     reports = []
-    for day in days_between(first_day, last_day):
-        if reports or not warehouse.journal.is_finished(day):
-            reports += run_day(warehouse, landing, day)
+    while pending:
+        kind = next_load(warehouse, pending[0])
+        following = pending[1:days_per_pass] if kind == INCREMENT else []
+        days = [pending[0], *takewhile(landing.has_increments, following)]
+        reports += load_files(warehouse, landing, [landing.find(feed, kind, day) for day in days for feed in FEEDS])
+        backfill_marts(warehouse, days[0], days[-1])
+        pending = pending[len(days) :]
     return reports

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import union_all
-from tillbook.operators.lines import parse_lines
+from tillbook.operators.lines import file_layout, parse_lines
 from tillbook.operators.staging import normalize_batch
-from tillbook.schemas import DAMAGED_LINES, FEEDS, Table
+from tillbook.schemas import DAMAGED_LINES, EVENT_TIME, FEEDS, Table
 from tillbook.session import run_together
 from tillbook.sources.journal import LoadReport
 from tillbook.sources.landing import INCREMENT, SNAPSHOT, Delivery, DeliveryError, LandingFolder
@@ -38,8 +37,8 @@ def next_load(warehouse: Warehouse, day: date) -> str:
 
     The day's own rows do not count, so a first load that stopped halfway takes the snapshots again.
     """
-    staged = union_all(warehouse.read(feed).select("load_date") for feed in FEEDS)
-    return SNAPSHOT if staged.where(f"load_date < DATE '{day}'").isEmpty() else INCREMENT
+    is_empty = (warehouse.read(feed).where(f"load_date < DATE '{day}'").isEmpty() for feed in FEEDS)
+    return SNAPSHOT if all(is_empty) else INCREMENT
 
 
 def load_files(warehouse: Warehouse, landing: LandingFolder, deliveries: Sequence[Delivery]) -> list[LoadReport]:
@@ -70,7 +69,7 @@ def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], lines: Data
     days = [delivery.load_date for delivery in deliveries]
     has_record_ids = any("uniq_id" in delivery.header for delivery in deliveries)
 
-    parsed = parse_lines(_with_headers(lines, deliveries), feed).withColumns(
+    parsed = parse_lines(_with_layouts(lines, deliveries), feed).withColumns(
         {
             "reason": F.expr("if(is_header, 'header', reason)"),
             "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
@@ -85,7 +84,8 @@ def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], lines: Data
         .drop("is_header", "copies")
         .withColumn(TABLE_COLUMN, F.expr(f"if(reason IS NULL, '{feed.name}', '{DAMAGED_LINES[feed].name}')"))
     )
-    warehouse.distribute(tables, rows, days)
+    # The writer sorts by folder anyway. Sorting by time too lets later reads of one day skip most of each file.
+    warehouse.distribute(tables, rows.sortWithinPartitions(TABLE_COLUMN, "load_date", EVENT_TIME[feed]), days)
 
     counted = {delivery: counts.get[str(delivery.load_date)] for delivery in deliveries}
     mixed = [delivery for delivery in deliveries if counted[delivery].headers < delivery.parts]
@@ -99,17 +99,16 @@ def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], lines: Data
     return reports
 
 
-def _with_headers(lines: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Add each line's `header`, and `is_header` for the lines that are that header."""
-    days = F.lit([delivery.load_date for delivery in deliveries])
-    names = F.array(*(F.split(F.lit(",".join(delivery.header)), ",") for delivery in deliveries))
-    texts = F.lit([delivery.header_line for delivery in deliveries])
-    return lines.withColumns(
-        {
-            "header": F.try_element_at(F.map_from_arrays(days, names), "load_date"),
-            "is_header": F.equal_null("line_text", F.try_element_at(F.map_from_arrays(days, texts), "load_date")),
-        }
-    )
+def _with_layouts(lines: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Add the `layout` of each line's file, and `is_header` for the lines that are its header."""
+
+    def by_file(values: Iterable[Column]) -> Column:
+        days = F.lit([delivery.load_date for delivery in deliveries])
+        return F.try_element_at(F.map_from_arrays(days, F.array(*values)), "load_date")
+
+    layout = by_file(file_layout(repr(",".join(delivery.header)), delivery.feed) for delivery in deliveries)
+    header_line = by_file(F.lit(delivery.header_line) for delivery in deliveries)
+    return lines.withColumns({"layout": layout, "is_header": F.equal_null("line_text", header_line)})
 
 
 def _line_counts(day: date) -> Column:

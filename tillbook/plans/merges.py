@@ -6,11 +6,13 @@ Each takes staged orders, one load or several at a time. Merging the same orders
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import matching, union_all
+from tillbook.operators.orders import loaded_by, loaded_on
 from tillbook.operators.sales import all_sales
 from tillbook.operators.versions import item_name_counts, item_name_versions, latest_customers, latest_orders
 from tillbook.schemas import AMOUNT, F_SALES, ORDERS, Table
@@ -64,6 +66,14 @@ SALES_MERGES = Table(
 )
 
 
+def merge_day(warehouse: Warehouse, day: date) -> None:
+    """Run all four merges, side by side, for the orders that the warehouse staged on one business day."""
+    orders = warehouse.read(ORDERS)
+    load = loaded_on(orders, day)
+    jobs = [partial(merge, warehouse, load) for merge in (upsert_orders, upsert_customers, merge_item_names)]
+    run_together(warehouse.spark, [*jobs, partial(merge_late_sales, warehouse, loaded_by(orders, day), day)])
+
+
 def upsert_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     """Merge whole loads into `current_orders`, in any order, and keep their rows without a `uniq_id` aside.
 
@@ -72,7 +82,7 @@ def upsert_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     current = warehouse.read(CURRENT_ORDERS)
 
     def merge() -> None:
-        corrected = current.join(orders, "uniq_id", "left_semi").select("load_date")
+        corrected = matching(current, orders, ["uniq_id"]).select("load_date")
         touched = partitions_of(union_all([corrected, orders.select("load_date")]), CURRENT_ORDERS)
         merged = latest_orders(current.where(F.col("load_date").isin(touched)), orders)
         warehouse.replace_partitions(CURRENT_ORDERS, merged, touched)

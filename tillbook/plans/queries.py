@@ -22,7 +22,7 @@ from tillbook.operators.sales import f_sales
 from tillbook.plans import marts, merges, reports
 from tillbook.plans.daily import catch_up, run_day
 from tillbook.plans.load import load_files, load_staging
-from tillbook.plans.publish import publish_marts, published_retention
+from tillbook.plans.publish import publish_facts
 from tillbook.schemas import ACTIVITY, D_CALENDAR, F_CUSTOMER_RETENTION, F_SALES, FEEDS, MARTS, ORDERS, RESEARCH, Table
 from tillbook.session import run_together
 from tillbook.sources.database import Database
@@ -60,11 +60,11 @@ def daily_run(spark: SparkSession, data_dir: str, day: date = LAST_STAGED_DAY +
 def catch_up_run(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_EXPORT_DAY, last_day: date = LAST_EXPORT_DAY
 ) -> DataFrame:
-    """Run every day of the export, stop between the last day's staging and marts, and restart; returns `f_sales`."""
+    """Run every day of the export, with a stop between the second day's staging and marts; returns `f_sales`."""
     landing = _landing(Dataset(spark, data_dir), first_day, last_day)
     stopped = Warehouse.in_scratch(spark)
-    catch_up(stopped, landing, first_day, last_day - timedelta(days=1))
-    load_staging(stopped, landing, last_day)
+    catch_up(stopped, landing, first_day, first_day)
+    load_staging(stopped, landing, min(first_day + timedelta(days=1), last_day))
 
     restarted = Warehouse(spark, stopped.root)
     catch_up(restarted, landing, first_day, last_day)
@@ -191,10 +191,10 @@ def publish_marts_to_database(
     Without a `database`, it uses one inside this process.
     """
     orders = Dataset(spark, data_dir).orders
-    database = database or Database.in_process(spark)
+    database = database or Database.in_process(spark, text_type="varchar(20)")
     sales = f_sales(orders, _calendar_for(orders, day), day, day)
-    _log.info("published %s", publish_marts(database, sales, f_customer_retention(orders), day))
-    return published_retention(database)
+    _log.info("published %s", publish_facts(database, sales, f_customer_retention(orders), day))
+    return database.read(F_CUSTOMER_RETENTION, split_by="period_id")
 
 
 def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
-from tillbook.operators.lines import field_types, parse_lines
+from tillbook.operators.lines import field_types, file_layout, parse_lines
 from tillbook.schemas import FEEDS, Table
-from tillbook.sources.export import export_lines
 from tillbook.sources.scratch import materialize
 
 QUARANTINE = Table(
@@ -24,10 +23,15 @@ QUARANTINE = Table(
 )
 
 
+def parsed_export(feed_files: DataFrame, feed_lines: DataFrame, *feeds: Table) -> DataFrame:
+    """The lines of the listed files as `parse_lines` reads them, each with its file's `feed` and `load_date`."""
+    files = feed_files.select("file_id", "feed", "load_date", file_layout("header", *feeds).alias("layout"))
+    return parse_lines(feed_lines.join(files, "file_id"), *feeds)
+
+
 def damaged_lines(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """The lines that a load would reject, each with the reason and its original text."""
-    parsed = parse_lines(export_lines(feed_files, feed_lines), *FEEDS)
-    return parsed.where("reason IS NOT NULL").select(*QUARANTINE.columns)
+    return parsed_export(feed_files, feed_lines, *FEEDS).where("reason IS NOT NULL").select(*QUARANTINE.columns)
 
 
 def dropped_duplicates(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
@@ -38,9 +42,8 @@ def dropped_duplicates(feed_files: DataFrame, feed_lines: DataFrame) -> DataFram
     feeds = [feed for feed in FEEDS if "uniq_id" in feed.types]
     values = [name for name in field_types(*feeds) if name != "uniq_id"]
     record = ["file_id", "uniq_id"]
-    lines = export_lines(feed_files, feed_lines).where("array_contains(header, 'uniq_id')")
     sound = materialize(
-        parse_lines(lines, *feeds)
+        parsed_export(feed_files.where("find_in_set('uniq_id', header) > 0"), feed_lines, *feeds)
         .where("reason IS NULL")
         .select("line_id", "feed", "load_date", *record, F.struct(*values).alias("content"))
     )
@@ -65,7 +68,7 @@ def column_profile(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     numbers = {name: number for number, name in enumerate(field_types(*FEEDS))}
     # Column -1 stands for the line itself, so that lines are counted in the same pass and nulls need not be.
     counts = (
-        parse_lines(export_lines(feed_files, feed_lines), *FEEDS)
+        parsed_export(feed_files, feed_lines, *FEEDS)
         .where("reason IS NULL")
         .selectExpr("file_id", f"posexplode(array('', {values})) AS (slot, value)")
         .where("value IS NOT NULL")

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.dimensions import DIMENSIONS
-from tillbook.quality import feeds, marts, staging
+from tillbook.plans.marts import backfill_marts
+from tillbook.quality import feeds, integrity, marts, staging
 from tillbook.sources.dataset import FIRST_STAGED_DAY, LAST_STAGED_DAY, Dataset
 from tillbook.sources.warehouse import Warehouse
 
@@ -55,6 +56,15 @@ def sales_retention_reconciliation(
     return marts.revenue_reconciliation(Dataset(spark, data_dir).orders, first_day, last_day)
 
 
+def verify_marts(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_STAGED_DAY, last_day: date = LAST_STAGED_DAY
+) -> DataFrame:
+    """Build the range's marts and check them against staging; returns the keys checked and failed in each."""
+    warehouse = Warehouse.in_scratch(spark, history=Dataset(spark, data_dir).staging)
+    backfill_marts(warehouse, first_day, last_day)
+    return integrity.verify_marts(warehouse, first_day, last_day)
+
+
 def retention_restatements(spark: SparkSession, data_dir: str, published_on: date = FIRST_STAGED_DAY) -> DataFrame:
     """The published retention rows that later loads changed."""
     return marts.restatements(Dataset(spark, data_dir).orders, published_on)

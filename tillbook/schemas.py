@@ -32,6 +32,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
 
+    def only(self, *columns: str) -> Table:
+        """An unpartitioned table of some of the columns."""
+        return Table(self.name, {name: self.types[name] for name in columns})
+
 
 # Staging: one log per feed, split by the business date of the run that loaded the rows.
 

@@ -1,13 +1,15 @@
-"""A folder of ready tables, one `<name>.parquet` each, which the named queries read."""
+"""What the named queries read: a folder of ready tables, one `<name>.parquet` each, or the root of a warehouse."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import ACTIVITY, FEED_FILES, FEED_LINES, FEEDS, ORDERS, RESEARCH, Table
+from tillbook.sources.warehouse import Warehouse
 
 # The business dates that the named queries take unless they are given others. Staging covers the first day to the
 # last; the export starts over with a snapshot on that last day and goes on for a week.
@@ -26,12 +28,21 @@ class Dataset:
     folder: str
 
     def read(self, table: Table) -> DataFrame:
+        if self._warehouse:
+            return self._warehouse.read(table)
         return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
 
     def stored(self, dimension: Table) -> DataFrame:
-        """The dimension as it was taken over."""
-        types = {name: dimension.types[name] for name in dimension.data_columns}
-        return self.read(Table(f"stored_{dimension.name}", types))
+        """The dimension as it was taken over, or as the warehouse holds it."""
+        members = dimension.only(*dimension.data_columns)
+        if self._warehouse:
+            return self.read(dimension).select(*members.columns)
+        return self.read(Table(f"stored_{dimension.name}", members.types))
+
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.folder)
+        return warehouse if warehouse.holds(ORDERS) else None
 
     @property
     def staging(self) -> dict[Table, DataFrame]:

@@ -14,32 +14,32 @@ from tillbook.sources.landing import LandingFolder
 _STARTS_TASK = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
 
 
-def export_lines(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    """Each line with its file's `feed`, `load_date` and `header`, ready for `parse_lines`."""
-    files = feed_files.selectExpr("file_id", "feed", "load_date", "split(header, ',') AS header")
-    return feed_lines.join(files, "file_id")
-
-
 def unpack_export(feed_files: DataFrame, feed_lines: DataFrame, folder: str) -> LandingFolder:
     """Write the listed files out as CSV files in a landing folder, which must not hold them yet.
 
     Lines are range-partitioned, so a large file is written by many tasks, as ordered parts that each start with the
-    header. A file is moved into place once it is whole.
+    header. A file is moved into place once it is whole. Only the list of files, three per day, is collected.
     """
     spark = feed_files.sparkSession
     landing = LandingFolder(spark, folder)
-    headers = feed_files.select("file_id", "header")
+    listed = feed_files.collect()
+    if not listed:
+        return landing
+
+    # A row without a line leads each file, so that a file without lines still gets its header.
     lines = (
-        feed_lines.join(headers, "file_id")
-        .unionByName(headers, allowMissingColumns=True)
+        feed_lines.where(F.col("file_id").isin([file.file_id for file in listed]))
+        .unionByName(feed_files.select("file_id"), allowMissingColumns=True)
         .repartitionByRange("file_id", "line_id")
         .sortWithinPartitions("file_id", "line_id")
     )
-    text = F.expr(f"concat_ws(char(10), if({_STARTS_TASK} OR line_id IS NULL, header, NULL), line_text)")
+    headers = F.map_from_arrays(F.lit([file.file_id for file in listed]), F.lit([file.header for file in listed]))
+    header = F.when(F.expr(f"{_STARTS_TASK} OR line_id IS NULL"), F.try_element_at(headers, "file_id"))
     unpacked = f"{landing.root}/_unpacking-{uuid.uuid4().hex}"
-    lines.select("file_id", text.alias("text")).write.option("maxRecordsPerFile", 0).partitionBy("file_id").text(unpacked)
+    texts = lines.select("file_id", F.concat_ws("\n", header, "line_text").alias("text"))
+    texts.write.option("maxRecordsPerFile", 0).partitionBy("file_id").text(unpacked)
 
     files = Files(spark, landing.root)
-    for file in feed_files.select("file_id", "feed", "kind", "load_date").collect():
+    for file in listed:
         files.move(f"{unpacked}/file_id={file.file_id}", landing.path(file.feed, file.kind, file.load_date))
     return landing

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM, by its full name."""
+    return getattr(spark._jvm, name)
+
+
 class Files:
-    """The file system that holds `root`."""
+    """The file system that holds `root`. It offers no way to delete."""
 
     def __init__(self, spark: SparkSession, root: str):
-        jvm = spark._jvm
-        hadoop = jvm.org.apache.hadoop
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = hadoop.fs.Path
-        self._text_reader = jvm.java.io.InputStreamReader
-        self._line_reader = jvm.java.io.BufferedReader
-        self._codecs = hadoop.io.compress.CompressionCodecFactory(settings)
-        self._system = self._path(root).getFileSystem(settings)
+        self._spark = spark
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = java_class(spark, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -28,11 +32,11 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """What the folder holds, in name order, without the empty and hidden files that Spark skips too."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
-        names = (entry.getPath().getName() for entry in entries if entry.getLen() or entry.isDirectory())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names(folder))
+
+    def any_name(self, folder: str) -> str | None:
+        """One of `names`, without going through a large folder; none if there are none."""
+        return next(self._visible_names(folder), None)
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, which may be compressed, without a byte order mark."""
@@ -40,7 +44,8 @@ class Files:
         codec = self._codecs.getCodec(file)
         stream = self._system.open(file)
         with closing(codec.createInputStream(stream) if codec else stream) as content:
-            line = self._line_reader(self._text_reader(content, "UTF-8")).readLine()
+            text = java_class(self._spark, "java.io.InputStreamReader")(content, "UTF-8")
+            line = java_class(self._spark, "java.io.BufferedReader")(text).readLine()
         return (line or "").removeprefix("\N{BYTE ORDER MARK}")
 
     def write_line(self, path: str, line: str) -> None:
@@ -55,3 +60,15 @@ class Files:
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
+
+    def _visible_names(self, folder: str) -> Iterator[str]:
+        if not self.exists(folder):
+            return
+        for entry in self._system.listStatus(self._path(folder)):
+            name = entry.getPath().getName()
+            if not name.startswith(("_", ".")) and (entry.getLen() or entry.isDirectory()):
+                yield name
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return java_class(self._spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)

@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import Table
+from tillbook.sources.files import Files
 from tillbook.sources.warehouse import conform
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """One feed's inbox.
+    """One feed's inbox, in a folder of the feed's name under `root`.
 
     Streams do not read staging itself: loading a day again writes new files, which they would count a second time.
     """
 
     spark: SparkSession
     feed: Table
-    folder: str
+    root: str
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Add whole loads. Deliver each load once."""
-        conform(rows, self.feed).write.parquet(self.folder, mode="append")
+    def deliver(self, name: str, rows: DataFrame) -> None:
+        """Add whole loads under a name, such as their date. A name that was delivered before is skipped.
+
+        The delivery is moved into place once it is written, so a stream sees all of it or nothing.
+        """
+        files = Files(self.spark, self.root)
+        if not files.exists(self._delivery(name)):
+            unfinished = f"{self.root}/_delivering-{uuid.uuid4().hex}"
+            conform(rows, self.feed).write.parquet(unfinished)
+            files.move(unfinished, self._delivery(name))
 
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on. A micro-batch takes every waiting file."""
-        return self.spark.readStream.schema(self.feed.ddl).parquet(self.folder)
+        return self.spark.readStream.schema(self.feed.ddl).parquet(self._delivery("*"))
+
+    def _delivery(self, name: str) -> str:
+        return f"{self.root}/{self.feed.name}/delivery-{name}"

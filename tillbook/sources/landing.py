@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schemas import Table
+from tillbook.schemas import FEEDS, Table
 from tillbook.sources.files import Files
 
 SNAPSHOT = "snapshot"
@@ -70,6 +70,10 @@ class LandingFolder:
             return f"{self.root}/snapshot/{feed_name}.csv"
         return f"{self.root}/increments/load_date={load_date}/{feed_name}_inc.csv"
 
+    def has_increments(self, day: date) -> bool:
+        """Whether every feed's increment for the day has been delivered."""
+        return all(self._files.exists(self.path(feed.name, INCREMENT, day)) for feed in FEEDS)
+
     def find(self, feed: Table, kind: str, load_date: date) -> Delivery:
         """The feed's snapshot or the day's increment. Raises if it is missing or its header does not fit."""
         path = self.path(feed.name, kind, load_date)

@@ -58,6 +58,10 @@ class Warehouse:
         """A new warehouse in the session's shared scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), history)
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table has been written under the root."""
+        return self._files.exists(self.location(table))
+
     def location(self, table: Table) -> str:
         return f"{self.root}/{TABLE_COLUMN}={table.name}"
 
@@ -67,14 +71,14 @@ class Warehouse:
 
     def sink_location(self, table: Table) -> str:
         """The table's location for a streaming file sink, which would hide any rows that batch jobs wrote."""
-        if self._files.names(self.location(table)) and not self._is_sink(table):
+        if self._files.any_name(self.location(table)) and not self._is_sink(table):
             raise ValueError(f"{table.name} is written by batch jobs, so a stream cannot append to it")
         return self.location(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if nothing was written yet. Read it again after replacing any of it."""
         location = self.location(table)
-        if self._files.exists(location):
+        if self.holds(table):
             rows = self.spark.read.schema(table.ddl).parquet(location).selectExpr(*table.columns)
         else:
             rows = conform(self.spark.range(0).limit(0).drop("id"), table)
@@ -84,6 +88,11 @@ class Warehouse:
         adopted = self._history[table].where(~F.col(table.partition).isin(written))
         return conform(adopted, table).unionByName(rows)
 
+    def register_views(self, tables: Iterable[Table]) -> None:
+        """Let `spark.sql` query the tables, as they are now, under their own names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows, matching columns by name."""
         self._refuse_sinks([table])
@@ -110,11 +119,11 @@ class Warehouse:
         self._overwrite(rows, [TABLE_COLUMN, partition], folders)
 
     def _overwrite(self, rows: DataFrame, folder_columns: list[str], folders: list[str]) -> None:
-        earlier_files = {folder: self._files.names(folder) for folder in folders}
+        earlier_files = {folder: self._files.any_name(folder) for folder in folders}
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.root, "overwrite", folder_columns)
         # Dynamic overwrite passes over folders that get no rows. File names are unique per job, which shows them.
-        for folder, names in earlier_files.items():
-            if names and self._files.exists(f"{folder}/{names[0]}"):
+        for folder, name in earlier_files.items():
+            if name and self._files.exists(f"{folder}/{name}"):
                 rows.drop(*folder_columns).limit(0).write.parquet(folder, "overwrite")
 
     @staticmethod

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.analytics.activity import IS_CART, customer_events
 from tillbook.functions.dates import hour_start, period_start
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import union_all
 from tillbook.schemas import Table
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse, clustered, partitions_of
@@ -52,16 +52,22 @@ def stream_abandoned_carts(
 def apply_events(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of carts and orders to the months that it touches. Applying it again changes nothing."""
     with cached(events):
-        arrived = settlements(events.where("is_order"))
-        warehouse.replace_partitions(CART_SETTLEMENTS, arrived.withColumn("batch_id", F.lit(batch_id)))
+        arrived = settlements(events.where("is_order")).withColumn("batch_id", F.lit(batch_id))
+        warehouse.replace_partitions(CART_SETTLEMENTS, arrived)
         known = warehouse.read(CART_SETTLEMENTS)
-        new_carts = events.where("NOT is_order").select(
-            "customer_id", F.col("date_time").alias("cart_time"), period_start("date_time", "month").alias("month_start")
+        is_new = F.col("batch_id") == batch_id
+        new_carts = (
+            events.where("NOT is_order")
+            .selectExpr("customer_id", "date_time AS cart_time")
+            .withColumn("month_start", period_start("cart_time", "month"))
         )
-        months = partitions_of(union_all([known.where(f"batch_id = {batch_id}"), new_carts]), ABANDONED_CARTS)
-        is_touched = F.col("month_start").isin(months)
-        carts = union_all([warehouse.read(ABANDONED_CARTS).where(is_touched), new_carts]).distinct()
-        still_open = unsettled(carts, known.where(is_touched))
+        cart_months = partitions_of(new_carts, ABANDONED_CARTS)
+        months = sorted({*cart_months, *partitions_of(known.where(is_new), ABANDONED_CARTS)})
+
+        # Listed carts have already met the earlier orders, so those matter only in the months of new carts.
+        month = F.col("month_start")
+        carts = union_all([warehouse.read(ABANDONED_CARTS).where(month.isin(months)), new_carts])
+        still_open = unsettled(carts, known.where(is_new | month.isin(cart_months))).distinct()
         warehouse.replace_partitions(ABANDONED_CARTS, clustered(still_open, ABANDONED_CARTS), months)
 
 
@@ -75,20 +81,19 @@ def settlements(orders: DataFrame) -> DataFrame:
         date_time, date_time, NULL,
         date_time - INTERVAL 1 HOUR, NULL, date_time - INTERVAL 1 HOUR
     ) AS (moment, settled_until, settled_from)"""
-    hours = orders.selectExpr("customer_id", reaches).withColumn("cart_hour", hour_start("moment"))
-    return _widest(hours).withColumn("month_start", period_start("cart_hour", "month"))
-
-
-def unsettled(carts: DataFrame, known: DataFrame) -> DataFrame:
-    """The carts that none of the `settlements` covers. Each cart meets one row, so busy accounts multiply nothing."""
     return (
-        lookup(carts.withColumn("cart_hour", hour_start("cart_time")), _widest(known), ["customer_id", "cart_hour"], "left")
-        .where("(cart_time <= settled_until OR cart_time >= settled_from) IS NOT TRUE")
-        .select(*carts.columns)
+        orders.selectExpr("customer_id", reaches)
+        .groupBy("customer_id", hour_start("moment").alias("cart_hour"))
+        .agg(F.expr("max(settled_until) AS settled_until"), F.expr("min(settled_from) AS settled_from"))
+        .withColumn("month_start", period_start("cart_hour", "month"))
     )
 
 
-def _widest(hours: DataFrame) -> DataFrame:
-    return hours.groupBy("customer_id", "cart_hour").agg(
-        F.expr("max(settled_until) AS settled_until"), F.expr("min(settled_from) AS settled_from")
-    )
+def unsettled(carts: DataFrame, known: DataFrame) -> DataFrame:
+    """The carts that none of the `settlements` covers.
+
+    A cart meets at most one row from each micro-batch, so busy accounts multiply nothing.
+    """
+    covers = F.expr("customer_id = buyer_id AND (cart_time <= settled_until OR cart_time >= settled_from)")
+    same_hour = hour_start("cart_time") == F.col("cart_hour")
+    return carts.join(known.withColumnRenamed("customer_id", "buyer_id"), covers & same_hour, "left_anti")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.dimensions import Dimension, new_members_by_day
-from tillbook.operators.joins import lookup, new_keys_only, union_all
+from tillbook.operators.joins import matching, union_all
+from tillbook.operators.orders import having
 from tillbook.plans.load import load_lines
 from tillbook.schemas import ORDERS, Table
 from tillbook.sources.landing import INCREMENT, LandingFolder, positioned
+from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import start
 
@@ -71,7 +73,17 @@ def stream_first_deliveries(warehouse: Warehouse, orders: DataFrame, every: str
 
 
 def first_deliveries(orders: DataFrame, passed: DataFrame) -> DataFrame:
-    """The distinct rows of each unseen record's earliest load, and every row that has no `uniq_id`."""
-    first_loads = orders.groupBy("uniq_id").agg(F.expr("min(load_date) AS load_date"))
-    unseen = new_keys_only(first_loads, passed, "uniq_id")
-    return union_all([lookup(orders, unseen, ["uniq_id", "load_date"]).distinct(), orders.where("uniq_id IS NULL")])
+    """The distinct rows of each unseen record's earliest load, and every row that has no `uniq_id`.
+
+    Nearly every record comes just once. The others are found from the ids alone, and only their rows are compared.
+    """
+    arrived = having(orders, "uniq_id").select("uniq_id", "load_date")
+    seen = matching(passed.selectExpr("uniq_id", "true AS was_passed"), arrived, ["uniq_id"])
+    repeated = materialize(
+        union_all([arrived, seen])
+        .groupBy("uniq_id")
+        .agg(F.expr("count(*) AS copies"), F.expr("if(bool_or(was_passed), NULL, min(load_date)) AS load_date"))
+        .where("copies > 1")
+    )
+    firsts = orders.join(repeated, ["uniq_id", "load_date"], "left_semi").distinct()
+    return union_all([orders.join(repeated, "uniq_id", "left_anti"), firsts])

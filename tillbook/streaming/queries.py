@@ -1,7 +1,7 @@
 """Named queries that replay a dataset folder through a streaming job and return the table that it keeps.
 
-The input arrives in two deliveries of whole loads. The stream stops after the first and resumes from its saved
-progress for the second, as it would between two scheduled runs.
+The columns that a job reads arrive in two deliveries of whole loads. The stream stops after the first and resumes
+from its saved progress for the second, as it would between two scheduled runs.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def stream_d_customer(spark: SparkSession, data_dir: str, pause_day: date = PAUS
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark)
     warehouse.append(D_CUSTOMER, data.stored(D_CUSTOMER))
-    for (orders,) in _replay(data, pause_day, ORDERS):
+    for (orders,) in _replay(data, pause_day, ORDERS.only(*D_CUSTOMER.data_columns, "load_date")):
         wait_for(ingest.stream_dimension(warehouse, orders, CUSTOMER))
     return warehouse.read(D_CUSTOMER).where("added_on IS NOT NULL").withColumnRenamed("added_on", "load_date")
 
@@ -76,7 +76,8 @@ def stream_f_sales(
 def stream_hourly_city_sales(spark: SparkSession, data_dir: str, pause_day: date = PAUSE_DAY) -> DataFrame:
     """Keep hourly totals per city, corrected as late orders arrive; returns the totals."""
     warehouse = Warehouse.in_scratch(spark)
-    for (orders,) in _replay(Dataset(spark, data_dir), pause_day, ORDERS):
+    feed = ORDERS.only("date_time", "city_id", "payment_amount", "status", "load_date")
+    for (orders,) in _replay(Dataset(spark, data_dir), pause_day, feed):
         wait_for(sales.stream_hourly_city_sales(warehouse, orders))
     return warehouse.read(sales.HOURLY_CITY_SALES).drop("month_start")
 
@@ -84,7 +85,7 @@ def stream_hourly_city_sales(spark: SparkSession, data_dir: str, pause_day: date
 def stream_customer_retention(spark: SparkSession, data_dir: str, pause_day: date = PAUSE_DAY) -> DataFrame:
     """Keep the retention mart current, restating earlier weeks as customers return; returns the mart."""
     warehouse = Warehouse.in_scratch(spark)
-    for (orders,) in _replay(Dataset(spark, data_dir), pause_day, ORDERS):
+    for (orders,) in _replay(Dataset(spark, data_dir), pause_day, ORDERS.only(*retention.ORDER_COLUMNS, "load_date")):
         wait_for(retention.stream_retention(warehouse, orders))
     return warehouse.read(F_CUSTOMER_RETENTION)
 
@@ -92,14 +93,18 @@ def stream_customer_retention(spark: SparkSession, data_dir: str, pause_day: dat
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, pause_day: date = PAUSE_DAY) -> DataFrame:
     """Keep the list of carts that no order followed within an hour; returns the list."""
     warehouse = Warehouse.in_scratch(spark)
-    for activity, orders in _replay(Dataset(spark, data_dir), pause_day, ACTIVITY, ORDERS):
+    shared = ("customer_id", "date_time", "load_date")
+    feeds = ACTIVITY.only(*shared, "action_name"), ORDERS.only(*shared, "status")
+    for activity, orders in _replay(Dataset(spark, data_dir), pause_day, *feeds):
         wait_for(carts.stream_abandoned_carts(warehouse, activity, orders))
     return warehouse.read(carts.ABANDONED_CARTS).drop("month_start")
 
 
 def _replay(data: Dataset, pause_day: date, *feeds: Table) -> Iterator[list[DataFrame]]:
     """Deliver the feeds' loads up to the day, and then the rest. Yields the feeds' streams after each delivery."""
-    inboxes = [Inbox(data.spark, feed, scratch_folder(data.spark, "inbox")) for feed in feeds]
-    for loads in (loaded_by, loaded_after):
-        run_together(data.spark, [partial(inbox.deliver, loads(data.read(inbox.feed), pause_day)) for inbox in inboxes])
+    root = scratch_folder(data.spark, "inbox")
+    inboxes = [Inbox(data.spark, feed, root) for feed in feeds]
+    for name, loads in {"earlier": loaded_by, "later": loaded_after}.items():
+        deliveries = [partial(inbox.deliver, name, loads(data.read(inbox.feed), pause_day)) for inbox in inboxes]
+        run_together(data.spark, deliveries)
         yield [inbox.stream() for inbox in inboxes]

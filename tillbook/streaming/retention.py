@@ -28,6 +28,8 @@ from tillbook.session import run_together
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import start
 
+ORDER_COLUMNS = ("customer_id", "item_id", "date_time", "payment_amount", "status")
+
 SALES_LEDGER = Table(
     "retention_sales_ledger",
     {
@@ -48,6 +50,7 @@ REFUND_LEDGER = Table(
     partition="batch_id",
 )
 
+# Micro-batches take turns at two partitions: each reads the cells of the one before and replaces the older ones.
 RUNNING_CELLS = Table(
     "retention_cells",
     {
@@ -57,31 +60,31 @@ RUNNING_CELLS = Table(
         "revenue": TOTAL,
         "new_customers": "bigint",
         "new_revenue": TOTAL,
-        "batch_id": "bigint",
+        "turn": "int",
     },
-    partition="batch_id",
+    partition="turn",
 )
 
 
 def stream_retention(warehouse: Warehouse, orders: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `f_customer_retention` equal to a full rebuild after every micro-batch. Rows may arrive in any order."""
-    used = shipped_or_refunded(orders, "customer_id").select(
-        "customer_id", "item_id", "date_time", "payment_amount", "status"
-    )
+    used = shipped_or_refunded(orders, "customer_id").select(*ORDER_COLUMNS)
     writer = used.writeStream.foreachBatch(partial(apply_orders, warehouse))
     return start(writer, warehouse, F_CUSTOMER_RETENTION.name, every)
 
 
 def apply_orders(warehouse: Warehouse, orders: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of orders that have a customer. Batches are numbered from 0 without gaps."""
+    turn = batch_id % 2
 
     def write(table: Table, rows: DataFrame) -> None:
         warehouse.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)))
 
     def update_cells() -> None:
         write(SALES_LEDGER, weekly_customer_item_sales(orders))
-        earlier = warehouse.read(RUNNING_CELLS).where(f"batch_id = {batch_id - 1}")
-        write(RUNNING_CELLS, add_up_cells(union_all([earlier, _cell_changes(warehouse.read(SALES_LEDGER), batch_id)])))
+        earlier = warehouse.read(RUNNING_CELLS).where(f"turn != {turn}")
+        cells = add_up_cells(union_all([earlier, _cell_changes(warehouse.read(SALES_LEDGER), batch_id)]))
+        warehouse.replace_partitions(RUNNING_CELLS, cells.withColumn("turn", F.lit(turn)))
 
     def update_refunds() -> None:
         known = warehouse.read(REFUND_LEDGER).where(f"batch_id < {batch_id}")
@@ -89,7 +92,7 @@ def apply_orders(warehouse: Warehouse, orders: DataFrame, batch_id: int) -> None
         write(REFUND_LEDGER, refunds.distinct().join(known, ["customer_id", "week_number"], "left_anti"))
 
     run_together(warehouse.spark, [update_cells, update_refunds])
-    cells = warehouse.read(RUNNING_CELLS).where(f"batch_id = {batch_id}")
+    cells = warehouse.read(RUNNING_CELLS).where(f"turn = {turn}")
     refund_counts = warehouse.read(REFUND_LEDGER).groupBy("week_number").agg(F.expr("count(*) AS refunded_count"))
     warehouse.replace(F_CUSTOMER_RETENTION, retention_mart(cells, refund_counts))
 

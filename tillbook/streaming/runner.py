@@ -17,10 +17,11 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
 
 
 def wait_for(*streams: StreamingQuery) -> None:
-    """Wait until the streams end. If one of them failed, stop the others and raise its error."""
+    """Wait until the streams end. As soon as one of them fails, stop the others and raise its error."""
+    running = list(streams)
     try:
-        for stream in streams:
-            stream.awaitTermination()
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
     finally:
         for stream in streams:
             stream.stop()

@@ -35,7 +35,11 @@ HOURLY_CITY_SALES = Table(
 
 
 def stream_sales(
-    warehouse: Warehouse, orders: DataFrame, first_day: date, last_day: date, every: str | None = None
+    warehouse: Warehouse,
+    orders: DataFrame,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    every: str | None = None,
 ) -> list[StreamingQuery]:
     """Append to `f_sales` what the range's daily runs would, and all other shipped orders to `sales_left_out`.
 
