@@ -110,11 +110,11 @@ def heavy_keys(orders: DataFrame) -> DataFrame:
         F.expr("count(*) AS all_rows"),
         *(F.expr(f"approx_top_k_accumulate({each.key}, {_COUNTERS}) AS {each.name}") for each in DIMENSIONS),
     )
-    # At most 200 ids can hold 0.5% each.
-    leaders = shards.selectExpr(
-        "sum(all_rows) AS all_rows",
+    # At most 200 ids can hold 0.5% each. The constant group yields no row for an empty log, where merging would fail.
+    leaders = shards.groupBy(F.lit("all").alias("scope")).agg(
+        F.expr("sum(all_rows) AS all_rows"),
         *(
-            f"approx_top_k_estimate(approx_top_k_combine({each.name}, {_COUNTERS}), 200) AS {each.name}"
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine({each.name}, {_COUNTERS}), 200) AS {each.name}")
             for each in DIMENSIONS
         ),
     )

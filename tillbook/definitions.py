@@ -9,13 +9,14 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_PATHS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def defined_names() -> set[str]:
+    return set(_PATHS)
 
 
 def definition(name: str) -> str:
     """The SQL of `<name>.sql`, with the definitions that it embeds filled in."""
-    paths = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
-    if len(paths) != 1:
-        raise KeyError(f"expected one SQL definition named {name}, found {len(paths)}")
-    text = paths[0].read_text(encoding="utf-8")
+    text = _PATHS[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda embedded: f"(\n{definition(embedded[1])})", text)

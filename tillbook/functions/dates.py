@@ -17,6 +17,11 @@ def date_key(day: str) -> Column:
     return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
+def month_key(moment: str) -> Column:
+    """The moment's month as the integer yyyyMM."""
+    return F.expr(f"year({moment}) * 100 + month({moment})")
+
+
 def date_of_key(key: str) -> Column:
     """The inverse of `date_key`."""
     return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")

@@ -88,10 +88,7 @@ def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], lines: Data
     warehouse.distribute(tables, rows.sortWithinPartitions(TABLE_COLUMN, "load_date", EVENT_TIME[feed]), days)
 
     counted = {delivery: counts.get[str(delivery.load_date)] for delivery in deliveries}
-    mixed = [delivery for delivery in deliveries if counted[delivery].headers < delivery.parts]
-    if mixed:
-        warehouse.distribute(tables, rows.limit(0), [delivery.load_date for delivery in mixed])
-        raise DeliveryError(f"the parts of {mixed[0].path} do not all start with the same header")
+    _check_headers(warehouse, {delivery: file_counts.headers for delivery, file_counts in counted.items()})
     reports = [_report(delivery, file_counts) for delivery, file_counts in counted.items()]
     for report in reports:
         warehouse.journal.record_load(report)
@@ -99,6 +96,25 @@ def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], lines: Data
     return reports
 
 
+def _check_headers(warehouse: Warehouse, header_lines: Mapping[Delivery, int]) -> None:
+    """A file should hold its header once per part. Further copies are set aside as damaged lines.
+
+    Fewer mean that a part has another header and was misread. That file's day is emptied again, and stays open.
+    """
+    mixed = [delivery for delivery, count in header_lines.items() if count < delivery.parts]
+    for delivery, count in header_lines.items():
+        damaged = DAMAGED_LINES[delivery.feed]
+        if delivery in mixed:
+            for table in (delivery.feed, damaged):
+                warehouse.replace_partitions(table, warehouse.read(table).limit(0), [delivery.load_date])
+        elif count > delivery.parts:
+            line = {"reason": "header", "line_text": delivery.header_line, "load_date": delivery.load_date}
+            copies = warehouse.spark.range(count - delivery.parts)
+            warehouse.append(damaged, copies.select(*(F.lit(value).alias(name) for name, value in line.items())))
+    if mixed:
+        raise DeliveryError(f"the parts of {mixed[0].path} do not all start with the same header")
+
+
 def _with_layouts(lines: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
     """Add the `layout` of each line's file, and `is_header` for the lines that are its header."""
 

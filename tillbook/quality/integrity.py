@@ -35,7 +35,7 @@ def verify_marts(warehouse: Warehouse, first_day: date, last_day: date) -> DataF
     checks = {
         D_CALENDAR: _keys_are_stored(dates, warehouse.read(D_CALENDAR), "date_actual"),
         **{each.table: _keys_are_stored(sales, warehouse.read(each.table), each.key) for each in DIMENSIONS},
-        F_SALES: _sales_are_whole(sales, orders, first_day, last_day),
+        F_SALES: _sales_are_whole(sales, staging[ORDERS], first_day, last_day),
         F_CUSTOMER_RETENTION: _revenue_agrees(warehouse.read(F_CUSTOMER_RETENTION), orders),
     }
     return union_all(

@@ -116,14 +116,17 @@ class Warehouse:
         self._refuse_sinks(tables)
         (partition,) = {table.partition for table in tables}
         folders = [f"{self.location(table)}/{partition}={value}" for value in values for table in tables]
-        self._overwrite(rows, [TABLE_COLUMN, partition], folders)
+        self._overwrite(rows, [TABLE_COLUMN, partition], folders, any(table in self._history for table in tables))
 
-    def _overwrite(self, rows: DataFrame, folder_columns: list[str], folders: list[str]) -> None:
+    def _overwrite(
+        self, rows: DataFrame, folder_columns: list[str], folders: list[str], hides_history: bool = False
+    ) -> None:
         earlier_files = {folder: self._files.any_name(folder) for folder in folders}
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.root, "overwrite", folder_columns)
         # Dynamic overwrite passes over folders that get no rows. File names are unique per job, which shows them.
         for folder, name in earlier_files.items():
-            if name and self._files.exists(f"{folder}/{name}"):
+            is_stale = name and self._files.exists(f"{folder}/{name}")
+            if is_stale or (hides_history and not self._files.exists(folder)):
                 rows.drop(*folder_columns).limit(0).write.parquet(folder, "overwrite")
 
     @staticmethod

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.analytics.activity import IS_CART, customer_events
-from tillbook.functions.dates import hour_start, period_start
+from tillbook.functions.dates import hour_start, month_key
 from tillbook.operators.joins import union_all
 from tillbook.schemas import Table
 from tillbook.sources.scratch import cached
@@ -22,8 +22,8 @@ from tillbook.streaming.runner import start
 
 ABANDONED_CARTS = Table(
     "abandoned_carts",
-    {"customer_id": "bigint", "cart_time": "timestamp_ntz", "month_start": "date"},
-    partition="month_start",
+    {"customer_id": "bigint", "cart_time": "timestamp_ntz", "month_id": "int"},
+    partition="month_id",
 )
 
 CART_SETTLEMENTS = Table(
@@ -33,7 +33,7 @@ CART_SETTLEMENTS = Table(
         "cart_hour": "timestamp_ntz",
         "settled_until": "timestamp_ntz",
         "settled_from": "timestamp_ntz",
-        "month_start": "date",
+        "month_id": "int",
         "batch_id": "bigint",
     },
     partition="batch_id",
@@ -59,13 +59,13 @@ def apply_events(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None
         new_carts = (
             events.where("NOT is_order")
             .selectExpr("customer_id", "date_time AS cart_time")
-            .withColumn("month_start", period_start("cart_time", "month"))
+            .withColumn("month_id", month_key("cart_time"))
         )
         cart_months = partitions_of(new_carts, ABANDONED_CARTS)
         months = sorted({*cart_months, *partitions_of(known.where(is_new), ABANDONED_CARTS)})
 
         # Listed carts have already met the earlier orders, so those matter only in the months of new carts.
-        month = F.col("month_start")
+        month = F.col("month_id")
         carts = union_all([warehouse.read(ABANDONED_CARTS).where(month.isin(months)), new_carts])
         still_open = unsettled(carts, known.where(is_new | month.isin(cart_months))).distinct()
         warehouse.replace_partitions(ABANDONED_CARTS, clustered(still_open, ABANDONED_CARTS), months)
@@ -85,7 +85,7 @@ def settlements(orders: DataFrame) -> DataFrame:
         orders.selectExpr("customer_id", reaches)
         .groupBy("customer_id", hour_start("moment").alias("cart_hour"))
         .agg(F.expr("max(settled_until) AS settled_until"), F.expr("min(settled_from) AS settled_from"))
-        .withColumn("month_start", period_start("cart_hour", "month"))
+        .withColumn("month_id", month_key("cart_hour"))
     )
 
 

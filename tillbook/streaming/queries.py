@@ -79,7 +79,7 @@ def stream_hourly_city_sales(spark: SparkSession, data_dir: str, pause_day: date
     feed = ORDERS.only("date_time", "city_id", "payment_amount", "status", "load_date")
     for (orders,) in _replay(Dataset(spark, data_dir), pause_day, feed):
         wait_for(sales.stream_hourly_city_sales(warehouse, orders))
-    return warehouse.read(sales.HOURLY_CITY_SALES).drop("month_start")
+    return warehouse.read(sales.HOURLY_CITY_SALES).drop("month_id")
 
 
 def stream_customer_retention(spark: SparkSession, data_dir: str, pause_day: date = PAUSE_DAY) -> DataFrame:
@@ -97,7 +97,7 @@ def stream_abandoned_carts(spark: SparkSession, data_dir: str, pause_day: date =
     feeds = ACTIVITY.only(*shared, "action_name"), ORDERS.only(*shared, "status")
     for activity, orders in _replay(Dataset(spark, data_dir), pause_day, *feeds):
         wait_for(carts.stream_abandoned_carts(warehouse, activity, orders))
-    return warehouse.read(carts.ABANDONED_CARTS).drop("month_start")
+    return warehouse.read(carts.ABANDONED_CARTS).drop("month_id")
 
 
 def _replay(data: Dataset, pause_day: date, *feeds: Table) -> Iterator[list[DataFrame]]:

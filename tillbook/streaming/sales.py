@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillbook.functions.dates import hour_start, period_start
+from tillbook.functions.dates import hour_start, month_key
 from tillbook.functions.money import total
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.orders import IS_REFUNDED, IS_SHIPPED, shipped, shipped_or_refunded
@@ -28,9 +28,9 @@ HOURLY_CITY_SALES = Table(
         "shipped_rows": "bigint",
         "refunded_rows": "bigint",
         "revenue": TOTAL,
-        "month_start": "date",
+        "month_id": "int",
     },
-    partition="month_start",
+    partition="month_id",
 )
 
 
@@ -75,12 +75,12 @@ def stream_hourly_city_sales(warehouse: Warehouse, orders: DataFrame, every: str
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as changed:
             months = partitions_of(changed, HOURLY_CITY_SALES)
-            stored = warehouse.read(HOURLY_CITY_SALES).where(F.col("month_start").isin(months))
+            stored = warehouse.read(HOURLY_CITY_SALES).where(F.col("month_id").isin(months))
             hour = ["hour_start", "city_id"]
-            unchanged = lookup(stored, changed.select(*hour), hour, "left_anti")
-            warehouse.replace_partitions(HOURLY_CITY_SALES, clustered(union_all([unchanged, changed]), HOURLY_CITY_SALES))
+            hours = union_all([lookup(stored, changed.select(*hour), hour, "left_anti"), changed])
+            warehouse.replace_partitions(HOURLY_CITY_SALES, clustered(hours, HOURLY_CITY_SALES))
 
-    totals = hourly_city_sales(orders).withColumn("month_start", period_start("hour_start", "month"))
+    totals = hourly_city_sales(orders).withColumn("month_id", month_key("hour_start"))
     return start(totals.writeStream.outputMode("update").foreachBatch(upsert), warehouse, HOURLY_CITY_SALES.name, every)
 
 
