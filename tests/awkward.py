@@ -12,10 +12,11 @@ import pyarrow.parquet as pq
 from tests.building import arrow_table
 from tillbook.functions.dates import days_between
 from tillbook.functions.fields import NULL_TOKENS
-from tillbook.schemas import ACTIVITY, D_CITY, D_CUSTOMER, D_ITEM, FEED_FILES, FEED_LINES, FEEDS, ORDERS, RESEARCH, Table
-from tillbook.sources.dataset import FIRST_EXPORT_DAY, FIRST_STAGED_DAY, LAST_EXPORT_DAY, LAST_STAGED_DAY
+from tillbook.operators.dimensions import DIMENSIONS
+from tillbook.schemas import ACTIVITY, FEED_FILES, FEED_LINES, FEEDS, ORDERS, RESEARCH, Table
+from tillbook.sources.dataset import FIRST_EXPORT_DAY, FIRST_STAGED_DAY, LAST_EXPORT_DAY, LAST_STAGED_DAY, taken_over
 
-_STORED = [Table(f"stored_{each.name}", each.only(*each.data_columns).types) for each in (D_ITEM, D_CUSTOMER, D_CITY)]
+_STORED = [taken_over(dimension.table) for dimension in DIMENSIONS]
 
 # The last two names sort one way by code point and the other way in UTF-16.
 _NAMES = ["Ann", "Ann", "ann", " Ann", "Zo\u00eb", "Zoe\u0308", 'A "B", C', "back\\slash", "", "\uff21", "\U0001d400"]
@@ -33,9 +34,10 @@ _VALUES = {
 }
 
 # Calendar switches, skipped local times, ISO year boundaries and wrong clocks.
-_ODD_DAYS = ["0001-06-01", "1582-10-10", "1969-12-31", "2010-09-26", "2011-12-30", "2021-01-01", "2024-01-02", "9999-06-01"]
+_ODD_DAYS = "0001-06-01 1582-10-10 1969-12-31 2010-09-26 2011-12-30 2021-01-01 2024-01-02 9999-06-01".split()
 _MINUTES = [0, 0, 0, 29, 30, 31, 60, 61, 90, 120, 1409, 1439]
-_BROKEN_FIELDS = ['say "hi"', '"open', '"shut"x', "1,2", " 7", "1.5", "1e3", "2025-02-30", "2025-01-01 24:00:00", "\u0663"]
+_BAD_QUOTING = ['say "hi"', '"open', '"shut"x', "1,2"]
+_BAD_VALUES = [" 7", "1.5", "1e3", "2025-02-30", "2025-01-01 24:00:00", "٣"]
 
 
 def write_awkward_dataset(folder: Path, seed: int) -> str:
@@ -95,7 +97,7 @@ def random_line(random: Random, feed: Table, header: list[str], load_date: date)
     row = {**random_row(random, feed, load_date), "id": random.choice([1, "not a number"])}
     fields = [_field(random, row[name]) for name in header]
     if random.random() < 0.25:
-        fields[random.randrange(len(fields))] = random.choice(_BROKEN_FIELDS)
+        fields[random.randrange(len(fields))] = random.choice(_BAD_QUOTING + _BAD_VALUES)
     return random.choices([",".join(fields), ",".join(fields[1:]), ",".join(header), ""], [30, 1, 1, 1])[0]
 
 

@@ -11,7 +11,9 @@ from tillbook.sources.landing import LandingFolder
 
 SUNDAY, MONDAY, TUESDAY = DAYS = date(2024, 12, 29), date(2024, 12, 30), date(2024, 12, 31)
 
-_HEADER = "id,uniq_id,date_time,city_id,city_name,customer_id,first_name,last_name,item_id,item_name,quantity,payment_amount"
+_HEADER = (
+    "id,uniq_id,date_time,city_id,city_name,customer_id,first_name,last_name,item_id,item_name,quantity,payment_amount"
+)
 
 FILES = {
     (ORDERS, None): [

@@ -89,9 +89,10 @@ def test_sql_and_totals(spark, built, tmp_path, capsys):
 
 
 def test_a_named_query_over_a_warehouse(spark, built, tmp_path):
-    tillbook("query", "retention_restatements", data=built.root, set=f"published_on={MONDAY}", output=tmp_path / "result")
+    output = str(tmp_path / "result")
+    tillbook("query", "retention_restatements", data=built.root, set=f"published_on={MONDAY}", output=output)
 
-    assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag([(52, 200, 1, 0, 0, 1), (1, 200, 1, 1, 0, 1)])
+    assert bag(spark.read.parquet(output)) == bag([(52, 200, 1, 0, 0, 1), (1, 200, 1, 1, 0, 1)])
 
 
 def test_unknown_queries_and_parameters_point_to_the_list(capsys):

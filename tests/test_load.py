@@ -134,7 +134,8 @@ def test_one_earlier_row_in_any_feed_means_increments(spark, warehouse):
 
 
 def test_staged_files_are_in_time_order(warehouse, landing):
-    deliver(landing, ORDERS, None, "uniq_id,date_time", *(f"r{day * 7 % 29},2024-03-{day:02}" for day in range(29, 0, -1)))
+    lines = [f"r{day * 7 % 29},2024-03-{day:02}" for day in range(29, 0, -1)]
+    deliver(landing, ORDERS, None, "uniq_id,date_time", *lines)
     load_staging(warehouse, landing, MONDAY, feeds=[ORDERS])
 
     (name,) = data_files(warehouse.location(ORDERS))

@@ -102,8 +102,7 @@ def test_refunding_customers_count_once_per_week_on_every_item(spark):
 
 
 def test_revenue_is_null_only_when_one_type_fills_a_cell_without_amounts(spark):
-    returning = 99
-    purchases = [(1, 1, None), (2, returning, None), (3, 3, None), (3, returning, None), (4, 4, "5"), (4, returning, None)]
+    purchases = [(1, 1, None), (2, 99, None), (3, 3, None), (3, 99, None), (4, 4, "5"), (4, 99, None)]
     log = orders(spark, *(dict(zip(("item_id", "customer_id", "payment_amount"), row)) for row in purchases))
 
     revenues = f_customer_retention(log).select("item_id", *REVENUES)

@@ -56,7 +56,8 @@ def test_as_of_join(spark):
     events = [(random.choice([1, 2, None]), random.choice(times), random.randrange(3)) for _ in range(50)]
 
     def best(key, time):
-        earlier = [(at, -rank) for owner, at, rank in events if None not in (key, time, at) and owner == key and at <= time]
+        own = [(at, -rank) for owner, at, rank in events if None not in (key, time, at) and owner == key]
+        earlier = [event for event in own if event[0] <= time]
         return (max(earlier)[0], -max(earlier)[1]) if earlier else None
 
     joined = as_of_join(
@@ -81,7 +82,8 @@ def test_running_totals_and_quantiles(spark):
         return sum(row[1] for row in by_key[key] if row <= place), sum(row[1] for row in by_key[key])
 
     found = running_total(table, ["key"], ["value", "weight"], "weight")
-    assert bag(found.select(*table.columns, "running_total", "group_total")) == bag([row + totals(*row) for row in rows])
+    expected = [row + totals(*row) for row in rows]
+    assert bag(found.select(*table.columns, "running_total", "group_total")) == bag(expected)
 
     shares = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
     assert bag(exact_quantiles(table, ["key"], "value", shares)) == bag(
@@ -110,8 +112,8 @@ def test_frequent_sets_of_any_size(spark):
     random = Random(0)
     baskets = [sorted(random.sample(range(-2, 13), random.randint(1, 5))) for _ in range(60)]
     baskets += [[-1, 2, 9, 10, 11, 100]] * 3
-    log = orders(spark, *({"customer_id": number, "item_id": item} for number, own in enumerate(baskets) for item in own))
+    rows = [{"customer_id": number, "item_id": item} for number, own in enumerate(baskets) for item in own]
     counts = Counter(subset for own in baskets for size in range(2, 7) for subset in combinations(own, size))
 
     expected = [(",".join(map(str, subset)), len(subset), count) for subset, count in counts.items() if count >= 3]
-    assert bag(frequent_sets(log.unionByName(log))) == bag(expected)
+    assert bag(frequent_sets(orders(spark, *rows, *rows))) == bag(expected)

@@ -144,7 +144,8 @@ def test_carts_are_settled_by_earlier_and_later_deliveries(spark, warehouse, inb
     activity = Inbox(spark, ACTIVITY, inbox.root)
 
     def abandoned():
-        run_with_a_crash(warehouse, lambda: [carts.stream_abandoned_carts(warehouse, activity.stream(), inbox.stream())])
+        logs = activity.stream(), inbox.stream()
+        run_with_a_crash(warehouse, lambda: [carts.stream_abandoned_carts(warehouse, *logs)])
         return sorted(row.cart_time for row in warehouse.read(carts.ABANDONED_CARTS).collect())
 
     times = ["2024-10-31 23:29:59", "2024-10-31 23:30", "2024-11-01 00:30", "2024-11-01 00:30:01", "2025-01-02 11:45"]

@@ -20,7 +20,7 @@ from tillbook.sources.scratch import materialize
 
 
 def baskets(orders: DataFrame) -> DataFrame:
-    """One row per basket, with its sorted `items`. Repeated rows collapse, so it is never longer than the item range."""
+    """One row per basket, with its sorted `items`. Repeated rows collapse, so the item range bounds its length."""
     return (
         shipped(orders, "customer_id", "date_time", "item_id")
         .groupBy("customer_id", "date_time")

@@ -20,6 +20,8 @@ from tillbook.operators.ranking import exact_quantiles
 from tillbook.schemas import TOTAL
 from tillbook.sources.scratch import materialize
 
+_FLOWS = ("first_time", "retained", "resumed", "lapsed")
+
 # Each score's measure, signed so that more is better.
 _RFM_MEASURES = {"recency_score": "-recency_days", "frequency_score": "purchase_days", "revenue_score": "revenue"}
 
@@ -114,7 +116,7 @@ def weekly_flows(orders: DataFrame) -> DataFrame:
         .groupBy("week_start")
         .agg(
             F.expr("count_if(flow IN ('first_time', 'retained', 'resumed')) AS active_customers"),
-            *(F.expr(f"count_if(flow = '{flow}') AS {flow}") for flow in ("first_time", "retained", "resumed", "lapsed")),
+            *(F.expr(f"count_if(flow = '{flow}') AS {flow}") for flow in _FLOWS),
         )
     )
 
@@ -134,7 +136,8 @@ def monthly_gap_statistics(orders: DataFrame) -> DataFrame:
         .where("gap_days IS NOT NULL")
         .groupBy(period_start("sale_date", "month").alias("month_start"), "gap_days")
         .agg(F.expr("count(*) AS gaps"))
-        .withColumns({"no_longer": F.sum("gaps").over(month.orderBy("gap_days")), "all_gaps": F.sum("gaps").over(month)})
+        .withColumn("no_longer", F.sum("gaps").over(month.orderBy("gap_days")))
+        .withColumn("all_gaps", F.sum("gaps").over(month))
         .groupBy("month_start")
         .agg(
             F.expr("sum(gaps) AS gap_count"),

@@ -135,7 +135,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_week_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a buyer sketch per week; returns the buyers shared with each of the next twelve, from the sketches alone."""
+    """Write a buyer sketch per week; returns, from those alone, the buyers shared with each of the next twelve."""
     warehouse = Warehouse.in_scratch(spark)
     warehouse.replace(sketches.WEEKLY_BUYER_SKETCHES, sketches.weekly_buyer_sketches(Dataset(spark, data_dir).orders))
     return sketches.week_overlaps(warehouse.read(sketches.WEEKLY_BUYER_SKETCHES))

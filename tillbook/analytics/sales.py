@@ -134,7 +134,7 @@ def abc_classes(orders: DataFrame) -> DataFrame:
 
 
 def against_research(orders: DataFrame, research: DataFrame) -> DataFrame:
-    """The shop's and the other outlets' revenue per month and item, null where a side has no row, and the shop's share."""
+    """Own and other outlets' revenue per month and item, null where a side has no row, and the shop's share."""
     own = shipped(orders, "date_time", "item_id").selectExpr(
         "to_date(date_time) AS sale_date", "item_id", "coalesce(payment_amount, 0) AS own"
     )

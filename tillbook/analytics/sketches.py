@@ -72,7 +72,9 @@ def week_overlaps(weekly_sketches: DataFrame, weeks: int = 12) -> DataFrame:
         .selectExpr("*", "week_start + 7 * weeks_later AS later_week")
         .join(weekly_sketches.selectExpr("week_start AS later_week", "sketch AS later_sketch"), "later_week")
         .selectExpr(
-            "week_start", "later_week", "theta_sketch_estimate(theta_intersection(sketch, later_sketch)) AS shared_buyers"
+            "week_start",
+            "later_week",
+            "theta_sketch_estimate(theta_intersection(sketch, later_sketch)) AS shared_buyers",
         )
     )
 

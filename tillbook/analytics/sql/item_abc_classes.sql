@@ -1,5 +1,6 @@
 WITH revenues AS (
-    SELECT date_trunc('quarter', date_time)::DATE AS quarter_start, item_id, sum(payment_amount)::DECIMAL(24, 2) AS revenue
+    SELECT date_trunc('quarter', date_time)::DATE AS quarter_start, item_id,
+           sum(payment_amount)::DECIMAL(24, 2) AS revenue
     FROM user_order_log
     WHERE status = 'shipped' AND date_time IS NOT NULL AND item_id IS NOT NULL
     GROUP BY ALL

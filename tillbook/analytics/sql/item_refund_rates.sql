@@ -1,5 +1,7 @@
 WITH pairs AS (
-    SELECT DISTINCT item_id, customer_id, status FROM user_order_log WHERE item_id IS NOT NULL AND customer_id IS NOT NULL
+    SELECT DISTINCT item_id, customer_id, status
+    FROM user_order_log
+    WHERE item_id IS NOT NULL AND customer_id IS NOT NULL
 ),
 items AS (
     SELECT item_id, count(*) AS buyers, count(refunds.status) AS refunding_buyers

@@ -1,5 +1,6 @@
 WITH contents AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS baskets FROM ${basket_items})
-SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS baskets_both, a.baskets AS baskets_a, b.baskets AS baskets_b,
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS baskets_both,
+       a.baskets AS baskets_a, b.baskets AS baskets_b,
        count(*) * (SELECT count(DISTINCT basket) FROM contents) / (a.baskets * b.baskets) AS lift
 FROM contents a JOIN contents b ON a.basket = b.basket AND a.item_id < b.item_id
 GROUP BY a.item_id, b.item_id, a.baskets, b.baskets

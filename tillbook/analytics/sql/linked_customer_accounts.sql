@@ -1,5 +1,7 @@
 WITH RECURSIVE records AS (SELECT DISTINCT uniq_id, customer_id FROM user_order_log WHERE customer_id IS NOT NULL),
-links AS (SELECT DISTINCT a.customer_id AS source, b.customer_id AS target FROM records a JOIN records b USING (uniq_id)),
+links AS (
+    SELECT DISTINCT a.customer_id AS source, b.customer_id AS target FROM records a JOIN records b USING (uniq_id)
+),
 reached(customer_id, other_id) AS (
     SELECT DISTINCT customer_id, customer_id FROM records
     UNION

@@ -34,7 +34,7 @@ _PRIOR_ROWS = 12
 
 
 def customer_days(orders: DataFrame) -> DataFrame:
-    """Per customer and `day`: shipped rows (`sales`), refund rows and money spent. The other functions start from this."""
+    """Per customer and `day`: shipped rows (`sales`), refund rows and money spent. Both models start from this."""
     return (
         shipped_or_refunded(orders, "customer_id", "date_time")
         .groupBy("customer_id", F.to_date("date_time").alias("day"))
@@ -47,7 +47,7 @@ def customer_days(orders: DataFrame) -> DataFrame:
 
 
 def habits(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Each earlier buyer as they stood at the start of the cutoff day, and their `later_days` of buying in the horizon."""
+    """Each earlier buyer as they stood when the cutoff day began, and their `later_days` of buying in the horizon."""
     bought = "sales > 0 AND age > 0"
     return (
         days.selectExpr("*", f"datediff(DATE '{cutoff}', day) AS age")

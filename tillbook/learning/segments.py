@@ -29,8 +29,8 @@ _LOG_MEASURES = {name: f"log1p(greatest({name}, 0))" for name in ("recency_days"
 def segment_customers(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add a `segment` to `rfm_profiles`, by k-means on the standardised log measures. Higher numbers spend more."""
     profiles = materialize(profiles)
-    (varies,) = profiles.selectExpr(" OR ".join(f"min({each}) < max({each})" for each in _LOG_MEASURES.values())).first()
-    if not varies:
+    varying = profiles.selectExpr(*(f"min({each}) < max({each})" for each in _LOG_MEASURES.values())).first()
+    if not any(varying):
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("measures", array_to_vector(F.array(*map(F.expr, _LOG_MEASURES.values()))))
     model = Pipeline(

@@ -31,12 +31,12 @@ def taste_graph(owned: DataFrame, context: int = 5) -> DataFrame:
     Customers who buy everything say little about taste, so an edge weighs less the more items its customer has.
     Weights are whole numbers, which add up the same in any order.
     """
-    customer = Window.partitionBy("customer_id")
-    in_order = customer.orderBy("first_time", F.xxhash64("customer_id", "item_id"))
+    in_order = Window.partitionBy("customer_id").orderBy("first_time", F.xxhash64("customer_id", "item_id"))
+    all_of_them = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     steps = owned.select(
         F.col("item_id").alias("source"),
         F.array(*(F.lag("item_id", step).over(in_order) for step in range(1, context + 1))).alias("earlier"),
-        F.count("item_id").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("items"),
+        F.count("item_id").over(all_of_them).alias("items"),
     )
     edges = steps.selectExpr("source", "explode(earlier) AS target", "ceil(100 / sqrt(items)) AS weight")
     return edges.where("target IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
-# Iterations between cuts of the lineage: few enough to keep plans small and to bound the work that a lost executor costs.
+# Iterations between cuts of the lineage: few enough to keep plans small and to bound the cost of a lost executor.
 _STEPS_PER_CUT = 5
 
 
@@ -63,7 +63,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """
     links = materialize(both_ways(edges))
     nodes = materialize(
-        links.groupBy(F.col("source").alias("node")).agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
+        links.groupBy(F.expr("source AS node")).agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
     )
     even_share = 1 / max(nodes.count(), 1)
     scores = nodes.withColumn("score", F.lit(even_share))
@@ -92,7 +92,8 @@ def modularity_communities(edges: DataFrame, resolution: float, levels: int = 2,
     """
     links = materialize(both_ways(edges).groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
     nodes = materialize(
-        links.groupBy("source").agg(F.expr("sum(weight) AS strength"))
+        links.groupBy("source")
+        .agg(F.expr("sum(weight) AS strength"))
         .selectExpr("source AS node", "strength", "source AS community")
     )
     # The weight that chance would put between two sets of nodes is this times the product of their strengths.

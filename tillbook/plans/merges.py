@@ -17,7 +17,7 @@ from tillbook.operators.sales import all_sales
 from tillbook.operators.versions import item_name_counts, item_name_versions, latest_customers, latest_orders
 from tillbook.schemas import AMOUNT, F_SALES, ORDERS, Table
 from tillbook.session import run_together
-from tillbook.sources.warehouse import Warehouse, clustered, partitions_of
+from tillbook.sources.warehouse import Warehouse, clustered, in_partitions, partitions_of
 
 CURRENT_ORDERS = Table(
     "current_orders",
@@ -84,7 +84,7 @@ def upsert_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     def merge() -> None:
         corrected = matching(current, orders, ["uniq_id"]).select("load_date")
         touched = partitions_of(union_all([corrected, orders.select("load_date")]), CURRENT_ORDERS)
-        merged = latest_orders(current.where(F.col("load_date").isin(touched)), orders)
+        merged = latest_orders(current.where(in_partitions(CURRENT_ORDERS, touched)), orders)
         warehouse.replace_partitions(CURRENT_ORDERS, merged, touched)
 
     def set_aside() -> None:

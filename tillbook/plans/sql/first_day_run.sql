@@ -11,7 +11,8 @@ totals(table_name, row_count, amount) AS (
               FROM orders WHERE customer_id IS NOT NULL
     UNION ALL SELECT 'f_sales', count(*), coalesce(sum(payment_amount), 0)
               FROM orders WHERE status = 'shipped' AND date_time::DATE = DATE '2025-01-05'
-    UNION ALL SELECT 'f_customer_retention', count(DISTINCT (week(date_time), item_id)), coalesce(sum(payment_amount), 0)
+    UNION ALL SELECT 'f_customer_retention', count(DISTINCT (week(date_time), item_id)),
+                     coalesce(sum(payment_amount), 0)
               FROM orders WHERE status = 'shipped' AND customer_id IS NOT NULL
 )
 SELECT table_name, row_count, amount::DECIMAL(24, 2) AS amount FROM totals

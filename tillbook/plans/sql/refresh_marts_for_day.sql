@@ -12,7 +12,8 @@ totals(table_name, rows_before, rows_added, amount) AS (
                      NULL
               FROM (VALUES ('item'), ('customer'), ('city')) dimensions(name)
     UNION ALL SELECT 'f_sales', 0, count(*), coalesce(sum(payment_amount), 0) FROM ${update_f_sales}
-    UNION ALL SELECT 'f_customer_retention', 0, count(DISTINCT (week(date_time), item_id)), coalesce(sum(payment_amount), 0)
+    UNION ALL SELECT 'f_customer_retention', 0, count(DISTINCT (week(date_time), item_id)),
+                     coalesce(sum(payment_amount), 0)
               FROM user_order_log
               WHERE status = 'shipped' AND customer_id IS NOT NULL AND load_date <= DATE '2025-01-02'
 )

@@ -58,7 +58,8 @@ def dropped_duplicates(feed_files: DataFrame, feed_lines: DataFrame) -> DataFram
     return (
         lookup(sound, kept, record)
         .where("line_id != kept_line_id")
-        .selectExpr("line_id", "feed", "load_date", "uniq_id", "kept_line_id", "NOT (content <=> kept_content) AS differs")
+        .withColumn("differs", F.expr("content IS DISTINCT FROM kept_content"))
+        .select("line_id", "feed", "load_date", "uniq_id", "kept_line_id", "differs")
     )
 
 

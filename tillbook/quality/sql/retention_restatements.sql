@@ -5,5 +5,6 @@ SELECT published.period_id, published.item_id,
        published.returning_customers_count AS returning_before, latest.returning_customers_count AS returning_after
 FROM published
 JOIN ${f_customer_retention} latest
-    ON latest.period_id IS NOT DISTINCT FROM published.period_id AND latest.item_id IS NOT DISTINCT FROM published.item_id
+    ON latest.period_id IS NOT DISTINCT FROM published.period_id
+    AND latest.item_id IS NOT DISTINCT FROM published.item_id
 WHERE new_before <> new_after OR returning_before <> returning_after

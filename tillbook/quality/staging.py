@@ -36,7 +36,7 @@ def order_checks(orders: DataFrame) -> DataFrame:
 
 
 def arrival_lags(staging: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per feed and load, the rows by days late (negative when early), and the share of dated rows no later than that."""
+    """Per feed and load, the rows by days late (negative when early), and the share of dated rows no later."""
     lags = union_all(
         rows.selectExpr(f"'{feed.name}' AS feed", "load_date", f"datediff(load_date, {EVENT_TIME[feed]}) AS lag_days")
         for feed, rows in staging.items()

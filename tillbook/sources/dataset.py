@@ -20,6 +20,11 @@ FIRST_EXPORT_DAY = date(2025, 1, 5)
 LAST_EXPORT_DAY = date(2025, 1, 12)
 
 
+def taken_over(dimension: Table) -> Table:
+    """The table in which a dataset keeps a dimension's rows from an older warehouse."""
+    return Table(f"stored_{dimension.name}", {name: dimension.types[name] for name in dimension.data_columns})
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Staging tables, dimensions taken over from an older warehouse, and an export that is not loaded yet."""
@@ -34,10 +39,7 @@ class Dataset:
 
     def stored(self, dimension: Table) -> DataFrame:
         """The dimension as it was taken over, or as the warehouse holds it."""
-        members = dimension.only(*dimension.data_columns)
-        if self._warehouse:
-            return self.read(dimension).select(*members.columns)
-        return self.read(Table(f"stored_{dimension.name}", members.types))
+        return self.read(dimension if self._warehouse else taken_over(dimension)).select(*dimension.data_columns)
 
     @cached_property
     def _warehouse(self) -> Warehouse | None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schemas import Table
@@ -32,10 +32,15 @@ def clustered(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list:
-    """The table's partition values among the rows, in order. Partitions are dates, so the list is short."""
+    """The table's partition values among the rows, in order. Partitions are days or months, so they are few."""
     return sorted(value for (value,) in rows.select(table.partition).distinct().collect())
 
 
+def in_partitions(table: Table, values: Iterable) -> Column:
+    """Whether a row lies in one of the partitions. They go to Spark as text, which keeps very old dates intact."""
+    return F.col(table.partition).isin([str(value) for value in values])
+
+
 class Warehouse:
     """Reads and writes tables by their declared layout. It expects one writer per table at a time.
 
@@ -85,7 +90,7 @@ class Warehouse:
         if table not in self._history:
             return rows
         written = [name.partition("=")[2] for name in self._files.names(location)]
-        adopted = self._history[table].where(~F.col(table.partition).isin(written))
+        adopted = self._history[table].where(~in_partitions(table, written))
         return conform(adopted, table).unionByName(rows)
 
     def register_views(self, tables: Iterable[Table]) -> None:

@@ -17,7 +17,7 @@ from tillbook.functions.dates import hour_start, month_key
 from tillbook.operators.joins import union_all
 from tillbook.schemas import Table
 from tillbook.sources.scratch import cached
-from tillbook.sources.warehouse import Warehouse, clustered, partitions_of
+from tillbook.sources.warehouse import Warehouse, clustered, in_partitions, partitions_of
 from tillbook.streaming.runner import start
 
 ABANDONED_CARTS = Table(
@@ -65,9 +65,9 @@ def apply_events(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None
         months = sorted({*cart_months, *partitions_of(known.where(is_new), ABANDONED_CARTS)})
 
         # Listed carts have already met the earlier orders, so those matter only in the months of new carts.
-        month = F.col("month_id")
-        carts = union_all([warehouse.read(ABANDONED_CARTS).where(month.isin(months)), new_carts])
-        still_open = unsettled(carts, known.where(is_new | month.isin(cart_months))).distinct()
+        listed = warehouse.read(ABANDONED_CARTS).where(in_partitions(ABANDONED_CARTS, months))
+        relevant = known.where(is_new | in_partitions(ABANDONED_CARTS, cart_months))
+        still_open = unsettled(union_all([listed, new_carts]), relevant).distinct()
         warehouse.replace_partitions(ABANDONED_CARTS, clustered(still_open, ABANDONED_CARTS), months)
 
 

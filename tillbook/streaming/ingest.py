@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,12 @@ from tillbook.operators.orders import having
 from tillbook.plans.load import load_lines
 from tillbook.schemas import ORDERS, Table
 from tillbook.sources.landing import INCREMENT, LandingFolder, positioned
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import start
 
+_log = logging.getLogger(__name__)
+
 FIRST_DELIVERIES = Table("first_deliveries", {**ORDERS.types, "batch_id": "bigint"}, partition="batch_id")
 
 
@@ -66,24 +70,29 @@ def stream_first_deliveries(warehouse: Warehouse, orders: DataFrame, every: str
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         passed = warehouse.read(FIRST_DELIVERIES).where(f"batch_id < {batch_id}")
-        rows = first_deliveries(batch, passed).withColumn("batch_id", F.lit(batch_id))
-        warehouse.replace_partitions(FIRST_DELIVERIES, rows)
+        with cached(repeated_records(batch, passed)) as repeated:
+            # Counting fills the cache. Spark then knows its size, and does not shuffle whole rows if it is small.
+            _log.info("micro-batch %d repeats %d records", batch_id, repeated.count())
+            rows = first_deliveries(batch, repeated).withColumn("batch_id", F.lit(batch_id))
+            warehouse.replace_partitions(FIRST_DELIVERIES, rows)
 
     return start(orders.writeStream.foreachBatch(pass_on), warehouse, FIRST_DELIVERIES.name, every)
 
 
-def first_deliveries(orders: DataFrame, passed: DataFrame) -> DataFrame:
-    """The distinct rows of each unseen record's earliest load, and every row that has no `uniq_id`.
-
-    Nearly every record comes just once. The others are found from the ids alone, and only their rows are compared.
-    """
+def repeated_records(orders: DataFrame, passed: DataFrame) -> DataFrame:
+    """The few ids that come more than once, with the `load_date` whose rows pass; null if some have passed before."""
     arrived = having(orders, "uniq_id").select("uniq_id", "load_date")
     seen = matching(passed.selectExpr("uniq_id", "true AS was_passed"), arrived, ["uniq_id"])
-    repeated = materialize(
+    return (
         union_all([arrived, seen])
         .groupBy("uniq_id")
         .agg(F.expr("count(*) AS copies"), F.expr("if(bool_or(was_passed), NULL, min(load_date)) AS load_date"))
         .where("copies > 1")
+        .drop("copies")
     )
+
+
+def first_deliveries(orders: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The distinct rows of each repeated record's passing load, and all other rows, with or without a `uniq_id`."""
     firsts = orders.join(repeated, ["uniq_id", "load_date"], "left_semi").distinct()
     return union_all([orders.join(repeated, "uniq_id", "left_anti"), firsts])

@@ -42,7 +42,7 @@ def stream_order_increments(spark: SparkSession, data_dir: str, pause_day: date
 
 
 def stream_d_customer(spark: SparkSession, data_dir: str, pause_day: date = PAUSE_DAY) -> DataFrame:
-    """Extend the stored customer dimension as loads arrive; returns the inserted rows with the load that brought them."""
+    """Extend the stored customer dimension as loads arrive; returns the inserted rows, each with its load."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark)
     warehouse.append(D_CUSTOMER, data.stored(D_CUSTOMER))
