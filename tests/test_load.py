@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import gzip
-from datetime import date, datetime
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -133,14 +133,13 @@ def test_one_earlier_row_in_any_feed_means_increments(spark, warehouse):
     assert next_load(warehouse, TUESDAY) == INCREMENT
 
 
-def test_staged_files_are_in_time_order(warehouse, landing):
-    lines = [f"r{day * 7 % 29},2024-03-{day:02}" for day in range(29, 0, -1)]
-    deliver(landing, ORDERS, None, "uniq_id,date_time", *lines)
+def test_early_rows_lie_together_at_the_end_of_a_staged_file(warehouse, landing):
+    deliver(landing, ORDERS, None, "uniq_id,date_time", *(f"r{day * 7 % 20},2025-01-{day:02}" for day in range(1, 21)))
     load_staging(warehouse, landing, MONDAY, feeds=[ORDERS])
 
     (name,) = data_files(warehouse.location(ORDERS))
-    written = pq.ParquetFile(f"{warehouse.location(ORDERS)}/{name}").read(["date_time"])
-    assert written["date_time"].to_pylist() == [datetime(2024, 3, day) for day in range(1, 30)]
+    times = pq.ParquetFile(f"{warehouse.location(ORDERS)}/{name}").read(["date_time"])[0].to_pylist()
+    assert [time.date() > MONDAY for time in times] == [False] * 6 + [True] * 14
 
 
 def test_an_unpacked_export_has_its_lines_in_order(spark, tmp_path, configure):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import assert_matches_definition
@@ -18,27 +21,42 @@ DEFINITIONS = {
 }
 ESTIMATES = [name for name in QUERIES if name not in DEFINITIONS]
 
+CASES = [
+    *((name, "awkward_dataset") for name in DEFINITIONS),
+    *((name, "empty_dataset") for name in DEFINITIONS if name != "daily_run"),
+    *((name, "small_dataset") for name in ("daily_run", "catch_up_run", "backfill_marts", "quarantine_damaged_lines")),
+]
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_matches_definition_on_awkward_rows(spark, awkward_dataset, name):
-    assert_matches_definition(QUERIES[name](spark, awkward_dataset), DEFINITIONS[name], awkward_dataset)
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts the selected cases a few at a time, since one small query leaves most cores idle."""
 
-def test_daily_run_on_empty_staging_wants_the_snapshots(spark, empty_dataset):
-    with pytest.raises(FileNotFoundError, match="no snapshot"):
-        QUERIES["daily_run"](spark, empty_dataset)
+    def compare(name, folder):
+        assert_matches_definition(QUERIES[name](spark, folder), DEFINITIONS[name], folder)
 
+    selected = [test.callspec.params["case"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, data): pool.submit(compare, name, request.getfixturevalue(data)) for name, data in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", [name for name in DEFINITIONS if name != "daily_run"])
-def test_matches_definition_without_rows(spark, empty_dataset, name):
-    assert_matches_definition(QUERIES[name](spark, empty_dataset), DEFINITIONS[name], empty_dataset)
 
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_matches_definition(comparisons, case):
+    comparisons[case].result()
 
-@pytest.mark.parametrize("name", ["daily_run", "catch_up_run", "backfill_marts", "quarantine_damaged_lines"])
-def test_main_jobs_match_definition_on_shop_data(spark, small_dataset, name):
-    assert_matches_definition(QUERIES[name](spark, small_dataset), DEFINITIONS[name], small_dataset)
+
+def test_daily_run_on_empty_staging_wants_the_snapshots(spark, empty_dataset):
+    with pytest.raises(FileNotFoundError, match="no snapshot"):
+        QUERIES["daily_run"](spark, empty_dataset)
 
 
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_estimates_are_empty_without_rows(spark, empty_dataset, name):
     assert QUERIES[name](spark, empty_dataset).collect() == []
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+
+    assert [name for name in QUERIES if f"| `{name}` |" not in page] == []

@@ -7,11 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import accounts, activity, baskets, customers, prices, refunds, sales, sampling, sketches
+from tillbook.operators.dimensions import DIMENSIONS
+from tillbook.operators.sales import all_sales
 from tillbook.schemas import ACTIVITY, D_CITY, D_ITEM, ORDERS
 from tillbook.sources.dataset import LAST_STAGED_DAY, Dataset
 from tillbook.sources.warehouse import Warehouse
 
 
+def sales_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated sale with its item, customer and city names, without the repeats that joining dimensions gives."""
+    data = Dataset(spark, data_dir)
+    return sales.named_sales(all_sales(data.orders), {each: data.stored(each.table) for each in DIMENSIONS})
+
+
 def net_sales_with_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per item net of refunds, which the sales fact leaves out."""
     return sales.net_sales(Dataset(spark, data_dir).orders)

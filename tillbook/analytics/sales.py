@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_key, period_start
 from tillbook.functions.money import ratio, total
-from tillbook.operators.dimensions import CITY, ITEM, Dimension
+from tillbook.operators.dimensions import CITY, ITEM, Dimension, with_stored_names
 from tillbook.operators.joins import union_all
 from tillbook.operators.orders import IS_REFUNDED, IS_SHIPPED, having, shipped, shipped_or_refunded
 from tillbook.operators.ranking import running_total
 from tillbook.schemas import TOTAL
 
 
+def named_sales(sales: DataFrame, stored: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Rows of the sales fact with a name beside each id, for tools that want one flat table. No sale is multiplied."""
+    for dimension, members in stored.items():
+        sales = with_stored_names(sales, members, dimension)
+    described = (name for dimension in stored for name in (dimension.key, *dimension.names))
+    return sales.select("date_id", *described, "quantity", "payment_amount")
+
+
 def net_sales(orders: DataFrame) -> DataFrame:
     """Units and money shipped, refunded and net, per date and item. Refunds come with either sign, which is ignored."""
     return (
@@ -67,7 +77,7 @@ def rollup(orders: DataFrame, cities: DataFrame) -> DataFrame:
         total("revenue").alias("revenue"),
         F.expr(f"element_at(array(sum(in_city), sum(in_month), sum(in_year), sum(in_total)), {level}) AS buyers"),
     )
-    return _with_stored_name(levels, cities, CITY).select(
+    return with_stored_names(levels, cities, CITY).select(
         "rollup_level", *place, "city_name", "order_rows", "units", "revenue", "buyers"
     )
 
@@ -82,7 +92,7 @@ def top_items(orders: DataFrame, items: DataFrame, count: int = 5) -> DataFrame:
         .withColumn("item_rank", F.row_number().over(by_revenue))
         .where(f"item_rank <= {count}")
     )
-    return _with_stored_name(best, items, ITEM).select(
+    return with_stored_names(best, items, ITEM).select(
         "month_start", "city_id", "item_rank", "item_id", "item_name", "revenue"
     )
 
@@ -150,10 +160,3 @@ def against_research(orders: DataFrame, research: DataFrame) -> DataFrame:
         )
         .withColumn("own_share", ratio("own_revenue", "own_revenue + market_revenue"))
     )
-
-
-def _with_stored_name(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add the smallest name stored for the id. Taking one per id keeps repeated ids from multiplying the rows."""
-    (name,) = dimension.names
-    names = stored.groupBy(dimension.key).agg(F.expr(f"min({name}) AS {name}"))
-    return rows.join(names, dimension.key, "left")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, new_keys_only
+from tillbook.operators.orders import having
 from tillbook.schemas import D_CITY, D_CUSTOMER, D_ITEM, Table
 
 
@@ -52,3 +53,18 @@ def new_members_by_day(orders: DataFrame, existing: DataFrame, dimension: Dimens
     first_days = orders.groupBy(dimension.key).agg(F.expr("min(added_on) AS added_on"))
     unseen = new_keys_only(first_days, existing, dimension.key)
     return lookup(distinct_members(orders, dimension, "added_on"), unseen, [dimension.key, "added_on"])
+
+
+def with_stored_names(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add the smallest name stored for each row's id; null if there is none.
+
+    A dimension holds an id once per spelling, so a plain join to it would multiply the rows. This takes one per id.
+    """
+    names = (
+        having(stored, dimension.key)
+        .dropna(how="all", subset=list(dimension.names))
+        .groupBy(dimension.key)
+        .agg(F.min(F.struct(*dimension.names)).alias("smallest"))
+        .select(dimension.key, "smallest.*")
+    )
+    return lookup(rows, names, [dimension.key], "left")

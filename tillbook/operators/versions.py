@@ -26,9 +26,9 @@ _CUSTOMER_PRECEDENCE = ("load_date", "date_time", "city_id", "last_name", "first
 _CUSTOMER = ("customer_id", "first_name", "last_name", "city_id")
 
 
-def latest_orders(current: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per `uniq_id` of the current rows and staged orders: its latest version and its `first_load_date`."""
-    versions = union_all([current, having(orders, "uniq_id").withColumn("first_load_date", F.col("load_date"))])
+def latest_orders(orders: DataFrame, *current: DataFrame) -> DataFrame:
+    """One row per `uniq_id` of the staged orders and any current rows: its latest version and its `first_load_date`."""
+    versions = union_all([*current, having(orders, "uniq_id").withColumn("first_load_date", F.col("load_date"))])
     return (
         versions.groupBy("uniq_id")
         .agg(F.max(F.struct(*_ORDER_PRECEDENCE)).alias("latest"), F.expr("min(first_load_date) AS first_load_date"))

@@ -84,8 +84,9 @@ def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], lines: Data
         .drop("is_header", "copies")
         .withColumn(TABLE_COLUMN, F.expr(f"if(reason IS NULL, '{feed.name}', '{DAMAGED_LINES[feed].name}')"))
     )
-    # The writer sorts by folder anyway. Sorting by time too lets later reads of one day skip most of each file.
-    warehouse.distribute(tables, rows.sortWithinPartitions(TABLE_COLUMN, "load_date", EVENT_TIME[feed]), days)
+    # A later day's sales need only this load's early rows. With those kept together, Parquet skips all the others.
+    is_early = F.to_date(EVENT_TIME[feed]) > F.col("load_date")
+    warehouse.distribute(tables, rows.sortWithinPartitions(TABLE_COLUMN, "load_date", is_early), days)
 
     counted = {delivery: counts.get[str(delivery.load_date)] for delivery in deliveries}
     _check_headers(warehouse, {delivery: file_counts.headers for delivery, file_counts in counted.items()})

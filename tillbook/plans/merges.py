@@ -17,6 +17,7 @@ from tillbook.operators.sales import all_sales
 from tillbook.operators.versions import item_name_counts, item_name_versions, latest_customers, latest_orders
 from tillbook.schemas import AMOUNT, F_SALES, ORDERS, Table
 from tillbook.session import run_together
+from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse, clustered, in_partitions, partitions_of
 
 CURRENT_ORDERS = Table(
@@ -77,15 +78,18 @@ def merge_day(warehouse: Warehouse, day: date) -> None:
 def upsert_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     """Merge whole loads into `current_orders`, in any order, and keep their rows without a `uniq_id` aside.
 
-    A join on the id column alone finds the partitions that hold a corrected record. Only those are rewritten.
+    A join on the id column alone finds the corrected records. Only their partitions are rewritten, and the other
+    rows of those are copied without being compared.
     """
     current = warehouse.read(CURRENT_ORDERS)
 
     def merge() -> None:
-        corrected = matching(current, orders, ["uniq_id"]).select("load_date")
+        corrected = materialize(matching(current.select("uniq_id", "load_date"), orders, ["uniq_id"]))
         touched = partitions_of(union_all([corrected, orders.select("load_date")]), CURRENT_ORDERS)
-        merged = latest_orders(current.where(in_partitions(CURRENT_ORDERS, touched)), orders)
-        warehouse.replace_partitions(CURRENT_ORDERS, merged, touched)
+        stored = current.where(in_partitions(CURRENT_ORDERS, touched))
+        kept = stored.join(corrected, "uniq_id", "left_anti")
+        latest = latest_orders(orders, stored.join(corrected, "uniq_id", "left_semi"))
+        warehouse.replace_partitions(CURRENT_ORDERS, union_all([kept, latest]), touched)
 
     def set_aside() -> None:
         warehouse.replace_partitions(ORDERS_WITHOUT_ID, clustered(orders.where("uniq_id IS NULL"), ORDERS_WITHOUT_ID))

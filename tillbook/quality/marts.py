@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import within_days
+from tillbook.functions.dates import period_start, within_days
 from tillbook.functions.money import total
 from tillbook.operators.dimensions import Dimension
 from tillbook.operators.joins import union_all
 from tillbook.operators.orders import shipped
 from tillbook.operators.retention import CELL, cells_before_and_after, customer_counts_by_type
 from tillbook.operators.sales import is_timely
+from tillbook.operators.versions import latest_orders
 
 
 def key_audit(orders: DataFrame, stored: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -75,6 +76,26 @@ def revenue_reconciliation(orders: DataFrame, first_day: date, last_day: date) -
     )
 
 
+def resent_revenue(orders: DataFrame) -> DataFrame:
+    """Per month, the shipped rows and revenue that the marts count, and the surplus among them.
+
+    Loading drops repeats only within a file. The surplus is every copy or earlier version of a record beyond its
+    latest one, such as a shipment that was later cancelled. Rows without a `uniq_id` are never surplus.
+    """
+    current = union_all([latest_orders(orders), orders.where("uniq_id IS NULL")])
+    signed = union_all([orders.withColumn("sign", F.lit(1)), current.withColumn("sign", F.lit(-1))])
+    return (
+        shipped(signed)
+        .groupBy(period_start("date_time", "month").alias("month_start"))
+        .agg(
+            F.expr("count_if(sign > 0) AS shipped_rows"),
+            total("payment_amount", "sign > 0").alias("revenue"),
+            F.expr("sum(sign) AS surplus_rows"),
+            total("payment_amount * sign").alias("surplus_revenue"),
+        )
+    )
+
+
 def restatements(orders: DataFrame, published_on: date) -> DataFrame:
     """The retention rows published on a day whose new or returning count has been changed by later loads."""
     sales = shipped(orders, "customer_id").selectExpr(

@@ -38,6 +38,11 @@ def staging_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.order_checks(Dataset(spark, data_dir).orders)
 
 
+def unusual_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each increment's size beside that of the week before, to spot files that were cut off or sent twice over."""
+    return staging.load_volumes(Dataset(spark, data_dir).staging)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late or early each feed's rows arrive, which tells how many days a refresh should reopen."""
     return staging.arrival_lags(Dataset(spark, data_dir).staging)
@@ -56,6 +61,11 @@ def sales_retention_reconciliation(
     return marts.revenue_reconciliation(Dataset(spark, data_dir).orders, first_day, last_day)
 
 
+def resent_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue comes from order records that were sent again or corrected later."""
+    return marts.resent_revenue(Dataset(spark, data_dir).orders)
+
+
 def verify_marts(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_STAGED_DAY, last_day: date = LAST_STAGED_DAY
 ) -> DataFrame:

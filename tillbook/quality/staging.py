@@ -35,6 +35,31 @@ def order_checks(orders: DataFrame) -> DataFrame:
     )
 
 
+def load_volumes(staging: Mapping[Table, DataFrame], days: int = 7, factor: int = 2) -> DataFrame:
+    """Each increment's rows beside the feed's `usual_rows`, the median of the days before, to spot cut-off files.
+
+    A load `is_unusual` if it is off by more than the factor. A feed that brought nothing on a day when another did
+    counts 0 rows. The earliest load is the snapshot, and is left out.
+    """
+    names = [feed.name for feed in staging]
+    rows = union_all(rows.selectExpr(f"'{feed.name}' AS feed", "load_date") for feed, rows in staging.items())
+    loads = rows.groupBy("load_date").agg(*(F.expr(f"count_if(feed = '{name}') AS {name}") for name in names))
+    by_day = Window.partitionBy("feed").orderBy(F.unix_date("load_date"))
+    return (
+        loads.unpivot("load_date", names, "feed", "row_count")
+        .withColumn("load_no", F.row_number().over(by_day))
+        .where("load_no > 1")
+        .withColumn("usual_rows", F.percentile("row_count", 0.5).over(by_day.rangeBetween(-days, -1)))
+        .selectExpr(
+            "feed",
+            "load_date",
+            "row_count",
+            "usual_rows",
+            f"(row_count > usual_rows * {factor} OR row_count * {factor} < usual_rows) IS TRUE AS is_unusual",
+        )
+    )
+
+
 def arrival_lags(staging: Mapping[Table, DataFrame]) -> DataFrame:
     """Per feed and load, the rows by days late (negative when early), and the share of dated rows no later."""
     lags = union_all(
