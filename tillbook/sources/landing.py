@@ -15,7 +15,6 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.schemas import FEEDS, Table
 from tillbook.sources.files import Files

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.dimensions import Dimension, new_members_by_day
-from tillbook.operators.joins import matching, union_all
+from tillbook.operators.joins import lookup, matching, union_all
 from tillbook.operators.orders import having
 from tillbook.plans.load import load_lines
 from tillbook.schemas import ORDERS, Table
@@ -94,5 +94,5 @@ def repeated_records(orders: DataFrame, passed: DataFrame) -> DataFrame:
 
 def first_deliveries(orders: DataFrame, repeated: DataFrame) -> DataFrame:
     """The distinct rows of each repeated record's passing load, and all other rows, with or without a `uniq_id`."""
-    firsts = orders.join(repeated, ["uniq_id", "load_date"], "left_semi").distinct()
-    return union_all([orders.join(repeated, "uniq_id", "left_anti"), firsts])
+    firsts = lookup(orders, repeated, ["uniq_id", "load_date"], "left_semi").distinct()
+    return union_all([lookup(orders, repeated, ["uniq_id"], "left_anti"), firsts])
