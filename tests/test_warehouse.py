@@ -38,6 +38,14 @@ def test_columns_match_by_name(spark, warehouse):
     assert bag(warehouse.read(NOTES)) == bag([(1, "a"), (2, None)])
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, warehouse):
+    left_behind = f"{warehouse.location(NOTES)}/_temporary/0/task_202501020000_0001_m_000000"
+    spark.sql("SELECT 1L AS number, 'killed' AS text").write.parquet(left_behind)
+    warehouse.append(NOTES, spark.sql("SELECT 1 AS number, 'restarted' AS text"))
+
+    assert bag(warehouse.read(NOTES)) == bag([(1, "restarted")])
+
+
 def test_a_table_can_be_replaced_from_itself_or_by_nothing(spark, warehouse):
     warehouse.append(DIARY, diary(spark, (1, 1)))
     bystander = Path(warehouse.root, "unrelated.txt")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,7 +102,9 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows, matching columns by name."""
         self._refuse_sinks([table])
-        conform(rows, table).write.parquet(self.location(table), mode="append", partitionBy=table.partition)
+        # Under the default attempt number, this job would also commit the tasks that a killed one left behind.
+        writer = conform(rows, table).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.location(table), mode="append", partitionBy=table.partition)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole content of an unpartitioned table."""
