@@ -5,10 +5,9 @@ from __future__ import annotations
 import gzip
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.building import data_files, deliver, frame
+from tests.building import deliver, frame
 from tests.comparing import bag
 from tillbook.plans.load import load_files, load_staging, next_load
 from tillbook.schemas import ACTIVITY, DAMAGED_LINES, FEED_FILES, FEED_LINES, ORDERS, RESEARCH
@@ -133,15 +132,6 @@ def test_one_earlier_row_in_any_feed_means_increments(spark, warehouse):
     assert next_load(warehouse, TUESDAY) == INCREMENT
 
 
-def test_early_rows_lie_together_at_the_end_of_a_staged_file(warehouse, landing):
-    deliver(landing, ORDERS, None, "uniq_id,date_time", *(f"r{day * 7 % 20},2025-01-{day:02}" for day in range(1, 21)))
-    load_staging(warehouse, landing, MONDAY, feeds=[ORDERS])
-
-    (name,) = data_files(warehouse.location(ORDERS))
-    times = pq.ParquetFile(f"{warehouse.location(ORDERS)}/{name}").read(["date_time"])[0].to_pylist()
-    assert [time.date() > MONDAY for time in times] == [False] * 6 + [True] * 14
-
-
 def test_an_unpacked_export_has_its_lines_in_order(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     file = {"feed": ORDERS.name, "kind": INCREMENT, "header": "quantity"}

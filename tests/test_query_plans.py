@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import deliver
 from tillbook.catalog import named_queries
 from tillbook.operators.joins import lookup
 from tillbook.operators.retention import f_customer_retention
 from tillbook.operators.sales import f_sales
+from tillbook.plans.load import load_staging
+from tillbook.plans.marts import orders_due
 from tillbook.quality.feeds import column_profile
 from tillbook.schemas import D_CALENDAR, ORDERS
-from tillbook.sources.dataset import SALES_DAY, Dataset
+from tillbook.sources.dataset import FIRST_STAGED_DAY, SALES_DAY, Dataset
 
 REPORTS = [
     "activity_funnel",
@@ -52,11 +56,22 @@ def test_a_day_of_sales_is_picked_at_the_scan(warehouse, data, plan_of):
     plan = plan_of(f_sales(warehouse.read(ORDERS), warehouse.read(D_CALENDAR), SALES_DAY, SALES_DAY))
 
     assert re.search(r"PartitionFilters: .*load_date#\d+ <= 2025-01-02", plan)
-    for pushed in ("EqualTo(status,shipped)", "GreaterThanOrEqual(date_time,", "LessThanOrEqual(date_time,"):
-        assert pushed in plan
+    assert "EqualTo(status,shipped)" in plan
     assert "item_name" not in plan and "hashpartitioning" not in plan
 
 
+def test_only_the_early_rows_of_an_older_load_are_read(warehouse, landing, configure):
+    configure({"parquet.page.row.count.limit": "100"})
+    days = [SALES_DAY if number % 100 == 0 else date(2024, 1 + number % 12, 1) for number in range(5000)]
+    deliver(landing, ORDERS, None, "uniq_id,date_time", *(f"r{number},{day}" for number, day in enumerate(days)))
+    load_staging(warehouse, landing, FIRST_STAGED_DAY, feeds=[ORDERS])
+    due = orders_due(warehouse, SALES_DAY, SALES_DAY)
+
+    assert len(due.collect()) == 50
+    scan = due._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 200
+
+
 def test_retention_reads_sales_once_and_never_gathers_a_customer(data, plan_of):
     plan = plan_of(f_customer_retention(data.orders))
 

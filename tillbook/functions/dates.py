@@ -49,7 +49,7 @@ def time_slot(moment: str, minutes: int) -> Column:
 
 
 def within_days(moment: str, first_day: date, last_day: date) -> Column:
-    """Whether the moment falls on one of the days, as a range that reaches the Parquet scan."""
+    """Whether the moment falls on one of the days. Comparing with the range's ends spares a cast per row."""
     return F.expr(f"{moment} >= TIMESTAMP_NTZ '{first_day}' AND {moment} <= TIMESTAMP_NTZ '{last_day} {time.max}'")
 
 

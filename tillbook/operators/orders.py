@@ -1,4 +1,4 @@
-"""Filters on the order log that nearly every job starts from. All of them reach the Parquet scan."""
+"""Filters on the order log that nearly every job starts from."""
 
 from __future__ import annotations
 

@@ -83,10 +83,10 @@ def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], lines: Data
         .where("NOT is_header")
         .drop("is_header", "copies")
         .withColumn(TABLE_COLUMN, F.expr(f"if(reason IS NULL, '{feed.name}', '{DAMAGED_LINES[feed].name}')"))
+        .withColumn("due_on", F.greatest(F.to_date(EVENT_TIME[feed]), "load_date"))
     )
     # A later day's sales need only this load's early rows. With those kept together, Parquet skips all the others.
-    is_early = F.to_date(EVENT_TIME[feed]) > F.col("load_date")
-    warehouse.distribute(tables, rows.sortWithinPartitions(TABLE_COLUMN, "load_date", is_early), days)
+    warehouse.distribute(tables, rows.sortWithinPartitions(TABLE_COLUMN, "load_date", "due_on"), days)
 
     counted = {delivery: counts.get[str(delivery.load_date)] for delivery in deliveries}
     _check_headers(warehouse, {delivery: file_counts.headers for delivery, file_counts in counted.items()})

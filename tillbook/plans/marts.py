@@ -15,7 +15,7 @@ from tillbook.operators.dimensions import DIMENSIONS, Dimension, new_members, ne
 from tillbook.operators.orders import loaded_after, loaded_by
 from tillbook.operators.retention import f_customer_retention
 from tillbook.operators.sales import f_sales
-from tillbook.schemas import D_CALENDAR, F_CUSTOMER_RETENTION, F_SALES, FEEDS, ORDERS, Table
+from tillbook.schemas import D_CALENDAR, F_CUSTOMER_RETENTION, F_SALES, FEEDS, ORDERS, ORDERS_WITH_DUE_DATE, Table
 from tillbook.session import run_together
 from tillbook.sources.warehouse import Warehouse, clustered
 
@@ -40,7 +40,8 @@ def backfill_marts(warehouse: Warehouse, first_day: date, last_day: date) -> Non
 
     def calendar_then_sales() -> None:
         extend_calendar(warehouse, fresh, first_day)
-        write_sales(warehouse, staging[ORDERS], warehouse.read(D_CALENDAR), first_day, last_day)
+        due = orders_due(warehouse, first_day, last_day)
+        write_sales(warehouse, due, warehouse.read(D_CALENDAR), first_day, last_day)
 
     run_together(
         warehouse.spark,
@@ -72,6 +73,12 @@ def extend_dimension(
     warehouse.append(dimension.table, members)
 
 
+def orders_due(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
+    """The staged orders that may be sales of the range: those of its own loads, and the early rows of older ones."""
+    is_due = f"due_on IS NULL OR (due_on >= DATE '{first_day}' AND due_on <= DATE '{last_day}')"
+    return warehouse.read(ORDERS_WITH_DUE_DATE).where(is_due).drop("due_on")
+
+
 def write_sales(warehouse: Warehouse, orders: DataFrame, calendar: DataFrame, first_day: date, last_day: date) -> None:
     """Replace the sales of the range's days, even with no rows, and leave all other days alone."""
     sales = clustered(f_sales(orders, calendar, first_day, last_day), F_SALES)

@@ -91,6 +91,10 @@ FEEDS = (ORDERS, ACTIVITY, RESEARCH)
 # The column that tells when each feed's rows happened.
 EVENT_TIME = {ORDERS: "date_time", ACTIVITY: "date_time", RESEARCH: "date_id"}
 
+# The loader also stores `due_on`, the later of a row's own date and its load date. Parquet can skip rows by it, which
+# it cannot do by a timestamp without a zone. It is null in rows that reached staging any other way.
+ORDERS_WITH_DUE_DATE = Table(ORDERS.name, {**ORDERS.types, "due_on": "date"}, ORDERS.partition)
+
 # Where each feed's unreadable lines are kept.
 DAMAGED_LINES = {
     feed: Table(
