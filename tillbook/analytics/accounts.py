@@ -18,7 +18,7 @@ def linked_accounts(orders: DataFrame) -> DataFrame:
     connects the same ids as all of their pairs would.
     """
     records = having(orders, "uniq_id", "customer_id").select("uniq_id", "customer_id")
-    shared = (
+    shared = materialize(
         records.groupBy("uniq_id")
         .agg(F.expr("min(customer_id) AS lowest"), F.expr("max(customer_id) AS highest"))
         .where("lowest < highest")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import lookup
 from tillbook.operators.lines import field_types, file_layout, parse_lines
 from tillbook.schemas import FEEDS, Table
 from tillbook.sources.scratch import materialize
@@ -47,17 +47,16 @@ def dropped_duplicates(feed_files: DataFrame, feed_lines: DataFrame) -> DataFram
         .where("reason IS NULL")
         .select("line_id", "feed", "load_date", *record, F.struct(*values).alias("content"))
     )
-    repeated = (
+    repeated = materialize(
         sound.groupBy(*record)
-        .agg(F.expr("min(line_id) AS line_id"), F.expr("count(*) AS copies"))
+        .agg(F.expr("min(line_id) AS kept_line_id"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
-    kept = sound.join(repeated, "line_id", "left_semi").selectExpr(
-        *record, "line_id AS kept_line_id", "content AS kept_content"
-    )
+    kept = sound.selectExpr("line_id AS kept_line_id", "content AS kept_content")
     return (
-        lookup(sound, kept, record)
+        lookup(sound, repeated, record)
         .where("line_id != kept_line_id")
+        .transform(lookup, kept.join(repeated, "kept_line_id", "left_semi"), ["kept_line_id"])
         .withColumn("differs", F.expr("content IS DISTINCT FROM kept_content"))
         .select("line_id", "feed", "load_date", "uniq_id", "kept_line_id", "differs")
     )
@@ -65,33 +64,29 @@ def dropped_duplicates(feed_files: DataFrame, feed_lines: DataFrame) -> DataFram
 
 def column_profile(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Per file and staging column: its place in the header, and the sound lines, nulls and distinct typed values."""
-    values = ", ".join(f"string({name})" for name in field_types(*FEEDS))
-    numbers = {name: number for number, name in enumerate(field_types(*FEEDS))}
-    # Column -1 stands for the line itself, so that lines are counted in the same pass and nulls need not be.
+    names = list(field_types(*FEEDS))
+    values = F.array(*(F.col(name).cast("string") for name in names))
     counts = (
         parsed_export(feed_files, feed_lines, *FEEDS)
         .where("reason IS NULL")
-        .selectExpr("file_id", f"posexplode(array('', {values})) AS (slot, value)")
-        .where("value IS NOT NULL")
-        .groupBy("file_id", F.expr("slot - 1 AS column_no"))
-        .agg(F.expr("count(*) AS filled"), F.expr("count(DISTINCT value) AS different"))
-        .groupBy("file_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(column_no, struct(filled, different)))) AS by_column"))
-    )
-    staging_columns = union_all(
-        feed_files.where(f"feed = '{feed.name}'").selectExpr(
-            "*",
-            f"explode(map({', '.join(f'{name!r}, {numbers[name]}' for name in feed.data_columns)})) "
-            "AS (column_name, column_no)",
+        .select("file_id", F.posexplode(values).alias("column_no", "value"))
+        .groupBy("file_id", "column_no")
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("count_if(value IS NULL) AS null_count"),
+            F.expr("count(DISTINCT value) AS distinct_count"),
         )
-        for feed in FEEDS
+        .withColumn("column_name", F.get(F.lit(names), "column_no"))
     )
-    return staging_columns.join(counts, "file_id", "left").selectExpr(
-        "feed",
-        "load_date",
-        "column_name",
-        "int(nullif(array_position(split(header, ','), column_name), 0)) AS header_position",
-        "coalesce(by_column[-1].filled, 0) AS line_count",
-        "coalesce(by_column[-1].filled, 0) - coalesce(by_column[column_no].filled, 0) AS null_count",
-        "coalesce(by_column[column_no].different, 0) AS distinct_count",
+    columns_by_feed = F.create_map(*(F.lit(part) for feed in FEEDS for part in (feed.name, feed.data_columns)))
+    return (
+        feed_files.withColumn("column_name", F.explode(columns_by_feed[F.col("feed")]))
+        .join(counts, ["file_id", "column_name"], "left")
+        .selectExpr(
+            "feed",
+            "load_date",
+            "column_name",
+            "nullif(find_in_set(column_name, header), 0) AS header_position",
+            *(f"coalesce({count}, 0) AS {count}" for count in ("line_count", "null_count", "distinct_count")),
+        )
     )
