@@ -67,6 +67,11 @@ def test_streaming_jobs_follow_the_delivered_loads(built, warehouse, tmp_path):
     assert {table: warehouse.read(table).count() for table in counts} == counts
 
 
+def test_a_day_cannot_be_delivered_before_it_is_staged(warehouse, tmp_path):
+    with pytest.raises(SystemExit, match="not staged yet"):
+        tillbook("deliver", warehouse=warehouse.root, inbox=tmp_path / "inbox", day=MONDAY)
+
+
 def test_publishing_every_mart(spark, built, tmp_path, capsys):
     Database.in_process(spark)
     url = f"jdbc:derby:memory:shop{uuid.uuid4().hex};create=true"

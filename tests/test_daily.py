@@ -73,6 +73,13 @@ def test_first_load_that_stopped_after_one_feed(warehouse, landing):
     assert_all_days_done(warehouse)
 
 
+def test_a_day_refreshed_before_its_files_came_is_still_loaded(warehouse, landing):
+    load_staging(warehouse, landing, SUNDAY)
+    backfill_marts(warehouse, SUNDAY, MONDAY)
+    catch_up(warehouse, landing, SUNDAY, TUESDAY)
+    assert_all_days_done(warehouse)
+
+
 def test_a_corrected_old_file_reaches_the_days_after_it(warehouse, landing):
     catch_up(warehouse, landing, SUNDAY, TUESDAY)
     added = "8,forgotten,2024-12-31 10:00:00,1,Alpha,10,Ann,Lee,400,rye,1,1.00,shipped"

@@ -123,6 +123,8 @@ def _stream(args: Namespace) -> None:
 def _deliver(args: Namespace) -> None:
     """Hand one day's staged orders and activity to the streaming jobs."""
     warehouse = _warehouse(args)
+    if not warehouse.journal.is_loaded(args.day):
+        raise SystemExit(f"{args.day} is not staged yet, and a day can be delivered only once")
     for feed in (ORDERS, ACTIVITY):
         Inbox(warehouse.spark, feed, args.inbox).deliver(str(args.day), loaded_on(warehouse.read(feed), args.day))
 

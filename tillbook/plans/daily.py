@@ -30,12 +30,17 @@ def catch_up(
     `days_per_pass` bounds the work that a stop can lose; with 1, the marts are written after every day. A missing
     file raises once the days before it are finished.
 
-    After a stop, call it again with the same range. It starts at the first unfinished day, and runs finished days
-    after that one again too, because they may draw on its rows.
+    After a stop, call it again with the same range. It starts at the first day that lacks a file or its marts, and
+    runs finished days after that one again too, because they may draw on its rows.
     """
-    pending = list(dropwhile(warehouse.journal.is_finished, days_between(first_day, last_day)))
-    for day in filter(warehouse.journal.is_finished, pending):
-        warehouse.journal.open_day(day)
+    journal = warehouse.journal
+
+    def is_done(day: date) -> bool:
+        return journal.is_loaded(day) and journal.is_finished(day)
+
+    pending = list(dropwhile(is_done, days_between(first_day, last_day)))
+    for day in filter(is_done, pending):
+        journal.open_day(day)
     reports = []
     while pending:
         kind = next_load(warehouse, pending[0])

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.schemas import FEEDS
 from tillbook.sources.files import Files
 
 _OPEN = "open"
@@ -65,12 +66,18 @@ class Journal:
         return settled
 
     def record_load(self, report: LoadReport) -> None:
-        note = f"{self._loads}/{report.load_date}-{report.feed}.json"
-        self._files.write_line(note, json.dumps(asdict(report), default=str))
+        self._files.write_line(self._load_note(report.load_date, report.feed), json.dumps(asdict(report), default=str))
+
+    def is_loaded(self, day: date) -> bool:
+        """Whether a file of every feed has been staged for the day."""
+        return all(self._files.exists(self._load_note(day, feed.name)) for feed in FEEDS)
 
     def loads(self) -> DataFrame:
         """The latest `LoadReport` of every loaded file, as rows. At least one file must have been loaded."""
         return self._spark.read.schema(_LOADS_DDL).json(self._loads)
 
+    def _load_note(self, day: date, feed_name: str) -> str:
+        return f"{self._loads}/{day}-{feed_name}.json"
+
     def _noted_days(self) -> list[date]:
         return [date.fromisoformat(name) for name in self._files.names(self._days)]

@@ -129,6 +129,7 @@ class Warehouse:
     def _overwrite(
         self, rows: DataFrame, folder_columns: list[str], folders: list[str], hides_history: bool = False
     ) -> None:
+        """Tables are partitions of the root, so one dynamic overwrite swaps just the folders that the rows fall in."""
         earlier_files = {folder: self._files.any_name(folder) for folder in folders}
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.root, "overwrite", folder_columns)
         # Dynamic overwrite passes over folders that get no rows. File names are unique per job, which shows them.
