@@ -27,6 +27,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
