@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,15 +37,21 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder, and let Spark free the shuffle files that only this write needed."""
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, earlier)
+        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and read them back. No later step needs the shuffles that made them."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:

@@ -5,22 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.archives import archived_pages, normalise_archives, read_index, read_records, write_archives
+from tillbook.llm.decontamination import flag_contamination
+from tillbook.llm.main_text import extract_main_text, fit_block_tree
+from tillbook.llm.near_duplicates import group_near_duplicates
 from tillbook.llm.packing import pack_documents
+from tillbook.llm.page_examples import labelled_pages
+from tillbook.llm.personal_data import PATTERN_KINDS, find_personal_data
 from tillbook.llm.pretokens import tokenizer_file
 from tillbook.llm.repetition import judge_repetition
+from tillbook.llm.shingles import Similarity
+from tillbook.llm.span_examples import labelled_spans
 from tillbook.llm.substrings import remove_repeated_substrings
+from tillbook.llm.tagger import fit_tagger
 from tillbook.llm.token_counts import count_tokens
+from tillbook.llm.toxicity import fit_toxicity, score_toxicity
+from tillbook.sources.scratch import scratch_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 TOKEN_LIMIT = 512
+TOXIC_FROM = 0.3
+# A quarter of the documents, whose labels are never learned from so that they can measure the model.
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 <=> 2"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document has 13 words in a row of a benchmark item, with at most two of them substituted."""
+    return flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
@@ -57,7 +76,56 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, make the archives seekable, and describe each page's record as it is read back by index."""
+    folder = scratch_folder(spark, "archives")
+    written, seekable = f"{folder}/written", f"{folder}/seekable"
+    write_archives(read_table(spark, data_dir, "pages"), written)
+    if damaged := normalise_archives(spark, written, seekable).where("error IS NOT NULL").first():
+        raise OSError(f"{damaged.source} is damaged at {damaged.error}")
+    return archived_pages(read_records(read_index(spark, seekable), seekable)).drop("url", "payload")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked if they share 85% of their five-word shingles."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(percent=85))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic and its number of toxic passages, learned from the labels not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    return score_toxicity(documents, model).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {TOXIC_FROM}D) AS predicted",
+        "size(passages) AS n_passages",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, with counts and a digest of the kinds of fixed form."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"), fit_tagger(labelled_spans(spark)))
+    return found.selectExpr(
+        "doc_id",
+        *(f"CAST(size(filter(spans, span -> span.kind = '{kind}')) AS long) AS n_{kind}" for kind in PATTERN_KINDS),
+        f"sha2({listed(f'filter(spans, span -> span.kind IN {PATTERN_KINDS})')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 512 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, and its length in code points."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"), fit_block_tree(labelled_pages(spark)))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
