@@ -161,6 +161,23 @@ def test_carts_are_settled_by_earlier_and_later_deliveries(spark, warehouse, inb
     assert abandoned() == [times[0], times[3]]
 
 
+def test_a_small_batch_touches_only_its_own_keys(spark, warehouse, inbox):
+    activity = Inbox(spark, ACTIVITY, inbox.root)
+    deliveries = {"large": range(500), "small": [7, 500]}
+    for name, numbers in deliveries.items():
+        inbox.deliver(name, orders(spark, *({"uniq_id": f"r{n}", "customer_id": n} for n in numbers)))
+        streams = [
+            ingest.stream_first_deliveries(warehouse, inbox.stream()),
+            retention.stream_retention(warehouse, inbox.stream()),
+            carts.stream_abandoned_carts(warehouse, activity.stream(), inbox.stream()),
+        ]
+        wait_for(*streams)
+
+    states = [stream.lastProgress.stateOperators[0] for stream in streams]
+    assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(2, 501), (4, 1002), (4, 1002)]
+    assert warehouse.read(ingest.FIRST_DELIVERIES).where("batch_id = 1").first().uniq_id == "r500"
+
+
 def test_one_failed_stream_stops_the_others(spark, warehouse, inbox):
     def fail(_batch, _batch_id):
         raise ConnectionError("the disk went away")

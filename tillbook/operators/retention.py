@@ -7,6 +7,8 @@ week, not per item, so that count repeats on every row of its week and must not
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from tillbook.operators.orders import having, refunded, shipped
 from tillbook.schemas import F_CUSTOMER_RETENTION, TOTAL
 
 CELL = ("week_number", "item_id")
-CELL_MEASURES = ("customers", "revenue", "new_customers", "new_revenue")
 
 
 def f_customer_retention(orders: DataFrame) -> DataFrame:
@@ -82,13 +83,14 @@ def retention_cells(weekly: DataFrame, *within: str) -> DataFrame:
     return add_up_cells(cells, *within)
 
 
-def add_up_cells(cells: DataFrame, *within: str) -> DataFrame:
-    """Sum contributions to the same week and item. `revenue` stays null while no amount has been seen."""
+def add_up_cells(cells: DataFrame, *within: str, counts: Sequence[str] = ()) -> DataFrame:
+    """Sum contributions, and any further `counts`, per week and item. `revenue` stays null until an amount is seen."""
     return cells.groupBy(*within, *CELL).agg(
         F.expr("sum(customers) AS customers"),
         F.expr(f"cast(sum(revenue) AS {TOTAL}) AS revenue"),
         F.expr("coalesce(sum(new_customers), 0) AS new_customers"),
         F.expr(f"cast(coalesce(sum(new_revenue), 0) AS {TOTAL}) AS new_revenue"),
+        *(F.sum(name).alias(name) for name in counts),
     )
 
 

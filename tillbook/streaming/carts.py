@@ -13,87 +13,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.analytics.activity import IS_CART, customer_events
-from tillbook.functions.dates import hour_start, month_key
+from tillbook.functions.dates import date_key, hour_start
 from tillbook.operators.joins import union_all
 from tillbook.schemas import Table
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse, clustered, in_partitions, partitions_of
 from tillbook.streaming.runner import start
+from tillbook.streaming.state import with_running_totals
 
 ABANDONED_CARTS = Table(
     "abandoned_carts",
-    {"customer_id": "bigint", "cart_time": "timestamp_ntz", "month_id": "int"},
-    partition="month_id",
-)
-
-CART_SETTLEMENTS = Table(
-    "cart_settlements",
-    {
-        "customer_id": "bigint",
-        "cart_hour": "timestamp_ntz",
-        "settled_until": "timestamp_ntz",
-        "settled_from": "timestamp_ntz",
-        "month_id": "int",
-        "batch_id": "bigint",
-    },
-    partition="batch_id",
+    {"customer_id": "bigint", "cart_time": "timestamp_ntz", "date_id": "int"},
+    partition="date_id",
 )
 
 
 def stream_abandoned_carts(
     warehouse: Warehouse, activity: DataFrame, orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `abandoned_carts` correct after every micro-batch. Rows of both logs may arrive in any order."""
-    events = customer_events(activity.where(IS_CART), orders).drop("action_name")
-    writer = events.writeStream.foreachBatch(partial(apply_events, warehouse))
-    return start(writer, warehouse, ABANDONED_CARTS.name, every)
-
-
-def apply_events(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of carts and orders to the months that it touches. Applying it again changes nothing."""
-    with cached(events):
-        arrived = settlements(events.where("is_order")).withColumn("batch_id", F.lit(batch_id))
-        warehouse.replace_partitions(CART_SETTLEMENTS, arrived)
-        known = warehouse.read(CART_SETTLEMENTS)
-        is_new = F.col("batch_id") == batch_id
-        new_carts = (
-            events.where("NOT is_order")
-            .selectExpr("customer_id", "date_time AS cart_time")
-            .withColumn("month_id", month_key("cart_time"))
-        )
-        cart_months = partitions_of(new_carts, ABANDONED_CARTS)
-        months = sorted({*cart_months, *partitions_of(known.where(is_new), ABANDONED_CARTS)})
-
-        # Listed carts have already met the earlier orders, so those matter only in the months of new carts.
-        listed = warehouse.read(ABANDONED_CARTS).where(in_partitions(ABANDONED_CARTS, months))
-        relevant = known.where(is_new | in_partitions(ABANDONED_CARTS, cart_months))
-        still_open = unsettled(union_all([listed, new_carts]), relevant).distinct()
-        warehouse.replace_partitions(ABANDONED_CARTS, clustered(still_open, ABANDONED_CARTS), months)
-
+    """Keep `abandoned_carts` correct after every micro-batch. Rows of both logs may arrive in any order.
 
-def settlements(orders: DataFrame) -> DataFrame:
-    """Per customer and clock hour, which of their carts the orders settle, however many orders there are.
-
-    The hour's last order settles the carts up to `settled_until`, and the next hour's first order those from
-    `settled_from` on.
+    Keyed state knows, per customer and clock hour, which carts are settled, however many orders there were. The
+    hour's last order settles those up to `settled_until`, and the next hour's first order those from `settled_from`.
     """
     reaches = """stack(2,
-        date_time, date_time, NULL,
-        date_time - INTERVAL 1 HOUR, NULL, date_time - INTERVAL 1 HOUR
-    ) AS (moment, settled_until, settled_from)"""
-    return (
-        orders.selectExpr("customer_id", reaches)
-        .groupBy("customer_id", hour_start("moment").alias("cart_hour"))
-        .agg(F.expr("max(settled_until) AS settled_until"), F.expr("min(settled_from) AS settled_from"))
-        .withColumn("month_id", month_key("cart_hour"))
+        if(is_order, NULL, date_time), if(is_order, date_time, NULL), NULL,
+        NULL, NULL, if(is_order, date_time - INTERVAL 1 HOUR, NULL)
+    ) AS (cart_time, settled_until, settled_from)"""
+    events = (
+        customer_events(activity.where(IS_CART), orders)
+        .selectExpr("customer_id", reaches)
+        .withColumn("cart_hour", hour_start("coalesce(cart_time, settled_until, settled_from)"))
+        .where("cart_hour IS NOT NULL")
     )
+    updates = with_running_totals(events, ["customer_id", "cart_hour"], {"settled_until": "max", "settled_from": "min"})
+    writer = updates.writeStream.outputMode("update").foreachBatch(partial(_apply, warehouse))
+    return start(writer, warehouse, ABANDONED_CARTS.name, every)
 
 
-def unsettled(carts: DataFrame, known: DataFrame) -> DataFrame:
-    """The carts that none of the `settlements` covers.
+def _apply(warehouse: Warehouse, updates: DataFrame, _batch_id: int) -> None:
+    """Rewrite the dates that gain or lose a cart. Applying a micro-batch again changes nothing."""
+    with cached(updates) as batch:
+        hours = batch.where("is_total").select("customer_id", "cart_hour", "settled_until", "settled_from")
+        carts = batch.where("cart_time IS NOT NULL").select("customer_id", "cart_time")
+        arrived = _meet(carts.withColumn("date_id", date_key("cart_time")), hours, "left_anti")
 
-    A cart meets at most one row from each micro-batch, so busy accounts multiply nothing.
-    """
+        listed = warehouse.read(ABANDONED_CARTS)
+        reached = partitions_of(hours.select(date_key("cart_hour").alias("date_id")), ABANDONED_CARTS)
+        withdrawn = _meet(listed.where(in_partitions(ABANDONED_CARTS, reached)), hours, "left_semi")
+        dates = partitions_of(union_all([arrived, withdrawn]), ABANDONED_CARTS)
+
+        kept = _meet(listed.where(in_partitions(ABANDONED_CARTS, dates)), hours, "left_anti")
+        still_open = union_all([kept, arrived]).distinct()
+        warehouse.replace_partitions(ABANDONED_CARTS, clustered(still_open, ABANDONED_CARTS), dates)
+
+
+def _meet(carts: DataFrame, hours: DataFrame, how: str) -> DataFrame:
+    """Join carts to the row of their customer and hour if it settles them, so busy accounts multiply nothing."""
     covers = F.expr("customer_id = buyer_id AND (cart_time <= settled_until OR cart_time >= settled_from)")
     same_hour = hour_start("cart_time") == F.col("cart_hour")
-    return carts.join(known.withColumnRenamed("customer_id", "buyer_id"), covers & same_hour, "left_anti")
+    return carts.join(hours.withColumnRenamed("customer_id", "buyer_id"), covers & same_hour, how)

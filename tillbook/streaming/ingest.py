@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.dimensions import Dimension, new_members_by_day
-from tillbook.operators.joins import lookup, matching, union_all
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.orders import having
 from tillbook.plans.load import load_lines
 from tillbook.schemas import ORDERS, Table
@@ -17,6 +17,7 @@ from tillbook.sources.landing import INCREMENT, LandingFolder, positioned
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import start
+from tillbook.streaming.state import with_running_totals
 
 _log = logging.getLogger(__name__)
 
@@ -64,31 +65,32 @@ def stream_dimension(
 def stream_first_deliveries(warehouse: Warehouse, orders: DataFrame, every: str | None = None) -> StreamingQuery:
     """Pass each order record on once, however late it is sent again. Loads must arrive whole and in date order.
 
-    The memory of seen records can never expire, so it is the written table's id column, not executor state. Each
-    micro-batch owns one partition, which it replaces if it runs again.
+    Keyed state counts each record's rows for ever, so earlier output is never read. Each micro-batch owns one
+    partition, which it replaces if it runs again.
     """
 
-    def pass_on(batch: DataFrame, batch_id: int) -> None:
-        passed = warehouse.read(FIRST_DELIVERIES).where(f"batch_id < {batch_id}")
-        with cached(repeated_records(batch, passed)) as repeated:
+    def pass_on(updates: DataFrame, batch_id: int) -> None:
+        # Nearly all records come once, and their totals are not needed.
+        with cached(updates.where("NOT is_total OR copies > 1")) as batch, cached(repeated_records(batch)) as repeated:
             # Counting fills the cache. Spark then knows its size, and does not shuffle whole rows if it is small.
             _log.info("micro-batch %d repeats %d records", batch_id, repeated.count())
-            rows = first_deliveries(batch, repeated).withColumn("batch_id", F.lit(batch_id))
-            warehouse.replace_partitions(FIRST_DELIVERIES, rows)
+            rows = first_deliveries(batch.where("NOT is_total").select(*ORDERS.columns), repeated)
+            warehouse.replace_partitions(FIRST_DELIVERIES, rows.withColumn("batch_id", F.lit(batch_id)))
 
-    return start(orders.writeStream.foreachBatch(pass_on), warehouse, FIRST_DELIVERIES.name, every)
+    counted = with_running_totals(orders.withColumn("copies", F.lit(1)), ["uniq_id"], {"copies": "sum"})
+    writer = counted.writeStream.outputMode("update").foreachBatch(pass_on)
+    return start(writer, warehouse, FIRST_DELIVERIES.name, every)
 
 
-def repeated_records(orders: DataFrame, passed: DataFrame) -> DataFrame:
+def repeated_records(batch: DataFrame) -> DataFrame:
     """The few ids that come more than once, with the `load_date` whose rows pass; null if some have passed before."""
-    arrived = having(orders, "uniq_id").select("uniq_id", "load_date")
-    seen = matching(passed.selectExpr("uniq_id", "true AS was_passed"), arrived, ["uniq_id"])
+    was_passed = "sum(if(is_total, copies, -copies)) > 0"
     return (
-        union_all([arrived, seen])
+        having(batch, "uniq_id")
         .groupBy("uniq_id")
-        .agg(F.expr("count(*) AS copies"), F.expr("if(bool_or(was_passed), NULL, min(load_date)) AS load_date"))
-        .where("copies > 1")
-        .drop("copies")
+        .agg(F.expr("bool_or(is_total) AS repeats"), F.expr(f"if({was_passed}, NULL, min(load_date)) AS load_date"))
+        .where("repeats")
+        .drop("repeats")
     )
 
 

@@ -97,7 +97,7 @@ def stream_abandoned_carts(spark: SparkSession, data_dir: str, pause_day: date =
     feeds = ACTIVITY.only(*shared, "action_name"), ORDERS.only(*shared, "status")
     for activity, orders in _replay(Dataset(spark, data_dir), pause_day, *feeds):
         wait_for(carts.stream_abandoned_carts(warehouse, activity, orders))
-    return warehouse.read(carts.ABANDONED_CARTS).drop("month_id")
+    return warehouse.read(carts.ABANDONED_CARTS).drop("date_id")
 
 
 def _replay(data: Dataset, pause_day: date, *feeds: Table) -> Iterator[list[DataFrame]]:

@@ -1,8 +1,8 @@
-"""The retention mart, kept current without reading old orders again.
+"""The retention mart, kept current without reading anything of earlier orders again.
 
-A micro-batch can only change the cells of its own customers. Their earlier weekly rows are looked up in a ledger,
-their cells are worked out before and after, and the difference is added to the running cells. Every micro-batch
-writes partitions of its own and reads only earlier ones, so running it again after a stop gives the same tables.
+Keyed state counts the rows of each customer, of each customer in each cell, and of their refunds in each week. Less
+the micro-batch's own rows, that tells how things stood before it, and so how each cell changes. A micro-batch adds
+those changes to the cells of the one before, so running it again after a stop gives the same tables.
 """
 
 from __future__ import annotations
@@ -14,43 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.joins import union_all
-from tillbook.operators.orders import refunded, shipped_or_refunded
-from tillbook.operators.retention import (
-    CELL,
-    CELL_MEASURES,
-    add_up_cells,
-    cells_before_and_after,
-    retention_mart,
-    weekly_customer_item_sales,
-)
+from tillbook.operators.orders import IS_SHIPPED, shipped_or_refunded
+from tillbook.operators.retention import CELL, add_up_cells, retention_mart
 from tillbook.schemas import F_CUSTOMER_RETENTION, TOTAL, Table
-from tillbook.session import run_together
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import start
+from tillbook.streaming.state import with_running_totals
 
 ORDER_COLUMNS = ("customer_id", "item_id", "date_time", "payment_amount", "status")
 
-SALES_LEDGER = Table(
-    "retention_sales_ledger",
-    {
-        "customer_id": "bigint",
-        "item_id": "bigint",
-        "week_number": "int",
-        "orders_in_week": "bigint",
-        "weekly_revenue": TOTAL,
-        "batch_id": "bigint",
-    },
-    partition="batch_id",
-)
-
-# Each customer appears once per week number, in the micro-batch that brought their first refund of that week.
-REFUND_LEDGER = Table(
-    "retention_refund_ledger",
-    {"customer_id": "bigint", "week_number": "int", "batch_id": "bigint"},
-    partition="batch_id",
-)
-
 # Micro-batches take turns at two partitions: each reads the cells of the one before and replaces the older ones.
+# A week's refunding customers are counted in its cell without an item.
 RUNNING_CELLS = Table(
     "retention_cells",
     {
@@ -60,48 +34,72 @@ RUNNING_CELLS = Table(
         "revenue": TOTAL,
         "new_customers": "bigint",
         "new_revenue": TOTAL,
+        "refunded_count": "bigint",
         "turn": "int",
     },
     partition="turn",
 )
 
+_KEYS = ("counter", "customer_id", *CELL)
+
+# What the state adds up. While a customer has a single row, their sums are that row, and a flag's 0 marks its null.
+_SUMMED = {
+    "order_rows": "1L",
+    "amount": f"cast(payment_amount AS {TOTAL})",
+    "week": "bigint(weekofyear(date_time))",
+    "item": "cast(item_id AS decimal(28, 0))",
+    "has_item": "bigint(item_id IS NOT NULL)",
+}
+
 
 def stream_retention(warehouse: Warehouse, orders: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `f_customer_retention` equal to a full rebuild after every micro-batch. Rows may arrive in any order."""
-    used = shipped_or_refunded(orders, "customer_id").select(*ORDER_COLUMNS)
-    writer = used.writeStream.foreachBatch(partial(apply_orders, warehouse))
-    return start(writer, warehouse, F_CUSTOMER_RETENTION.name, every)
+    counted = (
+        shipped_or_refunded(orders, "customer_id")
+        .withColumn("counter", F.expr(f"explode(if({IS_SHIPPED}, array('customer', 'cell'), array('refund')))"))
+        .selectExpr(
+            "counter",
+            "customer_id",
+            "if(counter = 'customer', NULL, weekofyear(date_time)) AS week_number",
+            "if(counter = 'cell', item_id, NULL) AS item_id",
+            *(f"{value} AS {name}" for name, value in _SUMMED.items()),
+        )
+    )
+    updates = with_running_totals(counted, _KEYS, dict.fromkeys(_SUMMED, "sum")).writeStream.outputMode("update")
+    return start(updates.foreachBatch(partial(_apply, warehouse)), warehouse, F_CUSTOMER_RETENTION.name, every)
 
 
-def apply_orders(warehouse: Warehouse, orders: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of orders that have a customer. Batches are numbered from 0 without gaps."""
+def _apply(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     turn = batch_id % 2
+    earlier = warehouse.read(RUNNING_CELLS).where(f"turn != {turn}")
+    updated = add_up_cells(union_all([earlier, _cell_changes(batch)]), counts=["refunded_count"])
+    warehouse.replace_partitions(RUNNING_CELLS, updated.withColumn("turn", F.lit(turn)))
 
-    def write(table: Table, rows: DataFrame) -> None:
-        warehouse.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)))
-
-    def update_cells() -> None:
-        write(SALES_LEDGER, weekly_customer_item_sales(orders))
-        earlier = warehouse.read(RUNNING_CELLS).where(f"turn != {turn}")
-        cells = add_up_cells(union_all([earlier, _cell_changes(warehouse.read(SALES_LEDGER), batch_id)]))
-        warehouse.replace_partitions(RUNNING_CELLS, cells.withColumn("turn", F.lit(turn)))
-
-    def update_refunds() -> None:
-        known = warehouse.read(REFUND_LEDGER).where(f"batch_id < {batch_id}")
-        refunds = refunded(orders, "date_time").selectExpr("customer_id", "weekofyear(date_time) AS week_number")
-        write(REFUND_LEDGER, refunds.distinct().join(known, ["customer_id", "week_number"], "left_anti"))
-
-    run_together(warehouse.spark, [update_cells, update_refunds])
     cells = warehouse.read(RUNNING_CELLS).where(f"turn = {turn}")
-    refund_counts = warehouse.read(REFUND_LEDGER).groupBy("week_number").agg(F.expr("count(*) AS refunded_count"))
-    warehouse.replace(F_CUSTOMER_RETENTION, retention_mart(cells, refund_counts))
+    refunds = cells.groupBy("week_number").agg(F.expr("sum(refunded_count) AS refunded_count"))
+    sold = cells.where("customers > 0").drop("refunded_count")
+    warehouse.replace(F_CUSTOMER_RETENTION, retention_mart(sold, refunds))
 
 
-def _cell_changes(ledger: DataFrame, batch_id: int) -> DataFrame:
-    """The cells of the batch's customers after it, and with a minus sign their cells before it."""
-    arrived = ledger.where(f"batch_id = {batch_id}")
-    history = ledger.where(f"batch_id < {batch_id}").join(arrived.select("customer_id"), "customer_id", "left_semi")
-    sales = union_all([history, arrived]).withColumn("is_later", F.expr(f"batch_id = {batch_id}"))
-    return cells_before_and_after(sales).selectExpr(
-        *CELL, *(f"if(is_after, {name}, -{name}) AS {name}" for name in CELL_MEASURES)
+def _cell_changes(batch: DataFrame) -> DataFrame:
+    """What each key of the micro-batch adds to a cell, or takes from it."""
+    keys = batch.groupBy(*_KEYS).agg(
+        F.expr("sum(if(is_total, NULL, amount)) AS arrived_amount"),
+        *(F.expr(f"sum(if(is_total, {name}, NULL)) AS {name}_after") for name in _SUMMED),
+        *(F.expr(f"sum(if(is_total, {name}, -{name})) AS {name}_before") for name in _SUMMED),
+    )
+    # A customer's first row makes them new in its cell, and their second takes that back.
+    described = keys.selectExpr(
+        "*",
+        "if(counter = 'customer', int(order_rows_after = 1) - int(order_rows_before = 1), 0) AS new_customers",
+        *(f"if(order_rows_after = 1, {name}_after, {name}_before) AS only_{name}" for name in _SUMMED),
+    )
+    return described.where("counter != 'customer' OR new_customers != 0").selectExpr(
+        "if(counter = 'customer', int(nullif(only_week, 0)), week_number) AS week_number",
+        "if(counter = 'customer' AND only_has_item = 1, bigint(only_item), item_id) AS item_id",
+        "int(counter = 'cell' AND order_rows_before = 0) AS customers",
+        f"cast(if(counter = 'cell', arrived_amount, NULL) AS {TOTAL}) AS revenue",
+        "new_customers",
+        f"cast(new_customers * only_amount AS {TOTAL}) AS new_revenue",
+        "int(counter = 'refund' AND order_rows_before = 0) AS refunded_count",
     )
