@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date
-from itertools import islice
+from datetime import date, datetime, timedelta
+from itertools import islice, permutations
 from random import Random
 
 import numpy as np
@@ -154,6 +154,23 @@ def test_customer_value_on_a_held_out_quarter(spark, large_dataset):
     assert expected.sum() == pytest.approx(actual.sum(), rel=0.25)
 
 
+def test_customer_value_learns_from_a_short_history_and_weighs_refunds(spark, tmp_path):
+    def bought(customer, every):
+        days = (datetime(2024, 8, 5) + timedelta(days=day) for day in range(customer % 10 * 5, 154, every))
+        return [{"customer_id": customer, "date_time": day} for day in days]
+
+    refunds = [{"customer_id": n, "status": "refunded", "payment_amount": back} for n, back in ((1, "1"), (2, "-100"))]
+    rows = [row for customer in range(20) for row in bought(customer, 7 if customer < 10 else 60)]
+    orders(spark, *rows, *refunds).write.parquet(str(tmp_path / "user_order_log.parquet"))
+
+    values = {row.customer_id: row for row in queries.customer_lifetime_value(spark, str(tmp_path)).collect()}
+
+    assert values[0].expected_purchase_days == pytest.approx(26, rel=0.5)
+    assert values[0].expected_purchase_days > 3 * values[10].expected_purchase_days
+    assert values[1].refund_share < 0.02 and values[2].refund_share > 0.35
+    assert values[1].expected_net_revenue > values[2].expected_net_revenue
+
+
 def test_customer_value_from_awkward_rows(spark, awkward_dataset):
     values = queries.customer_lifetime_value(spark, awkward_dataset).collect()
 
@@ -197,10 +214,38 @@ def test_communities_recover_planted_categories(spark):
     rows = [*bought, *shared_account, (-2, 9900), (None, 9800), (1, None)]
     log = orders(spark, *({"customer_id": customer, "item_id": item} for customer, item in rows))
 
-    found = tastes.item_communities(tastes.first_purchases(log)).select("item_id", "community_id")
+    found = tastes.item_communities(tastes.owned_items(log)).select("item_id", "community_id")
     assert dict(found.collect()) == {item: item // 100 * 100 for _, item in [*bought, (-2, 9900)]}
 
 
+def test_every_shared_buyer_counts_and_no_further_step_raises_modularity(spark):
+    random = Random(1)
+    shelves = [range(start, start + 14) for start in range(0, 84, 14)]
+    baskets = [{*random.sample(shelves[n % 6], random.randint(1, 12)), random.randrange(84)} for n in range(150)]
+    # These two items share one buyer, who bought ten others between them.
+    baskets.append([900, *range(901, 911), 911])
+    rows = [
+        {"customer_id": customer, "item_id": item, "date_time": f"2024-03-{day:02}"}
+        for customer, basket in enumerate(baskets)
+        for day, item in enumerate(basket, 1)
+    ]
+    links = np.zeros((912, 912))
+    for basket in baskets:
+        for pair in permutations(basket, 2):
+            links[pair] += 1 / (len(basket) - 1)
+    surplus = links - 2 * np.outer(links.sum(axis=0), links.sum(axis=0)) / links.sum()
+    np.fill_diagonal(surplus, 0)
+
+    members = defaultdict(list)
+    for row in tastes.item_communities(tastes.owned_items(orders(spark, *rows))).collect():
+        members[row.community_id].append(row.item_id)
+
+    assert sorted(members[900]) == baskets[-1]
+    for own, other in permutations(members.values(), 2):
+        gains = surplus[np.ix_(own, other)].sum(axis=1)
+        assert gains.sum() <= 0 and np.all(gains <= surplus[np.ix_(own, own)].sum(axis=1))
+
+
 def test_recommendations_beat_best_sellers(spark, large_dataset):
     owned, later = purchases_around(large_dataset, date(2024, 12, 1))
     buyers = Counter(item for items in owned.values() for item in items)

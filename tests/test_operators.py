@@ -51,7 +51,7 @@ def test_null_keys_match_in_a_lookup_only(spark):
 
 def test_as_of_join(spark):
     random = Random(0)
-    times = [None, *(datetime(2024, 1, 1) + timedelta(hours=9 * step) for step in range(40))]
+    times = [None, *(datetime(2024, 1, 1) + timedelta(seconds=step**4 / 1000) for step in range(40))]
     asked = [(random.choice([1, 1, 2, 3, None]), random.choice(times)) for _ in range(200)]
     events = [(random.choice([1, 2, None]), random.choice(times), random.randrange(3)) for _ in range(50)]
 
@@ -103,9 +103,10 @@ def test_communities_of_loosely_joined_cliques(spark):
     cliques = [range(start, start + 6) for start in range(0, 48, 6)]
     inside = [(*pair, 5) for clique in cliques for pair in combinations(clique, 2)]
     between = [(left[0], right[1], 1) for left, right in pairwise(cliques)]
-    edges = spark.createDataFrame(inside + between, "source bigint, target bigint, weight bigint")
+    links = [pair for *pair, weight in inside + between for _ in range(weight)]
+    ends = spark.createDataFrame([(end, n) for n, pair in enumerate(links) for end in pair], "node bigint, group int")
 
-    assert groups(modularity_communities(edges, resolution=1.0)) == set(map(frozenset, cliques))
+    assert groups(modularity_communities(ends, resolution=1.0)) == set(map(frozenset, cliques))
 
 
 def test_frequent_sets_of_any_size(spark):

@@ -33,12 +33,19 @@ def customer_lifetime_value(
 
 
 def predict_refund_risk(
-    spark: SparkSession, data_dir: str, start: date = date(2024, 11, 1), end: date = date(2024, 12, 1)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2024, 11, 1),
+    end: date = date(2024, 12, 1),
+    training_days: int = refund_risk.TRAINING_DAYS,
 ) -> DataFrame:
-    """The chance of a refund within thirty days for each purchase from `start` until `end`, beside whether one came."""
+    """The chance of a refund within thirty days for each purchase from `start` until `end`, beside whether one came.
+
+    The classifier's labelled rows are the purchases of `training_days` days. Its inputs count all earlier history.
+    """
     days = materialize(refund_risk.purchase_days(Dataset(spark, data_dir).orders))
     model = scratch_folder(spark, "model")
-    refund_risk.train_refund_risk(days, start, model)
+    refund_risk.train_refund_risk(days, start, model, training_days)
     return refund_risk.score_refund_risk(days, start, end, model)
 
 
@@ -58,12 +65,12 @@ def forecast_item_demand(spark: SparkSession, data_dir: str, cutoff: date = date
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories, which the item dimension lacks, found as communities of items that share buyers."""
-    return tastes.item_communities(materialize(tastes.first_purchases(Dataset(spark, data_dir).orders)))
+    return tastes.item_communities(materialize(tastes.owned_items(Dataset(spark, data_dir).orders)))
 
 
 def recommend_items(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 1)) -> DataFrame:
     """Write ten items to offer each buyer, learned from the purchases before the cutoff; returns them."""
-    owned = materialize(tastes.first_purchases(dated_before(Dataset(spark, data_dir).orders, cutoff)))
+    owned = materialize(tastes.owned_items(dated_before(Dataset(spark, data_dir).orders, cutoff)))
     warehouse = Warehouse.in_scratch(spark)
     warehouse.replace(tastes.RECOMMENDATIONS, tastes.recommend(owned, tastes.item_communities(owned)))
     return warehouse.read(tastes.RECOMMENDATIONS)

@@ -12,6 +12,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.orders import IS_REFUNDED, IS_SHIPPED, shipped_or_refunded
 
 FOLLOW_UP_DAYS = 30
+TRAINING_DAYS = 90
 
 # An item's or customer's refunds are compared with those expected at the overall rate. Adding this many to both
 # sides pulls short histories towards the average.
@@ -46,8 +47,8 @@ def purchase_days(orders: DataFrame) -> DataFrame:
     )
 
 
-def train_refund_risk(days: DataFrame, cutoff: date, location: str, training_days: int = 90) -> None:
-    """Learn from the latest purchases whose follow-up ended before the cutoff, and save the model."""
+def train_refund_risk(days: DataFrame, cutoff: date, location: str, training_days: int = TRAINING_DAYS) -> None:
+    """Learn from the latest `training_days` of purchases whose follow-up ended before the cutoff; save the model."""
     end = cutoff - timedelta(days=FOLLOW_UP_DAYS)
     RISK_MODEL.train(_described(days, end - timedelta(days=training_days), end), "refunded", location)
 

@@ -1,11 +1,13 @@
 """Whether customers will buy again, and what they will be worth.
 
 Both models learn from the latest stretch of history that is as long as their horizon: customers are described as
-they stood when it began, and labelled with what they did in it.
+they stood when it began, and labelled with what they did in it. The value model takes a shorter stretch if history is
+short, and scales what it sees up to the horizon.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -26,21 +28,28 @@ _HABITS = {
     "last_quarter": "log1p(days_in_quarter)",
 }
 REPEAT_MODEL = Glm("binomial", _HABITS)
-PURCHASE_DAYS_MODEL = Glm("poisson", _HABITS)
 
-# A customer's own spending and refunds are blended with this many purchase days and rows of an average customer.
+# This model may score twice the history that it learned from. Counts would grow with that, and rates do not.
+_RATES = {
+    "frequency": "ln(purchase_days / (tenure_days + 30))",
+    "last_quarter": "ln((days_in_quarter + 1) / (least(tenure_days, 91) + 30))",
+}
+PURCHASE_DAYS_MODEL = Glm("poisson", _HABITS | _RATES)
+
+# A customer's own spending and refunds are blended with this many purchase days of an average customer.
 _PRIOR_DAYS = 5
-_PRIOR_ROWS = 12
+
+_log = logging.getLogger(__name__)
 
 
 def customer_days(orders: DataFrame) -> DataFrame:
-    """Per customer and `day`: shipped rows (`sales`), refund rows and money spent. Both models start from this."""
+    """Per customer and `day`: shipped rows (`sales`), and money `spent` and `refunded`. Both models start here."""
     return (
         shipped_or_refunded(orders, "customer_id", "date_time")
         .groupBy("customer_id", F.to_date("date_time").alias("day"))
         .agg(
             F.expr(f"count_if({IS_SHIPPED}) AS sales"),
-            F.expr(f"count_if({IS_REFUNDED}) AS refunds"),
+            F.expr(f"double(coalesce(sum(if({IS_REFUNDED}, abs(payment_amount), NULL)), 0)) AS refunded"),
             F.expr(f"double(greatest(sum(if({IS_SHIPPED}, payment_amount, NULL)), 0)) AS spent"),
         )
     )
@@ -59,8 +68,7 @@ def habits(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
             F.expr(f"count_if({bought}) AS purchase_days"),
             F.expr(f"count_if({bought} AND age <= 28) AS days_in_month"),
             F.expr(f"count_if({bought} AND age <= 91) AS days_in_quarter"),
-            F.expr("sum(if(age > 0, sales, 0)) AS sales"),
-            F.expr("sum(if(age > 0, refunds, 0)) AS refunds"),
+            F.expr("sum(if(age > 0, refunded, 0)) AS refunded"),
             F.expr("sum(if(age > 0, spent, 0)) AS spent"),
             F.expr("sum(if(age > 0, log1p(spent), 0)) AS log_spent"),
             F.expr("count_if(sales > 0 AND age <= 0) AS later_days"),
@@ -81,22 +89,32 @@ def score_repeat_purchase(days: DataFrame, cutoff: date, location: str, horizon_
 
 
 def train_customer_value(days: DataFrame, cutoff: date, location: str, horizon_days: int = 182) -> None:
-    """Learn on how many days of the horizon a customer buys from the days before the cutoff, and save the model."""
-    PURCHASE_DAYS_MODEL.train(_examples(days, cutoff, horizon_days), "later_days", location)
+    """Learn on how many days of the horizon a customer buys from the days before the cutoff, and save the model.
+
+    Customers are watched for the horizon, or for half of the history if that is less. The oldest twentieth of the
+    purchases does not count towards its length, since wrong clocks would make any history look long.
+    """
+    bought = days.where(f"sales > 0 AND day < DATE '{cutoff}'")
+    (history_days,) = bought.selectExpr(f"coalesce(percentile(datediff(DATE '{cutoff}', day), 0.95), 0)").first()
+    if history_days < 2:
+        _log.warning("there is too little history before %s to learn how often customers buy", cutoff)
+    watched_days = min(horizon_days, max(int(history_days / 2), 1))
+    label = f"later_days * {horizon_days} / {watched_days}"
+    PURCHASE_DAYS_MODEL.train(_examples(days, cutoff, watched_days), label, location)
 
 
 def score_customer_value(days: DataFrame, cutoff: date, location: str, horizon_days: int = 182) -> DataFrame:
     """Each earlier buyer's expected revenue, net of refunds, in the horizon from the cutoff.
 
-    It is their expected purchase days, times their spending per day, times the share that they keep. Spending is
-    compared with the average on a log scale, so that one misplaced decimal point does not make a customer precious.
+    It is their expected purchase days, times their spending per day, times the share of it that they keep. Spending
+    is compared with the average on a log scale, so that one misplaced decimal point does not make a customer precious.
     """
     customers = materialize(habits(days, cutoff, 0))
     average = customers.selectExpr(
         """struct(
             sum(spent) / sum(purchase_days) AS spent,
             sum(log_spent) / sum(purchase_days) AS log_spent,
-            sum(refunds) / sum(sales) AS refund_share
+            sum(refunded) / sum(purchase_days) AS refunded
         )"""
     )
     return (
@@ -107,7 +125,9 @@ def score_customer_value(days: DataFrame, cutoff: date, location: str, horizon_d
             f"least(predicted_days, {horizon_days}) AS expected_purchase_days",
             f"""average.spent * exp((log_spent - purchase_days * average.log_spent) / (purchase_days + {_PRIOR_DAYS}))
                 AS spend_per_purchase_day""",
-            f"least((refunds + {_PRIOR_ROWS} * average.refund_share) / (sales + {_PRIOR_ROWS}), 1) AS refund_share",
+            f"""least(coalesce(
+                try_divide(refunded + {_PRIOR_DAYS} * average.refunded, spent + {_PRIOR_DAYS} * average.spent), 0
+            ), 1) AS refund_share""",
         )
         .selectExpr(
             "*",

@@ -15,40 +15,20 @@ from tillbook.sources.scratch import materialize
 RECOMMENDATIONS = Table("recommendations", {"customer_id": "bigint", "item_rank": "int", "item_id": "bigint"})
 
 
-def first_purchases(orders: DataFrame) -> DataFrame:
-    """One row per customer and item shipped to them, with the `first_time`. The other functions start from this."""
-    return (
-        shipped(orders, "customer_id", "item_id")
-        .groupBy("customer_id", "item_id")
-        .agg(F.expr("min(date_time) AS first_time"))
-    )
-
-
-def taste_graph(owned: DataFrame, context: int = 5) -> DataFrame:
-    """Edges between items that a customer discovered within `context` steps of each other.
-
-    Every purchase takes part, yet the graph grows in step with the log, not with the square of a customer's items.
-    Customers who buy everything say little about taste, so an edge weighs less the more items its customer has.
-    Weights are whole numbers, which add up the same in any order.
-    """
-    in_order = Window.partitionBy("customer_id").orderBy("first_time", F.xxhash64("customer_id", "item_id"))
-    all_of_them = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    steps = owned.select(
-        F.col("item_id").alias("source"),
-        F.array(*(F.lag("item_id", step).over(in_order) for step in range(1, context + 1))).alias("earlier"),
-        F.count("item_id").over(all_of_them).alias("items"),
-    )
-    edges = steps.selectExpr("source", "explode(earlier) AS target", "ceil(100 / sqrt(items)) AS weight")
-    return edges.where("target IS NOT NULL")
+def owned_items(orders: DataFrame) -> DataFrame:
+    """One row per customer and item shipped to them. The other functions start from this."""
+    return shipped(orders, "customer_id", "item_id").select("customer_id", "item_id").distinct()
 
 
 def item_communities(owned: DataFrame, resolution: float = 2.0) -> DataFrame:
     """Each item with its `buyers` and its community, which is named after its smallest item and stands for a category.
 
-    Items stay together only if they are linked `resolution` times more than chance would have it. The default suits
-    a range with many categories; use 1 for one with only a few. An item with no link is a community by itself.
+    Every buyer that two items share links them, however far apart the purchases were; customers who buy everything
+    weigh little. Items stay together only if they are linked `resolution` times more than chance would have it. The
+    default suits a range with many categories; use 1 for only a few. An item with no link is a community by itself.
     """
-    found = modularity_communities(taste_graph(owned), resolution).withColumnRenamed("node", "item_id")
+    memberships = owned.selectExpr("item_id AS node", "customer_id AS group")
+    found = modularity_communities(memberships, resolution).withColumnRenamed("node", "item_id")
     items = materialize(
         owned.groupBy("item_id")
         .agg(F.expr("count(*) AS buyers"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import count
+from functools import partial
+from itertools import compress, count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tillbook.sources.scratch import materialize
 
 # Iterations between cuts of the lineage: few enough to keep plans small and to bound the cost of a lost executor.
 _STEPS_PER_CUT = 5
+_ROUNDING_ERROR = 1e-12
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -83,61 +86,90 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return scores.drop("strength")
 
 
-def modularity_communities(edges: DataFrame, resolution: float, levels: int = 2, sweeps: int = 2) -> DataFrame:
-    """Each `node` of an undirected graph with positive `weight`s, and its `community`, named after some node.
+def modularity_communities(memberships: DataFrame, resolution: float) -> DataFrame:
+    """Communities of the nodes that share groups: each `node` that has a link, and its `community`.
 
-    A parallel relative of the Louvain method. At each level every community first joins the heavier neighbour that
-    raises modularity most, if any does; then, in each sweep, every node moves to the community that suits it best.
-    A higher `resolution` gives smaller communities.
+    `memberships` are distinct rows of `node` and `group`. A group of n nodes links every two of them with a weight of
+    1 / (n - 1), so large groups say little. Those links are never listed: a group's nodes are counted per community,
+    and the counts are joined back. A higher `resolution` gives smaller communities.
+
+    This is a parallel relative of the Louvain method. Nodes first gather around a few leaders. Then whole communities
+    merge, or else single nodes move, pass after pass until neither raises modularity.
     """
-    links = materialize(both_ways(edges).groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
+    sizes = memberships.groupBy("group").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
+    # Whole weights add up the same in any order.
+    members = materialize(lookup(memberships, sizes, ["group"]).selectExpr("*", "ceil(100000 / others) AS weight"))
     nodes = materialize(
-        links.groupBy("source")
-        .agg(F.expr("sum(weight) AS strength"))
-        .selectExpr("source AS node", "strength", "source AS community")
+        members.groupBy("node")
+        .agg(F.expr("sum(weight * others) AS strength"), F.expr("sum(weight) AS self_weight"))
+        .withColumn("community", F.col("node"))
     )
+    total, mean = nodes.selectExpr("coalesce(sum(strength), 1)", "coalesce(avg(strength), 0)").first()
     # The weight that chance would put between two sets of nodes is this times the product of their strengths.
-    chance = resolution / (nodes.selectExpr("sum(strength)").first()[0] or 1)
-    for _ in range(levels):
-        nodes = materialize(_merge_communities(links, nodes, chance))
-        for _ in range(sweeps):
-            nodes = materialize(_move_nodes(links, nodes, chance))
-    return nodes.drop("strength")
+    survey = partial(_survey, members, resolution / total)
+
+    is_leader = f"strength > {2 * mean}D OR pmod(xxhash64(node), 20) = 0"
+    gathered = survey(nodes, is_leader).withColumn("community", F.expr(f"if({is_leader}, community, after_move)"))
+    current = _Partition.of(survey(gathered))
+    while True:
+        for step in current.open_steps:
+            trial = _Partition.of(survey(current.nodes.withColumn("community", F.col(step))))
+            if trial.quality > current.quality + total * _ROUNDING_ERROR:
+                current = trial
+                break
+        else:
+            return current.nodes.select("node", "community")
+
+
+class _Partition(NamedTuple):
+    """Surveyed nodes, their modularity times the total weight, and the steps that would change something."""
+
+    nodes: DataFrame
+    quality: float
+    open_steps: list[str]
 
+    @classmethod
+    def of(cls, nodes: DataFrame) -> _Partition:
+        steps = ("after_merge", "after_move")
+        quality, *changes = nodes.selectExpr("sum(fit)", *(f"bool_or({step} != community)" for step in steps)).first()
+        return cls(nodes, quality, list(compress(steps, changes)))
 
-def _merge_communities(links: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
-    """Merges go only towards the heavier side, so that two communities cannot swap places."""
-    members = _with_volume(nodes).select("node", "community", "volume")
+
+def _survey(members: DataFrame, chance: float, nodes: DataFrame, attracts: str = "true") -> DataFrame:
+    """Add each node's `fit` in its community, and its community `after_merge` and `after_move`.
+
+    Only links to the nodes that meet `attracts` count. Merges go towards the heavier side, so that two communities
+    cannot swap places.
+    """
+    nodes = nodes.select("node", "strength", "self_weight", "community")
+    volumes = nodes.groupBy("community").agg(F.expr("sum(strength) AS volume"))
+    shares = (
+        members.join(nodes.where(attracts).selectExpr("node", "community AS choice"), "node")
+        .groupBy("group", "choice")
+        .agg(F.expr("sum(weight) AS weight"))
+    )
+    pulls = members.select("node", "group").join(shares, "group").groupBy("node", "choice").agg(F.sum("weight"))
+    described = pulls.toDF("node", "choice", "weight").join(lookup(nodes, volumes, ["community"]), "node")
+    options = materialize(lookup(described, volumes.toDF("choice", "choice_volume"), ["choice"]))
+
+    surplus = f"weight - if(choice = community, self_weight, 0) - {chance}D * strength * choice_volume"
+    gain = f"{surplus} + if(choice = community, {chance}D * strength * strength, 0)"
+    moves = (
+        options.where(f"choice = community OR {gain} > 0")
+        .groupBy("node")
+        .agg(
+            F.expr(f"max(if(choice = community, {surplus}, NULL)) AS fit"),
+            F.expr(f"max_by(choice, struct({gain}, choice = community, choice)) AS after_move"),
+        )
+    )
     merges = (
-        links.join(members.toDF("source", "community", "volume"), "source")
-        .join(members.toDF("target", "choice", "choice_volume"), "target")
-        .where("volume < choice_volume OR (volume = choice_volume AND community > choice)")
+        options.where("volume < choice_volume OR (volume = choice_volume AND community > choice)")
         .groupBy("community", "choice")
         .agg(F.expr(f"sum(weight) - {chance}D * max(volume) * max(choice_volume) AS gain"))
         .where("gain > 0")
         .groupBy("community")
-        .agg(F.expr("max_by(choice, struct(gain, choice)) AS choice"))
-    )
-    return lookup(nodes, merges, ["community"], "left").selectExpr(
-        "node", "strength", "coalesce(choice, community) AS community"
-    )
-
-
-def _move_nodes(links: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
-    """A weightless link to itself keeps a node's own community among its choices."""
-    choices = _with_volume(nodes).selectExpr("node AS target", "community AS choice", "volume")
-    gain = f"weight - {chance}D * strength * (volume - if(choice = community, strength, 0))"
-    return (
-        links.unionByName(nodes.selectExpr("node AS source", "node AS target", "0 AS weight"))
-        .join(choices, "target")
-        .groupBy(F.col("source").alias("node"), "choice")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("max(volume) AS volume"))
-        .join(nodes, "node")
-        .groupBy("node", "strength")
-        .agg(F.expr(f"max_by(choice, struct({gain}, choice)) AS community"))
+        .agg(F.expr("max_by(choice, struct(gain, choice)) AS after_merge"))
     )
-
-
-def _with_volume(nodes: DataFrame) -> DataFrame:
-    """Add `volume`, the total strength of the node's community."""
-    return lookup(nodes, nodes.groupBy("community").agg(F.expr("sum(strength) AS volume")), ["community"])
+    proposed = lookup(nodes, merges, ["community"], "left").join(moves, "node", "left")
+    stays = {step: F.coalesce(step, "community") for step in ("after_merge", "after_move")}
+    return materialize(proposed.withColumns(stays))
