@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import time_slot
 from tillbook.operators.orders import having
+from tillbook.sources.scratch import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,26 +57,26 @@ def as_of_join(
     The event comes as a struct called `name`, holding `time` and the `prefer` columns, whose lowest values win among
     events of the same time. It is null without a match; null keys and times match nothing.
 
-    No task sorts a key's whole history. Rows and events are reduced to distinct moments and matched within each
-    day, and a second window, with one row per key and day, carries the last event over to later days.
+    No task sorts a key's whole history, or even its busiest day. Rows and events are reduced to distinct moments and
+    matched within each minute, and a second window, with one row per key and minute, carries the last event over.
     """
     asked = having(rows, *keys, time).select(*keys, time)
     offered = matching(having(events, time), asked, keys)
-    moments = (
+    moments = materialize(
         union_all([asked, offered.select(*keys, time, F.struct(time, *prefer).alias("event"))])
         .groupBy(*keys, time)
         .agg(F.min("event").alias("event"))
-        .withColumn("day", F.to_date(time))
+        .withColumn("slot", time_slot(time, minutes=1))
     )
-    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slots = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        moments.groupBy(*keys, "day")
+        moments.groupBy(*keys, "slot")
         .agg(F.max("event").alias("event"))
-        .withColumn("event", F.last("event", ignorenulls=True).over(earlier_days))
+        .withColumn("event", F.last("event", ignorenulls=True).over(earlier_slots))
     )
-    # Carried-in events have no time, so they sort before the moments of their day.
-    day_so_far = Window.partitionBy(*keys, "day").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    # Carried-in events have no time, so they sort before the moments of their slot.
+    slot_so_far = Window.partitionBy(*keys, "slot").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     matches = union_all([moments, having(carried_in, "event")]).select(
-        *keys, time, F.last("event", ignorenulls=True).over(day_so_far).alias(name)
+        *keys, time, F.last("event", ignorenulls=True).over(slot_so_far).alias(name)
     )
     return rows.join(matches, [*keys, time], "left")
