@@ -14,7 +14,14 @@ from tillbook.functions.dates import days_between
 from tillbook.functions.fields import NULL_TOKENS
 from tillbook.operators.dimensions import DIMENSIONS
 from tillbook.schemas import ACTIVITY, FEED_FILES, FEED_LINES, FEEDS, ORDERS, RESEARCH, Table
-from tillbook.sources.dataset import FIRST_EXPORT_DAY, FIRST_STAGED_DAY, LAST_EXPORT_DAY, LAST_STAGED_DAY, taken_over
+from tillbook.sources.dataset import (
+    FIRST_EXPORT_DAY,
+    FIRST_STAGED_DAY,
+    LAST_EXPORT_DAY,
+    LAST_STAGED_DAY,
+    STORED_SALES,
+    taken_over,
+)
 
 _STORED = [taken_over(dimension.table) for dimension in DIMENSIONS]
 
@@ -57,12 +64,14 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
         lines += [(file["file_id"], random_line(random, feed, header, file["load_date"])) for _ in range(count)]
     line_ids = random.sample(range(-1000, 100_000), len(lines))
     numbered = [dict(zip(FEED_LINES.columns, (line_id, *line))) for line_id, line in zip(line_ids, lines)]
-    return _write(folder, {**tables, FEED_FILES: files, FEED_LINES: numbered})
+    date_ids = [20250101, 20250102, None, 2**40]
+    sales = [{**random_row(random, STORED_SALES, days[0]), "date_id": random.choice(date_ids)} for _ in range(80)]
+    return _write(folder, {**tables, STORED_SALES: sales, FEED_FILES: files, FEED_LINES: numbered})
 
 
 def write_empty_dataset(folder: Path) -> str:
     """No rows at all, and an export whose files hold only their headers."""
-    return _write(folder, {**dict.fromkeys([*FEEDS, *_STORED, FEED_LINES], []), FEED_FILES: _files()})
+    return _write(folder, {**dict.fromkeys([*FEEDS, *_STORED, STORED_SALES, FEED_LINES], []), FEED_FILES: _files()})
 
 
 def random_row(random: Random, table: Table, load_date: date) -> dict:

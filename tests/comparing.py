@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -19,15 +20,16 @@ TABLES = (
     "stored_d_item",
     "stored_d_customer",
     "stored_d_city",
+    "stored_f_sales",
 )
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables: Sequence[str] = TABLES) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each table of a dataset folder."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in tables:
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
     return connection
 
@@ -58,8 +60,12 @@ def assert_same_rows(actual: list, expected: list) -> None:
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL definition over the dataset folder."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(definition(name))
+    assert_matches_sql(result, definition(name), data_dir)
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, tables: Sequence[str] = TABLES) -> None:
+    with connect(data_dir, tables) as connection:
+        expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result.collect(), expected.fetchall())

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
 from tests import shop
-from tests.building import data_files, deliver
+from tests.building import data_files, deliver, orders
 from tests.comparing import bag
 from tests.shop import DAYS, MONDAY, SUNDAY, TUESDAY
-from tillbook import Warehouse, backfill_marts, catch_up, load_staging, refresh_marts, run_day
+from tillbook import BadFileError, LoadOptions, Warehouse, backfill_marts, catch_up, load_staging, refresh_marts, run_day
 from tillbook.functions.dates import days_between
-from tillbook.plans import marts
-from tillbook.schemas import D_CALENDAR, D_ITEM, F_SALES, FEEDS, MARTS, ORDERS
+from tillbook.plans import daily, marts
+from tillbook.plans.reports import run_outcomes
+from tillbook.schemas import ACTIVITY, D_CALENDAR, D_ITEM, DAMAGED_LINES, F_CUSTOMER_RETENTION, F_SALES, FEEDS, MARTS, ORDERS
 from tillbook.sources.dataset import Dataset
 
 
@@ -67,6 +69,45 @@ def test_restart_after_a_failed_step(spark, warehouse, landing, monkeypatch, ste
     assert_all_days_done(restarted)
 
 
+def test_catch_up_finishes_each_day_before_it_stages_the_next(warehouse, landing, monkeypatch):
+    passes = []
+
+    def note_pass(_warehouse, first_day, last_day, **_options):
+        passes.append((first_day, last_day, [day for day in DAYS if warehouse.journal.is_loaded(day)]))
+
+    monkeypatch.setattr(daily, "backfill_marts", note_pass)
+    catch_up(warehouse, landing, SUNDAY, TUESDAY)
+
+    assert passes == [(SUNDAY, SUNDAY, [SUNDAY]), (MONDAY, MONDAY, [SUNDAY, MONDAY]), (TUESDAY, TUESDAY, list(DAYS))]
+
+
+def test_a_daily_run_counts_orders_that_were_staged_under_a_later_date(spark, warehouse, landing):
+    warehouse.append(ORDERS, orders(spark, {"customer_id": 30, "item_id": 200, "load_date": "2025-02-01"}))
+
+    run_day(warehouse, landing, MONDAY)
+
+    cell = warehouse.read(F_CUSTOMER_RETENTION).where("item_id = 200")
+    assert bag(cell) == bag([("weekly", 1, 200, 0, 1, 1, 0, Decimal("17.25"), 1)])
+
+
+def test_a_bad_file_stops_its_day_until_it_is_mended(warehouse, landing):
+    options = LoadOptions(max_damaged_share=0.5)
+    deliver(landing, ACTIVITY, MONDAY, "customer_id", "1", "x", "y")
+    with pytest.raises(BadFileError, match="user_activity_log_inc.csv was not loaded: 2 of its 3"):
+        catch_up(warehouse, landing, SUNDAY, TUESDAY, options=options)
+
+    assert bag(run_outcomes(warehouse, SUNDAY, MONDAY)) == bag(
+        [(SUNDAY, True, None, 3, 1, 1, 2), (MONDAY, False, ACTIVITY.name, 7, 0, 0, 0)]
+    )
+    assert bag(warehouse.read(DAMAGED_LINES[ACTIVITY]).select("line_text")) == bag([("x",), ("y",)])
+    assert bag(warehouse.read(D_ITEM)) == bag(shop.MART_ROWS[D_ITEM][:2])
+
+    deliver(landing, ACTIVITY, MONDAY, *shop.FILES[ACTIVITY, MONDAY])
+    resumed = catch_up(warehouse, landing, SUNDAY, TUESDAY, options=options)
+    assert {report.load_date for report in resumed} == {MONDAY, TUESDAY}
+    assert_all_days_done(warehouse)
+
+
 def test_first_load_that_stopped_after_one_feed(warehouse, landing):
     load_staging(warehouse, landing, SUNDAY, feeds=[ORDERS])
     catch_up(warehouse, landing, SUNDAY, TUESDAY)

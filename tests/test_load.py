@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import gzip
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tests.building import deliver, frame
 from tests.comparing import bag
-from tillbook.plans.load import load_files, load_staging, next_load
+from tillbook.operators.records import MAX_RECORD_LINES
+from tillbook.plans.load import LoadOptions, load_files, load_staging, next_load
 from tillbook.schemas import ACTIVITY, DAMAGED_LINES, FEED_FILES, FEED_LINES, ORDERS, RESEARCH
 from tillbook.sources.export import unpack_export
 from tillbook.sources.journal import LoadReport
@@ -92,7 +93,60 @@ def test_a_repeated_header_is_set_aside(warehouse, landing):
     deliver(landing, ORDERS, MONDAY, "uniq_id,quantity", "a,1", "uniq_id,quantity")
 
     assert load_orders(warehouse, landing) == LoadReport(ORDERS.name, MONDAY, INCREMENT, 2, 1, 0, 1)
-    assert bag(warehouse.read(DAMAGED_LINES[ORDERS])) == bag([("header", None, "uniq_id,quantity", MONDAY)])
+    assert bag(warehouse.read(DAMAGED_LINES[ORDERS])) == bag([("value", "quantity", "uniq_id,quantity", MONDAY)])
+
+
+def test_a_sound_line_that_reads_like_its_header_is_staged(warehouse, landing):
+    deliver(landing, ORDERS, MONDAY, "uniq_id,status", "a,new", "uniq_id,status", part="1.csv")
+    deliver(landing, ORDERS, MONDAY, "uniq_id,status", "uniq_id,later", part="2.csv")
+
+    assert load_orders(warehouse, landing) == LoadReport(ORDERS.name, MONDAY, INCREMENT, 3, 0, 1, 2)
+    assert staged(warehouse, "uniq_id", "status") == bag([("a", "new"), ("uniq_id", "status")])
+
+
+@pytest.mark.parametrize("split_bytes", ["23", "1m"])
+def test_ordinary_csv_with_a_declared_column(warehouse, landing, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    options = LoadOptions({ORDERS.name: {"note": "string"}}, ordinary_csv=True)
+    long_note = "\n".join(["x,2025-01-01,looks like a record"] * 4)
+    records = [
+        'a,2025-01-05T10:00:00.25,"two\r\n""lines"""\r',
+        'b,2025-01-05,a stray " quote',
+        f'c,2025-01-05 10:00,"{long_note}"',
+        '"d\n",,"\n\n"',
+        "a,,again",
+        'e,2025-01-05T24:00:00,"no such\ntime"',
+        "f,2025-01-05T23:59:59.999999,",
+    ]
+    deliver(landing, ORDERS, MONDAY, "uniq_id,date_time,note\r", *records)
+    with pytest.raises(DeliveryError, match="lacks: note"):
+        load_orders(warehouse, landing)
+
+    reports = load_staging(warehouse, landing, MONDAY, [ORDERS], INCREMENT, options)
+
+    assert reports == [LoadReport(ORDERS.name, MONDAY, INCREMENT, 7, 2, 1, 4)]
+    assert bag(warehouse.read(options.table(ORDERS)).select("uniq_id", "date_time", "note")) == bag(
+        [
+            ("a", datetime(2025, 1, 5, 10, 0, 0, 250_000), 'two\r\n"lines"'),
+            ("c", datetime(2025, 1, 5, 10), long_note),
+            ("d\n", None, "\n\n"),
+            ("f", datetime(2025, 1, 5, 23, 59, 59, 999_999), None),
+        ]
+    )
+
+
+def test_a_quote_that_never_closes_does_not_swallow_the_file(warehouse, landing):
+    deliver(landing, ORDERS, MONDAY, "quantity", '"1', *["2"] * (MAX_RECORD_LINES + 4))
+
+    reports = load_staging(warehouse, landing, MONDAY, [ORDERS], INCREMENT, LoadOptions(ordinary_csv=True))
+
+    assert reports == [LoadReport(ORDERS.name, MONDAY, INCREMENT, 6, 1, 0, 5)]
+
+
+@pytest.mark.parametrize("column", [{"reason": "string"}, {"a b": "string"}, {"status": "date"}, {"note": "binary"}])
+def test_declared_columns_need_a_free_name_and_a_known_type(column):
+    with pytest.raises(ValueError, match="needs a name"):
+        LoadOptions({ORDERS.name: column})
 
 
 @pytest.mark.parametrize("lines", [["uniq_id,colour"], ["uniq_id,uniq_id"], ["uniq_id,load_date"], []])

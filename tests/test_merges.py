@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import data_files, orders
 from tests.comparing import assert_matches_definition, bag
+from tillbook.operators.calendar import calendar_keys, observed_dates
 from tillbook.operators.orders import loaded_after, loaded_by
 from tillbook.operators.sales import all_sales
-from tillbook.plans import merges, queries
+from tillbook.plans import merges
+from tillbook.plans.marts import write_sales
 from tillbook.plans.reports import sales_after_merge
-from tillbook.schemas import D_CUSTOMER, F_SALES
+from tillbook.schemas import D_CUSTOMER, F_SALES, ORDERS
 from tillbook.sources.dataset import SALES_DAY, Dataset
 
 
@@ -29,7 +32,7 @@ def merge_out_of_order(merge, warehouse, data):
 def test_current_orders(warehouse, data):
     merge_out_of_order(merges.upsert_orders, warehouse, data)
 
-    assert_matches_definition(warehouse.read(merges.CURRENT_ORDERS), "upsert_current_orders", data.folder)
+    assert_matches_definition(merges.current_orders(warehouse), "upsert_current_orders", data.folder)
     assert bag(warehouse.read(merges.ORDERS_WITHOUT_ID)) == bag(data.orders.where("uniq_id IS NULL"))
 
 
@@ -39,39 +42,46 @@ def test_item_names(warehouse, data):
     assert_matches_definition(warehouse.read(merges.ITEM_NAME_HISTORY), "item_name_history", data.folder)
 
 
-def test_current_customers(spark, warehouse, data):
+def test_current_customers(warehouse, data):
     warehouse.append(merges.CURRENT_CUSTOMERS, data.stored(D_CUSTOMER))
     merge_out_of_order(merges.upsert_customers, warehouse, data)
 
-    merged = warehouse.read(merges.CURRENT_CUSTOMERS)
-    in_one_go = queries.upsert_d_customer(spark, data.folder)
-    assert bag(merged.select(*D_CUSTOMER.data_columns)) == bag(in_one_go.select(*D_CUSTOMER.data_columns))
-    assert set(bag(merged.select("change_kind"))) == {("unchanged",)}
+    merged = merges.current_customers(warehouse).drop("load_date", "date_time")
+    assert_matches_definition(merged, "upsert_d_customer", data.folder)
 
 
-def test_a_correction_rewrites_only_the_partition_that_it_leaves(spark, warehouse):
-    merges.upsert_orders(warehouse, orders(spark, {"uniq_id": "a", "load_date": "2025-01-01"}, {"uniq_id": "b"}))
-    first_load = f"{warehouse.location(merges.CURRENT_ORDERS)}/load_date=2025-01-01"
-    untouched = data_files(first_load)
-    merges.upsert_orders(warehouse, orders(spark, {"uniq_id": "b", "load_date": "2025-01-03", "quantity": None}))
+def test_a_correction_writes_only_its_own_rows_until_compaction(spark, warehouse):
+    snapshot = ({"uniq_id": f"r{n}", "customer_id": n, "load_date": "2025-01-01"} for n in range(300))
+    correction = {"uniq_id": "r7", "customer_id": 7, "first_name": "Ann", "quantity": None, "load_date": "2025-01-03"}
+    warehouse.append(ORDERS, orders(spark, *snapshot, correction))
+    merges.merge_day(warehouse, date(2025, 1, 1))
+    before = data_files(warehouse.root)
 
-    current = warehouse.read(merges.CURRENT_ORDERS).select("uniq_id", "quantity", "first_load_date")
-    assert bag(current) == bag([("a", 1, date(2025, 1, 1)), ("b", None, date(2025, 1, 2))])
-    assert data_files(first_load) == untouched
+    merges.merge_day(warehouse, date(2025, 1, 3))
 
+    written = data_files(warehouse.root) - before
+    assert sum(pq.read_metadata(f"{warehouse.root}/{file}").num_rows for file in written) == 3
+    for changes in (1, 0):
+        assert warehouse.read(merges.ORDER_CHANGES).count() == changes
+        assert bag(merges.current_orders(warehouse).select("quantity", "first_load_date")) == {
+            (1, date(2025, 1, 1)): 299,
+            (None, date(2025, 1, 1)): 1,
+        }
+        assert bag(merges.current_customers(warehouse).select("first_name")) == {(None,): 299, ("Ann",): 1}
+        merges.compact(warehouse)
 
-def test_late_sales_touch_only_their_own_dates_and_only_once(spark, warehouse):
+
+def test_late_sales_rewrite_no_date_and_survive_reruns(spark, warehouse):
     timely = [{"date_time": "2025-01-01", "load_date": "2025-01-01"}, {}]
     log = orders(spark, *timely, {"load_date": "2025-01-04"}, {"date_time": "2023-05-05"}, {"date_time": None})
     warehouse.append(F_SALES, all_sales(orders(spark, *timely)))
-    untouched = data_files(f"{warehouse.location(F_SALES)}/date_id=20250101")
+    untouched = data_files(warehouse.location(F_SALES))
+    report = bag([(20230505, 0, 1, 1, 10), (20250101, 1, 0, 1, 10), (20250102, 1, 1, 2, 20)])
 
-    merges.merge_late_sales(warehouse, log, date(2025, 1, 4))
-    assert bag(sales_after_merge(warehouse, date(2025, 1, 4))) == bag(
-        [(20230505, 0, 1, 1, 10), (20250101, 1, 0, 1, 10), (20250102, 1, 1, 2, 20)]
-    )
-    assert data_files(f"{warehouse.location(F_SALES)}/date_id=20250101") == untouched
+    for _ in range(2):
+        merges.merge_late_sales(warehouse, log)
+        assert bag(sales_after_merge(warehouse)) == report
+    assert data_files(warehouse.location(F_SALES)) == untouched
 
-    merged = data_files(warehouse.location(F_SALES))
-    merges.merge_late_sales(warehouse, log, date(2025, 1, 5))
-    assert data_files(warehouse.location(F_SALES)) == merged
+    write_sales(warehouse, log, calendar_keys(observed_dates({ORDERS: log})), SALES_DAY, SALES_DAY)
+    assert bag(warehouse.read(F_SALES).select("date_id")) == {(20230505,): 1, (20250101,): 1, (20250102,): 2}

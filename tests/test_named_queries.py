@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_definition
+from tests.comparing import TABLES, assert_matches_definition
 from tillbook.catalog import named_queries
 from tillbook.definitions import defined_names
 
@@ -23,8 +24,9 @@ ESTIMATES = [name for name in QUERIES if name not in DEFINITIONS]
 
 CASES = [
     *((name, "awkward_dataset") for name in DEFINITIONS),
-    *((name, "empty_dataset") for name in DEFINITIONS if name != "daily_run"),
+    *((name, "empty_dataset") for name in DEFINITIONS),
     *((name, "small_dataset") for name in ("daily_run", "catch_up_run", "backfill_marts", "quarantine_damaged_lines")),
+    ("stop_on_bad_file", "small_dataset"),
 ]
 
 
@@ -46,9 +48,14 @@ def test_matches_definition(comparisons, case):
     comparisons[case].result()
 
 
-def test_daily_run_on_empty_staging_wants_the_snapshots(spark, empty_dataset):
-    with pytest.raises(FileNotFoundError, match="no snapshot"):
-        QUERIES["daily_run"](spark, empty_dataset)
+def test_daily_run_on_empty_staging_takes_the_snapshots(spark, empty_dataset, awkward_dataset, tmp_path):
+    for table in TABLES:
+        shutil.copy(f"{awkward_dataset if table.startswith('feed_') else empty_dataset}/{table}.parquet", tmp_path)
+
+    mart = QUERIES["daily_run"](spark, str(tmp_path))
+
+    assert not mart.isEmpty()
+    assert_matches_definition(mart, "daily_run", str(tmp_path))
 
 
 @pytest.mark.parametrize("name", ESTIMATES)

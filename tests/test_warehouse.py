@@ -13,6 +13,7 @@ from tests.building import data_files, orders
 from tests.comparing import bag
 from tillbook.schemas import ORDERS, Table
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.files import Files
 from tillbook.sources.scratch import materialize, shared_folder
 from tillbook.sources.warehouse import Warehouse
 
@@ -68,6 +69,20 @@ def test_a_failed_replacement_leaves_the_earlier_rows(spark, warehouse):
     assert bag(warehouse.read(NOTES)) == bag([(0, None)])
 
 
+def test_a_stop_between_the_write_and_the_switch_leaves_the_earlier_rows(spark, warehouse, monkeypatch):
+    def stop(_files, path, _line):
+        Path(path).touch()
+        raise ConnectionError("the job was killed")
+
+    for number in (1, 2):
+        warehouse.replace(NOTES, spark.range(number, number + 1).toDF("number"))
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(Files, "write_line", stop)
+            warehouse.replace(NOTES, warehouse.read(NOTES).selectExpr("number + 10 AS number"))
+
+        assert bag(Warehouse(spark, warehouse.root).read(NOTES)) == bag([(number, None)])
+
+
 def test_only_the_given_partitions_are_replaced(spark, warehouse):
     warehouse.append(DIARY, diary(spark, (1, 10), (2, 20), (3, 30)))
     untouched = data_files(f"{warehouse.location(DIARY)}/page=1")

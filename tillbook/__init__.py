@@ -1,14 +1,16 @@
 """A retail sales warehouse on Spark: CSV feeds in; a star schema, a retention mart and analyses out."""
 
 from tillbook.plans.daily import catch_up, run_day
-from tillbook.plans.load import load_staging
+from tillbook.plans.load import LoadOptions, load_staging
 from tillbook.plans.marts import backfill_marts, refresh_marts
 from tillbook.session import get_session
-from tillbook.sources.landing import LandingFolder
+from tillbook.sources.landing import BadFileError, LandingFolder
 from tillbook.sources.warehouse import Warehouse
 
 __all__ = [
+    "BadFileError",
     "LandingFolder",
+    "LoadOptions",
     "Warehouse",
     "backfill_marts",
     "catch_up",

@@ -16,10 +16,11 @@ from tillbook.catalog import named_queries
 from tillbook.operators.dimensions import DIMENSIONS
 from tillbook.operators.orders import loaded_on
 from tillbook.plans.daily import catch_up, run_day
-from tillbook.plans.load import load_staging
+from tillbook.plans.erasure import erase_inactive_customers
+from tillbook.plans.load import LoadOptions, load_staging
 from tillbook.plans.marts import backfill_marts, refresh_marts
-from tillbook.plans.merges import merge_day
-from tillbook.plans.publish import publish_dimensions, publish_facts
+from tillbook.plans.merges import compact, merge_day
+from tillbook.plans.publish import publish_dimensions, publish_facts, publish_staging
 from tillbook.plans.reports import table_totals
 from tillbook.quality.integrity import verify_marts
 from tillbook.schemas import (
@@ -48,7 +49,12 @@ _OPTIONS = {
     "--day": {"required": True, "type": date.fromisoformat, "help": "the business date, as yyyy-MM-dd"},
     "--first-day": {"required": True, "type": date.fromisoformat, "help": "the first business date of the range"},
     "--last-day": {"required": True, "type": date.fromisoformat, "help": "the last business date of the range"},
-    "--days-per-pass": {"type": int, "default": 7, "help": "how many increments may share one pass over the marts"},
+    "--days-per-pass": {"type": int, "default": 1, "help": "how many increments may share one pass over the marts"},
+    "--column": {"action": "append", "default": [], "metavar": "FEED.NAME=TYPE", "help": "a further column to stage"},
+    "--ordinary-csv": {"action": "store_true", "help": "accept ISO times, fractional seconds and quoted line breaks"},
+    "--max-damaged-share": {"type": float, "help": "stop at a file with more than this share of damaged lines"},
+    "--cutoff": {"required": True, "type": date.fromisoformat, "help": "the first date that counts as recent"},
+    "--staging": {"action": "store_true", "help": "publish the staging tables too"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when done"},
     "--url": {"required": True, "help": "the database's JDBC URL"},
     "--schema": {"help": "the database schema that holds the tables"},
@@ -65,17 +71,18 @@ _OPTIONS = {
 
 def _run(args: Namespace) -> None:
     """Stage one day's files and refresh the marts."""
-    _print_loads(run_day(_warehouse(args), _landing(args), args.day))
+    _print_loads(run_day(_warehouse(args), _landing(args), args.day, _load_options(args)))
 
 
 def _catch_up(args: Namespace) -> None:
     """Run the unfinished days of a range in order."""
-    _print_loads(catch_up(_warehouse(args), _landing(args), args.first_day, args.last_day, args.days_per_pass))
+    days = (args.first_day, args.last_day)
+    _print_loads(catch_up(_warehouse(args), _landing(args), *days, args.days_per_pass, _load_options(args)))
 
 
 def _load(args: Namespace) -> None:
     """Stage one day's files."""
-    _print_loads(load_staging(_warehouse(args), _landing(args), args.day))
+    _print_loads(load_staging(_warehouse(args), _landing(args), args.day, options=_load_options(args)))
 
 
 def _refresh(args: Namespace) -> None:
@@ -93,6 +100,17 @@ def _merge(args: Namespace) -> None:
     merge_day(_warehouse(args), args.day)
 
 
+def _compact(args: Namespace) -> None:
+    """Fold the merged changes into the tables of current orders and customers."""
+    compact(_warehouse(args))
+
+
+def _erase(args: Namespace) -> None:
+    """Erase the ids and names of the customers who have not been seen since a date."""
+    for table in erase_inactive_customers(_warehouse(args), args.cutoff).collect():
+        print(json.dumps(table.asDict()))
+
+
 def _verify(args: Namespace) -> None:
     """Check a range's marts against staging, and fail if they disagree."""
     checks = verify_marts(_warehouse(args), args.first_day, args.last_day).collect()
@@ -111,6 +129,9 @@ def _publish(args: Namespace) -> None:
     day = None if args.everything else args.day
     written = publish_dimensions(database, {table: warehouse.read(table) for table in DIMENSION_TABLES}, day)
     written |= publish_facts(database, warehouse.read(F_SALES), warehouse.read(F_CUSTOMER_RETENTION), day)
+    if args.staging:
+        feeds = map(LoadOptions(_extra_columns(args)).table, FEEDS)
+        written |= publish_staging(database, {feed: warehouse.read(feed) for feed in feeds}, day)
     print(json.dumps(written))
 
 
@@ -156,7 +177,7 @@ def _totals(args: Namespace) -> None:
 def _sql(args: Namespace) -> None:
     """Query the warehouse in Spark SQL."""
     warehouse = _warehouse(args)
-    warehouse.register_views([*FEEDS, *DAMAGED_LINES.values(), *MARTS])
+    warehouse.register_views([*map(LoadOptions(_extra_columns(args)).table, FEEDS), *DAMAGED_LINES.values(), *MARTS])
     _emit(warehouse.spark.sql(args.statement), args.output)
 
 
@@ -181,20 +202,24 @@ def _query(args: Namespace) -> None:
     _emit(query(get_session(), args.data, **arguments), args.output)
 
 
+_LOADING = ["--files", "--warehouse", "--column", "--ordinary-csv", "--max-damaged-share"]
+_DATABASE = ["--url", "--schema", "--jdbc-options"]
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], list[str]]] = {
-    "run": (_run, ["--files", "--warehouse", "--day"]),
-    "catch-up": (_catch_up, ["--files", "--warehouse", "--first-day", "--last-day", "--days-per-pass"]),
-    "load": (_load, ["--files", "--warehouse", "--day"]),
+    "run": (_run, [*_LOADING, "--day"]),
+    "catch-up": (_catch_up, [*_LOADING, "--first-day", "--last-day", "--days-per-pass"]),
+    "load": (_load, [*_LOADING, "--day"]),
     "refresh": (_refresh, ["--warehouse", "--day"]),
     "backfill": (_backfill, ["--warehouse", "--first-day", "--last-day"]),
     "merge": (_merge, ["--warehouse", "--day"]),
+    "compact": (_compact, ["--warehouse"]),
+    "erase": (_erase, ["--warehouse", "--cutoff"]),
     "verify": (_verify, ["--warehouse", "--first-day", "--last-day"]),
-    "publish": (_publish, ["--warehouse", "--day", "--url", "--schema", "--jdbc-options", "--everything"]),
+    "publish": (_publish, ["--warehouse", "--day", *_DATABASE, "--everything", "--staging", "--column"]),
     "stream": (_stream, ["--files", "--warehouse", "--every"]),
     "deliver": (_deliver, ["--warehouse", "--inbox", "--day"]),
     "follow": (_follow, ["job", "--inbox", "--warehouse", "--every"]),
     "totals": (_totals, ["--warehouse"]),
-    "sql": (_sql, ["statement", "--warehouse", "--output"]),
+    "sql": (_sql, ["statement", "--warehouse", "--column", "--output"]),
     "list": (_list, []),
     "query": (_query, ["name", "--data", "--set", "--output"]),
 }
@@ -220,6 +245,19 @@ def _landing(args: Namespace) -> LandingFolder:
     return LandingFolder(get_session(), args.files)
 
 
+def _load_options(args: Namespace) -> LoadOptions:
+    return LoadOptions(_extra_columns(args), args.ordinary_csv, args.max_damaged_share)
+
+
+def _extra_columns(args: Namespace) -> dict[str, dict[str, str]]:
+    """The declared columns per feed. One without a type is text."""
+    columns: dict[str, dict[str, str]] = {}
+    for column, _, data_type in (declared.partition("=") for declared in args.column):
+        feed_name, _, name = column.partition(".")
+        columns.setdefault(feed_name, {})[name] = data_type or "string"
+    return columns
+
+
 def _defaults(query: Callable) -> dict[str, date | int | float]:
     """The query's dates and numbers, which the command line can set."""
     parameters = inspect.signature(query).parameters.values()

@@ -41,6 +41,10 @@ _FORMS = {
     "timestamp_ntz": _MOMENT,
     "date": _MOMENT,
 }
+_ISO_MOMENT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?"
+_ISO_FORMS = {**_FORMS, "timestamp_ntz": _ISO_MOMENT, "date": _ISO_MOMENT}
+
+FIELD_TYPES = ("string", *_FORMS)
 
 # A field is wrapped in quotes, with its inner quotes doubled, or bare. Possessive quantifiers keep matching linear
 # and off the stack, however long the field is.
@@ -59,14 +63,23 @@ def split_fields(line: str) -> str:
     END"""
 
 
+def ends_inside_quotes(line: str, starts_inside: bool) -> str:
+    """Whether the line keeps the quoting rule up to its end, and is in the middle of a wrapped field there."""
+    whole = f"""'"' || {line}""" if starts_inside else line
+    return rf"""if(contains({line}, '"'), {whole} RLIKE r'\A(?:{_FIELD},)*+"{_WRAPPED}\z', {starts_inside})"""
+
+
 def is_filled(text: str) -> str:
     """Whether the text is something other than one of `NULL_TOKENS`."""
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
     return f"(octet_length({text}) > {max(map(len, NULL_TOKENS))} OR {text} NOT IN ({tokens}))"
 
 
-def typed(text: str, data_type: str) -> str:
-    """A field from `split_fields` as a value of the type; null if it is a null token or not in the type's form."""
+def typed(text: str, data_type: str, iso_times: bool = False) -> str:
+    """A field from `split_fields` as a value of the type; null if it is a null token or not in the type's form.
+
+    With `iso_times`, a time may also follow a `T`, and have no seconds or a fraction of one.
+    """
     if data_type == "string":
         return f"""if({is_filled(text)}, replace({text}, '""', '"'), NULL)"""
     if data_type == "bigint":
@@ -76,4 +89,4 @@ def typed(text: str, data_type: str) -> str:
         value = f"cast(try_cast({text} AS timestamp_ntz) AS date)"
     else:
         value = f"try_cast({text} AS {data_type})"
-    return rf"if({text} RLIKE r'\A{_FORMS[data_type]}\z', {value}, NULL)"
+    return rf"if({text} RLIKE r'\A{(_ISO_FORMS if iso_times else _FORMS)[data_type]}\z', {value}, NULL)"

@@ -25,7 +25,7 @@ def file_layout(header: str, *feeds: Table) -> Column:
     return F.expr(f"struct({names} AS names, {', '.join(places)})")
 
 
-def parse_lines(lines: DataFrame, *feeds: Table) -> DataFrame:
+def parse_lines(lines: DataFrame, *feeds: Table, iso_times: bool = False) -> DataFrame:
     """Read each `line_text` by its own file's `layout`, so that one scan serves any mix of headers.
 
     Adds the feeds' columns, null where a header lacks them; other fields, such as the exporter's id, are skipped.
@@ -46,7 +46,7 @@ def parse_lines(lines: DataFrame, *feeds: Table) -> DataFrame:
             "size(fields) <=> size(layout.names) AS fits",
             *(f"get(fields, layout.{name}) AS {name}_text" for name in types),
         )
-        .selectExpr("*", *(f"{typed(f'{name}_text', data_type)} AS {name}" for name, data_type in types.items()))
+        .selectExpr("*", *(f"{typed(f'{name}_text', kind, iso_times)} AS {name}" for name, kind in types.items()))
         # Filters do not sink below a generator. Without this one, a filter on `reason` would be pushed to the scan
         # and split the line again for every term of the checks.
         .selectExpr(*kept, *types, f"explode(array(if(fits, least({faults}, NULL), -1))) AS fault")

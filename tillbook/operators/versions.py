@@ -26,16 +26,30 @@ _CUSTOMER_PRECEDENCE = ("load_date", "date_time", "city_id", "last_name", "first
 _CUSTOMER = ("customer_id", "first_name", "last_name", "city_id")
 
 
-def latest_orders(orders: DataFrame, *current: DataFrame) -> DataFrame:
-    """One row per `uniq_id` of the staged orders and any current rows: its latest version and its `first_load_date`."""
-    versions = union_all([*current, having(orders, "uniq_id").withColumn("first_load_date", F.col("load_date"))])
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Staged orders as versions of their record. Those without a `uniq_id` are not versions of anything."""
+    return having(orders, "uniq_id").selectExpr("uniq_id", *_ORDER_PRECEDENCE, "load_date AS first_load_date")
+
+
+def latest_orders(versions: DataFrame, *within: str) -> DataFrame:
+    """One row per `uniq_id`, or per id and `within`: its latest version and its `first_load_date`."""
     return (
-        versions.groupBy("uniq_id")
+        versions.groupBy("uniq_id", *within)
         .agg(F.max(F.struct(*_ORDER_PRECEDENCE)).alias("latest"), F.expr("min(first_load_date) AS first_load_date"))
         .select("uniq_id", "latest.*", "first_load_date")
     )
 
 
+def customer_versions(orders: DataFrame) -> DataFrame:
+    """One row per customer and load, with the name and city of their latest order in it."""
+    return (
+        having(orders, "customer_id")
+        .groupBy("customer_id", "load_date")
+        .agg(F.max(F.struct(*_CUSTOMER_PRECEDENCE)).alias("latest"))
+        .select("customer_id", "latest.*")
+    )
+
+
 def latest_customers(current: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per customer, with the name and city of their latest order, or a current row if they have no later one.
 

@@ -6,29 +6,39 @@ from datetime import date
 from itertools import dropwhile, takewhile
 
 from tillbook.functions.dates import days_between
-from tillbook.plans.load import load_files, load_staging, next_load
-from tillbook.plans.marts import backfill_marts, refresh_marts
+from tillbook.plans.load import LoadOptions, load_files, load_staging, next_load
+from tillbook.plans.marts import backfill_marts
 from tillbook.schemas import FEEDS
 from tillbook.sources.journal import LoadReport
 from tillbook.sources.landing import INCREMENT, LandingFolder
 from tillbook.sources.warehouse import Warehouse
 
 
-def run_day(warehouse: Warehouse, landing: LandingFolder, day: date) -> list[LoadReport]:
-    """Stage the day's three files and refresh every mart. Running the latest day again changes no table."""
-    reports = load_staging(warehouse, landing, day)
-    refresh_marts(warehouse, day)
+def run_day(
+    warehouse: Warehouse, landing: LandingFolder, day: date, options: LoadOptions = LoadOptions()
+) -> list[LoadReport]:
+    """Stage the day's three files, refresh the marts, and rebuild retention from all staged orders.
+
+    Running the latest day again changes no table. A file that is missing or refused raises before any mart changes.
+    """
+    reports = load_staging(warehouse, landing, day, options=options)
+    backfill_marts(warehouse, day, day, retention_through=date.max)
     return reports
 
 
 def catch_up(
-    warehouse: Warehouse, landing: LandingFolder, first_day: date, last_day: date, days_per_pass: int = 7
+    warehouse: Warehouse,
+    landing: LandingFolder,
+    first_day: date,
+    last_day: date,
+    days_per_pass: int = 1,
+    options: LoadOptions = LoadOptions(),
 ) -> list[LoadReport]:
-    """Finish the range's days in date order, leaving the tables that `run_day` on each of them would.
+    """Run the range's days in date order, finishing each day's marts before the next is staged.
 
-    Consecutive increments share a pass, so that a week's backlog reads the order history once and not seven times.
-    `days_per_pass` bounds the work that a stop can lose; with 1, the marts are written after every day. A missing
-    file raises once the days before it are finished.
+    Only the first day can take the snapshots. With a larger `days_per_pass`, so many increments share one pass and
+    leave the same tables, and a week's backlog reads the order history once. A file that is missing or refused raises
+    once the days before it are finished; for that, days never share a pass when damage is limited.
 
     After a stop, call it again with the same range. It starts at the first day that lacks a file or its marts, and
     runs finished days after that one again too, because they may draw on its rows.
@@ -43,10 +53,11 @@ def catch_up(
         journal.open_day(day)
     reports = []
     while pending:
-        kind = next_load(warehouse, pending[0])
-        following = pending[1:days_per_pass] if kind == INCREMENT else []
+        kind = next_load(warehouse, first_day) if pending[0] == first_day else INCREMENT
+        following = pending[1:days_per_pass] if kind == INCREMENT and options.max_damaged_share is None else []
         days = [pending[0], *takewhile(landing.has_increments, following)]
-        reports += load_files(warehouse, landing, [landing.find(feed, kind, day) for day in days for feed in FEEDS])
-        backfill_marts(warehouse, days[0], days[-1])
+        deliveries = [landing.find(options.table(feed), kind, day) for day in days for feed in FEEDS]
+        reports += load_files(warehouse, landing, deliveries, options)
+        backfill_marts(warehouse, days[0], days[-1], retention_through=date.max)
         pending = pending[len(days) :]
     return reports

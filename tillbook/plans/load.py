@@ -3,78 +3,167 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from tillbook.functions.fields import FIELD_TYPES
 from tillbook.operators.lines import file_layout, parse_lines
+from tillbook.operators.records import join_quoted_lines
 from tillbook.operators.staging import normalize_batch
 from tillbook.schemas import DAMAGED_LINES, EVENT_TIME, FEEDS, Table
 from tillbook.session import run_together
 from tillbook.sources.journal import LoadReport
-from tillbook.sources.landing import INCREMENT, SNAPSHOT, Delivery, DeliveryError, LandingFolder
-from tillbook.sources.warehouse import TABLE_COLUMN, Warehouse
+from tillbook.sources.landing import INCREMENT, SNAPSHOT, BadFileError, Delivery, DeliveryError, LandingFolder
+from tillbook.sources.scratch import materialize
+from tillbook.sources.warehouse import TABLE_COLUMN, Warehouse, in_partitions
 
 _log = logging.getLogger(__name__)
 
+# A column that a caller declares needs a plain name that the loader does not use itself.
+_FREE_NAME = re.compile(
+    r"""(?!(bad_column|copies|due_on|fault|fields|first_row|fits|id|is_header|layout|own_key|position|reason|table
+        |.*_text)$)[a-z][a-z0-9_]*""",
+    re.VERBOSE,
+)
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """Departures from the default way of loading.
+
+    - `extra_columns`: per feed name, further columns to stage and their types.
+    - `ordinary_csv`: also accept ISO timestamps, fractions of seconds and line breaks inside quotes. A record then
+      counts as one line.
+    - `max_damaged_share`: refuse a file if more than this share of its lines is damaged. It costs one more read.
+    """
+
+    extra_columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    ordinary_csv: bool = False
+    max_damaged_share: float | None = None
+
+    def __post_init__(self):
+        declared = {feed.name: feed.types for feed in FEEDS}
+        for feed_name, columns in self.extra_columns.items():
+            if feed_name not in declared:
+                raise ValueError(f"there is no feed named {feed_name}")
+            for name, data_type in columns.items():
+                if name in declared[feed_name] or not _FREE_NAME.fullmatch(name) or data_type not in FIELD_TYPES:
+                    raise ValueError(f"{name} needs a name that is free, and one of the types {', '.join(FIELD_TYPES)}")
+        if not 0 <= (self.max_damaged_share or 0) <= 1:
+            raise ValueError("the allowed share of damaged lines must be from 0 to 1")
+
+    def table(self, feed: Table) -> Table:
+        """The feed's staging table with its extra columns."""
+        return feed.with_columns(self.extra_columns.get(feed.name, {}))
+
 
 def load_staging(
-    warehouse: Warehouse, landing: LandingFolder, day: date, feeds: Sequence[Table] = FEEDS, kind: str | None = None
+    warehouse: Warehouse,
+    landing: LandingFolder,
+    day: date,
+    feeds: Sequence[Table] = FEEDS,
+    kind: str | None = None,
+    options: LoadOptions = LoadOptions(),
 ) -> list[LoadReport]:
     """Stage one business day's files. Unless `kind` says which, `next_load` picks the snapshots or the increments.
 
     Nothing is written unless every file is there and has a header that fits. Loading a day again replaces it.
     """
     kind = kind or next_load(warehouse, day)
-    return load_files(warehouse, landing, [landing.find(feed, kind, day) for feed in feeds])
+    return load_files(warehouse, landing, [landing.find(options.table(feed), kind, day) for feed in feeds], options)
 
 
 def next_load(warehouse: Warehouse, day: date) -> str:
-    """`snapshot` if none of the three staging tables has a row from an earlier day, else `increment`.
+    """`snapshot` if all three staging tables are empty, else `increment`.
 
-    The day's own rows do not count, so a first load that stopped halfway takes the snapshots again.
+    Rows that runs of this day or of later ones staged do not count, so the first day takes the snapshots again if it
+    stopped halfway or is rerun.
     """
-    is_empty = (warehouse.read(feed).where(f"load_date < DATE '{day}'").isEmpty() for feed in FEEDS)
+    own_days = [day, *(noted for noted in warehouse.journal.noted_days() if noted > day)]
+    is_empty = (warehouse.read(feed).where(~in_partitions(feed, own_days)).isEmpty() for feed in FEEDS)
     return SNAPSHOT if all(is_empty) else INCREMENT
 
 
-def load_files(warehouse: Warehouse, landing: LandingFolder, deliveries: Sequence[Delivery]) -> list[LoadReport]:
-    """Stage the given files, of any feeds, days and layouts, with one job per feed."""
-    by_feed = {feed: [delivery for delivery in deliveries if delivery.feed == feed] for feed in FEEDS}
-    return load_lines(warehouse, deliveries, {feed: landing.read_lines(own) for feed, own in by_feed.items() if own})
+def load_files(
+    warehouse: Warehouse, landing: LandingFolder, deliveries: Sequence[Delivery], options: LoadOptions = LoadOptions()
+) -> list[LoadReport]:
+    """Stage the given files, of any feeds, days and layouts, with one job per feed.
+
+    At the first file with more damage than the options allow, `BadFileError` is raised. The files before it are
+    staged. Of that one only the damaged lines are kept, and its day stays open.
+    """
+
+    def read(own: Sequence[Delivery]) -> DataFrame:
+        return join_quoted_lines(landing.read_lines(own, "\n")) if options.ordinary_csv else landing.read_lines(own)
+
+    def parse(delivery: Delivery) -> DataFrame:
+        return _parsed(read([delivery]), [delivery], options.ordinary_csv)
+
+    def inspect(delivery: Delivery) -> BadFileError | None:
+        counts = parse(delivery).selectExpr("count(reason)", "count(*)").first()
+        damaged, lines = (count - delivery.parts for count in counts)
+        is_bad = damaged > Fraction(str(options.max_damaged_share)) * lines
+        return BadFileError(delivery, damaged, lines) if is_bad else None
+
+    inspected = deliveries if options.max_damaged_share is not None else []
+    refusal = next(filter(None, run_together(warehouse.spark, [partial(inspect, each) for each in inspected])), None)
+    sound = deliveries[: deliveries.index(refusal.delivery)] if refusal else deliveries
+    by_feed = {feed: [delivery for delivery in sound if delivery.feed == feed] for feed in FEEDS}
+    reports = load_lines(warehouse, sound, {feed: read(own) for feed, own in by_feed.items() if own}, options)
+    if not refusal:
+        return reports
+
+    bad = refusal.delivery
+    warehouse.journal.refuse_day(bad.load_date, bad.feed.name)
+    set_aside = parse(bad).where("reason IS NOT NULL AND NOT is_header").select(*DAMAGED_LINES[bad.feed].columns)
+    warehouse.replace_partitions(DAMAGED_LINES[bad.feed], set_aside, [bad.load_date])
+    raise refusal
 
 
 def load_lines(
-    warehouse: Warehouse, deliveries: Sequence[Delivery], lines: Mapping[Table, DataFrame]
+    warehouse: Warehouse,
+    deliveries: Sequence[Delivery],
+    lines: Mapping[Table, DataFrame],
+    options: LoadOptions = LoadOptions(),
 ) -> list[LoadReport]:
-    """`load_files` for a caller that already has each feed's lines, such as a stream. The files must be whole."""
+    """Stage whole files for a caller that already has each feed's lines, such as a stream."""
     if len({(delivery.feed, delivery.load_date) for delivery in deliveries}) < len(deliveries):
         raise DeliveryError("a feed takes one file per business date")
     for day in sorted({delivery.load_date for delivery in deliveries}):
         warehouse.journal.open_day(day)
-    jobs = [
-        partial(_load_feed, warehouse, [delivery for delivery in deliveries if delivery.feed == feed], feed_lines)
-        for feed, feed_lines in lines.items()
-    ]
-    return [report for reports in run_together(warehouse.spark, jobs) for report in reports]
 
+    def load(feed: Table) -> list[LoadReport]:
+        own = [delivery for delivery in deliveries if delivery.feed == feed]
+        return _load_feed(warehouse, own, _parsed(lines[feed], own, options.ordinary_csv))
+
+    loaded = run_together(warehouse.spark, [partial(load, feed) for feed in lines])
+    return [report for reports in loaded for report in reports]
 
-def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], lines: DataFrame) -> list[LoadReport]:
-    """Parse each line once, and write the staged rows, the damaged lines and the counts from that one pass."""
-    feed = deliveries[0].feed
-    tables = [feed, DAMAGED_LINES[feed]]
-    days = [delivery.load_date for delivery in deliveries]
-    has_record_ids = any("uniq_id" in delivery.header for delivery in deliveries)
 
-    parsed = parse_lines(_with_layouts(lines, deliveries), feed).withColumns(
+def _parsed(lines: DataFrame, deliveries: Sequence[Delivery], iso_times: bool) -> DataFrame:
+    """The lines with their fields. Headers have a `reason` like damaged lines, and only those keep their text."""
+    return parse_lines(_with_layouts(lines, deliveries), deliveries[0].feed, iso_times=iso_times).withColumns(
         {
             "reason": F.expr("if(is_header, 'header', reason)"),
             "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
         }
     )
+
+
+def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], parsed: DataFrame) -> list[LoadReport]:
+    """Parse each line once, and write the staged rows, the damaged lines and the counts from that one pass."""
+    feed = deliveries[0].feed
+    tables = [feed, DAMAGED_LINES[feed]]
+    days = [delivery.load_date for delivery in deliveries]
+    has_record_ids = any("uniq_id" in delivery.header for delivery in deliveries)
+
     # The counts are taken in the writing stage, where Spark counts each task once even if it runs again.
     counts = Observation()
     rows = (
@@ -98,7 +187,7 @@ def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], lines: Data
 
 
 def _check_headers(warehouse: Warehouse, header_lines: Mapping[Delivery, int]) -> None:
-    """A file should hold its header once per part. Further copies are set aside as damaged lines.
+    """A file should hold its header once per part. Further copies are data, with a name where a value belongs.
 
     Fewer mean that a part has another header and was misread. That file's day is emptied again, and stays open.
     """
@@ -109,23 +198,32 @@ def _check_headers(warehouse: Warehouse, header_lines: Mapping[Delivery, int]) -
             for table in (delivery.feed, damaged):
                 warehouse.replace_partitions(table, warehouse.read(table).limit(0), [delivery.load_date])
         elif count > delivery.parts:
-            line = {"reason": "header", "line_text": delivery.header_line, "load_date": delivery.load_date}
+            line = ("value", delivery.first_typed_column, delivery.header_line, delivery.load_date)
             copies = warehouse.spark.range(count - delivery.parts)
-            warehouse.append(damaged, copies.select(*(F.lit(value).alias(name) for name, value in line.items())))
+            warehouse.append(damaged, copies.select(*map(F.lit, line)).toDF(*damaged.columns))
     if mixed:
         raise DeliveryError(f"the parts of {mixed[0].path} do not all start with the same header")
 
 
 def _with_layouts(lines: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Add the `layout` of each line's file, and `is_header` for the lines that are its header."""
+    """Add the `layout` of each line's file, and `is_header`.
+
+    A line that reads like the header is usually no sound data, so it does not matter which copy came first. If all
+    columns are text it does, and one more read finds the first in each part.
+    """
 
     def by_file(values: Iterable[Column]) -> Column:
         days = F.lit([delivery.load_date for delivery in deliveries])
         return F.try_element_at(F.map_from_arrays(days, F.array(*values)), "load_date")
 
     layout = by_file(file_layout(repr(",".join(delivery.header)), delivery.feed) for delivery in deliveries)
-    header_line = by_file(F.lit(delivery.header_line) for delivery in deliveries)
-    return lines.withColumns({"layout": layout, "is_header": F.equal_null("line_text", header_line)})
+    is_header = F.equal_null("line_text", by_file(F.lit(delivery.header_line) for delivery in deliveries))
+    if all(delivery.first_typed_column for delivery in deliveries):
+        return lines.withColumns({"layout": layout, "is_header": is_header})
+    firsts = lines.where(is_header).groupBy("load_date", "position.part").agg(F.expr("min(position) AS position"))
+    headers = materialize(firsts.selectExpr("load_date", "position", "true AS is_header"))
+    marked = lines.join(headers, ["load_date", "position"], "left")
+    return marked.withColumns({"layout": layout, "is_header": F.isnotnull("is_header")})
 
 
 def _line_counts(day: date) -> Column:
@@ -141,7 +239,7 @@ def _line_counts(day: date) -> Column:
 
 
 def _report(delivery: Delivery, counts: Row) -> LoadReport:
-    # Each part's first line is its header. A header repeated anywhere else counts as a damaged line.
+    # Each part's first line is its header. All other lines that were set aside are damaged.
     return LoadReport(
         feed=delivery.feed.name,
         load_date=delivery.load_date,

@@ -25,16 +25,16 @@ def refresh_marts(warehouse: Warehouse, day: date) -> None:
     backfill_marts(warehouse, day, day)
 
 
-def backfill_marts(warehouse: Warehouse, first_day: date, last_day: date) -> None:
+def backfill_marts(warehouse: Warehouse, first_day: date, last_day: date, retention_through: date = date.min) -> None:
     """Leave the marts as refreshing each day of the range in order would, in one pass however long the range is.
 
     Dimensions read only the loads that no finished day has covered. Sales wait for the calendar; the other marts
-    run beside them. Every step can be repeated, and the days are marked finished last. Going over earlier days
-    again does not set the retention mart back.
+    run beside them. Every step can be repeated, and the days are marked finished last. Retention covers the loads
+    up to the latest finished day, so going over earlier days does not set it back, or up to `retention_through`.
     """
     days = days_between(first_day, last_day)
     settled = warehouse.journal.settled_before(first_day)
-    latest_day = max(last_day, warehouse.journal.latest_finished() or last_day)
+    latest_day = max(last_day, warehouse.journal.latest_finished() or last_day, retention_through)
     staging = {feed: warehouse.read(feed) for feed in FEEDS}
     fresh = {feed: loaded_after(loaded_by(rows, last_day), settled) for feed, rows in staging.items()}
 
@@ -51,6 +51,7 @@ def backfill_marts(warehouse: Warehouse, first_day: date, last_day: date) -> Non
             *(partial(extend_dimension, warehouse, each, fresh[ORDERS], first_day, last_day) for each in DIMENSIONS),
         ],
     )
+    warehouse.journal.record_retention(latest_day)
     for day in days:
         warehouse.journal.finish_day(day)
 

@@ -1,6 +1,10 @@
 """Merges that keep what the insert-only marts ignore: corrections, renames and late sales.
 
-Each takes staged orders, one load or several at a time. Merging the same orders again changes nothing.
+Each takes staged orders, one whole load or several, in any order. It writes what it learns under the load's own date,
+so it costs as much as the load and not as the history, and merging a load again changes nothing.
+
+Current orders and customers are each a compacted table and the changes since, which `current_orders` and
+`current_customers` put together. Run `compact` now and then, such as weekly, to keep those changes few.
 """
 
 from __future__ import annotations
@@ -9,16 +13,21 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillbook.operators.joins import matching, union_all
-from tillbook.operators.orders import loaded_by, loaded_on
-from tillbook.operators.sales import all_sales
-from tillbook.operators.versions import item_name_counts, item_name_versions, latest_customers, latest_orders
-from tillbook.schemas import AMOUNT, F_SALES, ORDERS, Table
+from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.orders import loaded_on
+from tillbook.operators.sales import all_sales, is_timely
+from tillbook.operators.versions import (
+    customer_versions,
+    item_name_counts,
+    item_name_versions,
+    latest_customers,
+    latest_orders,
+    order_versions,
+)
+from tillbook.schemas import AMOUNT, LATE_SALES, ORDERS, Table
 from tillbook.session import run_together
-from tillbook.sources.scratch import materialize
-from tillbook.sources.warehouse import Warehouse, clustered, in_partitions, partitions_of
+from tillbook.sources.warehouse import Warehouse, clustered, partitions_of
 
 CURRENT_ORDERS = Table(
     "current_orders",
@@ -34,8 +43,8 @@ CURRENT_ORDERS = Table(
         "load_date": "date",
         "first_load_date": "date",
     },
-    partition="load_date",
 )
+ORDER_CHANGES = Table("current_orders_changes", CURRENT_ORDERS.types, partition="load_date")
 ORDERS_WITHOUT_ID = Table("orders_without_id", ORDERS.types, partition="load_date")
 
 # `load_date` and `date_time` are those of the order that gave the name, so that an older load cannot undo a newer one.
@@ -51,6 +60,7 @@ CURRENT_CUSTOMERS = Table(
         "date_time": "timestamp_ntz",
     },
 )
+CUSTOMER_CHANGES = Table("current_customers_changes", CURRENT_CUSTOMERS.types, partition="load_date")
 
 ITEM_NAME_COUNTS = Table(
     "item_name_counts",
@@ -62,34 +72,26 @@ ITEM_NAME_HISTORY = Table(
     {"item_id": "bigint", "version_no": "int", "item_name": "string", "valid_from": "date", "valid_to": "date"},
 )
 
-SALES_MERGES = Table(
-    "sales_merges", {"date_id": "int", "rows_added": "bigint", "merged_on": "date"}, partition="merged_on"
-)
-
 
 def merge_day(warehouse: Warehouse, day: date) -> None:
     """Run all four merges, side by side, for the orders that the warehouse staged on one business day."""
-    orders = warehouse.read(ORDERS)
-    load = loaded_on(orders, day)
+    load = loaded_on(warehouse.read(ORDERS), day)
+    first_run = min([day, *warehouse.journal.noted_days()])
     jobs = [partial(merge, warehouse, load) for merge in (upsert_orders, upsert_customers, merge_item_names)]
-    run_together(warehouse.spark, [*jobs, partial(merge_late_sales, warehouse, loaded_by(orders, day), day)])
+    run_together(warehouse.spark, [*jobs, partial(merge_late_sales, warehouse, load, first_run)])
 
 
 def upsert_orders(warehouse: Warehouse, orders: DataFrame) -> None:
-    """Merge whole loads into `current_orders`, in any order, and keep their rows without a `uniq_id` aside.
+    """Merge loads into the current orders, and keep their rows without a `uniq_id` aside.
 
-    A join on the id column alone finds the corrected records. Only their partitions are rewritten, and the other
-    rows of those are copied without being compared.
+    The first merge writes the table. Later ones write each load's winners beside it, and never read it.
     """
-    current = warehouse.read(CURRENT_ORDERS)
 
     def merge() -> None:
-        corrected = materialize(matching(current.select("uniq_id", "load_date"), orders, ["uniq_id"]))
-        touched = partitions_of(union_all([corrected, orders.select("load_date")]), CURRENT_ORDERS)
-        stored = current.where(in_partitions(CURRENT_ORDERS, touched))
-        kept = stored.join(corrected, "uniq_id", "left_anti")
-        latest = latest_orders(orders, stored.join(corrected, "uniq_id", "left_semi"))
-        warehouse.replace_partitions(CURRENT_ORDERS, union_all([kept, latest]), touched)
+        if warehouse.holds(CURRENT_ORDERS):
+            warehouse.replace_partitions(ORDER_CHANGES, latest_orders(order_versions(orders), "load_date"))
+        else:
+            warehouse.replace(CURRENT_ORDERS, latest_orders(order_versions(orders)))
 
     def set_aside() -> None:
         warehouse.replace_partitions(ORDERS_WITHOUT_ID, clustered(orders.where("uniq_id IS NULL"), ORDERS_WITHOUT_ID))
@@ -97,9 +99,42 @@ def upsert_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     run_together(warehouse.spark, [merge, set_aside])
 
 
+def current_orders(warehouse: Warehouse) -> DataFrame:
+    """One row per order record, in its latest version. Only records that changed since compaction are compared."""
+    compacted, changes = warehouse.read(CURRENT_ORDERS), warehouse.read(ORDER_CHANGES)
+    changed = changes.select("uniq_id").distinct()
+    contested, settled = (lookup(compacted, changed, ["uniq_id"], how) for how in ("left_semi", "left_anti"))
+    return union_all([settled, latest_orders(union_all([contested, changes]))])
+
+
 def upsert_customers(warehouse: Warehouse, orders: DataFrame) -> None:
-    """Give every customer in `current_customers` one row with their latest name and city."""
-    warehouse.replace(CURRENT_CUSTOMERS, latest_customers(warehouse.read(CURRENT_CUSTOMERS), orders))
+    """Merge loads into the current customers: each load's last word on the name and city of its customers."""
+    warehouse.replace_partitions(CUSTOMER_CHANGES, customer_versions(orders))
+
+
+def current_customers(warehouse: Warehouse) -> DataFrame:
+    """One row per customer with their latest name and city, and the `change_kind` against the compacted table."""
+    return latest_customers(warehouse.read(CURRENT_CUSTOMERS), warehouse.read(CUSTOMER_CHANGES))
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Fold the merged changes into the tables of current orders and customers.
+
+    The changes are emptied only once the new table is in place, and applying them twice does no harm.
+    """
+
+    def fold(table: Table, changes: Table, rows: DataFrame) -> None:
+        if loads := partitions_of(warehouse.read(changes), changes):
+            warehouse.replace(table, rows)
+            warehouse.replace_partitions(changes, warehouse.read(changes).limit(0), loads)
+
+    run_together(
+        warehouse.spark,
+        [
+            partial(fold, CURRENT_ORDERS, ORDER_CHANGES, current_orders(warehouse)),
+            partial(fold, CURRENT_CUSTOMERS, CUSTOMER_CHANGES, current_customers(warehouse)),
+        ],
+    )
 
 
 def merge_item_names(warehouse: Warehouse, orders: DataFrame) -> None:
@@ -115,18 +150,15 @@ def merge_item_names(warehouse: Warehouse, orders: DataFrame) -> None:
     warehouse.replace(ITEM_NAME_HISTORY, union_all([untouched, revised]))
 
 
-def merge_late_sales(warehouse: Warehouse, orders: DataFrame, day: date) -> None:
-    """Complete `f_sales` with the late and historical orders that daily runs skip. `orders` is the whole log.
+def merge_late_sales(
+    warehouse: Warehouse, orders: DataFrame, first_day: date = date.min, last_day: date = date.max
+) -> None:
+    """Complete `f_sales` with the loads' sales that the daily runs of the range skip: late and historical ones.
 
-    Every fact row came from the log, so a date lacks rows exactly when the log has more of them. Those dates are
-    written again from the log and the others are left alone; rows are never compared one by one, which repeated
-    orders would make ambiguous. What each date gained is noted in `sales_merges` under `day`.
+    Give a `last_day` only if no later day will be run, since early orders beyond it are merged too. Nothing stored is
+    read, and no date's rows are rewritten. To repair the whole table, pass the whole log.
     """
-    sales = all_sales(orders)
-    balance = union_all(
-        [sales.selectExpr("date_id", "1 AS change"), warehouse.read(F_SALES).selectExpr("date_id", "-1 AS change")]
-    )
-    gains = balance.groupBy("date_id").agg(F.expr("sum(change) AS rows_added")).where("rows_added > 0")
-    warehouse.replace_partitions(SALES_MERGES, gains.withColumn("merged_on", F.lit(day)), [day])
-    short_dates = warehouse.read(SALES_MERGES).where(f"merged_on = DATE '{day}'")
-    warehouse.replace_partitions(F_SALES, clustered(sales.join(short_dates, "date_id", "left_semi"), F_SALES))
+    late = all_sales(orders.where(~is_timely(first_day, last_day)), "load_date")
+    # In date order, Parquet can skip the late sales of other dates.
+    in_order = clustered(late, LATE_SALES).sortWithinPartitions("load_date", "date_id")
+    warehouse.replace_partitions(LATE_SALES, in_order, partitions_of(orders, LATE_SALES))

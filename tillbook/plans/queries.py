@@ -19,11 +19,25 @@ from tillbook.operators.joins import union_all
 from tillbook.operators.orders import filter_business_date, loaded_after, loaded_by
 from tillbook.operators.retention import f_customer_retention
 from tillbook.operators.sales import f_sales
-from tillbook.plans import marts, merges, reports
+from tillbook.plans import erasure, marts, merges, reports
 from tillbook.plans.daily import catch_up, run_day
-from tillbook.plans.load import load_files, load_staging
-from tillbook.plans.publish import publish_facts
-from tillbook.schemas import ACTIVITY, D_CALENDAR, F_CUSTOMER_RETENTION, F_SALES, FEEDS, MARTS, ORDERS, RESEARCH, Table
+from tillbook.plans.load import LoadOptions, load_files, load_staging, next_load
+from tillbook.plans.publish import publish_dimensions, publish_facts, publish_staging
+from tillbook.schemas import (
+    ACTIVITY,
+    D_CALENDAR,
+    D_CITY,
+    D_CUSTOMER,
+    D_ITEM,
+    DIMENSION_TABLES,
+    F_CUSTOMER_RETENTION,
+    F_SALES,
+    FEEDS,
+    MARTS,
+    ORDERS,
+    RESEARCH,
+    Table,
+)
 from tillbook.session import run_together
 from tillbook.sources.database import Database
 from tillbook.sources.dataset import (
@@ -35,9 +49,9 @@ from tillbook.sources.dataset import (
     Dataset,
 )
 from tillbook.sources.export import unpack_export
-from tillbook.sources.landing import INCREMENT, SNAPSHOT, LandingFolder
+from tillbook.sources.landing import INCREMENT, SNAPSHOT, BadFileError, LandingFolder
 from tillbook.sources.scratch import materialize, scratch_folder
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, partitions_of
 
 _log = logging.getLogger(__name__)
 
@@ -50,9 +64,18 @@ def first_day_run(spark: SparkSession, data_dir: str, day: date = FIRST_EXPORT_D
 
 
 def daily_run(spark: SparkSession, data_dir: str, day: date = LAST_STAGED_DAY + timedelta(days=1)) -> DataFrame:
-    """Add one day's increments to the dataset's staging and dimensions; returns the rebuilt retention mart."""
+    """Add one day's increments to the dataset's staging and dimensions; returns the rebuilt retention mart.
+
+    If staging is empty, the day takes the snapshots instead.
+    """
     data = Dataset(spark, data_dir)
-    warehouse, landing = run_together(spark, [partial(_taken_over, data), partial(_landing, data, day, day)])
+
+    def unpack_wanted_files() -> LandingFolder:
+        kind = next_load(Warehouse.in_scratch(spark, history=data.staging), day)
+        wanted = f"kind = '{kind}' AND (kind = '{SNAPSHOT}' OR load_date = DATE '{day}')"
+        return unpack_export(data.feed_files.where(wanted), data.feed_lines, scratch_folder(spark, "landing"))
+
+    warehouse, landing = run_together(spark, [partial(_taken_over, data), unpack_wanted_files])
     run_day(warehouse, landing, day)
     return warehouse.read(F_CUSTOMER_RETENTION)
 
@@ -71,6 +94,23 @@ def catch_up_run(
     return restarted.read(F_SALES)
 
 
+def stop_on_bad_file(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_EXPORT_DAY,
+    last_day: date = LAST_EXPORT_DAY,
+    max_damaged_share: float = 0.01,
+) -> DataFrame:
+    """Run the export's days until a file is too damaged to load; returns how far each day came."""
+    landing = _landing(Dataset(spark, data_dir), first_day, last_day)
+    warehouse = Warehouse.in_scratch(spark)
+    try:
+        catch_up(warehouse, landing, first_day, last_day, options=LoadOptions(max_damaged_share=max_damaged_share))
+    except BadFileError as error:
+        _log.warning("%s", error)
+    return reports.run_outcomes(warehouse, first_day, last_day)
+
+
 def load_staging_by_state(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_EXPORT_DAY, last_day: date = LAST_EXPORT_DAY
 ) -> DataFrame:
@@ -197,14 +237,70 @@ def publish_marts_to_database(
     return database.read(F_CUSTOMER_RETENTION, split_by="period_id")
 
 
+def publish_dimensions_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Publish the dimensions whole as of the first load, then each later load's rows; returns them as read back.
+
+    Without a `database`, it uses one inside this process.
+    """
+    data = Dataset(spark, data_dir)
+    database = database or Database.in_process(spark)
+    first, *later = loads = _loads(data)
+    warehouse = _taken_over(data)
+    jobs = [partial(marts.extend_dimension, warehouse, each, data.orders, first, loads[-1]) for each in DIMENSIONS]
+    run_together(spark, [*jobs, partial(marts.extend_calendar, warehouse, data.staging, first)])
+
+    dimensions = {table: warehouse.read(table) for table in DIMENSION_TABLES}
+    is_early = f"added_on IS NULL OR added_on = DATE '{first}'"
+    publish_dimensions(database, {table: rows.where(is_early) for table, rows in dimensions.items()}, None)
+    for day in later:
+        _log.info("published %s for %s", publish_dimensions(database, dimensions, day), day)
+
+    members = {
+        D_CALENDAR: ("date_id", "day_name"),
+        D_ITEM: ("item_id", "item_name"),
+        D_CITY: ("city_id", "city_name"),
+        D_CUSTOMER: ("customer_id", "first_name", "last_name", "city_id"),
+    }
+    return union_all(
+        database.read(table, split_by=key).selectExpr(
+            f"'{table.name}' AS table_name", f"bigint({key}) AS key_id", f"{name} AS member_name", *others
+        )
+        for table, (key, name, *others) in members.items()
+    )
+
+
+def publish_staging_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Publish the three staging tables load by load; returns all their rows as read back from the database.
+
+    Without a `database`, it uses one inside this process.
+    """
+    data = Dataset(spark, data_dir)
+    database = database or Database.in_process(spark)
+    for day in _loads(data):
+        _log.info("published %s for %s", publish_staging(database, data.staging, day), day)
+    return union_all(
+        database.read(feed, split_by).selectExpr(f"'{feed.name}' AS table_name", "load_date", *feed.data_columns)
+        for feed, split_by in {ORDERS: "item_id", ACTIVITY: "customer_id", RESEARCH: "item_id"}.items()
+    )
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 6)) -> DataFrame:
+    """Erase the customers not seen since the cutoff from a copy of the warehouse; returns what each table lost."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.in_scratch(spark)
+    copies = {ORDERS: data.orders, ACTIVITY: data.activity, D_CUSTOMER: data.stored(D_CUSTOMER), F_SALES: data.sales}
+    run_together(spark, [partial(warehouse.append, table, rows) for table, rows in copies.items()])
+    return erasure.erase_inactive_customers(warehouse, cutoff)
+
+
 def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loads so that corrections replace earlier versions; returns one current row per order record."""
-    return _merged(Dataset(spark, data_dir), merges.upsert_orders, merges.CURRENT_ORDERS)
+    return merges.current_orders(_merged(Dataset(spark, data_dir), merges.upsert_orders))
 
 
 def item_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loads into a history of item names; returns every version with the dates it was valid."""
-    return _merged(Dataset(spark, data_dir), merges.merge_item_names, merges.ITEM_NAME_HISTORY)
+    return _merged(Dataset(spark, data_dir), merges.merge_item_names).read(merges.ITEM_NAME_HISTORY)
 
 
 def upsert_d_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +309,7 @@ def upsert_d_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     warehouse.append(merges.CURRENT_CUSTOMERS, data.stored(CUSTOMER.table))
     merges.upsert_customers(warehouse, data.orders)
-    return warehouse.read(merges.CURRENT_CUSTOMERS).drop("load_date", "date_time")
+    return merges.current_customers(warehouse).drop("load_date", "date_time")
 
 
 def merge_late_sales(
@@ -223,8 +319,8 @@ def merge_late_sales(
     orders = Dataset(spark, data_dir).orders
     warehouse = Warehouse.in_scratch(spark)
     marts.write_sales(warehouse, orders, _calendar_for(orders, first_day, last_day), first_day, last_day)
-    merges.merge_late_sales(warehouse, orders, last_day)
-    return reports.sales_after_merge(warehouse, last_day)
+    merges.merge_late_sales(warehouse, orders, first_day, last_day)
+    return reports.sales_after_merge(warehouse)
 
 
 def _landing(data: Dataset, first_day: date, last_day: date, feed: Table | None = None) -> LandingFolder:
@@ -266,14 +362,20 @@ def _calendar_for(orders: DataFrame, first_day: date, last_day: date | None = No
     return calendar_keys(observed_dates({ORDERS: filter_business_date(orders, first_day, last_day)}))
 
 
-def _merged(data: Dataset, merge: Callable[[Warehouse, DataFrame], None], table: Table) -> DataFrame:
-    """The table after writing it from the earliest load of orders and merging the later loads into it."""
+def _merged(data: Dataset, merge: Callable[[Warehouse, DataFrame], None]) -> Warehouse:
+    """A new warehouse after merging the earliest load of orders into it, and then the later loads."""
     orders = data.orders
     earliest = _earliest_load(orders)
     warehouse = Warehouse.in_scratch(data.spark)
     merge(warehouse, loaded_by(orders, earliest))
     merge(warehouse, loaded_after(orders, earliest))
-    return warehouse.read(table)
+    return warehouse
+
+
+def _loads(data: Dataset) -> list[date]:
+    """The load dates of staging, in order. Empty staging counts as one empty load."""
+    dates = union_all(rows.select("load_date") for rows in data.staging.values())
+    return partitions_of(dates, ORDERS) or [FIRST_STAGED_DAY]
 
 
 def _earliest_load(*staged: DataFrame) -> date:

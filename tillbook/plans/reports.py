@@ -8,11 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import date_of_key
+from tillbook.functions.dates import date_of_key, days_between
 from tillbook.functions.money import total
 from tillbook.operators.joins import union_all
 from tillbook.operators.orders import IS_SHIPPED
-from tillbook.plans.merges import SALES_MERGES
 from tillbook.schemas import DIMENSION_TABLES, EVENT_TIME, F_CUSTOMER_RETENTION, F_SALES, FEEDS, ORDERS, TOTAL, Table
 from tillbook.sources.warehouse import Warehouse
 
@@ -66,20 +65,46 @@ def staged_loads(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def sales_after_merge(warehouse: Warehouse, day: date) -> DataFrame:
-    """Per date of `f_sales`, its rows before and after the late sales merged on `day`, and its revenue now."""
-    now = (
-        warehouse.read(F_SALES)
-        .groupBy("date_id")
-        .agg(F.expr("count(*) AS rows_after"), total("payment_amount").alias("revenue_after"))
+def run_outcomes(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
+    """Per day of the range: whether it `finished`, the `failed_feed` that stopped it, and the rows that it wrote."""
+    journal = warehouse.journal
+    notes = ", ".join(
+        f"(DATE '{day}', {journal.is_finished(day)}, '{journal.refused_feed(day) or ''}')"
+        for day in days_between(first_day, last_day)
+    )
+    days = warehouse.spark.sql(f"VALUES {notes} AS days(business_date, finished, failed_feed)")
+    counted = dict(zip(("order_rows", "activity_rows", "research_rows", "sales_rows"), (*FEEDS, F_SALES)))
+    rows = (
+        warehouse.read(table).select(
+            (date_of_key("date_id") if table == F_SALES else F.col("load_date")).alias("business_date"),
+            F.lit(True).alias(name),
+        )
+        for name, table in counted.items()
+    )
+    return (
+        union_all([days, *rows])
+        .where(F.col("business_date").between(first_day, last_day))
+        .groupBy("business_date")
+        .agg(
+            F.expr("bool_or(finished) AS finished"),
+            F.expr("nullif(max(failed_feed), '') AS failed_feed"),
+            *(F.count(name).alias(name) for name in counted),
+        )
     )
-    gains = warehouse.read(SALES_MERGES).where(f"merged_on = DATE '{day}'")
-    return now.join(gains, "date_id", "left").selectExpr(
-        "date_id",
-        "rows_after - coalesce(rows_added, 0) AS rows_before",
-        "coalesce(rows_added, 0) AS rows_added",
-        "rows_after",
-        "revenue_after",
+
+
+def sales_after_merge(warehouse: Warehouse) -> DataFrame:
+    """Per date of `f_sales`, the rows that daily runs wrote, those that merges added, and its revenue now."""
+    timely, late = map(warehouse.read, F_SALES.parts)
+    return (
+        union_all([timely, late])
+        .groupBy("date_id")
+        .agg(
+            F.expr("count_if(load_date IS NULL) AS rows_before"),
+            F.expr("count(load_date) AS rows_added"),
+            F.expr("count(*) AS rows_after"),
+            total("payment_amount").alias("revenue_after"),
+        )
     )
 
 

@@ -5,7 +5,8 @@ Nothing in the library infers a schema. Tables that serve one job only are decla
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 AMOUNT = "decimal(14,2)"
 TOTAL = "decimal(24,2)"
@@ -13,11 +14,20 @@ TOTAL = "decimal(24,2)"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its column types in order, and the column that its folders are split by."""
+    """A table's name, its column types in order, and the column that its folders are split by.
+
+    An `annex` holds further rows of the table, which another job writes in partitions of its own.
+    """
 
     name: str
     types: dict[str, str] = field(compare=False, repr=False)
     partition: str | None = None
+    annex: Table | None = field(default=None, compare=False, repr=False)
+
+    @property
+    def parts(self) -> list[Table]:
+        """The table without its annex, and the annex."""
+        return [replace(self, annex=None), self.annex] if self.annex else [self]
 
     @property
     def columns(self) -> list[str]:
@@ -32,6 +42,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
 
+    def with_columns(self, types: Mapping[str, str]) -> Table:
+        """The same table with further columns. Those that it has already keep their types."""
+        return replace(self, types={**self.types, **types, **self.types})
+
     def only(self, *columns: str) -> Table:
         """An unpartitioned table of some of the columns."""
         return Table(self.name, {name: self.types[name] for name in columns})
@@ -173,18 +187,19 @@ D_CUSTOMER = Table(
 
 # Facts.
 
-F_SALES = Table(
-    "f_sales",
-    {
-        "date_id": "int",
-        "item_id": "bigint",
-        "customer_id": "bigint",
-        "city_id": "bigint",
-        "quantity": "bigint",
-        "payment_amount": AMOUNT,
-    },
-    partition="date_id",
-)
+_SALE = {
+    "date_id": "int",
+    "item_id": "bigint",
+    "customer_id": "bigint",
+    "city_id": "bigint",
+    "quantity": "bigint",
+    "payment_amount": AMOUNT,
+}
+
+# Daily runs replace the sales of their own date, and merges the late sales of their own load, so neither undoes the
+# other. Reading `f_sales` gives both.
+LATE_SALES = Table("f_sales_late", {**_SALE, "load_date": "date"}, partition="load_date")
+F_SALES = Table("f_sales", _SALE, partition="date_id", annex=LATE_SALES)
 
 F_CUSTOMER_RETENTION = Table(
     "f_customer_retention",

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schemas import ACTIVITY, FEED_FILES, FEED_LINES, FEEDS, ORDERS, RESEARCH, Table
+from tillbook.schemas import ACTIVITY, F_SALES, FEED_FILES, FEED_LINES, FEEDS, ORDERS, RESEARCH, Table
 from tillbook.sources.warehouse import Warehouse
 
 # The business dates that the named queries take unless they are given others. Staging covers the first day to the
@@ -19,6 +19,8 @@ LAST_STAGED_DAY = date(2025, 1, 5)
 FIRST_EXPORT_DAY = date(2025, 1, 5)
 LAST_EXPORT_DAY = date(2025, 1, 12)
 
+STORED_SALES = Table("stored_f_sales", {**F_SALES.types, "date_id": "bigint"})
+
 
 def taken_over(dimension: Table) -> Table:
     """The table in which a dataset keeps a dimension's rows from an older warehouse."""
@@ -62,6 +64,13 @@ class Dataset:
     def research(self) -> DataFrame:
         return self.read(RESEARCH)
 
+    @property
+    def sales(self) -> DataFrame:
+        """The sales fact as earlier runs left it. A key too large to be any date's is read as missing."""
+        if self._warehouse:
+            return self.read(F_SALES)
+        return self.read(STORED_SALES).selectExpr("try_cast(date_id AS int) AS date_id", *F_SALES.data_columns)
+
     @property
     def feed_files(self) -> DataFrame:
         return self.read(FEED_FILES)

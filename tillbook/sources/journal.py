@@ -13,6 +13,7 @@ from tillbook.sources.files import Files
 
 _OPEN = "open"
 _FINISHED = "finished"
+_REFUSED = "refused "
 _LOADS_DDL = """feed string, load_date date, kind string,
     lines_read bigint, damaged_lines bigint, duplicate_lines bigint, rows_staged bigint"""
 
@@ -42,6 +43,7 @@ class Journal:
         self._files = files
         self._days = f"{folder}/days"
         self._loads = f"{folder}/loads"
+        self._retention = f"{folder}/retention"
 
     def open_day(self, day: date) -> None:
         self._files.write_line(f"{self._days}/{day}", _OPEN)
@@ -49,17 +51,31 @@ class Journal:
     def finish_day(self, day: date) -> None:
         self._files.write_line(f"{self._days}/{day}", _FINISHED)
 
+    def refuse_day(self, day: date, feed_name: str) -> None:
+        """Leave the day open, and note whose file stopped it."""
+        self._files.write_line(f"{self._days}/{day}", _REFUSED + feed_name)
+
     def is_finished(self, day: date) -> bool:
-        note = f"{self._days}/{day}"
-        return self._files.exists(note) and self._files.first_line(note) == _FINISHED
+        return self._note(f"{self._days}/{day}") == _FINISHED
+
+    def refused_feed(self, day: date) -> str | None:
+        """The feed whose file stopped the latest run of the day, if one did."""
+        return self._note(f"{self._days}/{day}").partition(_REFUSED)[2] or None
+
+    def record_retention(self, last_load: date) -> None:
+        self._files.write_line(self._retention, str(last_load.toordinal()))
+
+    def retention_covers(self) -> date:
+        """The latest load date that the last rebuild of the retention mart would have read."""
+        return date.fromordinal(int(self._note(self._retention) or 1))
 
     def latest_finished(self) -> date | None:
-        return next(filter(self.is_finished, reversed(self._noted_days())), None)
+        return next(filter(self.is_finished, reversed(self.noted_days())), None)
 
     def settled_before(self, day: date) -> date | None:
         """The latest earlier day up to which every load has reached the dimensions, if there is one."""
         settled = None
-        for noted in self._noted_days():
+        for noted in self.noted_days():
             if noted >= day or not self.is_finished(noted):
                 break
             settled = noted
@@ -76,8 +92,12 @@ class Journal:
         """The latest `LoadReport` of every loaded file, as rows. At least one file must have been loaded."""
         return self._spark.read.schema(_LOADS_DDL).json(self._loads)
 
+    def noted_days(self) -> list[date]:
+        """The days that were ever loaded or refreshed here, in order."""
+        return [date.fromisoformat(name) for name in self._files.names(self._days)]
+
     def _load_note(self, day: date, feed_name: str) -> str:
         return f"{self._loads}/{day}-{feed_name}.json"
 
-    def _noted_days(self) -> list[date]:
-        return [date.fromisoformat(name) for name in self._files.names(self._days)]
+    def _note(self, path: str) -> str:
+        return self._files.first_line(path) if self._files.exists(path) else ""

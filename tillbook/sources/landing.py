@@ -55,6 +55,19 @@ class Delivery:
     def header(self) -> list[str]:
         return next(csv.reader([self.header_line]))
 
+    @property
+    def first_typed_column(self) -> str | None:
+        """The leftmost column that is not text. Without one, the header would also be a sound line of data."""
+        return next((name for name in self.header if self.feed.types.get(name, "string") != "string"), None)
+
+
+class BadFileError(DeliveryError):
+    """A delivered file has a larger share of damaged lines than is allowed."""
+
+    def __init__(self, delivery: Delivery, damaged_lines: int, lines_read: int):
+        super().__init__(f"{delivery.path} was not loaded: {damaged_lines} of its {lines_read} lines are damaged")
+        self.delivery = delivery
+
 
 class LandingFolder:
     """Finds delivered files and reads their lines. It never changes them."""
@@ -81,20 +94,20 @@ class LandingFolder:
         parts = [f"{path}/{name}" for name in self._files.names(path)] if self._files.is_folder(path) else [path]
         return Delivery(feed, kind, load_date, path, len(parts), self._files.first_line(parts[0]) if parts else "")
 
-    def read_lines(self, deliveries: Sequence[Delivery]) -> DataFrame:
+    def read_lines(self, deliveries: Sequence[Delivery], line_end: str | None = None) -> DataFrame:
         """Every line of one feed's files, headers included: `load_date`, `position` and `line_text`.
 
-        Files are read in splits, and all increments share one scan.
+        Files are read in splits, and all increments share one scan. Without a `line_end`, any usual one ends a line.
         """
         scans = [
-            positioned(self.spark.read.text(delivery.path), f"DATE '{delivery.load_date}'")
+            positioned(self.spark.read.text(delivery.path, lineSep=line_end), f"DATE '{delivery.load_date}'")
             for delivery in deliveries
             if delivery.kind == SNAPSHOT
         ]
         increments = [delivery.path for delivery in deliveries if delivery.kind == INCREMENT]
         if increments:
             reader = self.spark.read.schema(_INCREMENT_LINES).option("basePath", f"{self.root}/increments")
-            scans.append(positioned(reader.text(increments)))
+            scans.append(positioned(reader.text(increments, lineSep=line_end)))
         return reduce(DataFrame.unionByName, scans)
 
     def stream_lines(self, feed: Table) -> DataFrame:

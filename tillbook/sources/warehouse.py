@@ -15,6 +15,10 @@ from tillbook.sources.scratch import scratch_folder
 
 TABLE_COLUMN = "table"
 
+_VERSIONS = ("a", "b")
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Match the rows to the table by column name. Absent columns become null; unknown ones are an error."""
@@ -39,14 +43,17 @@ def partitions_of(rows: DataFrame, table: Table) -> list:
 
 def in_partitions(table: Table, values: Iterable) -> Column:
     """Whether a row lies in one of the partitions. They go to Spark as text, which keeps very old dates intact."""
-    return F.col(table.partition).isin([str(value) for value in values])
+    values = list(values)
+    listed = F.col(table.partition).isin([str(value) for value in values if value is not None])
+    return listed | F.isnull(table.partition) if None in values else listed
 
 
 class Warehouse:
     """Reads and writes tables by their declared layout. It expects one writer per table at a time.
 
-    Replacements use Spark's dynamic overwrite, which swaps folders only after every task has succeeded. So a failed
-    job leaves the earlier rows in place, and a job may read the rows that it replaces.
+    An unpartitioned table has two version folders. A replacement fills the one that is not in use and then points to
+    it, so a stop at any moment leaves one whole version. Partitions are replaced by Spark's dynamic overwrite, which
+    swaps folders only after every task has succeeded. Either way, a job may read the rows that it replaces.
 
     `history` adopts rows of partitioned tables that lie elsewhere, without copying them. They are never changed; a
     partition written to the warehouse hides the adopted rows of that partition.
@@ -68,8 +75,22 @@ class Warehouse:
         """Whether the table has been written under the root."""
         return self._files.exists(self.location(table))
 
+    def adopts(self, table: Table) -> bool:
+        """Whether some of the table's rows lie outside the root."""
+        return table in self._history
+
     def location(self, table: Table) -> str:
-        return f"{self.root}/{TABLE_COLUMN}={table.name}"
+        """The folder of the table's partitions, or of its current version."""
+        if table.partition:
+            return self._folder(table)
+        serials = self._serials(table)
+        return f"{self._folder(table)}/version={max(serials, key=serials.get)}"
+
+    def as_stored(self, table: Table) -> Table:
+        """The table with every further column that its files hold, for a rewrite that must lose none of them."""
+        if not self._files.any_name(self.location(table)):
+            return table
+        return table.with_columns(dict(self.spark.read.parquet(self.location(table), mergeSchema=True).dtypes))
 
     def progress_location(self, stream: str) -> str:
         """Where a stream saves its progress. It lies with the tables, so that the two are kept or lost together."""
@@ -84,11 +105,13 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if nothing was written yet. Read it again after replacing any of it."""
         location = self.location(table)
-        if self.holds(table):
+        if self._files.exists(location):
             rows = self.spark.read.schema(table.ddl).parquet(location).selectExpr(*table.columns)
         else:
             rows = conform(self.spark.range(0).limit(0).drop("id"), table)
-        if table not in self._history:
+        if table.annex and self.holds(table.annex):
+            rows = rows.unionByName(self.read(table.annex).selectExpr(*table.columns))
+        if not self.adopts(table):
             return rows
         written = [name.partition("=")[2] for name in self._files.names(location)]
         adopted = self._history[table].where(~in_partitions(table, written))
@@ -110,11 +133,15 @@ class Warehouse:
         """Make the rows the whole content of an unpartitioned table."""
         if table.partition:
             raise ValueError(f"{table.name} is partitioned; name the partitions to replace")
-        self._overwrite(self._addressed(table, rows), [TABLE_COLUMN], [self.location(table)])
+        self._refuse_sinks([table])
+        serials = self._serials(table)
+        spare = min(reversed(serials), key=serials.get)
+        conform(rows, table).write.parquet(f"{self._folder(table)}/version={spare}", "overwrite")
+        self._files.write_line(self._pointer(table, spare), str(max(serials.values()) + 1))
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable = ()) -> None:
         """Replace the partitions that the rows fall in. Those among `values` that get no row are emptied."""
-        self.distribute([table], self._addressed(table, rows), values)
+        self.distribute([table], conform(rows, table).withColumn(TABLE_COLUMN, F.lit(table.name)), values)
 
     def distribute(self, tables: Sequence[Table], rows: DataFrame, values: Iterable) -> None:
         """`replace_partitions` for several tables with the same partition column, in one pass over the rows.
@@ -123,24 +150,32 @@ class Warehouse:
         """
         self._refuse_sinks(tables)
         (partition,) = {table.partition for table in tables}
-        folders = [f"{self.location(table)}/{partition}={value}" for value in values for table in tables]
-        self._overwrite(rows, [TABLE_COLUMN, partition], folders, any(table in self._history for table in tables))
-
-    def _overwrite(
-        self, rows: DataFrame, folder_columns: list[str], folders: list[str], hides_history: bool = False
-    ) -> None:
-        """Tables are partitions of the root, so one dynamic overwrite swaps just the folders that the rows fall in."""
+        names = [f"{partition}={_NULL_PARTITION if value is None else value}" for value in values]
+        folders = [f"{self.location(table)}/{name}" for name in names for table in tables]
         earlier_files = {folder: self._files.any_name(folder) for folder in folders}
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.root, "overwrite", folder_columns)
-        # Dynamic overwrite passes over folders that get no rows. File names are unique per job, which shows them.
+        # Tables are partitions of the root, so one dynamic overwrite swaps just the folders that the rows fall in.
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.root, "overwrite", [TABLE_COLUMN, partition])
+        # It passes over folders that get no rows. File names are unique per job, which shows them.
+        hides_history = any(map(self.adopts, tables))
         for folder, name in earlier_files.items():
             is_stale = name and self._files.exists(f"{folder}/{name}")
             if is_stale or (hides_history and not self._files.exists(folder)):
-                rows.drop(*folder_columns).limit(0).write.parquet(folder, "overwrite")
+                rows.drop(TABLE_COLUMN, partition).limit(0).write.parquet(folder, "overwrite")
+
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/{TABLE_COLUMN}={table.name}"
+
+    def _pointer(self, table: Table, version: str) -> str:
+        return f"{self._folder(table)}/_serial_{version}"
 
-    @staticmethod
-    def _addressed(table: Table, rows: DataFrame) -> DataFrame:
-        return conform(rows, table).withColumn(TABLE_COLUMN, F.lit(table.name))
+    def _serials(self, table: Table) -> dict[str, int]:
+        """The version with the higher number is current. A pointer that was cut off can only read too low."""
+        pointers = {version: self._pointer(table, version) for version in _VERSIONS}
+        return {
+            version: int(self._files.first_line(pointer) or 0) if self._files.exists(pointer) else 0
+            for version, pointer in pointers.items()
+        }
 
     def _is_sink(self, table: Table) -> bool:
         return self._files.exists(f"{self.location(table)}/_spark_metadata")
