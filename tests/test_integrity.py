@@ -1,11 +1,16 @@
-"""The check of the marts against staging."""
+"""The checks of the marts against staging, and of the loads against each other."""
 
 from __future__ import annotations
 
+from datetime import date
+
+from pyspark.sql import functions as F
+
 from tests.building import orders
 from tillbook import backfill_marts
 from tillbook.plans.merges import merge_late_sales
 from tillbook.quality.integrity import verify_marts
+from tillbook.quality.staging import load_volumes
 from tillbook.schemas import D_CALENDAR, D_CITY, D_CUSTOMER, D_ITEM, F_CUSTOMER_RETENTION, F_SALES, MARTS, ORDERS
 from tillbook.sources.dataset import SALES_DAY
 
@@ -30,3 +35,30 @@ def test_sound_marts_pass_and_each_kind_of_harm_is_found(spark, warehouse):
     retention = warehouse.read(F_CUSTOMER_RETENTION)
     warehouse.replace(F_CUSTOMER_RETENTION, retention.withColumn("new_customers_revenue", retention.period_id))
     assert failures(warehouse) == {table.name: 2 if table == D_ITEM else 1 for table in MARTS}
+
+
+def test_one_wrong_value_in_any_column_fails_its_key(spark, warehouse):
+    measures = [name for name in F_CUSTOMER_RETENTION.columns if "customer" in name]
+    warehouse.append(ORDERS, orders(spark, *({"item_id": n, "customer_id": min(n, 5)} for n in range(9))))
+    backfill_marts(warehouse, SALES_DAY, SALES_DAY)
+
+    off_by_one = {name: F.expr(f"{name} + int(item_id = {item})") for item, name in enumerate(measures)}
+    revenues = ("new_customers_revenue", "returning_customers_revenue")
+    swapped = {own: F.expr(f"if(item_id = 6, {other}, {own})") for own, other in (revenues, revenues[::-1])}
+    retention = warehouse.read(F_CUSTOMER_RETENTION)
+    warehouse.replace(F_CUSTOMER_RETENTION, retention.withColumns(off_by_one).withColumns(swapped))
+    for table, column, value in [(D_CALENDAR, "day_name", None), (D_CITY, "city_name", "Oz"), (F_SALES, "quantity", 2)]:
+        warehouse.replace_partitions(table, warehouse.read(table).withColumn(column, F.lit(value)))
+
+    harmed = {F_CUSTOMER_RETENTION: 7, D_CALENDAR: 1, D_CITY: 1, F_SALES: 1}
+    assert failures(warehouse) == {table.name: harmed.get(table, 0) for table in MARTS}
+
+
+def test_doubled_halved_and_absent_loads_are_unusual(spark):
+    sizes = {1: 90, 2: 10, 3: 10, 4: 20, 5: 11, 6: 5, 8: 9}
+    log = orders(spark, *({"load_date": date(2025, 1, day)} for day, size in sizes.items() for _ in range(size)))
+
+    found = load_volumes({ORDERS: log}).collect()
+
+    assert sorted(row.load_date.day for row in found) == [2, 3, 4, 5, 6, 7, 8]
+    assert {row.load_date.day: row.row_count for row in found if row.is_unusual} == {4: 20, 6: 5, 7: 0}

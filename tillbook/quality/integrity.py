@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_key, key_of
-from tillbook.functions.money import total
-from tillbook.operators.calendar import observed_dates
-from tillbook.operators.dimensions import DIMENSIONS
+from tillbook.operators.calendar import describe_dates, observed_dates
+from tillbook.operators.dimensions import DIMENSIONS, Dimension
 from tillbook.operators.joins import union_all
 from tillbook.operators.orders import filter_business_date, having, loaded_by, shipped
+from tillbook.operators.retention import (
+    CELL,
+    attach_lifetime_orders,
+    attach_weekly_refunds,
+    classify_customers,
+    customer_lifetime_orders,
+    weekly_customer_item_sales,
+    weekly_refunding_customers,
+)
 from tillbook.schemas import D_CALENDAR, F_CUSTOMER_RETENTION, F_SALES, FEEDS, ORDERS
 from tillbook.sources.warehouse import Warehouse
 
@@ -23,20 +31,26 @@ from tillbook.sources.warehouse import Warehouse
 def verify_marts(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """One row per check of the range's marts: how many keys were `checked`, and how many of them `failed`.
 
-    - `d_calendar`: every staged date is in the calendar.
-    - `d_item`, `d_customer`, `d_city`: every id in the range's sales is in its dimension.
-    - `f_sales`: each day has the rows and money of its timely orders, plus those of any late loads merged since.
-    - `f_customer_retention`: each week and item has the revenue of its orders, as of the latest finished day.
+    - `d_calendar`: every staged date is in the calendar once, with the right attributes.
+    - `d_item`, `d_customer`, `d_city`: every id in the orders or the range's sales is in its dimension, and each row
+      that a run inserted for it has the names and city of some order.
+    - `f_sales`: each day has the rows of its timely orders, plus those of any late loads merged since.
+    - `f_customer_retention`: each week and item is there once, with all the counts and revenues of its orders.
     """
     staging = {feed: warehouse.read(feed) for feed in FEEDS}
-    orders = loaded_by(staging[ORDERS], max(last_day, warehouse.journal.latest_finished() or last_day))
+    orders = staging[ORDERS]
     sales = warehouse.read(F_SALES).where(F.col("date_id").between(key_of(first_day), key_of(last_day)))
-    dates = observed_dates({feed: loaded_by(rows, last_day) for feed, rows in staging.items()})
+    dates = describe_dates(observed_dates({feed: loaded_by(rows, last_day) for feed, rows in staging.items()}))
+    calendar = warehouse.read(D_CALENDAR).select(*D_CALENDAR.data_columns)
+    retention = _expected_retention(loaded_by(orders, max(last_day, warehouse.journal.retention_covers())))
     checks = {
-        D_CALENDAR: _keys_are_stored(dates, warehouse.read(D_CALENDAR), "date_actual"),
-        **{each.table: _keys_are_stored(sales, warehouse.read(each.table), each.key) for each in DIMENSIONS},
-        F_SALES: _sales_are_whole(sales, staging[ORDERS], first_day, last_day),
-        F_CUSTOMER_RETENTION: _revenue_agrees(warehouse.read(F_CUSTOMER_RETENTION), orders),
+        D_CALENDAR: _rows_agree(calendar, dates, ["date_actual"]).where("is_expected"),
+        **{
+            each.table: _members_are_sound(warehouse.read(each.table), each, orders, sales, last_day)
+            for each in DIMENSIONS
+        },
+        F_SALES: _sales_are_whole(sales, orders, first_day, last_day),
+        F_CUSTOMER_RETENTION: _rows_agree(warehouse.read(F_CUSTOMER_RETENTION), retention, ["period_id", "item_id"]),
     }
     return union_all(
         keys.selectExpr(f"'{table.name}' AS table_name", "count(*) AS checked", "count_if(NOT passed) AS failed")
@@ -44,46 +58,80 @@ def verify_marts(warehouse: Warehouse, first_day: date, last_day: date) -> DataF
     )
 
 
-def _keys_are_stored(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    sightings = union_all(
-        [having(rows, key).selectExpr(key, "false AS is_stored"), dimension.selectExpr(key, "true AS is_stored")]
-    )
+def _rows_agree(stored: DataFrame, expected: DataFrame, keys: list[str]) -> DataFrame:
+    """A key passes if each side has one row of it, and those are equal in every stored column. Null equals null."""
+    row = f"struct({', '.join(stored.columns)}) AS row"
+    sides = [stored.selectExpr(*keys, row, "true AS is_stored"), expected.selectExpr(*keys, row, "false AS is_stored")]
+    passed = "count(*) = 2 AND count_if(is_stored) = 1 AND min(row) = max(row) AS passed"
+    return union_all(sides).groupBy(*keys).agg(F.expr(passed), F.expr("bool_or(NOT is_stored) AS is_expected"))
+
+
+def _members_are_sound(
+    stored: DataFrame, dimension: Dimension, orders: DataFrame, sales: DataFrame, last_day: date
+) -> DataFrame:
+    member = dimension.table.data_columns
+    sightings = [
+        orders.selectExpr(*member, "true AS is_ordered", f"load_date <= DATE '{last_day}' AS is_used"),
+        sales.selectExpr(dimension.key, "true AS is_used"),
+        stored.selectExpr(*member, "true AS is_stored", "added_on"),
+    ]
     return (
-        sightings.groupBy(key)
-        .agg(F.expr("bool_or(NOT is_stored) AS is_used"), F.expr("bool_or(is_stored) AS passed"))
-        .where("is_used")
+        having(union_all(sightings), dimension.key)
+        .groupBy(*member)
+        .agg(
+            F.expr("bool_or(is_used) AS is_used"),
+            F.expr("count(is_stored) > 0 AS is_stored"),
+            F.expr("count(added_on) > 0 AND count(is_ordered) = 0 AS is_invented"),
+        )
+        .groupBy(dimension.key)
+        .agg(
+            F.expr("bool_or(is_used OR is_invented) AS is_checked"),
+            F.expr("bool_or(is_stored) AND NOT bool_or(is_invented) AS passed"),
+        )
+        .where("is_checked")
     )
 
 
 def _sales_are_whole(sales: DataFrame, orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """A day passes if its rows and money equal those of its orders as staged by some load from that day on."""
+    """A day passes if its rows' number and checksum are those of its orders as staged by some load from that day on."""
+    checksum = f"cast(xxhash64({', '.join(f'xxhash64({name})' for name in F_SALES.data_columns)}) AS decimal(28, 0))"
     staged = shipped(filter_business_date(orders, first_day, last_day)).select(
         date_key("date_time").alias("date_id"),
         F.expr("greatest(datediff(load_date, date_time), 0) AS days_late"),
-        F.lit(1).alias("order_rows"),
-        "payment_amount",
+        F.expr("1 AS order_rows"),
+        F.expr(f"{checksum} AS checksum"),
     )
-    stored = sales.selectExpr("date_id", "0 AS days_late", "-1 AS order_rows", "-payment_amount AS payment_amount")
+    stored = sales.selectExpr("date_id", "0 AS days_late", "-1 AS order_rows", f"-{checksum} AS checksum")
     so_far = Window.partitionBy("date_id").orderBy("days_late")
     return (
         union_all([staged, stored])
         .groupBy("date_id", "days_late")
-        .agg(F.expr("sum(order_rows) AS order_rows"), total("payment_amount").alias("amount"))
-        .withColumn("balances", (F.sum("order_rows").over(so_far) == 0) & (F.sum("amount").over(so_far) == 0))
+        .agg(F.expr("sum(order_rows) AS order_rows"), F.expr("sum(checksum) AS checksum"))
+        .withColumn("balances", (F.sum("order_rows").over(so_far) == 0) & (F.sum("checksum").over(so_far) == 0))
         .groupBy("date_id")
         .agg(F.expr("bool_or(balances) AS passed"))
     )
 
 
-def _revenue_agrees(retention: DataFrame, orders: DataFrame) -> DataFrame:
-    staged = shipped(orders, "customer_id").selectExpr(
-        "weekofyear(date_time) AS period_id", "item_id", "-payment_amount AS amount"
+def _expected_retention(orders: DataFrame) -> DataFrame:
+    """The mart by joining each customer's class to their weeks, which is not the way that built it."""
+    weekly = attach_lifetime_orders(weekly_customer_item_sales(orders), customer_lifetime_orders(orders))
+    kinds = ("new", "returning")
+    cells = (
+        classify_customers(weekly)
+        .groupBy(*CELL)
+        .agg(
+            *(F.expr(f"count_if(customer_type = '{kind}') AS {kind}_customers_count") for kind in kinds),
+            *(
+                F.expr(f"sum(if(customer_type = '{kind}', weekly_revenue, 0)) AS {kind}_customers_revenue")
+                for kind in kinds
+            ),
+        )
     )
-    stored = retention.selectExpr(
-        "period_id",
-        "item_id",
-        "coalesce(new_customers_revenue, 0) + coalesce(returning_customers_revenue, 0) AS amount",
-        "true AS is_stored",
+    return attach_weekly_refunds(cells, weekly_refunding_customers(orders)).selectExpr(
+        "*",
+        "'weekly' AS period_name",
+        "week_number AS period_id",
+        "refunded_count AS refunded_customer_count",
+        "refunded_count AS customers_refunded",
     )
-    passed = "count(is_stored) = 1 AND count(*) > 1 AND sum(amount) = 0 AS passed"
-    return union_all([staged, stored]).groupBy("period_id", "item_id").agg(F.expr(passed))

@@ -1,13 +1,14 @@
 WITH counts AS (SELECT feed, load_date, count(*) AS row_count FROM ${staged_dates} GROUP BY ALL),
-days AS (SELECT DISTINCT load_date FROM counts WHERE load_date > (SELECT min(load_date) FROM counts)),
+days AS (SELECT min(load_date) + unnest(range(1, max(load_date) - min(load_date) + 1))::INT AS load_date FROM counts),
 slots AS (SELECT unnest(['user_order_log', 'user_activity_log', 'customer_research']) AS feed, load_date FROM days),
 loads AS (
     SELECT feed, load_date, coalesce(row_count, 0) AS row_count FROM slots LEFT JOIN counts USING (feed, load_date)
 ),
 compared AS (
     SELECT *,
-           (SELECT median(row_count) FROM loads earlier
+           (SELECT median(nullif(row_count, 0)) FROM loads earlier
             WHERE earlier.feed = loads.feed AND loads.load_date - earlier.load_date BETWEEN 1 AND 7) AS usual_rows
     FROM loads
 )
-SELECT *, coalesce(row_count > usual_rows * 2 OR row_count * 2 < usual_rows, false) AS is_unusual FROM compared
+SELECT *, coalesce(row_count >= usual_rows * 1.5 OR row_count * 1.5 <= usual_rows, row_count = 0) AS is_unusual
+FROM compared

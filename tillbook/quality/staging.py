@@ -35,28 +35,26 @@ def order_checks(orders: DataFrame) -> DataFrame:
     )
 
 
-def load_volumes(staging: Mapping[Table, DataFrame], days: int = 7, factor: int = 2) -> DataFrame:
-    """Each increment's rows beside the feed's `usual_rows`, the median of the days before, to spot cut-off files.
+def load_volumes(staging: Mapping[Table, DataFrame], days: int = 7, factor: float = 1.5) -> DataFrame:
+    """Each feed's staged rows on every day after the snapshot, beside its `usual_rows`: the median of the loads before.
 
-    A load `is_unusual` if it is off by more than the factor. A feed that brought nothing on a day when another did
-    counts 0 rows. The earliest load is the snapshot, and is left out.
+    A day `is_unusual` if it staged nothing, or is off by the factor or more. Lines that repeat a record of their own
+    file are never staged, so they show in the journal's `duplicate_lines` and not here.
     """
     names = [feed.name for feed in staging]
     rows = union_all(rows.selectExpr(f"'{feed.name}' AS feed", "load_date") for feed, rows in staging.items())
-    loads = rows.groupBy("load_date").agg(*(F.expr(f"count_if(feed = '{name}') AS {name}") for name in names))
+    counts = rows.groupBy("load_date").agg(*(F.expr(f"count_if(feed = '{name}') AS {name}") for name in names))
     by_day = Window.partitionBy("feed").orderBy(F.unix_date("load_date"))
+    is_off = f"row_count >= usual_rows * {factor} OR row_count * {factor} <= usual_rows"
     return (
-        loads.unpivot("load_date", names, "feed", "row_count")
-        .withColumn("load_no", F.row_number().over(by_day))
-        .where("load_no > 1")
-        .withColumn("usual_rows", F.percentile("row_count", 0.5).over(by_day.rangeBetween(-days, -1)))
+        counts.unpivot("load_date", names, "feed", "row_count")
+        .withColumn("previous", F.lag("load_date").over(by_day))
+        .selectExpr("*", "explode(sequence(unix_date(previous) + 1, unix_date(load_date))) AS day")
         .selectExpr(
-            "feed",
-            "load_date",
-            "row_count",
-            "usual_rows",
-            f"(row_count > usual_rows * {factor} OR row_count * {factor} < usual_rows) IS TRUE AS is_unusual",
+            "feed", "date_from_unix_date(day) AS load_date", "if(day = unix_date(load_date), row_count, 0) AS row_count"
         )
+        .withColumn("usual_rows", F.expr("percentile(nullif(row_count, 0), 0.5)").over(by_day.rangeBetween(-days, -1)))
+        .withColumn("is_unusual", F.expr(f"coalesce({is_off}, row_count = 0)"))
     )
 
 
