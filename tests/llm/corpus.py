@@ -28,7 +28,8 @@ ODD_ROWS: list[Row] = [
     (-6, "with another text"),
     (None, "no id at all"),
     (None, None),
-    (-7, "nul\x00 no\N{NO-BREAK SPACE}break 漢字かな 🙂🙂 İstanbul ǅ e\N{COMBINING ACUTE ACCENT} \x1c\x85 ΟΔΟΣ."),
+    (-7, "nul\x00 no\N{NO-BREAK SPACE}break 漢字かな 🙂🙂"),
+    (-8, "İstanbul ǅ e\N{COMBINING ACUTE ACCENT} \x1c\x85 ΟΔΟΣ."),
     (-(2**63), "it's <|endoftext|> they'll've  <|ENDOFTEXT|>x<|startoftext|>.  \n\n 'S 12,5 "),
 ]
 

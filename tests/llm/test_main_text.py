@@ -32,6 +32,7 @@ PAGES = {
     "": "",
     None: "",
 }
+BROKEN_PIECES = ["<a ", "<div>", "<div><h1></h1>", "</b>", "<!--", "<![x", '<p a="', "<script>", "<", "&#", "9"]
 
 
 def pages(spark, rows):
@@ -63,7 +64,7 @@ def test_blocks_know_the_words_and_links_of_their_neighbours():
     assert blocks[1][1][:6] == (4, 0.25, 2, 1.0, 3, 0.0)
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<div>", "<h1>", "</b>", "<!--", "<![x", '<p a="', "<script>", "<", "&#", "9"])
+@pytest.mark.parametrize("piece", BROKEN_PIECES)
 def test_broken_markup_takes_linear_time(piece):
     assert text_blocks("<p>start</p>&#" + piece * 30_000)[0][0] == "start"
 

@@ -26,6 +26,7 @@ CHANCE = np.random.default_rng(1)
 FIELD = RandomField(CHANCE.normal(size=(6, 3)), CHANCE.normal(size=(3, 3)))
 BOUNDS = np.array([0, 2, 7, 8, 12])
 FEATURES = CHANCE.integers(0, 6, (2, 12))
+FRAGMENTS = [*"a@.-+ (é0٣", "@b.c", "1.2", ".255", ".0256", "4242", "4242 4242", "+1"]
 
 
 def path_scores(field: RandomField, start: int, end: int) -> dict[tuple, float]:
@@ -72,7 +73,7 @@ def test_gradients_are_those_of_the_likelihood():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.-+ (é0٣", "@b.c", "1.2", ".255", ".0256", "4242", "4242 4242", "+1"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_pattern_spans_equal_the_plain_patterns(text):
     assert list(pattern_spans(text)) == plain_spans(text)
 
@@ -92,7 +93,8 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, tagger):
         "🙂 Write to jo.do@example.com from 192.0.2.7 today.": "🙂 Write to [EMAIL] from [IP] today.",
         "Pay with 4242 4242 4242 4242 or dial +1 (202) 555-0100.": "Pay with [CARD] or dial [PHONE].",
         "Yesterday Dr. Vela Quorn moved to 12 Elm Street in town.": "Yesterday Dr. [NAME] moved to [ADDRESS] in town.",
-        "set password=3f9a0c77be12d4e5 first\nthen call 202-555-0142": "set password=[SECRET] first\nthen call [LOCAL_PHONE]",
+        "set password=3f9a0c77be12d4e5 now\nor call 202-555-0142": "set password=[SECRET] now\nor call [LOCAL_PHONE]",
+        "we met with Dr. Vela Quorn and " * 700: "we met with Dr. [NAME] and " * 700,
         "mail 10.0.0.1@example.com now": "mail [EMAIL] now",
     }
     clean = [

@@ -117,7 +117,7 @@ class _Flattener:
         self._blocks: list[_Block] = []
         self._parts: list[str] = []
         self._linked_words = 0
-        self._unwrapped: set[str] = set()
+        self._awaited = {"main", "h1"}
 
     def flatten(self, page: str) -> list[_Block]:
         pieces = _MARKUP.split(page)
@@ -132,7 +132,6 @@ class _Flattener:
         for element in self._elements[1:]:
             element.header |= element.parent.header
             element.furniture |= element.parent.furniture
-            element.main_rank = max(element.main_rank, element.parent.main_rank)
         return self._blocks
 
     def _add_text(self, text: str) -> None:
@@ -164,18 +163,17 @@ class _Flattener:
         if tag in _BLOCK_TAGS or element.furniture:
             self._end_block()
             self._open_blocks.append(element)
-        if tag in ("main", "h1") and tag not in self._unwrapped:
-            self._unwrap(tag)
+        if tag in self._awaited and element.main_rank:
+            self._awaited.remove(tag)
+            self._unwrap()
 
-    def _unwrap(self, tag: str) -> None:
+    def _unwrap(self) -> None:
         """What encloses the main part and its title is layout, even if it is a form or is called "with-sidebar"."""
         enclosing = False
-        for element in reversed(self._open_blocks):
-            enclosing |= element.main_rank > 0
+        for element in reversed(self._open[1:]):
+            enclosing |= element.main_rank > element.parent.main_rank or element.tag == "main"
             if enclosing and element.tag not in _FURNITURE_TAGS:
                 element.furniture = element.header = False
-        if enclosing or self._open_tags[tag] > 1:
-            self._unwrapped.add(tag)
 
     def _close(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
@@ -201,4 +199,5 @@ def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
             element.furniture |= not hints.isdisjoint(_FURNITURE_WORDS)
             if not (element.main_rank or element.header or element.furniture or hints.isdisjoint(_MAIN_WORDS)):
                 element.main_rank = _MAIN_REGION
+    element.main_rank = max(element.main_rank, parent.main_rank)
     return element

@@ -31,7 +31,7 @@ _FORMS = {
 # Where each kind occurs; {} stands for it.
 _CONTEXTS = {
     "name": [
-        *(f"{title} {{}}" for title in ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Herr", "Frau", "Madame", "Señor")),
+        *("Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Mr {}", "Herr {}", "Frau {}", "Madame {}", "Señor {}"),
         *("my name is {}", "My name is {}", "Name: {}", "signed by {}", "Regards, {}", "please contact {}"),
     ],
     "address": ["{}", "lives at {}", "Address: {}", "ship to {}"],

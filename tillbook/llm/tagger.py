@@ -26,6 +26,9 @@ _SHAPES = 128
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 12, 16, 20, 21, 32)
 _SHAPE_OFFSETS, _LENGTH_OFFSETS, _CUE_OFFSETS = (-2, -1, 0, 1), (-2, -1, 0, 1, 2), (-3, -2, -1, 0, 1, 2)
 _REACH = 3
+# The shape of a lower-case word with white space on both sides.
+_PLAIN_WORD = _LOWER
+_CHAIN_TOKENS = 512
 _MIN_CUE_COUNT = 16
 _EXAMPLES_PER_UPDATE = 48
 
@@ -61,14 +64,22 @@ class _Lines:
     def batch(self, cues: tuple[str, ...]) -> Batch:
         """Every attribute at every offset has its own range of feature numbers, of which 0 means beyond the line."""
         places = np.arange(len(self.starts)) + _REACH * (owners(self.bounds) + 1)
-        features, first_number = [], 0
-        for values, (size, offsets) in zip(self._attributes(cues), _templates(cues)):
+        attributes, features, first_number = self._attributes(cues), [], 0
+        for values, (size, offsets) in zip(attributes, _templates(cues)):
             padded = np.zeros(len(values) + _REACH * len(self.bounds), np.int32)
             padded[places] = values + 1
             for offset in offsets:
                 features.append(padded.take(places + offset) + first_number)
                 first_number += size
-        return Batch(np.stack(features), self.bounds)
+        return Batch(np.stack(features), self._chain_bounds(is_plain=attributes[0] == _PLAIN_WORD))
+
+    def _chain_bounds(self, is_plain: np.ndarray) -> np.ndarray:
+        """Cut very long lines so that their parts are decoded side by side, between two plain words if possible."""
+        lines = owners(self.bounds)
+        due = np.flatnonzero((np.arange(len(lines)) - self.bounds[lines] + 1) % _CHAIN_TOKENS == 0)
+        quiet = np.append(np.flatnonzero(is_plain[1:] & is_plain[:-1]) + 1, len(lines))
+        latest = np.minimum(due + _CHAIN_TOKENS, self.bounds[lines[due] + 1])
+        return np.union1d(self.bounds, np.minimum(quiet[np.searchsorted(quiet, due)], latest))
 
     def _attributes(self, cues: tuple[str, ...]) -> list[np.ndarray]:
         firsts = self._classes[self.starts]
@@ -120,7 +131,7 @@ class Tagger:
 
 
 def fit_tagger(labelled: DataFrame, max_examples: int = 10_000) -> Tagger:
-    """Train on at most `max_examples` short rows of `text` and `spans` (`kind`, `start`, `end`), which must not overlap.
+    """Train on at most `max_examples` short rows of `text` and disjoint `spans` (`kind`, `start`, `end`).
 
     Cue words are those that occur often in these rows. Null texts and null spans count as empty, and a table without
     any span gives a tagger that finds nothing.
