@@ -7,6 +7,8 @@ table stays empty, and a null text is kept as a document with no words.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tillbook.llm.shingles import Similarity
 from tillbook.llm.span_examples import labelled_spans
 from tillbook.llm.tagger import fit_tagger
 from tillbook.llm.toxicity import drop_toxic, fit_toxicity
+from tillbook.session import get_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data).write.parquet(arguments.output)
