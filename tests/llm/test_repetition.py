@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import takewhile
 
 from tests.comparing import bag
 from tests.llm.corpus import ODD_ROWS, documents, words
@@ -21,7 +22,7 @@ def brute_force(text: str) -> tuple:
     tokens = re.findall("[^ \t-\r]+", text)
     lines = [line for line in text.split("\n") if re.search("[^ \t-\r]", line)]
     covered = {start + step for start in repeated_starts(tokens, 5) for step in range(5)}
-    longest = max((size for size in range(5, len(tokens)) if repeated_starts(tokens, size)), default=0)
+    longest = max(takewhile(lambda size: repeated_starts(tokens, size), range(5, len(tokens))), default=0)
     characters, covered_characters = sum(map(len, tokens)), sum(len(tokens[place]) for place in covered)
     failed = len(tokens) < 10 or 5 * len(covered) > len(tokens)
     kept = not failed and 5 * covered_characters <= characters
