@@ -11,12 +11,23 @@ from tests import shop
 from tests.building import data_files, deliver, orders
 from tests.comparing import bag
 from tests.shop import DAYS, MONDAY, SUNDAY, TUESDAY
-from tillbook import BadFileError, LoadOptions, Warehouse, backfill_marts, catch_up, load_staging, refresh_marts, run_day
+from tillbook import LoadOptions, Warehouse, backfill_marts, catch_up, load_staging, refresh_marts, run_day
 from tillbook.functions.dates import days_between
 from tillbook.plans import daily, marts
 from tillbook.plans.reports import run_outcomes
-from tillbook.schemas import ACTIVITY, D_CALENDAR, D_ITEM, DAMAGED_LINES, F_CUSTOMER_RETENTION, F_SALES, FEEDS, MARTS, ORDERS
+from tillbook.schemas import (
+    ACTIVITY,
+    D_CALENDAR,
+    D_ITEM,
+    DAMAGED_LINES,
+    F_CUSTOMER_RETENTION,
+    F_SALES,
+    FEEDS,
+    MARTS,
+    ORDERS,
+)
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.landing import BadFileError
 
 
 @pytest.fixture
