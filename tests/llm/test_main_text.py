@@ -27,6 +27,12 @@ PAGES = {
     <div class="cookie-notice">We use cookies to make this site work for you.</div></form>""": f"Flood {BODY}",
     f"""<div>{MENU}</div><div><h1>A night by the river</h1><p>{BODY}</p><p>{BODY}</p></div>
     <div><p>All rights reserved.</p></div>""": f"A night by the river {BODY} {BODY}",
+    f"""<div class="x1">{MENU}</div><div class="wrap has-sidebar"><div class="x2"><h1>A night by the river</h1>
+    <div><p>{BODY}</p></div><div><p>So it goes.</p></div><div><p>{BODY}</p></div></div></div>
+    <div class="x3"><article><h3>Next week</h3><p>A drought.</p></article></div>""": (
+        f"A night by the river {BODY} So it goes. {BODY}"
+    ),
+    '<main><pre><code>x = 1 <span class="comment"># one</span></code></pre></main>': "x = 1 # one",
     f"<nav>{MENU}</nav>": "",
     "<article>" + f"<p>{BODY}" * 5000: " ".join([BODY] * 5000),
     "": "",

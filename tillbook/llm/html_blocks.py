@@ -41,13 +41,15 @@ _FURNITURE_WORDS = frozenset(
 )
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 _MAIN_REGION, _ARTICLE = 1, 2
+_LARGE_SHARE = 1 / 3
 
 
 class Features(NamedTuple):
     """Word counts and link densities of a block and its neighbours, and hints from the elements around it.
 
-    `placement` is 1 if those mark the block as in the main part, -1 if as outside it, and otherwise 0. Only then is
-    `container_share` set: the unlinked words of the block and its siblings, against the most in any container.
+    `placement` is 1 if those mark the block as in the main part, -1 if as outside it, and otherwise 0. Only then does
+    its container count, the smallest element that holds another block too: `container_share` compares its unlinked
+    words with those of the largest, and `near_title` says whether it has the page's title or the block after that.
     """
 
     words: int
@@ -58,6 +60,7 @@ class Features(NamedTuple):
     next_link_density: float
     placement: int
     container_share: float
+    near_title: bool
     in_header: bool
     is_heading: bool
 
@@ -68,9 +71,15 @@ class _Element:
     parent: _Element | None = None
     hidden: bool = False
     link: bool = False
+    code: bool = False
     header: bool = False
     furniture: bool = False
     main_rank: int = 0
+    # These describe everything inside the element, once the whole page is read.
+    blocks: int = 0
+    plain_words: float = 0
+    titled: bool = False
+    container: _Element | None = None
 
 
 class _Block(NamedTuple):
@@ -79,26 +88,33 @@ class _Block(NamedTuple):
     link_density: float
     element: _Element
 
+    @property
+    def plain_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
 
 def text_blocks(page: str) -> list[tuple[str, Features]]:
     """The page's visible blocks in order, with character references decoded and white space made single."""
     blocks = _Flattener().flatten(page)
+    eligible = [block for block in blocks if not block.element.furniture]
     containers: Counter[_Element | None] = Counter()
-    for block in blocks:
-        if not block.element.furniture:
-            containers[block.element.parent] += block.words * (1 - block.link_density)
-    prose = (block.element for block in blocks if block.link_density < 0.5 and not block.element.furniture)
-    best_rank, largest = max((element.main_rank for element in prose), default=0), max([1, *containers.values()])
+    for block in eligible:
+        containers[block.element.container] += block.plain_words
+    largest, main_rank = max([1, *containers.values()]), _main_rank(eligible)
+    title = max((at for at, block in enumerate(eligible) if block.element.tag == "h1"), default=len(eligible))
+    title_containers = {block.element.container for block in eligible[title : title + 2]}
+
     measures = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     described = []
     for (text, _, _, element), previous, own, following in zip(blocks, measures, measures[1:], measures[2:]):
-        placement = -1 if element.furniture or element.main_rank < best_rank else min(best_rank, 1)
+        placement = -1 if element.furniture or element.main_rank < main_rank else min(main_rank, 1)
         features = Features(
             *own,
             *previous,
             *following,
             placement=placement,
-            container_share=0 if placement else containers[element.parent] / largest,
+            container_share=0 if placement else containers[element.container] / largest,
+            near_title=not placement and element.container in title_containers,
             in_header=element.header,
             is_heading=element.tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
         )
@@ -106,6 +122,17 @@ def text_blocks(page: str) -> list[tuple[str, Features]]:
     return described
 
 
+def _main_rank(blocks: list[_Block]) -> int:
+    """The strongest mark of a main part that can be believed. Teasers have such marks too, but little of the text."""
+    all_words = sum(block.plain_words for block in blocks)
+    for rank in (_ARTICLE, _MAIN_REGION):
+        marked = [block for block in blocks if block.element.main_rank >= rank]
+        has_title = any(block.element.tag == "h1" and block.plain_words for block in marked)
+        if has_title or sum(block.plain_words for block in marked) > _LARGE_SHARE * all_words:
+            return rank
+    return 0
+
+
 class _Flattener:
     """One pass over a page's tags, forgiving of those that are not closed or were never opened."""
 
@@ -117,7 +144,6 @@ class _Flattener:
         self._blocks: list[_Block] = []
         self._parts: list[str] = []
         self._linked_words = 0
-        self._awaited = {"main", "h1"}
 
     def flatten(self, page: str) -> list[_Block]:
         pieces = _MARKUP.split(page)
@@ -129,10 +155,27 @@ class _Flattener:
                 self._start(tag.lower(), attributes)
         self._add_text(pieces[-1])
         self._end_block()
-        for element in self._elements[1:]:
+        self._settle_hints()
+        return self._blocks
+
+    def _settle_hints(self) -> None:
+        """Add up what each element holds, then hand hints down. An element always comes after its parent."""
+        page, *elements = self._elements
+        for block in self._blocks:
+            block.element.blocks += 1
+            block.element.plain_words += block.plain_words
+        for element in reversed(elements):
+            element.parent.blocks += element.blocks
+            element.parent.plain_words += element.plain_words
+            element.parent.titled |= element.titled
+        for element in elements:
+            # What holds the title and much of the text is layout, even if it is a form or is called "with-sidebar".
+            is_large = element.tag in ("article", "main") or element.plain_words > _LARGE_SHARE * page.plain_words
+            if element.titled and is_large and element.tag not in (*_FURNITURE_TAGS, "header"):
+                element.furniture = element.header = False
             element.header |= element.parent.header
             element.furniture |= element.parent.furniture
-        return self._blocks
+            element.container = element if element.blocks > 1 else element.parent.container
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].hidden:
@@ -163,17 +206,6 @@ class _Flattener:
         if tag in _BLOCK_TAGS or element.furniture:
             self._end_block()
             self._open_blocks.append(element)
-        if tag in self._awaited and element.main_rank:
-            self._awaited.remove(tag)
-            self._unwrap()
-
-    def _unwrap(self) -> None:
-        """What encloses the main part and its title is layout, even if it is a form or is called "with-sidebar"."""
-        enclosing = False
-        for element in reversed(self._open[1:]):
-            enclosing |= element.main_rank > element.parent.main_rank or element.tag == "main"
-            if enclosing and element.tag not in _FURNITURE_TAGS:
-                element.furniture = element.header = False
 
     def _close(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
@@ -185,11 +217,13 @@ class _Flattener:
 
 
 def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
-    element = _Element(tag, parent, parent.hidden or tag in _UNREAD_TAGS, parent.link)
+    element = _Element(tag, parent, parent.hidden or tag in _UNREAD_TAGS, parent.link, parent.code or tag == "code")
+    element.titled = tag in ("h1", "main")
     element.header = tag == "header"
     element.furniture = tag in _FURNITURE_TAGS or tag == "form"
     element.main_rank = _ARTICLE if tag == "article" else _MAIN_REGION if tag == "main" else 0
-    if attributes and tag not in ("html", "body"):
+    # The classes of the whole page describe its layout, and those within source code its syntax.
+    if attributes and tag not in ("html", "body") and not element.code:
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         element.link |= tag == "a" and "href" in values
         element.hidden |= "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "").lower()))

@@ -27,7 +27,7 @@ _MARKS = {
 }
 
 
-def labelled_pages(spark: SparkSession, count: int = 500, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
     """Rows of `html` and `main_blocks`, the texts of its article's blocks in order."""
     chance = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_Page(chance).row() for _ in range(count)]))
@@ -36,7 +36,7 @@ def labelled_pages(spark: SparkSession, count: int = 500, seed: int = 0) -> Data
 class _Page:
     def __init__(self, chance: random.Random):
         self._chance = chance
-        self._style = chance.choices(["elements", "classes", "bare", "flat"], [2, 2, 1, 1])[0]
+        self._style = chance.choices(["elements", "classes", "bare", "flat"], [4, 4, 3, 1])[0]
         self._marked = self._style in ("elements", "classes")
         self._main_blocks: list[str] = []
 
@@ -57,7 +57,7 @@ class _Page:
         return {"html": f"<html><body>{''.join([*top, middle, *bottom])}</body>", "main_blocks": self._main_blocks}
 
     def _article(self) -> str:
-        title = self._content("h1", 1, 14)
+        title = self._content("h1" if self._chance.random() < 0.85 else "h2", 1, 14)
         if self._style == "elements" and self._chance.random() < 0.3:
             title = f"<header>{title}<p>{self._words(2, 8)}</p></header>"
         makers = {
@@ -74,12 +74,17 @@ class _Page:
             lambda: self._links(2, 9): 0.3,
         }
         count = self._chance.randint(0 if self._marked else 3, 12)
-        return title + "".join(make() for make in self._chance.choices(list(makers), list(makers.values()), k=count))
+        wrapper = self._chance.choice(["{}", "{}", "<div>{}</div>"])
+        parts = self._chance.choices(list(makers), list(makers.values()), k=count)
+        body = "".join(wrapper.format(make()) for make in parts)
+        return title + (f"<div>{body}</div>" if self._style != "flat" and self._chance.random() < 0.3 else body)
 
     def _comments(self) -> str:
+        """With the author in a block of their own, or at the start of the comment."""
+        layout = self._chance.choice(["<div><div>{} {}</div><p>{}</p></div>", "<div><p>{} {}: {}</p></div>"])
         return "".join(
-            f"<div><div>{self._link(1, 2)} {self._words(2, 3)}</div><p>{self._words(3, 70)}</p></div>"
-            for _ in range(self._chance.randint(1, 4))
+            layout.format(self._link(1, 2), self._words(1, 3), self._words(3, 70))
+            for _ in range(self._chance.randint(1, 8))
         )
 
     def _content(self, tag: str, fewest: int, most: int, linked: float = 0) -> str:
