@@ -9,13 +9,14 @@ from decimal import Decimal
 import pytest
 
 from tests import shop
+from tests.building import deliver
 from tests.comparing import bag
 from tests.shop import DAYS, MONDAY, SUNDAY, TUESDAY
-from tillbook import LandingFolder, Warehouse
+from tillbook import BadFileError, LandingFolder, Warehouse
 from tillbook.catalog import named_queries
 from tillbook.cli import main
 from tillbook.plans.merges import CURRENT_ORDERS
-from tillbook.schemas import D_CITY, D_CUSTOMER, D_ITEM, F_CUSTOMER_RETENTION, F_SALES, MARTS
+from tillbook.schemas import ACTIVITY, D_CITY, D_CUSTOMER, D_ITEM, F_CUSTOMER_RETENTION, F_SALES, MARTS
 from tillbook.sources.database import Database
 from tillbook.streaming.carts import ABANDONED_CARTS
 from tillbook.streaming.ingest import FIRST_DELIVERIES
@@ -55,6 +56,21 @@ def test_loading_and_refreshing_as_separate_steps(files, warehouse):
     assert (warehouse.read(CURRENT_ORDERS).count(), warehouse.read(F_SALES).count()) == (3, 7)
 
 
+def test_load_options_and_erasure(warehouse, landing, tmp_path):
+    files = {"files": shop.deliver_all(landing).root, "warehouse": warehouse.root, "day": SUNDAY}
+    column = f"{ACTIVITY.name}.clicks=bigint"
+    deliver(landing, ACTIVITY, None, "date_time,customer_id,clicks", "2020-02-29T10:00:00,77,3")
+    with pytest.raises(BadFileError):
+        tillbook("load", **files, column=column, max_damaged_share=0)
+
+    tillbook("load", "--ordinary-csv", **files, column=column, max_damaged_share=0)
+    tillbook("erase", warehouse=warehouse.root, cutoff=SUNDAY)
+    statement = f"SELECT customer_id, clicks FROM {ACTIVITY.name}"
+    tillbook("sql", statement, warehouse=warehouse.root, column=column, output=tmp_path / "result")
+
+    assert bag(warehouse.spark.read.parquet(str(tmp_path / "result"))) == bag([(None, 3)])
+
+
 def test_streaming_jobs_follow_the_delivered_loads(built, warehouse, tmp_path):
     for day in DAYS:
         tillbook("deliver", warehouse=built.root, inbox=tmp_path / "inbox", day=day)

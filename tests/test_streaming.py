@@ -175,6 +175,7 @@ def test_a_small_batch_touches_only_its_own_keys(spark, warehouse, inbox):
 
     states = [stream.lastProgress.stateOperators[0] for stream in streams]
     assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(2, 501), (4, 1002), (4, 1002)]
+    assert all("rocksdbGetCount" in state.customMetrics for state in states)
     assert warehouse.read(ingest.FIRST_DELIVERIES).where("batch_id = 1").first().uniq_id == "r500"
 
 

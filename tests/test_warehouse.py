@@ -94,6 +94,24 @@ def test_only_the_given_partitions_are_replaced(spark, warehouse):
         warehouse.replace(DIARY, diary(spark))
 
 
+def test_a_rewrite_that_stops_in_the_middle_of_its_swap_can_be_finished(spark, warehouse, monkeypatch):
+    replace_partitions = Warehouse.replace_partitions
+
+    def drop_and_stop(self, table, rows, _values):
+        replace_partitions(self, table, rows.limit(0), [2])
+        raise ConnectionError("the job was killed")
+
+    warehouse.append(DIARY, diary(spark, (1, 10), (2, 20)))
+    raised = warehouse.read(DIARY).where("page = 2").selectExpr("page", "number + 1 AS number")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "replace_partitions", drop_and_stop)
+        warehouse.rewrite_partitions(DIARY, raised)
+
+    for _ in range(2):
+        warehouse.finish_rewrite(DIARY)
+        assert bag(warehouse.read(DIARY)) == bag([(1, 10), (2, 21)])
+
+
 def test_written_partitions_hide_adopted_history(spark):
     warehouse = Warehouse.in_scratch(spark, history={DIARY: diary(spark, (1, 10), (2, 20), (3, 30))})
     warehouse.replace_partitions(DIARY, diary(spark, (2, 21), (4, 40)), [2, 3])

@@ -138,7 +138,7 @@ def _publish(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Stage the increments of all feeds that have arrived since the last time."""
     warehouse, landing = _warehouse(args), _landing(args)
-    wait_for(*(ingest.stream_increments(warehouse, landing, feed, args.every) for feed in FEEDS))
+    wait_for(*(ingest.stream_increments(warehouse, landing, feed, args.every, _load_options(args)) for feed in FEEDS))
 
 
 def _deliver(args: Namespace) -> None:
@@ -215,7 +215,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], list[str]]] = {
     "erase": (_erase, ["--warehouse", "--cutoff"]),
     "verify": (_verify, ["--warehouse", "--first-day", "--last-day"]),
     "publish": (_publish, ["--warehouse", "--day", *_DATABASE, "--everything", "--staging", "--column"]),
-    "stream": (_stream, ["--files", "--warehouse", "--every"]),
+    "stream": (_stream, [*_LOADING, "--every"]),
     "deliver": (_deliver, ["--warehouse", "--inbox", "--day"]),
     "follow": (_follow, ["job", "--inbox", "--warehouse", "--every"]),
     "totals": (_totals, ["--warehouse"]),

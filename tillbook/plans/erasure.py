@@ -13,7 +13,7 @@ from tillbook.operators.orders import having
 from tillbook.schemas import ACTIVITY, D_CUSTOMER, F_SALES, ORDERS, Table
 from tillbook.session import run_together
 from tillbook.sources.scratch import materialize
-from tillbook.sources.warehouse import Warehouse, clustered, in_partitions
+from tillbook.sources.warehouse import Warehouse, in_partitions
 
 ERASED_TABLES = (ORDERS, ACTIVITY, D_CUSTOMER, F_SALES)
 _NAMES = ("first_name", "last_name")
@@ -24,10 +24,12 @@ def erase_inactive_customers(warehouse: Warehouse, cutoff: date) -> DataFrame:
 
     Their `d_customer` rows are deleted. In both logs and `f_sales`, their rows stay with a null id and null names.
     Only the partitions that hold such rows are rewritten, and those keep no earlier version. After a stop, run it
-    again. Delivered files, damaged lines and the tables of merges and streams are not covered.
+    again before any other job. Delivered files, damaged lines and the tables of merges and streams are not covered.
     """
     if adopted := [table.name for table in ERASED_TABLES if warehouse.adopts(table)]:
         raise ValueError(f"rows of {', '.join(adopted)} lie outside the warehouse, where they cannot be erased")
+    for part in (part for table in ERASED_TABLES for part in table.parts):
+        warehouse.finish_rewrite(part)
 
     def sightings(table: Table) -> DataFrame:
         is_recent = f"date_time >= TIMESTAMP_NTZ '{cutoff}'" if "date_time" in table.types else "false"
@@ -57,7 +59,7 @@ def _erase(warehouse: Warehouse, table: Table, inactive: DataFrame) -> int:
         stays = F.isnull("is_inactive")
         personal = {name: F.when(stays, F.col(name)) for name in ("customer_id", *_NAMES) if name in table.types}
         erased = marked.where(stays) if table == D_CUSTOMER else marked.withColumns(personal)
-        warehouse.replace_partitions(table, clustered(erased.drop("is_inactive"), table), counts)
+        warehouse.rewrite_partitions(table, erased.drop("is_inactive"), counts)
     return sum(counts.values())
 
 

@@ -99,57 +99,36 @@ def load_files(
     At the first file with more damage than the options allow, `BadFileError` is raised. The files before it are
     staged. Of that one only the damaged lines are kept, and its day stays open.
     """
-
-    def read(own: Sequence[Delivery]) -> DataFrame:
-        return join_quoted_lines(landing.read_lines(own, "\n")) if options.ordinary_csv else landing.read_lines(own)
-
-    def parse(delivery: Delivery) -> DataFrame:
-        return _parsed(read([delivery]), [delivery], options.ordinary_csv)
+    if len({(delivery.feed, delivery.load_date) for delivery in deliveries}) < len(deliveries):
+        raise DeliveryError("a feed takes one file per business date")
 
     def inspect(delivery: Delivery) -> BadFileError | None:
-        counts = parse(delivery).selectExpr("count(reason)", "count(*)").first()
+        counts = _parsed(landing, [delivery], options).selectExpr("count(reason)", "count(*)").first()
         damaged, lines = (count - delivery.parts for count in counts)
         is_bad = damaged > Fraction(str(options.max_damaged_share)) * lines
         return BadFileError(delivery, damaged, lines) if is_bad else None
 
+    def load(own: Sequence[Delivery]) -> list[LoadReport]:
+        return _load_feed(warehouse, own, _parsed(landing, own, options))
+
     inspected = deliveries if options.max_damaged_share is not None else []
     refusal = next(filter(None, run_together(warehouse.spark, [partial(inspect, each) for each in inspected])), None)
     sound = deliveries[: deliveries.index(refusal.delivery)] if refusal else deliveries
-    by_feed = {feed: [delivery for delivery in sound if delivery.feed == feed] for feed in FEEDS}
-    reports = load_lines(warehouse, sound, {feed: read(own) for feed, own in by_feed.items() if own}, options)
-    if not refusal:
-        return reports
-
-    bad = refusal.delivery
-    warehouse.journal.refuse_day(bad.load_date, bad.feed.name)
-    set_aside = parse(bad).where("reason IS NOT NULL AND NOT is_header").select(*DAMAGED_LINES[bad.feed].columns)
-    warehouse.replace_partitions(DAMAGED_LINES[bad.feed], set_aside, [bad.load_date])
-    raise refusal
-
-
-def load_lines(
-    warehouse: Warehouse,
-    deliveries: Sequence[Delivery],
-    lines: Mapping[Table, DataFrame],
-    options: LoadOptions = LoadOptions(),
-) -> list[LoadReport]:
-    """Stage whole files for a caller that already has each feed's lines, such as a stream."""
-    if len({(delivery.feed, delivery.load_date) for delivery in deliveries}) < len(deliveries):
-        raise DeliveryError("a feed takes one file per business date")
-    for day in sorted({delivery.load_date for delivery in deliveries}):
+    for day in sorted({delivery.load_date for delivery in sound}):
         warehouse.journal.open_day(day)
-
-    def load(feed: Table) -> list[LoadReport]:
-        own = [delivery for delivery in deliveries if delivery.feed == feed]
-        return _load_feed(warehouse, own, _parsed(lines[feed], own, options.ordinary_csv))
-
-    loaded = run_together(warehouse.spark, [partial(load, feed) for feed in lines])
+    by_feed = ([delivery for delivery in sound if delivery.feed == feed] for feed in FEEDS)
+    loaded = run_together(warehouse.spark, [partial(load, own) for own in by_feed if own])
+    if refusal:
+        _refuse(warehouse, refusal.delivery, _parsed(landing, [refusal.delivery], options))
+        raise refusal
     return [report for reports in loaded for report in reports]
 
 
-def _parsed(lines: DataFrame, deliveries: Sequence[Delivery], iso_times: bool) -> DataFrame:
-    """The lines with their fields. Headers have a `reason` like damaged lines, and only those keep their text."""
-    return parse_lines(_with_layouts(lines, deliveries), deliveries[0].feed, iso_times=iso_times).withColumns(
+def _parsed(landing: LandingFolder, deliveries: Sequence[Delivery], options: LoadOptions) -> DataFrame:
+    """One feed's lines with their fields. Headers get a `reason` like damaged lines, and only those keep their text."""
+    ordinary = options.ordinary_csv
+    lines = join_quoted_lines(landing.read_lines(deliveries, "\n")) if ordinary else landing.read_lines(deliveries)
+    return parse_lines(_with_layouts(lines, deliveries), deliveries[0].feed, iso_times=ordinary).withColumns(
         {
             "reason": F.expr("if(is_header, 'header', reason)"),
             "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
@@ -157,6 +136,13 @@ def _parsed(lines: DataFrame, deliveries: Sequence[Delivery], iso_times: bool) -
     )
 
 
+def _refuse(warehouse: Warehouse, delivery: Delivery, parsed: DataFrame) -> None:
+    damaged = DAMAGED_LINES[delivery.feed]
+    warehouse.journal.refuse_day(delivery.load_date, delivery.feed.name)
+    set_aside = parsed.where("reason IS NOT NULL AND NOT is_header").select(*damaged.columns)
+    warehouse.replace_partitions(damaged, set_aside, [delivery.load_date])
+
+
 def _load_feed(warehouse: Warehouse, deliveries: Sequence[Delivery], parsed: DataFrame) -> list[LoadReport]:
     """Parse each line once, and write the staged rows, the damaged lines and the counts from that one pass."""
     feed = deliveries[0].feed

@@ -26,6 +26,7 @@ INCREMENT = "increment"
 SOURCE_ID = "id"
 
 _INCREMENT_LINES = "value string, load_date date"
+_INCREMENT_FILES = "path string, modificationTime timestamp, length long, content binary, load_date date"
 
 
 class DeliveryError(ValueError):
@@ -100,26 +101,25 @@ class LandingFolder:
         Files are read in splits, and all increments share one scan. Without a `line_end`, any usual one ends a line.
         """
         scans = [
-            positioned(self.spark.read.text(delivery.path, lineSep=line_end), f"DATE '{delivery.load_date}'")
+            _positioned(self.spark.read.text(delivery.path, lineSep=line_end), f"DATE '{delivery.load_date}'")
             for delivery in deliveries
             if delivery.kind == SNAPSHOT
         ]
         increments = [delivery.path for delivery in deliveries if delivery.kind == INCREMENT]
         if increments:
             reader = self.spark.read.schema(_INCREMENT_LINES).option("basePath", f"{self.root}/increments")
-            scans.append(positioned(reader.text(increments, lineSep=line_end)))
+            scans.append(_positioned(reader.text(increments, lineSep=line_end)))
         return reduce(DataFrame.unionByName, scans)
 
-    def stream_lines(self, feed: Table) -> DataFrame:
-        """The lines of the feed's increments, present and future. Pass each micro-batch through `positioned`."""
-        reader = self.spark.readStream.schema(_INCREMENT_LINES).option("basePath", f"{self.root}/increments")
+    def stream_arrivals(self, feed: Table) -> DataFrame:
+        """The `load_date` of each file or part of the feed's increments, present and future. No content is read."""
+        reader = self.spark.readStream.format("binaryFile").schema(_INCREMENT_FILES)
         # By default Spark ignores files a week older than the newest, but a delayed delivery must still load.
-        lines = reader.option("maxFileAge", "36500d").text(self.path(feed.name, INCREMENT, "*"))
-        source = "struct(_metadata.file_name, _metadata.file_block_start) AS _metadata"
-        return lines.selectExpr("value", "load_date", source)
+        reader = reader.options(basePath=f"{self.root}/increments", maxFileAge="36500d")
+        return reader.load(self.path(feed.name, INCREMENT, "*")).select("load_date")
 
 
-def positioned(lines: DataFrame, load_date: str = "load_date") -> DataFrame:
+def _positioned(lines: DataFrame, load_date: str = "load_date") -> DataFrame:
     """Give each line a `position` that sorts in file order: by part, then by split, then by place in the split.
 
     It is taken at the scan, where a task that runs again sees the same lines in the same order. Shorter part names

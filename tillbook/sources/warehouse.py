@@ -16,6 +16,7 @@ from tillbook.sources.scratch import scratch_folder
 TABLE_COLUMN = "table"
 
 _VERSIONS = ("a", "b")
+_SWAPPING = "swapping"
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -143,6 +144,26 @@ class Warehouse:
         """Replace the partitions that the rows fall in. Those among `values` that get no row are emptied."""
         self.distribute([table], conform(rows, table).withColumn(TABLE_COLUMN, F.lit(table.name)), values)
 
+    def rewrite_partitions(self, table: Table, rows: DataFrame, values: Iterable = ()) -> None:
+        """`replace_partitions` for rows that come from the table itself, and so could not be worked out again.
+
+        A swap drops each folder before the new one is in place, so the rows are first saved beside the table. A job
+        that calls this must call `finish_rewrite` before it reads the table.
+        """
+        saved = self._rewrite_location(table)
+        clustered(conform(rows, table), table).write.parquet(saved, "overwrite")
+        self._files.write_line(f"{saved}/_state", _SWAPPING)
+        self.finish_rewrite(table, values)
+
+    def finish_rewrite(self, table: Table, values: Iterable = ()) -> None:
+        """Put the saved rows of a rewrite in place, if it has not got that far."""
+        saved = self._rewrite_location(table)
+        if self._files.exists(f"{saved}/_state") and self._files.first_line(f"{saved}/_state") == _SWAPPING:
+            rows = self.spark.read.parquet(saved)
+            self.replace_partitions(table.with_columns(dict(rows.dtypes)), rows, values)
+            self._files.write_line(f"{saved}/_state", "done")
+            self.spark.range(0).write.parquet(saved, "overwrite")
+
     def distribute(self, tables: Sequence[Table], rows: DataFrame, values: Iterable) -> None:
         """`replace_partitions` for several tables with the same partition column, in one pass over the rows.
 
@@ -166,6 +187,9 @@ class Warehouse:
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{TABLE_COLUMN}={table.name}"
 
+    def _rewrite_location(self, table: Table) -> str:
+        return f"{self.root}/rewriting/{table.name}"
+
     def _pointer(self, table: Table, version: str) -> str:
         return f"{self._folder(table)}/_serial_{version}"
 

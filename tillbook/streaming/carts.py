@@ -17,7 +17,7 @@ from tillbook.functions.dates import date_key, hour_start
 from tillbook.operators.joins import union_all
 from tillbook.schemas import Table
 from tillbook.sources.scratch import cached
-from tillbook.sources.warehouse import Warehouse, clustered, in_partitions, partitions_of
+from tillbook.sources.warehouse import Warehouse, in_partitions, partitions_of
 from tillbook.streaming.runner import start
 from tillbook.streaming.state import with_running_totals
 
@@ -53,6 +53,7 @@ def stream_abandoned_carts(
 
 def _apply(warehouse: Warehouse, updates: DataFrame, _batch_id: int) -> None:
     """Rewrite the dates that gain or lose a cart. Applying a micro-batch again changes nothing."""
+    warehouse.finish_rewrite(ABANDONED_CARTS)
     with cached(updates) as batch:
         hours = batch.where("is_total").select("customer_id", "cart_hour", "settled_until", "settled_from")
         carts = batch.where("cart_time IS NOT NULL").select("customer_id", "cart_time")
@@ -65,7 +66,7 @@ def _apply(warehouse: Warehouse, updates: DataFrame, _batch_id: int) -> None:
 
         kept = _meet(listed.where(in_partitions(ABANDONED_CARTS, dates)), hours, "left_anti")
         still_open = union_all([kept, arrived]).distinct()
-        warehouse.replace_partitions(ABANDONED_CARTS, clustered(still_open, ABANDONED_CARTS), dates)
+        warehouse.rewrite_partitions(ABANDONED_CARTS, still_open, dates)
 
 
 def _meet(carts: DataFrame, hours: DataFrame, how: str) -> DataFrame:

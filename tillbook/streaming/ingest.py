@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators.dimensions import Dimension, new_members_by_day
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.orders import having
-from tillbook.plans.load import load_lines
+from tillbook.plans.load import LoadOptions, load_files
 from tillbook.schemas import ORDERS, Table
-from tillbook.sources.landing import INCREMENT, LandingFolder, positioned
+from tillbook.sources.landing import INCREMENT, LandingFolder
 from tillbook.sources.scratch import cached
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, partitions_of
 from tillbook.streaming.runner import start
 from tillbook.streaming.state import with_running_totals
 
@@ -25,7 +25,11 @@ FIRST_DELIVERIES = Table("first_deliveries", {**ORDERS.types, "batch_id": "bigin
 
 
 def stream_increments(
-    warehouse: Warehouse, landing: LandingFolder, feed: Table, every: str | None = None
+    warehouse: Warehouse,
+    landing: LandingFolder,
+    feed: Table,
+    every: str | None = None,
+    options: LoadOptions = LoadOptions(),
 ) -> StreamingQuery:
     """Stage a feed's increment files as they arrive, in any order, exactly as the batch loader would.
 
@@ -33,17 +37,12 @@ def stream_increments(
     watermark and no memory of records: late rows and repeats across files belong in staging.
     """
 
-    def stage(batch: DataFrame, _batch_id: int) -> None:
-        lines = positioned(batch)
-        parts = dict(lines.groupBy("load_date").agg(F.count_distinct("position.part")).collect())
-        deliveries = [landing.find(feed, INCREMENT, day) for day in parts]
-        if any(parts[delivery.load_date] != delivery.parts for delivery in deliveries):
-            # A file is arriving part by part. Its first records can only be told from all the parts there are.
-            lines = landing.read_lines(deliveries)
-        if deliveries:
-            load_lines(warehouse, deliveries, {feed: lines})
-
-    return start(landing.stream_lines(feed).writeStream.foreachBatch(stage), warehouse, feed.name, every)
+    def stage(arrivals: DataFrame, _batch_id: int) -> None:
+        # If a file comes part by part, its first records can only be told from all the parts that there are.
+        deliveries = [landing.find(options.table(feed), INCREMENT, day) for day in partitions_of(arrivals, feed)]
+        load_files(warehouse, landing, deliveries, options)
+
+    return start(landing.stream_arrivals(feed).writeStream.foreachBatch(stage), warehouse, feed.name, every)
 
 
 def stream_dimension(

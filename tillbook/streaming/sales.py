@@ -15,7 +15,7 @@ from tillbook.operators.orders import IS_REFUNDED, IS_SHIPPED, shipped, shipped_
 from tillbook.operators.sales import all_sales, is_timely
 from tillbook.schemas import F_SALES, ORDERS, TOTAL, Table
 from tillbook.sources.scratch import cached
-from tillbook.sources.warehouse import Warehouse, clustered, conform, in_partitions, partitions_of
+from tillbook.sources.warehouse import Warehouse, conform, in_partitions, partitions_of
 from tillbook.streaming.runner import start
 
 SALES_LEFT_OUT = Table("sales_left_out", ORDERS.types)
@@ -73,12 +73,13 @@ def stream_hourly_city_sales(warehouse: Warehouse, orders: DataFrame, every: str
     """
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
+        warehouse.finish_rewrite(HOURLY_CITY_SALES)
         with cached(batch) as changed:
             months = partitions_of(changed, HOURLY_CITY_SALES)
             stored = warehouse.read(HOURLY_CITY_SALES).where(in_partitions(HOURLY_CITY_SALES, months))
             hour = ["hour_start", "city_id"]
             hours = union_all([lookup(stored, changed.select(*hour), hour, "left_anti"), changed])
-            warehouse.replace_partitions(HOURLY_CITY_SALES, clustered(hours, HOURLY_CITY_SALES))
+            warehouse.rewrite_partitions(HOURLY_CITY_SALES, hours)
 
     totals = hourly_city_sales(orders).withColumn("month_id", month_key("hour_start"))
     return start(totals.writeStream.outputMode("update").foreachBatch(upsert), warehouse, HOURLY_CITY_SALES.name, every)
