@@ -51,7 +51,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100)
 
     The payload is the `html` in UTF-8, empty if it is null. Of equal payloads of at least `min_revisit_bytes`, the one
     with the smallest `page_id` is a response, and the others are revisits that only refer to it. Repeats of that row
-    are responses too. A null id comes after all others, and a null `url` is written as `about:blank`.
+    are responses too. A null id comes after all others, and a null `url` is written as `about:blank`. Long pages are
+    written whole, other columns are ignored, and an empty table gives an archive without records.
     """
     captures = pages.selectExpr(
         "CAST(page_id AS long)", "CAST(url AS string)", "coalesce(CAST(html AS binary), X'') AS payload"
@@ -105,10 +106,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
-    """The pages in records from `write_archives`: `page_id`, `payload_bytes`, `payload_digest`, `record_type`,
-    `refers_to`, `url` and `payload`.
+    """The pages in records that `write_archives` wrote.
 
-    A response is measured as it was read. A revisit has no payload, and gives the size and digest that it declares.
+    Each has `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to`, `url` and `payload`. A response
+    is measured as it was read. A revisit has no payload, and gives the size and digest that it declares.
     """
     revisit = "fields['warc-type'] = 'revisit'"
     declared_digest = "substring_index(fields['warc-payload-digest'], ':', -1)"

@@ -91,7 +91,7 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
     for batch in batches:
         sizes = np.zeros(batch.num_rows, np.int64)
         for column in batch.columns:
-            if column.type in (pa.string(), pa.binary()):
+            if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for start, end in slice_bounds(sizes, max_bytes):
             yield batch[start:end]

@@ -58,13 +58,17 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     `item_id` that it matches. Words are runs of letters and digits, compared without case. An item that is shorter
     than a window must occur whole and unchanged, and one shorter than every mask is ignored as too likely by chance.
 
-    Null and empty texts match nothing. Ids may be null or repeated; repeated rows give their passages once.
+    Null and empty texts match nothing. Ids may be null or repeated; repeated rows give their passages once. Long texts
+    are searched whole, other columns are ignored, and if either table is empty there are no passages.
     """
     return _passages(documents, benchmark, seeds).select("key.doc_id", "start", "end", "item_id")
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """For every row: `doc_id`, `contaminated`, the words in its `find_overlaps` passages, and their smallest item."""
+    """For every row: `doc_id`, `contaminated`, the words in its `find_overlaps` passages, and their smallest item.
+
+    A row without passages, such as one with a null text, has 0 words and a null item. Repeated rows each get a row.
+    """
     overlaps = (
         _passages(documents, benchmark, seeds)
         .groupBy("key")

@@ -72,7 +72,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """Each row's `page_id`, `url` and `text`: the blocks that the tree keeps, in page order, joined by one space.
 
     A null or empty page, or one without an article, has an empty text. Every row is read on its own, and its id and
-    address pass through even if they are null or repeated.
+    address pass through even if they are null or repeated. Long pages and broken markup are read to the end, other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def main_text(page: str) -> str:

@@ -30,7 +30,8 @@ def group_near_duplicates(
     pairs; an exact search connects their documents instead.
 
     Null and empty texts have no shingles and stand alone. Rows with the same id are one document, which is linked
-    wherever any of its texts is. A row with a null id is linked to nothing, has a null component, and is kept.
+    wherever any of its texts is. A row with a null id is linked to nothing, has a null component, and is kept. Long
+    texts are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     signed, components = _sign_and_group(documents, similarity, miss_chance, max_bucket)
     return (

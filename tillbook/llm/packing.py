@@ -38,7 +38,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, windo
     Each partition is packed on its own, with no shuffle and only the level array for memory. Its documents arrive in
     a fixed order, longest first, so a task that runs again gives the same rows.
 
-    A null or empty text is the end id alone. Every row is packed, even if its id is null or repeated.
+    A null or empty text is the end id alone. Every row is packed, even if its id is null or repeated. Equally long
+    texts arrive by id, and of equally good levels the fullest wins. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")

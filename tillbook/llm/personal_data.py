@@ -36,6 +36,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     in that order at equal starts. The tagger adds each span of its own kinds that none of those covers.
 
     Null and empty texts have no spans. Every row is searched on its own, even if its id is null or repeated.
+    Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     return map_slices(document_texts(documents), lambda batch: [batch["doc_id"], _spans(tagger, batch["text"])], _SPANS)
 

@@ -44,6 +44,7 @@ def judge_repetition(documents: DataFrame, rules: RepetitionRules = RepetitionRu
       covered characters and on the longest repeat. A document that is exactly at a limit passes.
 
     Null and empty texts measure 0 and fail. Every row is judged on its own, even if its id is null or repeated.
+    Long texts are measured whole, other columns are ignored, and an empty table gives no rows.
     """
     measures = map_slices(document_texts(documents), partial(_measure, rules.shortest_repeat), _MEASURES)
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_percent_of_words} * n_words"

@@ -43,7 +43,8 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 400, max_anch
     `max_anchor_segments` bounds what one anchor adds to a shard, and does not change the result.
 
     Null and empty texts have no bytes. Every row is a document, so repeated rows are copies of each other; a null or
-    repeated id changes nothing.
+    repeated id changes nothing. Long texts are searched whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     if window < 2 or max_anchor_segments < 1:
         raise ValueError("a window needs at least two bytes, and an anchor at least one segment")

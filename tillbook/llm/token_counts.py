@@ -28,6 +28,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, max_broadcast: int =
     are joined where the documents lie, and all others by a shuffle. The result does not depend on the split.
 
     Null and empty texts have no tokens. Every row is counted on its own, even if its id is null or repeated.
+    Long texts are never truncated, other columns are ignored, and an empty table gives no rows.
     """
     texts = document_texts(documents)
     pieces = checkpoint(pieces_per_pre_token(texts, tokenizer_path))

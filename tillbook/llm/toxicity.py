@@ -166,7 +166,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's `doc_id`, its `score` from 0 to 1, and all its significant `passages`, in code points.
 
     Only the text counts. Null and empty texts get the score of a text with no evidence, and no passages. Every row is
-    scored on its own, even if its id is null or repeated.
+    scored on its own, even if its id is null or repeated. Of nested segments with equal scores the shorter counts. Long
+    texts are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     return map_slices(document_texts(documents), lambda batch: [batch["doc_id"], *model.judge(batch["text"])], _SCORES)
 
