@@ -106,14 +106,14 @@ def modularity_communities(memberships: DataFrame, resolution: float) -> DataFra
     )
     total, mean = nodes.selectExpr("coalesce(sum(strength), 1)", "coalesce(avg(strength), 0)").first()
     # The weight that chance would put between two sets of nodes is this times the product of their strengths.
-    survey = partial(_survey, members, resolution / total)
+    assess = partial(_assess, members, resolution / total)
 
     is_leader = f"strength > {2 * mean}D OR pmod(xxhash64(node), 20) = 0"
-    gathered = survey(nodes, is_leader).withColumn("community", F.expr(f"if({is_leader}, community, after_move)"))
-    current = _Partition.of(survey(gathered))
+    gathered = assess(nodes, is_leader).withColumn("community", F.expr(f"if({is_leader}, community, after_move)"))
+    current = _Partition.of(assess(gathered))
     while True:
         for step in current.open_steps:
-            trial = _Partition.of(survey(current.nodes.withColumn("community", F.col(step))))
+            trial = _Partition.of(assess(current.nodes.withColumn("community", F.col(step))))
             if trial.quality > current.quality + total * _ROUNDING_ERROR:
                 current = trial
                 break
@@ -122,7 +122,7 @@ def modularity_communities(memberships: DataFrame, resolution: float) -> DataFra
 
 
 class _Partition(NamedTuple):
-    """Surveyed nodes, their modularity times the total weight, and the steps that would change something."""
+    """Assessed nodes, their modularity times the total weight, and the steps that would change something."""
 
     nodes: DataFrame
     quality: float
@@ -135,7 +135,7 @@ class _Partition(NamedTuple):
         return cls(nodes, quality, list(compress(steps, changes)))
 
 
-def _survey(members: DataFrame, chance: float, nodes: DataFrame, attracts: str = "true") -> DataFrame:
+def _assess(members: DataFrame, chance: float, nodes: DataFrame, attracts: str = "true") -> DataFrame:
     """Add each node's `fit` in its community, and its community `after_merge` and `after_move`.
 
     Only links to the nodes that meet `attracts` count. Merges go towards the heavier side, so that two communities
