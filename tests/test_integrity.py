@@ -58,7 +58,7 @@ def test_doubled_halved_and_absent_loads_are_unusual(spark):
     sizes = {1: 90, 2: 10, 3: 10, 4: 20, 5: 11, 6: 5, 8: 9}
     log = orders(spark, *({"load_date": date(2025, 1, day)} for day, size in sizes.items() for _ in range(size)))
 
-    found = load_volumes({ORDERS: log}).collect()
+    found = load_volumes({ORDERS: log}, date(2025, 1, 9)).collect()
 
-    assert sorted(row.load_date.day for row in found) == [2, 3, 4, 5, 6, 7, 8]
-    assert {row.load_date.day: row.row_count for row in found if row.is_unusual} == {4: 20, 6: 5, 7: 0}
+    assert sorted(row.load_date.day for row in found) == [2, 3, 4, 5, 6, 7, 8, 9]
+    assert {row.load_date.day: row.row_count for row in found if row.is_unusual} == {4: 20, 6: 5, 7: 0, 9: 0}

@@ -38,9 +38,11 @@ def staging_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.order_checks(Dataset(spark, data_dir).orders)
 
 
-def unusual_loads(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
+def unusual_loads(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_STAGED_DAY, factor: float = 1.5
+) -> DataFrame:
     """Each day's staged rows beside those of the week before, to spot loads that are absent, cut off or doubled."""
-    return staging.load_volumes(Dataset(spark, data_dir).staging, factor=factor)
+    return staging.load_volumes(Dataset(spark, data_dir).staging, last_day, factor=factor)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

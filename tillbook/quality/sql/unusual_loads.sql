@@ -1,5 +1,6 @@
 WITH counts AS (SELECT feed, load_date, count(*) AS row_count FROM ${staged_dates} GROUP BY ALL),
-days AS (SELECT min(load_date) + unnest(range(1, max(load_date) - min(load_date) + 1))::INT AS load_date FROM counts),
+span AS (SELECT min(load_date) AS first_day, greatest(max(load_date), DATE '2025-01-05') AS last_day FROM counts),
+days AS (SELECT first_day + unnest(generate_series(1, last_day - first_day))::INT AS load_date FROM span),
 slots AS (SELECT unnest(['user_order_log', 'user_activity_log', 'customer_research']) AS feed, load_date FROM days),
 loads AS (
     SELECT feed, load_date, coalesce(row_count, 0) AS row_count FROM slots LEFT JOIN counts USING (feed, load_date)

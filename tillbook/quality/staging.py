@@ -35,19 +35,25 @@ def order_checks(orders: DataFrame) -> DataFrame:
     )
 
 
-def load_volumes(staging: Mapping[Table, DataFrame], days: int = 7, factor: float = 1.5) -> DataFrame:
+def load_volumes(staging: Mapping[Table, DataFrame], last_day: date, days: int = 7, factor: float = 1.5) -> DataFrame:
     """Each feed's staged rows on every day after the snapshot, beside its `usual_rows`: the median of the loads before.
 
-    A day `is_unusual` if it staged nothing, or is off by the factor or more. Lines that repeat a record of their own
-    file are never staged, so they show in the journal's `duplicate_lines` and not here.
+    Loads are expected up to `last_day` at least. A day `is_unusual` if it staged nothing, or is off by the factor or
+    more. Lines that repeat a record of their own file are never staged; the journal's `duplicate_lines` shows those.
     """
     names = [feed.name for feed in staging]
     rows = union_all(rows.selectExpr(f"'{feed.name}' AS feed", "load_date") for feed, rows in staging.items())
-    counts = rows.groupBy("load_date").agg(*(F.expr(f"count_if(feed = '{name}') AS {name}") for name in names))
+    counts = (
+        union_all([rows, rows.sparkSession.sql(f"SELECT DATE '{last_day}' AS load_date")])
+        .groupBy("load_date")
+        .agg(F.expr("count(feed) AS all_rows"), *(F.expr(f"count_if(feed = '{name}') AS {name}") for name in names))
+    )
     by_day = Window.partitionBy("feed").orderBy(F.unix_date("load_date"))
     is_off = f"row_count >= usual_rows * {factor} OR row_count * {factor} <= usual_rows"
     return (
-        counts.unpivot("load_date", names, "feed", "row_count")
+        counts.unpivot(["load_date", "all_rows"], names, "feed", "row_count")
+        .withColumn("has_begun", F.sum("all_rows").over(by_day) > 0)
+        .where("has_begun")
         .withColumn("previous", F.lag("load_date").over(by_day))
         .selectExpr("*", "explode(sequence(unix_date(previous) + 1, unix_date(load_date))) AS day")
         .selectExpr(
