@@ -93,8 +93,8 @@ def modularity_communities(memberships: DataFrame, resolution: float) -> DataFra
     1 / (n - 1), so large groups say little. Those links are never listed: a group's nodes are counted per community,
     and the counts are joined back. A higher `resolution` gives smaller communities.
 
-    This is a parallel relative of the Louvain method. Nodes first gather around a few leaders. Then whole communities
-    merge, or else single nodes move, pass after pass until neither raises modularity.
+    This is a parallel relative of the Louvain method. Nodes first gather around a few leaders. Then passes in which
+    single nodes move take turns with passes in which whole communities merge, until neither raises modularity.
     """
     sizes = memberships.groupBy("group").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
     # Whole weights add up the same in any order.
@@ -110,12 +110,12 @@ def modularity_communities(memberships: DataFrame, resolution: float) -> DataFra
 
     is_leader = f"strength > {2 * mean}D OR pmod(xxhash64(node), 20) = 0"
     gathered = assess(nodes, is_leader).withColumn("community", F.expr(f"if({is_leader}, community, after_move)"))
-    current = _Partition.of(assess(gathered))
+    current, last_step = _Partition.of(assess(gathered)), "after_merge"
     while True:
-        for step in current.open_steps:
+        for step in sorted(current.open_steps, key=lambda step: step == last_step):
             trial = _Partition.of(assess(current.nodes.withColumn("community", F.col(step))))
             if trial.quality > current.quality + total * _ROUNDING_ERROR:
-                current = trial
+                current, last_step = trial, step
                 break
         else:
             return current.nodes.select("node", "community")
