@@ -45,7 +45,7 @@ def test_loading_and_refreshing_as_separate_steps(files, warehouse):
     tillbook("load", files=files, warehouse=warehouse.root, day=SUNDAY)
     tillbook("stream", files=files, warehouse=warehouse.root)
     tillbook("refresh", warehouse=warehouse.root, day=SUNDAY)
-    with pytest.raises(SystemExit, match="d_calendar, f_sales, f_customer_retention"):
+    with pytest.raises(SystemExit, match="d_calendar, d_item, d_customer, d_city, f_sales, f_customer_retention"):
         tillbook("verify", warehouse=warehouse.root, first_day=SUNDAY, last_day=TUESDAY)
 
     tillbook("backfill", warehouse=warehouse.root, first_day=MONDAY, last_day=TUESDAY)
