@@ -15,7 +15,7 @@ from tillbook.operators.joins import union_all
 from tillbook.operators.orders import shipped
 from tillbook.operators.retention import CELL, cells_before_and_after, customer_counts_by_type
 from tillbook.operators.sales import is_timely
-from tillbook.operators.versions import latest_orders
+from tillbook.operators.versions import latest_orders, order_versions
 
 
 def key_audit(orders: DataFrame, stored: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -82,7 +82,7 @@ def resent_revenue(orders: DataFrame) -> DataFrame:
     Loading drops repeats only within a file. The surplus is every copy or earlier version of a record beyond its
     latest one, such as a shipment that was later cancelled. Rows without a `uniq_id` are never surplus.
     """
-    current = union_all([latest_orders(orders), orders.where("uniq_id IS NULL")])
+    current = union_all([latest_orders(order_versions(orders)), orders.where("uniq_id IS NULL")])
     signed = union_all([orders.withColumn("sign", F.lit(1)), current.withColumn("sign", F.lit(-1))])
     return (
         shipped(signed)
