@@ -19,6 +19,7 @@ from tillbook.sources.scratch import materialize
 # Array code needs tens of bytes of working memory for each byte of text.
 SLICE_BYTES = 1 << 20
 _BYTES_PER_ROW = 64
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -75,7 +76,9 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=layout)
+        _release_memory()
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, fields)
 
 
@@ -102,6 +105,21 @@ def text_function(work: Callable[[pa.Array], pa.Array], result_type: str) -> Cal
 
     def run(texts: pa.Array) -> pa.Array:
         bounds = slice_bounds(pc.binary_length(texts).to_numpy())
-        return pa.concat_arrays([work(texts[start:end]) for start, end in bounds])
+        results = pa.concat_arrays([work(texts[start:end]) for start, end in bounds])
+        _release_memory()
+        return results
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(run, result_type)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """A batch on its way to Python exists several times over, outside the heap. A session's own limit is kept."""
+    if not spark.conf.get(_BATCH_LIMIT, None):
+        spark.conf.set(_BATCH_LIMIT, str(8 * SLICE_BYTES))
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep their largest footprint while the JVM needs the room."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -97,8 +97,11 @@ def hamming_join(signatures: DataFrame, plan: SignaturePlan, max_bucket: int) ->
     (`source` < `target`) leaves out only the pairs of two crowded rows, whose number can be quadratic.
     """
     blanks = ", ".join(f"{sum(masks)}L" for masks in combinations(plan.symbol_masks, plan.errors))
+    # Each signature becomes about a hundred entries, so a partition of them would be too much for one task.
+    tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = (
-        signatures.selectExpr("doc_id", "posexplode(signature) AS (place, chunk)")
+        signatures.repartition(tasks, "signature")
+        .selectExpr("doc_id", "posexplode(signature) AS (place, chunk)")
         .selectExpr("*", f"explode(array({blanks})) AS blank")
         .selectExpr("doc_id", "xxhash64(place, blank, chunk | blank) AS bucket")
     )
