@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 
 from tests.comparing import bag
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
-from tillbook.llm.toxicity import ExtremeValues, drop_toxic, fit_toxicity, maximal_segments, score_toxicity
+from tillbook.llm.segments import maximal_segments
+from tillbook.llm.toxicity import ExtremeValues, drop_toxic, fit_toxicity, score_toxicity
 
 # Invented words that stand for insults.
 INSULTS = "Grubnik, you zorf blarg"

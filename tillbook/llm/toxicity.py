@@ -11,82 +11,21 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, repeat
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import bounded_sample, checkpoint, document_texts, map_slices, text_function, whole_text
-from tillbook.llm.text import as_list, plain_words, window_hashes
-
-_FOLDS = 4
-_STEM_LETTERS = 4
-_STEM_MARK = "-"
-# Scores are whole thousandths, so that their sums are exact.
-_POINTS = 1000
-_MIN_LOG_ODDS = 2.5
-_MIN_DECLINE = 0.005
-# The Dirichlet prior gives each word a flat count and a share of its count in both classes together.
-_FLAT_PRIOR, _PRIOR_SHARE = 0.5, 0.01
+from tillbook.llm.lexicon import FOLDS, MIN_LOG_ODDS, Lexicon, fit_lexicons
+from tillbook.llm.text import plain_words, window_hashes
+
 _SCORES = """doc_id long, score double,
     passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"""
 
 
-class Segment(NamedTuple):
-    start: int
-    end: int
-    score: float
-
-
-def maximal_segments(scores: np.ndarray) -> list[Segment]:
-    """All segments that score more than any part of them and lie in no longer such segment, in linear time."""
-    totals = np.cumsum(scores)
-    rises = np.flatnonzero(scores > 0)
-    # Each candidate has the running totals before and after it, and the nearest earlier candidate that starts lower.
-    starts, ends, lows, highs, lower = stack = [], [], [], [], []
-    for place, high, score in zip(rises.tolist(), totals[rises].tolist(), scores[rises].tolist()):
-        start, low, earlier = place, high - score, len(starts) - 1
-        while earlier >= 0 and not (lows[earlier] < low and highs[earlier] >= high):
-            absorbed, earlier = earlier, lower[earlier]
-            if lows[absorbed] < low:
-                start, low = starts[absorbed], lows[absorbed]
-                for column in stack:
-                    del column[absorbed:]
-        for column, value in zip(stack, (start, place + 1, low, high, earlier)):
-            column.append(value)
-    return [Segment(start, end, high - low) for start, end, low, high in zip(starts, ends, lows, highs)]
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """Points for the words that mark toxic text, for stems that stand in for rarer words, and for everything else."""
-
-    points: dict[str, int]
-    other_points: int
-
-    def scan(self, texts: pa.Array) -> list[tuple[int, list[Segment]]]:
-        """Each text's number of words, and its maximal segments in code points with their log-odds."""
-        words, offsets = plain_words(texts)
-        strings, choices = words.distinct()
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(strings, 0, _STEM_LETTERS), _STEM_MARK, "")
-        stem_points = map(self.points.get, as_list(stems), repeat(self.other_points))
-        points = np.fromiter(map(self.points.get, as_list(strings), stem_points), np.int64, len(strings))[choices]
-
-        def locate(first: int, segment: Segment) -> Segment:
-            start, last = first + segment.start, first + segment.end - 1
-            end = int(offsets[last]) + len(words.strings[last].as_py())
-            return Segment(int(offsets[start]), end, segment.score / _POINTS)
-
-        return [
-            (end - first, [locate(first, segment) for segment in maximal_segments(points[first:end])])
-            for first, end in pairwise(words.bounds.tolist())
-        ]
-
-
 @dataclass(frozen=True)
 class ExtremeValues:
     """A clean text of n words is expected to have `rate` * n * exp(-`decay` * s) segments that score s or more."""
@@ -98,8 +37,8 @@ class ExtremeValues:
     @classmethod
     def fit(cls, n_words: int, scores: list[float]) -> ExtremeValues:
         """From the segments of clean texts. True log-odds would decay by 1, which counts as five observations."""
-        decay = (len(scores) + 5) / (sum(score - _MIN_LOG_ODDS for score in scores) + 5)
-        return cls((len(scores) + 1) / (n_words + 1) * math.exp(decay * _MIN_LOG_ODDS), decay)
+        decay = (len(scores) + 5) / (sum(score - MIN_LOG_ODDS for score in scores) + 5)
+        return cls((len(scores) + 1) / (n_words + 1) * math.exp(decay * MIN_LOG_ODDS), decay)
 
     def surprise(self, n_words: int, score: float) -> float:
         """Minus the logarithm of the chance that the best segment of a clean text scores as much."""
@@ -150,9 +89,9 @@ def fit_toxicity(
         .withColumn("family", text_function(_lowest_phrase_hash, "long")("text"))
         .groupBy("family", "toxic")
         .agg(F.expr("min(text) AS text"))
-        .selectExpr("text", "toxic", f"int(pmod(family, {_FOLDS})) AS fold")
+        .selectExpr("text", "toxic", f"int(pmod(family, {FOLDS})) AS fold")
     )
-    *without_fold, lexicon = _fit_lexicons(examples, max_lexicon)
+    *without_fold, lexicon = fit_lexicons(examples, max_lexicon)
 
     scan = partial(_scan_out_of_fold, without_fold)
     scanned = sorted(map_slices(examples, scan, "toxic boolean, n_words long, scores array<double>").collect())
@@ -186,69 +125,6 @@ def _lowest_phrase_hash(texts: pa.Array) -> pa.Array:
     return pa.array(lowest)
 
 
-def _count_words(batch: pa.RecordBatch) -> list:
-    """For each word, how many clean and how many toxic texts of each fold have it."""
-    words, _ = plain_words(batch["text"])
-    strings, choices = words.distinct()
-    pairs = np.sort(choices.astype(np.int64) * batch.num_rows + words.rows)
-    choices, rows = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], batch.num_rows)
-    cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy(zero_copy_only=False)
-    counts = np.bincount(cells[rows] * len(strings) + choices, minlength=2 * _FOLDS * len(strings))
-    return [strings, *counts.reshape(2 * _FOLDS, len(strings))]
-
-
-def _fit_lexicons(examples: DataFrame, max_lexicon: int) -> list[Lexicon]:
-    """A lexicon from all examples but those of each fold in turn, and lastly one from all of them."""
-    cells = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("clean", "toxic")]
-    by_fold = checkpoint(
-        map_slices(examples, _count_words, ", ".join(["word string", *(f"{cell} long" for cell in cells)]))
-        .groupBy("word")
-        .agg(*(F.sum(cell).alias(cell) for cell in cells))
-    )
-
-    def without(left_out: int, label: str) -> str:
-        return " + ".join(f"{label}_{fold}" for fold in range(_FOLDS) if fold != left_out)
-
-    # Adding 1 keeps the logarithms finite when a class has no words.
-    models = range(_FOLDS + 1)
-    sizes = [f"array({', '.join(f'1 + nvl(sum({without(m, c)}), 0)' for c in ('toxic', 'clean'))})" for m in models]
-    totals = by_fold.selectExpr(*sizes).first()
-    views = ", ".join(
-        f"struct({model} AS model, {without(model, 'toxic')} AS toxic, {without(model, 'clean')} AS clean,"
-        f" {all_toxic}D AS all_toxic, {all_clean}D AS all_clean)"
-        for model, (all_toxic, all_clean) in enumerate(totals)
-    )
-
-    # With this likelihood ratio to beat, about one word of the whole vocabulary passes by chance.
-    bar = math.log(by_fold.count() + 1)
-    prior = f"{_FLAT_PRIOR}D + {_PRIOR_SHARE}D * (toxic + clean)"
-    log_odds = f"ln((toxic + {prior}) / all_toxic) - ln((clean + {prior}) / all_clean)"
-    pooled = "((toxic + clean) / (all_toxic + all_clean))"
-    ratio = " + ".join(f"if({c} > 0, {c} * ln({c} / all_{c} / {pooled}), 0)" for c in ("toxic", "clean"))
-    marks_toxic = f"{log_odds} >= {_MIN_LOG_ODDS}D AND {ratio} >= {bar}D"
-    stem = f"concat(left(word, {_STEM_LETTERS}), '{_STEM_MARK}')"
-    entries = (
-        by_fold.selectExpr("word", f"inline(array({views}))")
-        .groupBy("model", "all_toxic", "all_clean", F.expr(f"if({marks_toxic}, word, {stem}) AS unit"))
-        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean"))
-        .where(marks_toxic)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("model").orderBy(F.expr(ratio).desc(), "unit")))
-        .where(F.col("rank") <= max_lexicon)
-        .selectExpr("model", "unit", f"{log_odds} AS log_odds", "toxic", "clean")
-        .collect()
-    )
-
-    def lexicon(model: int) -> Lexicon:
-        own = [entry for entry in entries if entry.model == model]
-        all_toxic, all_clean = totals[model]
-        other_toxic = 1 - sum(entry.toxic for entry in own) / all_toxic
-        other_clean = 1 - sum(entry.clean for entry in own) / all_clean
-        other = min(math.log(other_toxic / other_clean), -_MIN_DECLINE)
-        return Lexicon({entry.unit: round(_POINTS * entry.log_odds) for entry in own}, round(_POINTS * other))
-
-    return [lexicon(model) for model in models]
-
-
 def _scan_out_of_fold(lexicons: list[Lexicon], batch: pa.RecordBatch) -> list:
     labels, lengths, scores = [], [], []
     for fold, lexicon in enumerate(lexicons):
