@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import compress, count
 from typing import NamedTuple
@@ -48,11 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         if edges.isEmpty():
-            break
+            return follow_moves(moves)
 
-    # Chain the moves from the last and smallest. A node without a later move was already a whole component.
-    components = moves.pop()
-    for move in reversed(moves):
+
+def follow_moves(moves: Sequence[DataFrame]) -> DataFrame:
+    """The `component` in which each `node` of the first move ends up, when each move takes on those of the one before.
+
+    Moves are chained from the last and smallest. A node without a later move was already a whole component.
+    """
+    *earlier, components = moves
+    for move in reversed(earlier):
         components = move.join(components.toDF("component", "later"), "component", "left").selectExpr(
             "node", "coalesce(later, component) AS component"
         )
