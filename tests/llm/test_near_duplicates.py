@@ -106,11 +106,16 @@ def test_signature_distances_follow_the_similarity():
     assert distances.var() == pytest.approx(0.15 * 0.85 * plan.symbols, rel=0.15)
 
 
-@pytest.mark.parametrize("max_links_in_one_task", [0, 1000])
-def test_components_are_the_same_in_one_task_and_by_joins(spark, max_links_in_one_task):
+@pytest.mark.parametrize("links_per_block", [5, 1000])
+def test_components_do_not_depend_on_the_blocks(spark, links_per_block):
     chance = random.Random(3)
-    links = [tuple(chance.sample(range(-20, 20), 2)) for _ in range(22)]
+    links = [
+        *(tuple(chance.sample(range(-20, 20), 2)) for _ in range(22)),
+        *((n, n + 1) for n in range(100, 160)),
+        *((2**63 - 1, n) for n in [*range(200, 260), 200]),
+    ]
+    ignored = [(300, 300), (None, 301), (200, None)]
 
-    found = smallest_reachable(table(spark, links, source=pa.int64(), target=pa.int64()), max_links_in_one_task)
+    found = smallest_reachable(table(spark, links + ignored, source=pa.int64(), target=pa.int64()), links_per_block)
 
-    assert dict(found.collect()) == components(links)
+    assert bag(found) == bag(list(components(links).items()))

@@ -1,8 +1,15 @@
-"""Groups of linked documents."""
+"""Groups of linked documents, by contracting the graph block by block.
+
+Each task merges what a bounded block of its links connects into one root. A document that lay in several blocks then
+links their roots, and those links are the next, smaller graph. Roots are drawn at random and a document's links are
+brought together, so even one long chain takes logarithmically many passes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,32 +17,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import checkpoint, map_batches
-from tillbook.operators.graph import connected_components
+from tillbook.operators.graph import both_ways, follow_moves
 from tillbook.operators.joins import lookup
 
 
-def smallest_reachable(links: DataFrame, max_links_in_one_task: int = 250_000) -> DataFrame:
+def smallest_reachable(links: DataFrame, links_per_block: int = 250_000) -> DataFrame:
     """Each `doc_id` that has a link (`source`, `target`), with the smallest id it can reach as `component_id`.
 
-    The links are counted first. A few megabytes of them are not worth several passes over the cluster; any more are
-    contracted by joins. The result is the same.
+    `links_per_block` bounds a task's memory and does not change the result. The first pass contracts the links where
+    they lie, so a document with a third of all links is left with one per block before any link is shuffled. Loops and
+    links with a null end are ignored, and repeated links count once.
     """
-    links = links.select("source", "target").where("source != target")
-    if links.count() <= max_links_in_one_task:
-        return checkpoint(map_batches(links.coalesce(1), _hook_and_jump, "doc_id long, component_id long"))
-    members = checkpoint(connected_components(links))
+    links, moves = links.select("source", "target").where("source != target"), []
+    for seed in count():
+        drawn = links.select("source", "target", *(F.xxhash64(F.lit(seed), end) for end in ("source", "target")))
+        contract = partial(_contract_blocks, links_per_block)
+        roots = checkpoint(map_batches(drawn, contract, "node long, root long, is_source boolean"))
+        # Moving to the root of the block that has a node's own links lets both directions of a link become one again.
+        chosen = F.expr("coalesce(min(root) FILTER (WHERE is_source), min(root)) AS component")
+        moves.append(checkpoint(roots.groupBy("node").agg(chosen)))
+        links = checkpoint(
+            roots.join(moves[-1], "node")
+            .where("root != component")
+            .selectExpr("least(root, component) AS source", "greatest(root, component) AS target")
+            .distinct()
+        )
+        if links.isEmpty():
+            break
+        links = both_ways(links).hint("rebalance", "source").sortWithinPartitions("source", "target")
+
+    members = checkpoint(follow_moves(moves))
     smallest = members.groupBy("component").agg(F.expr("min(node) AS component_id"))
     return checkpoint(lookup(members, smallest, ["component"]).selectExpr("node AS doc_id", "component_id"))
 
 
-def _hook_and_jump(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _contract_blocks(links_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The batches have the two ends of each link, and then the lot that each end has drawn."""
+    held = np.zeros((0, 4), np.int64)
+    for batch in batches:
+        held = np.concatenate([held, np.column_stack(batch.columns)])
+        while len(held) >= links_per_block:
+            block, held = np.split(held, [links_per_block])
+            yield _contract(*np.hsplit(block, 2))
+    if len(held):
+        yield _contract(*np.hsplit(held, 2))
+
+
+def _contract(ends: np.ndarray, lots: np.ndarray) -> list:
+    """Each node of a block, the node with the lowest lot that it reaches there, and whether a link starts at it."""
+    ids, firsts, links = np.unique(ends, return_index=True, return_inverse=True)
+    by_lot = np.argsort(lots.ravel()[firsts], kind="stable")
+    ids, links = ids[by_lot], np.argsort(by_lot)[links]
+    return [ids, ids[_lowest_reachable(links, len(ids))], np.bincount(links[:, 0], minlength=len(ids)) > 0]
+
+
+def _lowest_reachable(links: np.ndarray, n_nodes: int) -> np.ndarray:
     """Hook the larger root of every link to the smaller and flatten the trees, until no link has two roots."""
-    ends = np.concatenate([np.zeros((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
-    ids, links = np.unique(ends, return_inverse=True)
-    parents = np.arange(len(ids))
+    parents = np.arange(n_nodes)
     while len(links := links[links[:, 0] != links[:, 1]]):
         np.minimum.at(parents, links.max(axis=1), links.min(axis=1))
         while not np.array_equal(grandparents := parents[parents], parents):
             parents = grandparents
         links = parents[links]
-    yield [ids, ids[parents]]
+    return parents
