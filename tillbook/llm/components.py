@@ -7,9 +7,9 @@ brought together, so even one long chain takes logarithmically many passes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,33 +24,48 @@ from tillbook.operators.joins import lookup
 def smallest_reachable(links: DataFrame, links_per_block: int = 250_000) -> DataFrame:
     """Each `doc_id` that has a link (`source`, `target`), with the smallest id it can reach as `component_id`.
 
-    `links_per_block` bounds a task's memory and does not change the result. The first pass contracts the links where
-    they lie, so a document with a third of all links is left with one per block before any link is shuffled. Loops and
-    links with a null end are ignored, and repeated links count once.
+    The graph is contracted until its links, which are counted before every pass, fit in one block of a few megabytes.
+    `links_per_block` does not change the result. The first pass takes the links where they lie, so a document with a
+    third of them is left with one per block before any is shuffled. Loops and links with a null end are ignored, and
+    repeated links count once.
     """
     links, moves = links.select("source", "target").where("source != target"), []
-    for seed in count():
-        drawn = links.select("source", "target", *(F.xxhash64(F.lit(seed), end) for end in ("source", "target")))
-        contract = partial(_contract_blocks, links_per_block)
-        roots = checkpoint(map_batches(drawn, contract, "node long, root long, is_source boolean"))
-        # Moving to the root of the block that has a node's own links lets both directions of a link become one again.
-        chosen = F.expr("coalesce(min(root) FILTER (WHERE is_source), min(root)) AS component")
-        moves.append(checkpoint(roots.groupBy("node").agg(chosen)))
-        links = checkpoint(
-            roots.join(moves[-1], "node")
-            .where("root != component")
-            .selectExpr("least(root, component) AS source", "greatest(root, component) AS target")
-            .distinct()
-        )
-        if links.isEmpty():
-            break
-        links = both_ways(links).hint("rebalance", "source").sortWithinPartitions("source", "target")
-
-    members = checkpoint(follow_moves(moves))
+    while (blocks := math.ceil(links.count() / links_per_block)) > 1:
+        if moves:
+            gathered = both_ways(links).hint("rebalance", "source").coalesce(2 * blocks)
+            links = gathered.sortWithinPartitions("source", "target")
+        move, links = _contract_once(links, links_per_block, seed=len(moves))
+        moves.append(move)
+
+    last = _roots(links.coalesce(1), links_per_block, lot=F.col).selectExpr("node", "root AS component")
+    if not moves:
+        return last.toDF("doc_id", "component_id")
+    members = checkpoint(follow_moves([*moves, last]))
     smallest = members.groupBy("component").agg(F.expr("min(node) AS component_id"))
     return checkpoint(lookup(members, smallest, ["component"]).selectExpr("node AS doc_id", "component_id"))
 
 
+def _contract_once(links: DataFrame, links_per_block: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The root that each `node` moves to as its `component`, and the links among the roots."""
+    roots = _roots(links, links_per_block, lot=partial(F.xxhash64, F.lit(seed)))
+    # Moving to the root of the block that has a node's own links lets both directions of a link become one again.
+    chosen = F.expr("coalesce(min(root) FILTER (WHERE is_source), min(root)) AS component")
+    move = checkpoint(roots.groupBy("node").agg(chosen))
+    remaining = (
+        roots.join(move, "node")
+        .where("root != component")
+        .selectExpr("least(root, component) AS source", "greatest(root, component) AS target")
+        .distinct()
+    )
+    return move, checkpoint(remaining)
+
+
+def _roots(links: DataFrame, links_per_block: int, lot: Callable[[str], Column]) -> DataFrame:
+    drawn = links.select("source", "target", lot("source").alias("source_lot"), lot("target").alias("target_lot"))
+    contract = partial(_contract_blocks, links_per_block)
+    return checkpoint(map_batches(drawn, contract, "node long, root long, is_source boolean"))
+
+
 def _contract_blocks(links_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """The batches have the two ends of each link, and then the lot that each end has drawn."""
     held = np.zeros((0, 4), np.int64)
