@@ -68,6 +68,28 @@ def test_flags_and_filter_equal_brute_force(spark):
     assert bag(clean.select("doc_id", "text")) == bag([row for row, found in zip(ROWS, expected) if not found[1]])
 
 
+@pytest.mark.parametrize("max_contexts", [0, 1])
+def test_tight_masks_equal_brute_force(spark, max_contexts):
+    # This item gives some seeds a second context, and matches nothing that an earlier item does not.
+    items = benchmark(spark, [*ITEMS, *ODD_ITEMS, (8, " ".join(LONG[:15]))])
+
+    found = flag_contamination(documents(spark, ROWS), items, SpacedSeeds(max_contexts=max_contexts))
+
+    assert bag(found) == bag([(doc_id, *brute_force(text)) for doc_id, text in ROWS])
+
+
+def test_a_template_shared_by_many_items_contaminates_only_with_its_question(spark):
+    template = "which of the following best describes the main".split()
+    questions = {n: [*template, *(f"q{n}w{at}" for at in range(8))] for n in range(200)}
+    only_template = [(n, " ".join([*template, *words(CHANCE, 9)])) for n in range(300)]
+    quoting = [(300, " ".join(questions[7])), (301, " ".join(["x", *substituted(questions[9], (8, 10))[:13]]))]
+    items = benchmark(spark, [(n, " ".join(question)) for n, question in questions.items()])
+
+    passages = find_overlaps(documents(spark, only_template + quoting), items)
+
+    assert bag(passages) == bag([(300, 0, 16, 7), (301, 1, 14, 9)])
+
+
 def test_passages_have_word_positions_in_any_script(spark):
     unspaced = "天地玄黄宇宙洪荒日月盈昃辰宿"
     rows = documents(spark, [(1, " ".join(["x", *EXACT, "y", *SHORT])), (2, f"前言。{unspaced}")])

@@ -3,10 +3,15 @@
 A spaced seed hashes the words at the positions that a fixed mask selects, and ignores the rest. Masks are chosen so
 that, wherever the substitutions fall in a window, one of them fits between those. Equal seeds of the benchmark and
 of the documents are joined, and the words around each hit decide whether it lies in a matching window.
+
+A question template gives one seed a different context in each of thousands of items, and may be in a large share of
+the documents too. Hits of such a seed are not compared with every context. The windows around them are hashed again
+under tight masks, which ignore only as many words as may differ, so the work grows with the hits plus the items.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -14,27 +19,36 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import checkpoint, document_key, map_slices, whole_text
-from tillbook.llm.text import plain_words, window_hashes
+from tillbook.llm.batches import SLICE_BYTES, checkpoint, document_key, map_slices, whole_text
+from tillbook.llm.text import HASH_MULTIPLIER, plain_words, window_hashes
 from tillbook.operators.joins import lookup
 
 # The Bloom filter of benchmark seeds never exceeds 16 MiB. One that is too full only lets more seeds reach the join.
 _FILTER_BITS_PER_SEED = 64
 _MAX_FILTER_BITS = 1 << 27
 _PROBE_SHIFTS = (0, 12, 24, 36)
+# A window has about eighty tight seeds, so fewer rows than usual are taken at once.
+_WINDOW_SLICE = SLICE_BYTES // 4
+
+_KEY = "key struct<doc_id: long, text_hash: long>"
 _SEED_COLUMNS = "seed long, n_words int, context_start int, context array<long>"
+_TIGHT_COLUMNS = "seed long, start int, length int"
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """Two runs of `window` words match if they differ in at most `substitutions` places. A mask's 0 ignores a word."""
+    """Two runs of `window` words match if they differ in at most `substitutions` places. A mask's 0 ignores a word.
+
+    A seed with more than `max_contexts` contexts in the benchmark is matched by tight masks, with the same result.
+    """
 
     masks: tuple[str, ...] = ("10111111", "11101111", "11110010011")
     window: int = 13
     substitutions: int = 2
+    max_contexts: int = 32
 
     def __post_init__(self) -> None:
         if not all(mask[0] == mask[-1] == "1" and len(mask) <= self.window <= 31 for mask in self.masks):
@@ -50,6 +64,11 @@ class SpacedSeeds:
         """How many words before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    def tight_masks(self) -> Iterator[tuple[int, tuple[int, ...]]]:
+        """Each way to match, as a length and the ignored places: a short item whole, or a window with substitutions."""
+        yield from ((length, ()) for length in range(self.window - self.margin, self.window))
+        yield from ((self.window, places) for places in combinations(range(self.window), self.substitutions))
+
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The passages of documents that match an item of `benchmark` (`item_id`, `text`). No matching window is missed.
@@ -100,7 +119,7 @@ def _passages(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
 
 
 def _matching_windows(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Join seeds, compare the words around each hit as bit masks, and keep the windows with enough equal words."""
+    """Rows of `key`, `item_id`, `start` and `end`: every matching window, at least once with its smallest item."""
     items = benchmark.select(F.col("item_id").cast("long").alias("key"), whole_text())
     # Wording that many items share is joined once.
     item_seeds = checkpoint(
@@ -108,10 +127,19 @@ def _matching_windows(documents: DataFrame, benchmark: DataFrame, seeds: SpacedS
         .groupBy("seed", F.expr("context AS item_context"), F.expr(f"least(n_words, {seeds.window}) AS length"))
         .agg(F.expr("min(item_id) AS item_id"))
     )
-    screen = documents.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
     texts = documents.select(document_key().alias("key"), whole_text())
-    key_type = texts.schema["key"].dataType.simpleString()
-    document_seeds = map_slices(texts, partial(_seed_rows, seeds, screen), f"key {key_type}, {_SEED_COLUMNS}")
+    hits = map_slices(texts, partial(_seed_rows, seeds, _bloom_filter(item_seeds)), f"{_KEY}, {_SEED_COLUMNS}")
+
+    common = checkpoint(item_seeds.groupBy("seed").count().where(F.col("count") > seeds.max_contexts))
+    if common.isEmpty():
+        return _compare_contexts(hits, item_seeds, seeds)
+    sides = checkpoint(hits), item_seeds
+    compared = _compare_contexts(*(side.join(common, "seed", "left_anti") for side in sides), seeds)
+    return compared.unionByName(_look_up_windows(*(side.join(common, "seed", "left_semi") for side in sides), seeds))
+
+
+def _compare_contexts(hits: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Join seeds, compare the words around each hit as bit masks, and keep the windows with enough equal words."""
 
     def bits(condition: str) -> str:
         return " + ".join(f"if({condition.format(at)}, {1 << at}L, 0L)" for at in range(seeds.margin + seeds.window))
@@ -120,17 +148,41 @@ def _matching_windows(documents: DataFrame, benchmark: DataFrame, seeds: SpacedS
         return f"bit_count(shiftright({flags}, shift) & (shiftleft(1L, length) - 1))"
 
     return (
-        document_seeds.join(item_seeds, "seed")
+        hits.join(item_seeds, "seed")
         .withColumn("present", F.expr(bits("context[{0}] != 0 AND item_context[{0}] != 0")))
         .withColumn("changed", F.expr(bits("context[{0}] != item_context[{0}]")))
-        .withColumn("shift", F.explode(F.lit(list(range(seeds.margin + 1)))))
+        .withColumn("shift", _shifts(seeds))
         .where(f"{count_in_window('present')} = length")
         .where(f"{count_in_window('changed')} <= if(length = {seeds.window}, {seeds.substitutions}, 0)")
         .selectExpr("key", "item_id", "context_start + shift AS start", "context_start + shift + length AS end")
     )
 
 
-def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
+def _look_up_windows(hits: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Match the windows around the hits by tight seeds. Equal ones prove a match, so one item stands for all."""
+    item_windows = (
+        item_seeds.withColumn("shift", _shifts(seeds))
+        .groupBy(F.expr(f"slice(item_context, shift + 1, {seeds.window}) AS words"), F.expr("length AS shortest"))
+        .agg(F.expr("min(item_id) AS key"), F.expr("0 AS start"))
+    )
+    known = checkpoint(
+        map_slices(item_windows, partial(_tight_rows, seeds, None), f"item_id long, {_TIGHT_COLUMNS}", _WINDOW_SLICE)
+        .groupBy("seed", "length")
+        .agg(F.expr("min(item_id) AS item_id"))
+    )
+    windows = hits.withColumn("shift", _shifts(seeds)).selectExpr(
+        "key", "context_start + shift AS start", "0 AS shortest", f"slice(context, shift + 1, {seeds.window}) AS words"
+    )
+    asked = map_slices(windows, partial(_tight_rows, seeds, _bloom_filter(known)), f"{_KEY}, {_TIGHT_COLUMNS}")
+    return asked.join(known, ["seed", "length"]).selectExpr("key", "item_id", "start", "start + length AS end")
+
+
+def _shifts(seeds: SpacedSeeds) -> Column:
+    """A row for each place of a context at which a window can start."""
+    return F.explode(F.lit(list(range(seeds.margin + 1))))
+
+
+def _bloom_filter(item_seeds: DataFrame) -> Broadcast:
     """A bit array in which every benchmark seed has set one bit per probe."""
     size = min(1 << (_FILTER_BITS_PER_SEED * (item_seeds.count() + 1)).bit_length(), _MAX_FILTER_BITS)
     probes = [F.shiftrightunsigned("seed", shift).bitwiseAND(size - 1) for shift in _PROBE_SHIFTS]
@@ -142,7 +194,16 @@ def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
     )
     cells = np.zeros(size // 64, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return cells
+    return item_seeds.sparkSession.sparkContext.broadcast(cells)
+
+
+def _screened(places: np.ndarray, values: np.ndarray, screen: Broadcast | None) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of the seeds that may be in the Bloom filter, or of all if there is none."""
+    for shift in _PROBE_SHIFTS if screen else ():
+        bit = (values >> shift) & (64 * len(screen.value) - 1)
+        passed = np.flatnonzero((screen.value[bit >> 6] >> (bit & 63)) & 1)
+        places, values = places[passed], values[passed]
+    return places, values
 
 
 def _seed_rows(seeds: SpacedSeeds, screen: Broadcast | None, batch: pa.RecordBatch) -> list:
@@ -150,26 +211,37 @@ def _seed_rows(seeds: SpacedSeeds, screen: Broadcast | None, batch: pa.RecordBat
     words, _ = plain_words(batch["text"])
     hashes, places = words.padded_hashes(seeds.window)
     room = words.counts[words.rows] - words.positions
-    found_words, found_seeds = [], []
+    found = []
     for number, mask in enumerate(seeds.masks):
         offsets = [offset for offset, flag in enumerate(mask) if flag == "1"]
         firsts = np.flatnonzero(room >= len(mask))
         values = window_hashes(hashes, offsets, salt=number).view(np.int64)[places[firsts]]
-        for shift in _PROBE_SHIFTS if screen else ():
-            bit = (values >> shift) & (64 * len(screen.value) - 1)
-            passed = np.flatnonzero((screen.value[bit >> 6] >> (bit & 63)) & 1)
-            firsts, values = firsts[passed], values[passed]
-        found_words.append(firsts)
-        found_seeds.append(values)
-
-    firsts = np.concatenate(found_words)
+        found.append(_screened(firsts, values, screen))
+
+    firsts, values = map(np.concatenate, zip(*found))
     rows = words.rows[firsts]
     around = np.arange(-seeds.margin, seeds.window)
     contexts = hashes.view(np.int64)[places[firsts, None] + around]
     return [
         batch["key"].take(rows),
-        np.concatenate(found_seeds),
+        values,
         words.counts[rows],
         words.positions[firsts] - seeds.margin,
         pa.ListArray.from_arrays(np.arange(len(firsts) + 1) * len(around), contexts.ravel()),
     ]
+
+
+def _tight_rows(seeds: SpacedSeeds, screen: Broadcast | None, batch: pa.RecordBatch) -> list:
+    """The tight seeds that pass the screen, of each window and its beginnings of at least `shortest` words."""
+    words = batch["words"].flatten().to_numpy().view(np.uint64).reshape(-1, seeds.window)
+    present, shortest = np.cumprod(words != 0, axis=1).sum(axis=1), batch["shortest"].to_numpy()
+    terms = np.ascontiguousarray((words * np.cumprod(np.full(seeds.window, HASH_MULTIPLIER))).T)
+    totals = terms.cumsum(axis=0)
+    found = []
+    for length, ignored in seeds.tight_masks():
+        rows = np.flatnonzero((shortest <= length) & (length <= present))
+        values = (totals[length - 1] - terms[list(ignored)].sum(axis=0)).view(np.int64)
+        rows, values = _screened(rows, values[rows], screen)
+        found.append((rows, values, np.full(len(rows), length)))
+    rows, values, lengths = map(np.concatenate, zip(*found))
+    return [batch["key"].take(rows), values, batch["start"].take(rows), lengths]
