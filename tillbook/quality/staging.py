@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.orders import IS_REFUNDED, IS_SHIPPED
 from tillbook.schemas import EVENT_TIME, Table
+from tillbook.sources.scratch import materialize
 
 # What makes the marts drop or miscount an order row. A row may fail several checks.
 ORDER_CHECKS = {
@@ -22,17 +24,24 @@ ORDER_CHECKS = {
 
 
 def order_checks(orders: DataFrame) -> DataFrame:
-    """Per load, the rows that fail each of `ORDER_CHECKS`, and the `surplus_copies` of rows that are exactly alike."""
-    return (
-        orders.groupBy(*orders.columns)
+    """Per load, the rows that fail each of `ORDER_CHECKS`, and the `surplus_copies` of rows that are exactly alike.
+
+    Hashes find the rows that may have a copy, and only those are grouped by all their columns.
+    """
+    failures = orders.groupBy("load_date").agg(
+        F.expr("count(*) AS row_count"),
+        *(F.expr(f"count_if({failure}) AS {name}") for name, failure in ORDER_CHECKS.items()),
+    )
+    hashed = orders.withColumn("row_hash", F.xxhash64(*orders.columns))
+    repeated = materialize(hashed.groupBy("row_hash").count().where("count > 1").select("row_hash"))
+    surplus = (
+        hashed.join(repeated, "row_hash", "left_semi")
+        .groupBy(*orders.columns)
         .agg(F.expr("count(*) AS copies"))
         .groupBy("load_date")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            *(F.expr(f"sum(if({failure}, copies, 0)) AS {name}") for name, failure in ORDER_CHECKS.items()),
-            F.expr("sum(copies - 1) AS surplus_copies"),
-        )
+        .agg(F.expr("sum(copies - 1) AS surplus_copies"))
     )
+    return lookup(failures, surplus, ["load_date"], "left").fillna({"surplus_copies": 0})
 
 
 def load_volumes(staging: Mapping[Table, DataFrame], last_day: date, days: int = 7, factor: float = 1.5) -> DataFrame:
