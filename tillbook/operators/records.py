@@ -1,8 +1,8 @@
 """Joining the lines of CSV records whose quoted fields hold line breaks.
 
 Whether a line starts inside quotes depends on every line before it, which is why Spark's own reader gives such a
-file to a single task. Here each split is worked out both ways, as if it started outside quotes and as if inside. One
-row per split then settles which way is true.
+file to a single task. Here each short block of lines is worked out both ways, as if it started outside quotes and as
+if inside. One row per block then settles which way is true.
 """
 
 from __future__ import annotations
@@ -11,36 +11,72 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.fields import ends_inside_quotes
-from tillbook.operators.joins import lookup
+from tillbook.operators.partitions import spread
 
 # A quote that is never closed must not gather a whole file. Lines this far into a record are read on their own.
 MAX_RECORD_LINES = 1000
 
-_PART = ("load_date", "part")
-_SPLIT = (*_PART, "split")
+_BLOCK_LINES = 4096
+# What a line takes in a sort beside its text, mostly for the name of its file.
+_LINE_BYTES = 256
+
+_PART = ("load_date", "name_length", "part")
+_BLOCK = (*_PART, "split", "block")
+
+# The number, within the part, of the line at which a line's record starts. It is null if that is in an earlier block.
+_OWN_START = "lines_before + if(entered_inside, start_if_inside, start_if_outside)"
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines cut at line feeds (`load_date`, `position`, `line_text`) into records with the same columns."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position.line")
+    """Turn lines cut at line feeds (`load_date`, `position`, `line_text`) into records with the same columns.
+
+    The lines are measured first, so that larger files get more tasks and not larger ones.
+    """
+    (memory_bytes,) = lines.selectExpr(f"coalesce(sum(octet_length(line_text) + {_LINE_BYTES}L), 0)").first()
     described = lines.selectExpr(
-        "*",
-        "position.part",
-        "position.split",
+        "load_date",
+        "position.*",
+        f"position.line div {_BLOCK_LINES} AS block",
+        "line_text",
         f"{ends_inside_quotes('line_text', starts_inside=False)} AS opens",
         f"{ends_inside_quotes('line_text', starts_inside=True)} AS stays",
     )
+    both_ways = _starts_both_ways(spread(described, _BLOCK, memory_bytes))
+    number, start = "lines_before + line_no", f"coalesce({_OWN_START}, carried_start)"
+    assigned = both_ways.join(_block_entries(both_ways), list(_BLOCK)).selectExpr(
+        *_PART,
+        f"if({number} - {start} < {MAX_RECORD_LINES}, {start}, {number}) AS record",
+        "struct(split, line, line_text) AS piece",
+    )
+    return (
+        spread(assigned, [*_PART, "record"], memory_bytes)
+        .groupBy(*_PART, "record")
+        .agg(F.expr("sort_array(collect_list(piece)) AS pieces"))
+        .withColumn("text", F.array_join("pieces.line_text", "\n"))
+        .selectExpr(
+            "load_date",
+            "struct(name_length, part, pieces[0].split AS split, pieces[0].line AS line) AS position",
+            r"if(endswith(text, '\r'), left(text, len(text) - 1), text) AS line_text",
+        )
+    )
+
+
+def _starts_both_ways(described: DataFrame) -> DataFrame:
+    """Add `line_no` within the block, and that of the record's first line if the block starts outside quotes or in."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
 
     def record_start(entered_inside: str) -> str:
-        return f"last(if({_starts_inside(entered_inside)}, NULL, position)) IGNORE NULLS"
+        return f"last(if({_starts_inside(entered_inside)}, NULL, line_no)) IGNORE NULLS"
 
-    both_ways = _follow_quotes(described, in_split).select(
+    return _follow_quotes(described.withColumn("line_no", F.row_number().over(in_block)), in_block).select(
         "*",
-        F.row_number().over(in_split).alias("line_no"),
-        F.expr(record_start("false")).over(in_split).alias("start_if_outside"),
-        F.expr(record_start("true")).over(in_split).alias("start_if_inside"),
+        F.expr(record_start("false")).over(in_block).alias("start_if_outside"),
+        F.expr(record_start("true")).over(in_block).alias("start_if_inside"),
     )
-    own_start = "if(entered_inside, start_if_inside, start_if_outside)"
+
+
+def _block_entries(both_ways: DataFrame) -> DataFrame:
+    """Per block: whether it is `entered_inside` quotes, the `lines_before` it, and the last record start among them."""
     last_line = f"""max(struct(
         line_no,
         if({_starts_inside("false")}, stays, opens) AS opens,
@@ -48,22 +84,13 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
         start_if_outside,
         start_if_inside
     )) AS last_line"""
-    in_part = Window.partitionBy(*_PART).orderBy("split")
-    splits = (
-        _follow_quotes(both_ways.groupBy(*_SPLIT).agg(F.expr(last_line)).select(*_SPLIT, "last_line.*"), in_part)
-        .withColumn("entered_inside", F.expr(_starts_inside("false")))
-        .withColumn("carried_start", F.last(F.expr(own_start), ignorenulls=True).over(_before(in_part)))
-        .select(*_SPLIT, "entered_inside", "carried_start")
-    )
-    lines_in = f"coalesce(position.line - {own_start}.line, line_no)"
-    start = f"if({lines_in} < {MAX_RECORD_LINES}, coalesce({own_start}, carried_start), position)"
+    in_part = Window.partitionBy(*_PART).orderBy("split", "block")
     return (
-        lookup(both_ways, splits, _SPLIT)
-        .groupBy("load_date", F.expr(f"{start} AS start"))
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(position, line_text))).line_text, '\n') AS text"))
-        .selectExpr(
-            "load_date", "start AS position", r"if(endswith(text, '\r'), left(text, len(text) - 1), text) AS line_text"
-        )
+        _follow_quotes(both_ways.groupBy(*_BLOCK).agg(F.expr(last_line)).select(*_BLOCK, "last_line.*"), in_part)
+        .withColumn("entered_inside", F.expr(_starts_inside("false")))
+        .withColumn("lines_before", F.coalesce(F.sum("line_no").over(_before(in_part)), F.lit(0)))
+        .withColumn("carried_start", F.last(F.expr(_OWN_START), ignorenulls=True).over(_before(in_part)))
+        .select(*_BLOCK, "entered_inside", "lines_before", "carried_start")
     )
 
 
