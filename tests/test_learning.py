@@ -14,6 +14,7 @@ from tests.building import orders
 from tests.comparing import assert_same_rows, bag, connect
 from tillbook.definitions import definition
 from tillbook.learning import queries, segments, tastes
+from tillbook.operators import partitions
 from tillbook.operators.orders import dated_before
 from tillbook.sources.dataset import Dataset
 
@@ -272,3 +273,22 @@ def test_recommendations_are_unowned_items_ranked_without_gaps(spark, awkward_da
     for customer, own in owned.items():
         assert set(offers[customer]) <= known - own
         assert sorted(offers[customer].values()) == list(range(1, min(10, len(known - own)) + 1))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_more_customers_are_ranked_in_more_tasks_not_larger_ones(spark, configure, monkeypatch, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    monkeypatch.setattr(partitions, "TASK_BYTES", 256 << 10)
+    owned = spark.range(4000).selectExpr("id AS customer_id", "id % 20 AS item_id")
+    items = spark.range(20).selectExpr(
+        "id AS item_id", "0L AS community_id", "20 - id AS buyers", "(20 - id) / 210 AS community_share"
+    )
+
+    offers = tastes.recommend(owned, items).selectExpr("*", "spark_partition_id() AS task").collect()
+
+    assert max(Counter(row.task for row in offers if row.item_rank == 1).values()) < 150
+    assert sorted(row[:3] for row in offers) == [
+        (customer, rank, item)
+        for customer in range(4000)
+        for rank, item in enumerate([item for item in range(11) if item != customer % 20][:10], 1)
+    ]

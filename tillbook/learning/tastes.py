@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from tillbook.operators.graph import modularity_communities
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.orders import shipped
+from tillbook.operators.partitions import spread
 from tillbook.operators.ranking import running_total
 from tillbook.schemas import Table
 from tillbook.sources.scratch import materialize
 
 RECOMMENDATIONS = Table("recommendations", {"customer_id": "bigint", "item_rank": "int", "item_id": "bigint"})
 
+# What a scored item takes in memory while it is grouped and ranked.
+_CANDIDATE_BYTES = 128
+
 
 def owned_items(orders: DataFrame) -> DataFrame:
     """One row per customer and item shipped to them. The other functions start from this."""
@@ -55,6 +59,9 @@ def recommend(owned: DataFrame, items: DataFrame, count: int = 10, prior_purchas
     unowned items lie among the first `count` plus owned of these lists, and scoring only those is exact.
     """
     shelves = materialize(_shelves(items, prior_purchases))
+    # Tasks are sized for what an owned item becomes: its own row, and up to `count` + 1 places on each of two shelves.
+    memory_bytes = owned.count() * (2 * count + 3) * _CANDIDATE_BYTES
+    owned = spread(owned, ["customer_id"], memory_bytes)
     interests = (
         owned.join(shelves.select("item_id", "shelf", "is_range"), "item_id")
         .groupBy("customer_id", "shelf", "is_range")
@@ -68,8 +75,7 @@ def recommend(owned: DataFrame, items: DataFrame, count: int = 10, prior_purchas
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item_id")
     # One shuffle serves both steps. A customer has at most three rows per item here, however much they ordered.
     return (
-        union_all([candidates, owned.select("customer_id", "item_id")])
-        .repartition("customer_id")
+        spread(union_all([candidates, owned.select("customer_id", "item_id")]), ["customer_id"], memory_bytes)
         .groupBy("customer_id", "item_id")
         .agg(F.expr("max(score) AS score"), F.expr("count(score) = count(*) AS is_unowned"))
         .where("is_unowned")
