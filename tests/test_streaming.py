@@ -52,6 +52,12 @@ def in_load_order(rows):
     return [loaded_by(rows, SALES_DAY), loaded_after(rows, SALES_DAY)]
 
 
+def cart_actions(spark, *rows):
+    """Actions that differ from one usual cart in the given columns."""
+    usual = {"customer_id": 1, "date_time": "2025-01-02 11:30", "action_name": "cart", "load_date": MONDAY}
+    return frame(spark, ACTIVITY, ({**usual, **row} for row in rows))
+
+
 def test_increments_load_once_in_any_order(warehouse, landing):
     def streams():
         return [ingest.stream_increments(warehouse, landing, ORDERS)]
@@ -161,6 +167,38 @@ def test_carts_are_settled_by_earlier_and_later_deliveries(spark, warehouse, inb
     assert abandoned() == [times[0], times[3]]
 
 
+def test_the_cart_stream_reads_each_order_once(spark, warehouse, inbox):
+    activity = Inbox(spark, ACTIVITY, inbox.root)
+    inbox.deliver("first", orders(spark, *({"customer_id": n} for n in range(50))))
+    stream = carts.stream_abandoned_carts(warehouse, activity.stream(), inbox.stream())
+    wait_for(stream)
+
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 50
+
+
+def test_odd_rows_change_no_carts_and_only_changed_dates_are_rewritten(spark, warehouse, inbox):
+    activity = Inbox(spark, ACTIVITY, inbox.root)
+    unchanged_date = f"{warehouse.location(carts.ABANDONED_CARTS)}/date_id=20250102"
+    incomplete = [{"customer_id": None}, {"date_time": None}]
+    next_day = {"customer_id": 2, "date_time": "2025-01-03 09:00"}
+
+    def customers_after(name, actions, purchases):
+        activity.deliver(name, cart_actions(spark, *actions))
+        inbox.deliver(name, orders(spark, *purchases))
+        wait_for(carts.stream_abandoned_carts(warehouse, activity.stream(), inbox.stream()))
+        return sorted(row.customer_id for row in warehouse.read(carts.ABANDONED_CARTS).collect())
+
+    actions = [{}, {}, next_day, {"customer_id": 3, "action_name": None}, *incomplete]
+    assert customers_after("first", actions, [{"status": None}, {"status": "refunded"}, *incomplete]) == [1, 2]
+    written = data_files(unchanged_date)
+
+    assert customers_after("second", [{"customer_id": 4}], [{"customer_id": 4}, next_day, next_day]) == [1]
+    assert customers_after("empty", [], []) == [1]
+    assert written and data_files(unchanged_date) == written
+
+    assert customers_after("again", [{}, next_day], []) == [1]
+
+
 def test_a_small_batch_touches_only_its_own_keys(spark, warehouse, inbox):
     activity = Inbox(spark, ACTIVITY, inbox.root)
     deliveries = {"large": range(500), "small": [7, 500]}

Read orders and match carts once per batch in stream_abandoned_carts

Symptom: Every micro-batch of stream_abandoned_carts read its orders twice and worked out the settled carts twice, first to find the dates to rewrite and then to rewrite them.
Evidence: On 2.0 million orders and 0.9 million actions it read 9,227,810 rows in 40 stages; the second read of the orders was cached but never used, and the first batch shuffled its 2.1 million hour totals twice, 38 MB each time.
Fix: Only carts are passed on beside the state, and listed and new carts meet the hour totals in one join that gives both the dates and the rows. The stream has one source less, so progress saved before this change cannot be resumed: follow the inbox into a new warehouse.
Effect: at 1 GB of input CPU 1191 -> 1064 s, shuffle 1.54 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 2.09 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 237 -> 201 MB; at 6 GB of input CPU 14187 -> 4396 s, shuffle 19.97 -> 6.19 GB, spill 7.07 -> 2.65 GB, read 60.43 -> 11.51 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 1208 -> 839 MB; with hot keys, at 1 GB of input CPU 1077 -> 953 s, shuffle 1.37 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 1.92 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 204 -> 201 MB.

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.analytics.activity import IS_CART, customer_events
 from tillbook.functions.dates import date_key, hour_start
 from tillbook.operators.joins import union_all
+from tillbook.operators.orders import having
 from tillbook.schemas import Table
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse, in_partitions, partitions_of
@@ -40,13 +41,17 @@ def stream_abandoned_carts(
         if(is_order, NULL, date_time), if(is_order, date_time, NULL), NULL,
         NULL, NULL, if(is_order, date_time - INTERVAL 1 HOUR, NULL)
     ) AS (cart_time, settled_until, settled_from)"""
+    cart_actions = activity.where(IS_CART)
     events = (
-        customer_events(activity.where(IS_CART), orders)
+        customer_events(cart_actions, orders)
         .selectExpr("customer_id", reaches)
         .withColumn("cart_hour", hour_start("coalesce(cart_time, settled_until, settled_from)"))
         .where("cart_hour IS NOT NULL")
     )
-    updates = with_running_totals(events, ["customer_id", "cart_hour"], {"settled_until": "max", "settled_from": "min"})
+    # Orders count only through the state, so just the carts are passed on beside it.
+    carts = having(cart_actions, "customer_id", "date_time").selectExpr("customer_id", "date_time AS cart_time")
+    totals = {"settled_until": "max", "settled_from": "min"}
+    updates = with_running_totals(events, ["customer_id", "cart_hour"], totals, passed=carts)
     writer = updates.writeStream.outputMode("update").foreachBatch(partial(_apply, warehouse))
     return start(writer, warehouse, ABANDONED_CARTS.name, every)
 
@@ -56,21 +61,22 @@ def _apply(warehouse: Warehouse, updates: DataFrame, _batch_id: int) -> None:
     warehouse.finish_rewrite(ABANDONED_CARTS)
     with cached(updates) as batch:
         hours = batch.where("is_total").select("customer_id", "cart_hour", "settled_until", "settled_from")
-        carts = batch.where("cart_time IS NOT NULL").select("customer_id", "cart_time")
-        arrived = _meet(carts.withColumn("date_id", date_key("cart_time")), hours, "left_anti")
+        arrived = batch.where("NOT is_total").select("customer_id", "cart_time", date_key("cart_time").alias("date_id"))
 
-        listed = warehouse.read(ABANDONED_CARTS)
+        # A cart brings the row of its own hour, so these dates include those of the carts that arrived.
         reached = partitions_of(hours.select(date_key("cart_hour").alias("date_id")), ABANDONED_CARTS)
-        withdrawn = _meet(listed.where(in_partitions(ABANDONED_CARTS, reached)), hours, "left_semi")
-        dates = partitions_of(union_all([arrived, withdrawn]), ABANDONED_CARTS)
+        listed = warehouse.read(ABANDONED_CARTS).where(in_partitions(ABANDONED_CARTS, reached))
+        carts = union_all([listed.withColumn("is_listed", F.lit(True)), arrived.withColumn("is_listed", F.lit(False))])
 
-        kept = _meet(listed.where(in_partitions(ABANDONED_CARTS, dates)), hours, "left_anti")
-        still_open = union_all([kept, arrived]).distinct()
-        warehouse.rewrite_partitions(ABANDONED_CARTS, still_open, dates)
+        with cached(_meet(carts, hours)) as met:
+            dates = partitions_of(met.where("if(is_listed, is_settled, NOT is_settled)"), ABANDONED_CARTS)
+            still_open = met.where("NOT is_settled").where(in_partitions(ABANDONED_CARTS, dates))
+            warehouse.rewrite_partitions(ABANDONED_CARTS, still_open.select(*ABANDONED_CARTS.columns).distinct(), dates)
 
 
-def _meet(carts: DataFrame, hours: DataFrame, how: str) -> DataFrame:
-    """Join carts to the row of their customer and hour if it settles them, so busy accounts multiply nothing."""
+def _meet(carts: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add `is_settled`. A cart meets only the row of its customer and hour, so busy accounts multiply nothing."""
     covers = F.expr("customer_id = buyer_id AND (cart_time <= settled_until OR cart_time >= settled_from)")
     same_hour = hour_start("cart_time") == F.col("cart_hour")
-    return carts.join(hours.withColumnRenamed("customer_id", "buyer_id"), covers & same_hour, how)
+    joined = carts.join(hours.withColumnRenamed("customer_id", "buyer_id"), covers & same_hour, "left")
+    return joined.selectExpr(*carts.columns, "buyer_id IS NOT NULL AS is_settled")

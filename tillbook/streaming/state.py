@@ -18,15 +18,21 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _SAVE_CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], passed: DataFrame | None = None
+) -> DataFrame:
     """A stream, for update mode, of the rows and of one more row with `is_total` for each key in the micro-batch.
 
     `totals` maps columns to aggregate functions, which that row holds over all the key's rows so far. Such state
     outgrows the heap, so the session is set to keep it in RocksDB unless it names a state store of its own.
+
+    The rows are read once for the totals and once to be passed on. A job that needs only some of them beside the
+    totals gives those as `passed`, and the sources of the others are then read just once.
     """
     settings = rows.sparkSession.conf
     if not settings.get(_PROVIDER, None):
         settings.set(_SAVE_CHANGES_ONLY, "true")
         settings.set(_PROVIDER, _ROCKSDB)
     running = rows.groupBy(*keys).agg(*(F.expr(f"{function}({name}) AS {name}") for name, function in totals.items()))
-    return union_all([rows.withColumn("is_total", F.lit(False)), running.withColumn("is_total", F.lit(True))])
+    passed = rows if passed is None else passed
+    return union_all([passed.withColumn("is_total", F.lit(False)), running.withColumn("is_total", F.lit(True))])
