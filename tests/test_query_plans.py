@@ -18,6 +18,7 @@ from tillbook.plans.marts import orders_due
 from tillbook.quality.feeds import column_profile
 from tillbook.schemas import D_CALENDAR, ORDERS
 from tillbook.sources.dataset import FIRST_STAGED_DAY, SALES_DAY, Dataset
+from tillbook.streaming.ingest import first_deliveries
 
 REPORTS = [
     "activity_funnel",
@@ -79,6 +80,15 @@ def test_retention_reads_sales_once_and_never_gathers_a_customer(data, plan_of):
     assert not re.search("SortMergeJoin|Window|uniq_id|item_name", plan)
 
 
+def test_first_deliveries_read_and_shuffle_the_orders_once(spark, data, configure, plan_of):
+    # Micro-batches of a stream with state run without adaptive execution.
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    repeated = spark.createDataFrame([("r1", SALES_DAY)], "uniq_id string, load_date date")
+    plan = plan_of(first_deliveries(data.orders, repeated), "simple")
+
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_the_line_parser_stays_small_enough_to_be_compiled(data, configure, plan_of):
     configure({"spark.sql.adaptive.enabled": "false"})
     code = plan_of(column_profile(data.feed_files, data.feed_lines), "codegen")

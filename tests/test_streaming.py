@@ -104,6 +104,24 @@ def test_records_pass_once(warehouse, inbox, data):
     assert_matches_definition(passed, "stream_first_deliveries", data.folder)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_only_the_first_load_of_a_repeated_record_passes(spark, warehouse, inbox, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    columns = ("uniq_id", "load_date", "quantity")
+    without_id = (None, MONDAY, 1)
+    passing = [("once", MONDAY, 1), ("resent", MONDAY, 1), ("resent", MONDAY, None), ("undated", None, 1), without_id]
+    deliveries = {
+        "first": [*passing, *passing[1:], ("resent", TUESDAY, 2), ("resent", None, 3)],
+        "second": [("once", MONDAY, 1), ("resent", TUESDAY, 4), ("new", TUESDAY, 1), without_id],
+    }
+    for name, rows in deliveries.items():
+        inbox.deliver(name, orders(spark, *(dict(zip(columns, row)) for row in rows)))
+        wait_for(ingest.stream_first_deliveries(warehouse, inbox.stream()))
+
+    passed = warehouse.read(ingest.FIRST_DELIVERIES).select(*columns)
+    assert bag(passed) == bag([*passing, ("new", TUESDAY, 1), without_id, without_id])
+
+
 def test_every_shipped_order_is_a_sale_or_left_out(warehouse, inbox, data):
     for number, piece in enumerate(shuffled(data.orders, 2)):
         inbox.deliver(str(number), piece)

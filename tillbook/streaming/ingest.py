@@ -94,6 +94,13 @@ def repeated_records(batch: DataFrame) -> DataFrame:
 
 
 def first_deliveries(orders: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The distinct rows of each repeated record's passing load, and all other rows, with or without a `uniq_id`."""
-    firsts = lookup(orders, repeated, ["uniq_id", "load_date"], "left_semi").distinct()
-    return union_all([lookup(orders, repeated, ["uniq_id"], "left_anti"), firsts])
+    """The distinct rows of each repeated record's passing load, and all other rows, with or without a `uniq_id`.
+
+    Both joins are by the id alone, so if the repeated ids are too many to broadcast, they share one read and one
+    shuffle of the orders.
+    """
+    passing = repeated.withColumnRenamed("load_date", "passing_load")
+    # No row is earlier than its passing load. Spark would make an equality a further key of the join.
+    in_passing_load = "load_date <= passing_load OR coalesce(load_date, passing_load) IS NULL"
+    firsts = lookup(orders, passing, ["uniq_id"]).where(in_passing_load).drop("passing_load").distinct()
+    return union_all([lookup(orders, passing, ["uniq_id"], "left_anti"), firsts])
