@@ -164,6 +164,38 @@ def test_retention_equals_a_rebuild_after_every_batch(spark, warehouse, inbox, d
         assert bag(warehouse.read(F_CUSTOMER_RETENTION)) == bag(f_customer_retention(so_far))
 
 
+def test_a_returning_customer_takes_back_any_first_row(spark, warehouse, inbox):
+    odd_rows = [
+        {},
+        {"item_id": None, "date_time": None, "payment_amount": None},
+        {"item_id": 0, "date_time": "2020-12-31", "payment_amount": "0.00"},
+        {"item_id": 2**63 - 1, "payment_amount": "999999999999.99"},
+        {"item_id": -(2**63), "payment_amount": "-400000000000.01"},
+    ]
+    pairs = list(enumerate((first, second) for first in odd_rows for second in odd_rows))
+    firsts = [{**first, "customer_id": number} for number, (first, _) in pairs]
+    seconds = [{**second, "customer_id": number} for number, (_, second) in pairs]
+    staying_new = [{**row, "customer_id": -1 - number} for number, row in enumerate(odd_rows)]
+    others = [{"customer_id": None}, {"status": "refunded"}, {"status": "refunded", "date_time": None}]
+
+    so_far = []
+    for number, rows in enumerate([firsts + staying_new + others, seconds + seconds[::2] + others, firsts]):
+        inbox.deliver(str(number), orders(spark, *rows))
+        wait_for(retention.stream_retention(warehouse, inbox.stream()))
+
+        so_far += rows
+        assert bag(warehouse.read(F_CUSTOMER_RETENTION)) == bag(f_customer_retention(orders(spark, *so_far)))
+
+
+def test_retention_remembers_only_a_count_of_cells_and_refunds(spark, warehouse, inbox):
+    inbox.deliver("first", orders(spark, {}, {}, {"status": "refunded"}))
+    wait_for(retention.stream_retention(warehouse, inbox.stream()))
+
+    state = spark.read.format("statestore").load(warehouse.progress_location(F_CUSTOMER_RETENTION.name))
+    kept = {row.key.counter: [value for value in row.value if value is not None] for row in state.collect()}
+    assert (kept["cell"], kept["refund"]) == ([2], [1])
+
+
 def test_carts_are_settled_by_earlier_and_later_deliveries(spark, warehouse, inbox):
     activity = Inbox(spark, ACTIVITY, inbox.root)
 

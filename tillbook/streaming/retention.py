Shuffle only what each counter needs in stream_customer_retention

Symptom: stream_customer_retention shuffled 300 MB for 0.05 GB of orders.
Evidence: On 2.0 million orders, the first batch wrote 75 MB on the way into the state and 190 MB to compare the batch with it. Every key carried the decimal sums that only customers need, and a key with one row was sent twice, as that row and as its total.
Fix: Cell and refund keys keep only a count, a customer's single row is kept by bit_xor over whole numbers instead of decimal sums, and totals that only repeat one row are dropped before the shuffle. Nothing new is broadcast. The state's columns change, so progress saved before this change cannot be resumed: follow the inbox into a new warehouse.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1188 -> 962 s, shuffle 2.83 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 6293 -> 5024 s, shuffle 17.70 -> 6.51 GB, spill 8.73 -> 4.41 GB, read 4.62 -> 4.62 GB, longest task 93 -> 68 s, peak JVM execution memory of a task 2080 -> 1242 MB; with hot keys, at 1 GB of input CPU 1113 -> 886 s, shuffle 2.41 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.money import from_cents
 from tillbook.operators.joins import union_all
 from tillbook.operators.orders import IS_SHIPPED, shipped_or_refunded
 from tillbook.operators.retention import CELL, add_up_cells, retention_mart
@@ -42,13 +43,13 @@ RUNNING_CELLS = Table(
 
 _KEYS = ("counter", "customer_id", *CELL)
 
-# What the state adds up. While a customer has a single row, their sums are that row, and a flag's 0 marks its null.
-_SUMMED = {
-    "order_rows": "1L",
-    "amount": f"cast(payment_amount AS {TOTAL})",
-    "week": "bigint(weekofyear(date_time))",
-    "item": "cast(item_id AS decimal(28, 0))",
-    "has_item": "bigint(item_id IS NOT NULL)",
+# Beside a customer's count, the state keeps the XOR of these values, which cannot overflow and is undone by repeating
+# it. While they have a single row, that is the row itself, and a week or flag of 0 marks its null.
+_ONLY_ROW = {
+    "only_cents": "bigint(payment_amount * 100)",
+    "only_week": "weekofyear(date_time)",
+    "only_item": "item_id",
+    "has_item": "int(item_id IS NOT NULL)",
 }
 
 
@@ -62,10 +63,13 @@ def stream_retention(warehouse: Warehouse, orders: DataFrame, every: str | None
             "customer_id",
             "if(counter = 'customer', NULL, weekofyear(date_time)) AS week_number",
             "if(counter = 'cell', item_id, NULL) AS item_id",
-            *(f"{value} AS {name}" for name, value in _SUMMED.items()),
+            "1L AS order_rows",
+            "if(counter = 'cell', payment_amount, NULL) AS revenue",
+            *(f"if(counter = 'customer', {value}, NULL) AS {name}" for name, value in _ONLY_ROW.items()),
         )
     )
-    updates = with_running_totals(counted, _KEYS, dict.fromkeys(_SUMMED, "sum")).writeStream.outputMode("update")
+    totals = {"order_rows": "sum", **dict.fromkeys(_ONLY_ROW, "bit_xor")}
+    updates = with_running_totals(counted, _KEYS, totals).writeStream.outputMode("update")
     return start(updates.foreachBatch(partial(_apply, warehouse)), warehouse, F_CUSTOMER_RETENTION.name, every)
 
 
@@ -83,23 +87,31 @@ def _apply(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
 def _cell_changes(batch: DataFrame) -> DataFrame:
     """What each key of the micro-batch adds to a cell, or takes from it."""
-    keys = batch.groupBy(*_KEYS).agg(
-        F.expr("sum(if(is_total, NULL, amount)) AS arrived_amount"),
-        *(F.expr(f"sum(if(is_total, {name}, NULL)) AS {name}_after") for name in _SUMMED),
-        *(F.expr(f"sum(if(is_total, {name}, -{name})) AS {name}_before") for name in _SUMMED),
+    # The total of a key's very first row only repeats that row, so it is not shuffled. The XOR is then that row; for
+    # any other customer the micro-batch's rows cancel out of the total, which leaves the earlier ones.
+    keys = (
+        batch.where("NOT is_total OR order_rows > 1")
+        .groupBy(*_KEYS)
+        .agg(
+            F.expr("count_if(NOT is_total) AS rows_arrived"),
+            F.expr("max(order_rows) AS rows_after"),
+            *(F.bit_xor(name).alias(name) for name in _ONLY_ROW),
+            F.expr(f"cast(sum(revenue) AS {TOTAL}) AS revenue"),
+        )
+        .withColumn("rows_before", F.expr("rows_after - rows_arrived"))
     )
     # A customer's first row makes them new in its cell, and their second takes that back.
-    described = keys.selectExpr(
+    described = keys.select(
         "*",
-        "if(counter = 'customer', int(order_rows_after = 1) - int(order_rows_before = 1), 0) AS new_customers",
-        *(f"if(order_rows_after = 1, {name}_after, {name}_before) AS only_{name}" for name in _SUMMED),
+        F.expr("if(counter = 'customer', int(rows_after = 1) - int(rows_before = 1), 0) AS new_customers"),
+        F.when(F.expr("rows_after = 1 OR rows_before = 1"), from_cents("only_cents")).alias("only_amount"),
     )
     return described.where("counter != 'customer' OR new_customers != 0").selectExpr(
-        "if(counter = 'customer', int(nullif(only_week, 0)), week_number) AS week_number",
-        "if(counter = 'customer' AND only_has_item = 1, bigint(only_item), item_id) AS item_id",
-        "int(counter = 'cell' AND order_rows_before = 0) AS customers",
-        f"cast(if(counter = 'cell', arrived_amount, NULL) AS {TOTAL}) AS revenue",
+        "if(counter = 'customer', nullif(only_week, 0), week_number) AS week_number",
+        "if(has_item = 1, only_item, item_id) AS item_id",
+        "int(counter = 'cell' AND rows_before = 0) AS customers",
+        "revenue",
         "new_customers",
         f"cast(new_customers * only_amount AS {TOTAL}) AS new_revenue",
-        "int(counter = 'refund' AND order_rows_before = 0) AS refunded_count",
+        "int(counter = 'refund' AND rows_before = 0) AS refunded_count",
     )
